@@ -1,0 +1,55 @@
+"""NumPy solvers that ``graphs`` applies, one task per graph, once it has checked that the graphs are small.
+
+Each takes one graph's ``source``, ``target`` and, where it matters, ``weight``.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Executors receive this module with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def page_rank(edges: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
+    nodes, source, target = _numbered(edges)
+    weight = edges["weight"].to_numpy(float)
+    share = damping * weight / np.bincount(source, weight)[source]
+    visits = np.ones(len(nodes))
+    for _ in range(steps):
+        visits = 1 + np.bincount(target, visits[source] * share, len(nodes))
+    return pd.DataFrame({"node": nodes, "score": visits / visits.sum()})
+
+
+def shortest_paths(edges: pd.DataFrame) -> pd.DataFrame:
+    """Floyd-Warshall. NumPy orders complex numbers lexicographically, so ``length + hops * i`` breaks ties."""
+    nodes, source, target = _numbered(edges)
+    best = np.full((len(nodes), len(nodes)), complex(np.inf))
+    best[source, target] = edges["weight"].to_numpy(float) + 1j
+    for via in range(len(nodes)):
+        np.minimum(best, best[:, [via]] + best[[via], :], out=best)
+    np.fill_diagonal(best, np.inf)
+    start, end = np.nonzero(np.isfinite(best))
+    found = best[start, end]
+    return pd.DataFrame(
+        {"source": nodes[start], "target": nodes[end], "length": found.real, "hops": found.imag.astype("int32")}
+    )
+
+
+def connected_components(edges: pd.DataFrame) -> pd.DataFrame:
+    """Hook each tree's root to its lowest neighbouring root and flatten, until no edge joins two trees."""
+    nodes, source, target = _numbered(edges)
+    root = np.arange(len(nodes))
+    while (root[source] != root[target]).any():
+        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The node ids in ascending order, and both ends of each edge as positions among them."""
+    nodes, ends = np.unique(np.concatenate([edges["source"], edges["target"]]), return_inverse=True)
+    return nodes, ends[: len(edges)], ends[len(edges) :]
