@@ -34,7 +34,7 @@ def format_time(time: Column) -> Column:
 
 def weekday_name(day: Column) -> Column:
     """The full English name of the weekday."""
-    return F.element_at(F.lit(list(WEEKDAY_NAMES)), F.dayofweek(day))
+    return F.get(F.lit(list(WEEKDAY_NAMES)), F.dayofweek(day) - 1)
 
 
 def month_start(time: Column) -> Column:

@@ -71,7 +71,7 @@ def score_trips(trips: DataFrame, model: OrdinaryTrips) -> DataFrame:
         .select(
             *trips.columns,
             F.sqrt(F.abs(square)).alias("anomaly_score"),
-            F.element_at(F.lit(list(MEASURES)), worst).alias("suspect_measure"),
+            F.get(F.lit(list(MEASURES)), worst - 1).alias("suspect_measure"),
             F.bit_count("_known").alias("measures_used"),
         )
     )

@@ -1,23 +1,20 @@
 """Find the dates on which a service's daily trips move to a new level or trend.
 
-Spark reduces the trips to one count per service and day within the service's years. That bounds each series
-by the calendar, at a few thousand points, and each is then segmented in a task of its own.
-
-The model is ``trips = trend * season``: a trend of straight pieces, times weekday effects and smooth yearly
-waves. The two are fitted in turn, the pieces by penalised optimal partitioning (Jackson et al., "An algorithm
-for optimal partitioning of data on an interval", 2005).
+Spark counts the trips per day and takes out outages and the weekly and yearly rhythm. What is left is bounded
+by the service's years, at a few thousand points, and is cut into straight pieces in one task per service, by
+penalised optimal partitioning (Jackson et al., "An algorithm for optimal partitioning of data on an interval").
 """
 
 import sys
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.functions.windows import moving_sum
 from curbline.operators.daily import count_per_day
 from curbline.services import SERVICES, Service
 
@@ -27,12 +24,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHANGES_SCHEMA = """service string, change_date date, kind string, level_before double, level_after double,
     slope_before double, slope_after double, strength double"""
 
-_YEARLY_WAVES = 3
-
 # Days without trips are an outage, not a lull, if this many trips were to be expected on them.
 _OUTAGE_TRIPS = 7
 
-# However many trips there are, the model is never taken to be more exact than this share of the level.
+# A median over fewer years could not tell a season from a one-off change.
+_YEARS_FOR_A_SEASON = 3
+_SMALLEST_FACTOR = 0.25
+
+# However many trips there are, a straight piece is never taken to be more exact than this share of its level.
 _MODEL_ERROR = 0.05
 
 
@@ -51,63 +50,69 @@ def find_change_points(
             for one in services
         ]
     )
-    series = count_per_day(days, keys=["service"]).where(in_service).groupBy("service")
-    return series.applyInPandas(lambda key, counts: _changes(key[0], counts, min_days, penalty), CHANGES_SCHEMA)
-
-
-def _changes(service: str, counts: pd.DataFrame, min_days: int, penalty: float) -> pd.DataFrame:
-    trips = _without_outages(counts.set_index(pd.to_datetime(counts["pickup"]))["trip_count"].sort_index())
-    if len(trips) < 2 * min_days:
-        return pd.DataFrame()
-    day = (trips.index - trips.index[0]).days.to_numpy(float)
-    trend = _nearby(trips, 365).mean().to_numpy()
-    for _ in range(2):
-        lines = _Lines(day, *_steadied(trips / _season(trips, trend)))
-        cuts = lines.best_cuts(min_days, penalty)
-        trend = np.concatenate([np.polyval(lines.fit(*piece)[:2], day[slice(*piece)]) for piece in pairwise(cuts)])
-
-    changes = []
+    series = seasonally_adjusted(count_per_day(days, keys=["service"]).where(in_service)).groupBy("service")
+    return series.applyInPandas(lambda key, rows: _changes(key[0], rows, min_days, penalty), CHANGES_SCHEMA)
+
+
+def seasonally_adjusted(counts: DataFrame) -> DataFrame:
+    """Each service's daily ``trip_count`` with ``adjusted`` added: the count without weekday and season.
+
+    A day's seasonal factor is the median, over the years, of how the three weeks around it compare with the
+    year around it. Quiet days are filled in with zero, while outages stay absent.
+    """
+    service = Window.partitionBy("service")
+    by_day = service.orderBy(F.unix_date("pickup"))
+
+    empty_days = F.datediff(F.lead("pickup").over(by_day), "pickup") - 1
+    is_lull = empty_days * moving_sum("trip_count", by_day, 27, 0) / 28 < _OUTAGE_TRIPS
+    filled = (
+        counts.withColumn("quiet_days", F.when(is_lull, empty_days).otherwise(0))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .selectExpr("service", "date_add(pickup, later) AS pickup", "if(later = 0, trip_count, 0) AS trip_count")
+    )
+
+    same_weekday = Window.partitionBy("service", F.dayofweek("pickup"))
+    same_date = Window.partitionBy("service", F.least(F.dayofyear("pickup"), F.lit(365)))
+    weekday = F.avg("trip_count").over(same_weekday) / F.avg("trip_count").over(service)
+    weeks, year = (
+        moving_sum("adjusted", by_day, reach, reach) / moving_sum(F.lit(1), by_day, reach, reach) for reach in (10, 182)
+    )
+    has_whole_year = F.col("pickup").between(F.min("pickup").over(service) + 182, F.max("pickup").over(service) - 182)
+    season = F.when(F.count("swing").over(same_date) >= _YEARS_FOR_A_SEASON, F.median("swing").over(same_date))
+    return (
+        filled.withColumn("adjusted", F.col("trip_count") / F.greatest(weekday, F.lit(_SMALLEST_FACTOR)))
+        .withColumn("swing", F.when(has_whole_year, F.try_divide(weeks, year)))
+        .withColumn("adjusted", F.col("adjusted") / F.greatest(season.otherwise(1), F.lit(_SMALLEST_FACTOR)))
+        .drop("swing")
+    )
+
+
+def _changes(service: str, series: pd.DataFrame, min_days: int, penalty: float) -> pd.DataFrame:
+    series = series.sort_values("pickup", ignore_index=True)
+    day = np.array([(pickup - series["pickup"][0]).days for pickup in series["pickup"]], float)
+    lines = _Lines(day, *_steadied(series["adjusted"]))
+    cuts, changes = lines.best_cuts(min_days, penalty), []
     for start, cut, end in zip(cuts, cuts[1:], cuts[2:]):
         *old, old_error = lines.fit(start, cut)
         *new, new_error = lines.fit(cut, end)
         before, after = (max(np.polyval(line, day[cut]), 0.0) for line in (old, new))
         kind = "level" if abs(after - before) >= abs(new[0] - old[0]) * 91 else "trend"
         strength = lines.fit(start, end)[2] - old_error - new_error
-        changes.append((service, trips.index[cut].date(), kind, before, after, old[0], new[0], strength))
+        changes.append((service, series["pickup"][cut], kind, before, after, old[0], new[0], strength))
     return pd.DataFrame(changes)
 
 
-def _nearby(series: pd.Series, days: int):
-    return series.rolling(days, center=True, min_periods=1)
-
-
-def _without_outages(counts: pd.Series) -> pd.Series:
-    """The counts with zeros for quiet days, but without the runs of empty days too long to be chance."""
-    trips = counts.asfreq("D", fill_value=0).astype(float)
-    empty = trips == 0
-    run_length = empty.groupby((~empty).cumsum()).transform("sum")
-    rate_before = trips.rolling(28, min_periods=1).mean().where(~empty).ffill()
-    return trips[~empty | (run_length * rate_before < _OUTAGE_TRIPS)]
-
-
-def _season(trips: pd.Series, trend: np.ndarray) -> np.ndarray:
-    """Each day's seasonal factor. Yearly waves cannot be told from the trend in less than two years."""
-    angle = 2 * np.pi * trips.index.dayofyear.to_numpy() / 365.25
-    cycles = range(1, _YEARLY_WAVES + 1) if len(trips) >= 730 else ()
-    waves = [wave(cycle * angle) for cycle in cycles for wave in (np.sin, np.cos)]
-    terms = np.column_stack([np.eye(7)[trips.index.dayofweek], *waves])
-    spread = np.sqrt(np.maximum(trend, 0.1))
-    effects = np.linalg.lstsq(terms * spread[:, None], trips.to_numpy() / spread)[0]
-    return np.maximum(terms @ effects, 0.1)
+def _steadied(trips: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The series with extreme days pulled in, and the inverse of each day's variance."""
 
+    def around(values: pd.Series, days: int):
+        return values.rolling(days, center=True, min_periods=1)
 
-def _steadied(adjusted: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The series with extreme days pulled in, and the inverse of each day's variance."""
-    typical, level = _nearby(adjusted, 15).median(), _nearby(adjusted, 29).mean()
+    typical, level = around(trips, 15).median(), around(trips, 29).mean()
     least_variance = level.clip(lower=0.25) + (_MODEL_ERROR * level) ** 2
-    variance = np.maximum((1.4826 * _nearby((adjusted - typical).abs(), 91).median()) ** 2, least_variance)
+    variance = np.maximum((1.4826 * around((trips - typical).abs(), 91).median()) ** 2, least_variance)
     reach = 4 * np.sqrt(variance)
-    return adjusted.clip(typical - reach, typical + reach).to_numpy(), 1 / variance.to_numpy()
+    return trips.clip(typical - reach, typical + reach).to_numpy(), 1 / variance.to_numpy()
 
 
 class _Lines:

@@ -63,9 +63,9 @@ def place_stands(
 
 
 def starting_centres(points: DataFrame, features: Sequence[str], k: int, seed: int) -> list[Centre]:
-    """Up to ``k`` centres from MLlib for points that have a ``weight``."""
-    if points.isEmpty():
-        return []
+    """Up to ``k`` centres for points that have a ``weight``: from MLlib, unless there are no more points than that."""
+    if len(few := points.select(*features).distinct().take(k + 1)) <= k:
+        return [tuple(point) for point in few]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=50).fit(vectors)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.times import MICROS_PER_SECOND, interval, micros_between, slice_start
+from curbline.functions.windows import moving_sum
 from curbline.operators.frames import without_nulls
 
 # A slice is this many tolerances long, so about one row in fifteen is copied to a neighbouring slice.
@@ -40,17 +41,13 @@ def count_nearby(
     tolerance, offset = within_seconds * MICROS_PER_SECOND, F.col("offset")
     forward = Window.partitionBy("slice", *keys).orderBy(offset)
     backward = Window.partitionBy("slice", *keys).orderBy(offset.desc())
-
-    def events_up_to(micros: int):
-        return F.coalesce(F.sum("events").over(forward.rangeBetween(Window.unboundedPreceding, micros)), F.lit(0))
-
     event_offset = F.when(F.col("events") > 0, offset)
     nearest = F.least(offset - F.max(event_offset).over(forward), F.min(event_offset).over(backward) - offset)
     in_core = (offset >= tolerance) & (offset < tolerance + core_seconds * MICROS_PER_SECOND)
     return (
         timeline.withColumns(
             {
-                "match_count": events_up_to(tolerance) - events_up_to(-tolerance - 1),
+                "match_count": moving_sum("events", forward, tolerance, tolerance),
                 "nearest_seconds": nearest / MICROS_PER_SECOND,
             }
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.plausibility import plausible_duration, plausible_miles
 from curbline.functions.times import month_start, weekday_name
+from curbline.functions.windows import moving_sum
 from curbline.operators.daily import count_per_day
 from curbline.operators.frames import without_nulls
 
@@ -57,7 +58,7 @@ def volume_rollup(days: DataFrame) -> DataFrame:
 def rolling_trend(days: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Each service's daily trips with trailing means, empty days counting as zero, and the year to date."""
     by_day = Window.partitionBy("service").orderBy(F.unix_date("pickup"))
-    means = {f"mean_{span}": F.sum("trip_count").over(by_day.rangeBetween(1 - span, 0)) / span for span in spans}
+    means = {f"mean_{span}": moving_sum("trip_count", by_day, span - 1, 0) / span for span in spans}
     this_year = Window.partitionBy("service", F.year("pickup")).orderBy("pickup")
     return (
         count_per_day(days, keys=["service"])

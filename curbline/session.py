@@ -11,9 +11,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for tests and trial runs. On a cluster, pass the library the session of your application."""
     defaults = {
+        "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

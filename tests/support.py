@@ -1,13 +1,18 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.layouts import column_types
@@ -106,3 +111,33 @@ def data_files(folder: Path) -> list[Path]:
         for path in folder.rglob("*")
         if path.is_file() and not any(part.startswith(("_", ".")) for part in path.relative_to(folder).parts)
     )
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+class Interrupted(Exception):
+    """Stands for a failure that ends a job partway."""
+
+
+@contextmanager
+def interrupted_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Fail just before, or just after, a method's ``call``-th call, and expect the block to end with that failure."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Interrupted("interrupted for the test")
+
+    with mock.patch.object(owner, method, failing), pytest.raises(Exception, match="interrupted for the test"):
+        yield
