@@ -42,11 +42,6 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def hour_of_week(time: Column) -> Column:
-    """Whole hours since the start of Sunday, 0 to 167."""
-    return (F.dayofweek(time) - 1) * 24 + F.hour(time)
-
-
 def interval(length: timedelta) -> Column:
     """A length of time that can be added to times and compared with their differences."""
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")

@@ -8,7 +8,7 @@ in two minutes scores high. Each fitting pass is one aggregation, and scoring is
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.plausibility import plausible_duration, plausible_fare, plausible_miles
@@ -22,8 +22,7 @@ _SMALLEST_VALUE = 0.01
 # 99.9% of a four-dimensional normal distribution lies within this distance.
 _ORDINARY_DISTANCE = 4.3
 
-_COUNT = len(MEASURES)
-_LOGS = [f"_log_{i}" for i in range(_COUNT)]
+_AXES = range(len(MEASURES))
 
 
 @dataclass(frozen=True)
@@ -33,16 +32,27 @@ class OrdinaryTrips:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def precisions(self) -> np.ndarray:
+        """The inverse covariance of each subset of the measures, indexed by bit mask, with zeros for the others."""
+        precisions = np.zeros((1 << len(_AXES), *self.covariance.shape))
+        for mask in range(1, len(precisions)):
+            members = [i for i in _AXES if mask >> i & 1]
+            block = np.ix_(members, members)
+            precisions[mask][block] = np.linalg.inv(self.covariance[block])
+        return precisions
+
 
 def fit_ordinary_trips(trips: DataFrame, trimming_passes: int = 2) -> OrdinaryTrips:
     """Fit to the trips within plain bounds, then again without the outliers, so that these cannot widen the cloud.
 
     With nothing to learn from, the result is the standard normal distribution.
     """
-    candidates = trips.where(plausible_miles() & plausible_duration() & plausible_fare() & (finite("driver_pay") > 0))
-    model = _moments(candidates)
+    plausible = plausible_miles() & plausible_duration() & plausible_fare() & (finite("driver_pay") > 0)
+    candidates = _with_logs(trips.where(plausible))
+    model = _moments(candidates, F.lit(1))
     for _ in range(trimming_passes):
-        model = _moments(score_trips(candidates, model).where(F.col("anomaly_score") <= _ORDINARY_DISTANCE))
+        # Outliers get no weight. A filter would be pushed below the projections and redo the logarithms per term.
+        model = _moments(_with_distance(candidates, model), (F.col("anomaly_score") <= _ORDINARY_DISTANCE).cast("int"))
     return model
 
 
@@ -52,50 +62,47 @@ def score_trips(trips: DataFrame, model: OrdinaryTrips) -> DataFrame:
     ``anomaly_score`` is about 2 for a typical trip and rarely above 5 for a sound one. ``suspect_measure`` is the
     measure that the others explain worst. A trip is judged on its finite measures, ``measures_used`` in number.
     """
-    numbers = range(_COUNT)
-    known = " + ".join(f"if(_log_{i} IS NULL, 0, {1 << i})" for i in numbers)
-    offsets = [f"coalesce(_log_{i} - {mean!r}D, 0) AS _offset_{i}" for i, mean in enumerate(model.mean.tolist())]
-    precisions = _precisions(model.covariance)
-
-    def precision(i: int, j: int) -> str:
-        return f"array({', '.join(f'{entry!r}D' for entry in precisions[:, i, j].tolist())})[_known]"
-
-    pulls = [" + ".join(f"{precision(i, j)} * _offset_{j}" for j in numbers) + f" AS _pull_{i}" for i in numbers]
-    surprises = F.array(*[F.expr(f"try_divide(_pull_{i} * _pull_{i}, {precision(i, i)})") for i in numbers])
-    square = F.expr(" + ".join(f"_offset_{i} * _pull_{i}" for i in numbers))
-    worst = F.array_position(surprises, F.array_max(surprises)).cast("int")
-    return (
-        _with_logs(trips)
-        .selectExpr("*", f"{known} AS _known", *offsets)
-        .selectExpr("*", *pulls)
-        .select(
-            *trips.columns,
-            F.sqrt(F.abs(square)).alias("anomaly_score"),
-            F.get(F.lit(list(MEASURES)), worst - 1).alias("suspect_measure"),
-            F.bit_count("_known").alias("measures_used"),
-        )
+    worst = F.array_position("_surprises", F.array_max("_surprises")).cast("int") - 1
+    return _with_distance(_with_logs(trips), model).select(
+        *trips.columns,
+        "anomaly_score",
+        F.get(F.lit(list(MEASURES)), worst).alias("suspect_measure"),
+        F.bit_count("_known").alias("measures_used"),
     )
 
 
 def _with_logs(trips: DataFrame) -> DataFrame:
     values = [F.col(measure).cast("double") for measure in MEASURES]
     logs = [F.when(is_finite(value), F.ln(F.greatest(value, F.lit(_SMALLEST_VALUE)))) for value in values]
-    return trips.withColumns(dict(zip(_LOGS, logs)))
+    return trips.withColumns({f"_log_{i}": logs[i] for i in _AXES})
 
 
-def _moments(trips: DataFrame) -> OrdinaryTrips:
-    products = [F.array(*[F.avg(F.col(left) * F.col(right)) for right in _LOGS]) for left in _LOGS]
-    count, mean, second = _with_logs(trips).agg(F.count("*"), F.array(*map(F.avg, _LOGS)), F.array(*products)).first()
-    if count == 0:
-        return OrdinaryTrips(np.zeros(_COUNT), np.eye(_COUNT))
-    return OrdinaryTrips(np.array(mean), np.array(second) - np.outer(mean, mean) + 1e-6 * np.eye(_COUNT))
+def _with_distance(trips: DataFrame, model: OrdinaryTrips) -> DataFrame:
+    """Add the score, and ``_surprises``: each measure's squared, standardised distance from what the others predict."""
+    precisions = model.precisions()
+
+    def precision(i: int, j: int) -> str:
+        return f"array({', '.join(f'{entry!r}D' for entry in precisions[:, i, j].tolist())})[_known]"
+
+    known = " + ".join(f"if(_log_{i} IS NULL, 0, {1 << i})" for i in _AXES)
+    offsets = [f"coalesce(_log_{i} - {mean!r}D, 0) AS _offset_{i}" for i, mean in enumerate(model.mean.tolist())]
+    pulls = [" + ".join(f"{precision(i, j)} * _offset_{j}" for j in _AXES) + f" AS _pull_{i}" for i in _AXES]
+    square = " + ".join(f"_offset_{i} * _pull_{i}" for i in _AXES)
+    surprises = ", ".join(f"try_divide(_pull_{i} * _pull_{i}, {precision(i, i)})" for i in _AXES)
+    return (
+        trips.selectExpr("*", f"{known} AS _known", *offsets)
+        .selectExpr("*", *pulls)
+        .selectExpr("*", f"sqrt(abs({square})) AS anomaly_score", f"array({surprises}) AS _surprises")
+    )
 
 
-def _precisions(covariance: np.ndarray) -> np.ndarray:
-    """The inverse covariance of each subset of the measures, indexed by bit mask, with zeros for the others."""
-    precisions = np.zeros((1 << _COUNT, _COUNT, _COUNT))
-    for mask in range(1, 1 << _COUNT):
-        members = [i for i in range(_COUNT) if mask >> i & 1]
-        block = np.ix_(members, members)
-        precisions[mask][block] = np.linalg.inv(covariance[block])
-    return precisions
+def _moments(trips: DataFrame, weight: Column) -> OrdinaryTrips:
+    terms = ["1", *(f"_log_{i}" for i in _AXES)]
+    products = [f"sum(_weight * {left} * {right})" for left in terms for right in terms]
+    sums = trips.withColumn("_weight", weight).selectExpr(*products).first()
+    identity = np.eye(len(_AXES))
+    if not sums[0]:
+        return OrdinaryTrips(np.zeros(len(_AXES)), identity)
+    moments = np.reshape(sums, (len(terms), len(terms))) / sums[0]
+    mean = moments[0, 1:]
+    return OrdinaryTrips(mean, moments[1:, 1:] - np.outer(mean, mean) + 1e-6 * identity)

@@ -1,8 +1,10 @@
 """Models that predict a high-volume trip's duration, fare and chance of a tip.
 
-Each is one MLlib pipeline that includes its feature formulas, so a saved model needs no other settings. Text
-is hashed rather than indexed: that takes no pass over the data, keeps the model's size fixed and accepts null
-and unseen values. The two regressions are solved from the normal equations, in a single pass.
+Trips are read once for training. Those with nearly the same inputs are folded into one weighted example, so
+what MLlib caches and iterates over stops growing with the number of trips, while every trip still counts.
+
+Each model is one pipeline that includes its feature formulas, so a saved one needs no other settings. Text is
+hashed rather than indexed, which keeps the model's size fixed and accepts null and unseen values.
 """
 
 from collections.abc import Callable
@@ -20,14 +22,18 @@ from curbline.functions.plausibility import plausible_duration, plausible_fare,
 from curbline.functions.values import finite, is_finite
 from curbline.operators.frames import without_nulls
 from curbline.operators.routes import ROUTE, describe_ends
+from curbline.sources.workspace import materialize
 
 _HASH_BUCKETS = 256
 _RIDGE = 1e-4
 _DAYS_OF_EXTRAPOLATION = 730
 
 _WEEKEND = "int(dayofweek(pickup_datetime) IN (1, 7))"
+_MINUTE_OF_DAY = "(hour(pickup_datetime) * 60 + minute(pickup_datetime))"
+_DAY = "unix_date(date(pickup_datetime))"
 _POOLED = "if(trim(shared_request_flag) IN ('Y', 'y'), 1, 0)"
 _ZONE_KINDS = ["pickup_kind", "dropoff_kind"]
+_OPERATOR_AND_POOLING = ["hvfhs_license_num", "shared_request_flag"]
 
 
 @dataclass(frozen=True)
@@ -54,8 +60,9 @@ def _fit_duration(trips: DataFrame) -> PipelineModel:
     """Speed rises with distance and follows a daily rhythm, which differs between workdays and weekends."""
     rhythm = [f"{days} * {wave}" for days in (_WEEKEND, f"(1 - {_WEEKEND})") for wave in _daily_waves(4)]
     terms = ["ln(trip_miles)", "pow(ln(trip_miles), 2)", _WEEKEND, *rhythm]
-    (usual_seconds,) = _usual_ranges(trips, "trip_time")
-    return _fit_log_linear(trips, "trip_time", usual_seconds, terms, _ZONE_KINDS)
+    alike = [_size_class("trip_miles"), _WEEKEND, f"{_MINUTE_OF_DAY} DIV 20"]
+    examples = _fold(trips, alike, ["trip_miles", "trip_time"], _ZONE_KINDS)
+    return _fit_log_linear(examples, "trip_time", terms, _ZONE_KINDS)
 
 
 def _priced_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -64,13 +71,14 @@ def _priced_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def _fit_fare(trips: DataFrame) -> PipelineModel:
     """A tariff over miles and minutes, scaled by operator, pooling and a price trend that stray dates cannot bend."""
-    day = "unix_date(date(pickup_datetime))"
-    usual_fares, (first_day, last_day) = _usual_ranges(trips, "base_passenger_fare", day)
-    years = f"(least(greatest({day}, {first_day}), {last_day + _DAYS_OF_EXTRAPOLATION}) - {last_day}) / 365"
+    alike = [_size_class("trip_miles"), _size_class("trip_time"), f"{_DAY} DIV 30"]
+    examples = _fold(trips, alike, ["trip_miles", "trip_time", "base_passenger_fare"], _OPERATOR_AND_POOLING)
+    first_day, last_day = _usual_range(examples, _DAY)
+    years = f"(least(greatest({_DAY}, {first_day}D), {last_day + _DAYS_OF_EXTRAPOLATION}D) - {last_day}D) / 365"
     miles, minutes = "ln(trip_miles)", "ln(trip_time / 60)"
     tariff = [miles, minutes, f"pow({miles}, 2)", f"pow({minutes}, 2)", f"{miles} * {minutes}"]
     terms = [*tariff, years, _POOLED, f"{_POOLED} * {miles}"]
-    return _fit_log_linear(trips, "base_passenger_fare", usual_fares, terms, ["hvfhs_license_num"])
+    return _fit_log_linear(examples, "base_passenger_fare", terms, ["hvfhs_license_num"])
 
 
 def _paid_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -79,11 +87,13 @@ def _paid_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _fit_tip(trips: DataFrame) -> PipelineModel:
-    times_of_day = [f"int(hour(pickup_datetime) DIV 3 = {part})" for part in range(8)]
-    terms = ["ln(base_passenger_fare)", _POOLED, _WEEKEND, *times_of_day]
-    classifier = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
+    time_of_day = "hour(pickup_datetime) DIV 3"
+    terms = ["ln(base_passenger_fare)", _POOLED, _WEEKEND, *(f"int({time_of_day} = {part})" for part in range(8))]
+    alike = [_size_class("base_passenger_fare"), _WEEKEND, time_of_day]
+    examples = _fold(trips, alike, ["base_passenger_fare"], [*_OPERATOR_AND_POOLING, *_ZONE_KINDS, "tipped"])
+    classifier = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
     stages = [*_features(terms, ["hvfhs_license_num", *_ZONE_KINDS]), classifier]
-    return Pipeline(stages=stages).fit(trips.withColumn("label", F.col("tipped").cast("double")))
+    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("tipped").cast("double")))
 
 
 def _plausible(trips: DataFrame) -> DataFrame:
@@ -95,24 +105,42 @@ def _with_zone_kinds(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _daily_waves(count: int) -> list[str]:
-    angle = "(hour(pickup_datetime) * 60 + minute(pickup_datetime)) * (2 * pi() / 1440)"
+    angle = f"{_MINUTE_OF_DAY} * 2 * pi() / 1440"
     return [f"{wave}({cycles} * ({angle}))" for cycles in range(1, count + 1) for wave in ("sin", "cos")]
 
 
-def _usual_ranges(trips: DataFrame, *formulas: str) -> list[list[float]]:
-    """For each formula, the range that holds all but half a percent of its values at either end."""
-    return list(trips.agg(*[F.percentile_approx(F.expr(one), [0.005, 0.995], 1000) for one in formulas]).first())
+def _size_class(amount: str) -> str:
+    """A formula that is equal only for positive amounts within about a tenth of each other."""
+    return f"floor(ln({amount}) * 10)"
+
+
+def _fold(trips: DataFrame, alike: list[str], amounts: list[str], exact: list[str]) -> DataFrame:
+    """One example with a ``weight`` per group of trips that agree on the ``alike`` formulas and ``exact`` columns.
+
+    It has the group's first pickup time and the geometric means of its ``amounts``.
+    """
+    groups = trips.groupBy(*[F.expr(formula).alias(f"class_{n}") for n, formula in enumerate(alike)], *exact)
+    examples = groups.agg(
+        F.min("pickup_datetime").alias("pickup_datetime"),
+        *[F.exp(F.avg(F.ln(amount))).alias(amount) for amount in amounts],
+        F.count("*").alias("weight"),
+    )
+    return materialize(examples, "examples")
+
+
+def _usual_range(examples: DataFrame, formula: str) -> list[float]:
+    """The range of a formula with few distinct values that holds all but half a percent of the trips at each end."""
+    return examples.agg(F.percentile(F.expr(formula), [0.005, 0.995], F.col("weight"))).first()[0]
 
 
-def _fit_log_linear(
-    trips: DataFrame, target: str, bounds: list[float], terms: list[str], categories: list[str]
-) -> PipelineModel:
+def _fit_log_linear(examples: DataFrame, target: str, terms: list[str], categories: list[str]) -> PipelineModel:
     """Regress the target's logarithm, so that effects multiply and ``estimate`` is near the median outcome."""
-    regression = LinearRegression(solver="normal", regParam=_RIDGE)
-    estimate = f"least(greatest(exp(prediction), {bounds[0]}D), {bounds[1]}D)"
+    regression = LinearRegression(solver="normal", weightCol="weight", regParam=_RIDGE)
+    least, most = _usual_range(examples, f"greatest(round({target}, 1), 0.1D)")
+    estimate = f"least(greatest(exp(prediction), {least}D), {most}D)"
     back_to_scale = SQLTransformer(statement=f"SELECT *, {estimate} AS estimate FROM __THIS__")
     stages = [*_features(terms, categories), regression, back_to_scale]
-    return Pipeline(stages=stages).fit(trips.withColumn("label", F.ln(target)))
+    return Pipeline(stages=stages).fit(examples.withColumn("label", F.ln(target)))
 
 
 def _features(terms: list[str], categories: list[str]) -> list[Transformer]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.values import base_number
-from curbline.operators.frames import data_columns
+from curbline.operators.frames import data_columns, distinct_values
 from curbline.operators.time_joins import count_nearby
 from curbline.sources.workspace import materialize
 
@@ -18,12 +18,12 @@ _FILE = ["source_year", "source_file"]
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """One row per trip, placed in the first file that held it, with its number of ``copies``.
 
-    Finding the first file makes this a sort-based aggregation. A hash leads the grouping columns so that the
-    sort settles nearly every comparison on its first eight bytes; equality still rests on the full columns.
+    Finding the first file makes this a sort-based aggregation. Time columns lead the sort: they settle nearly
+    every comparison at once, and they leave the result in time order, in which it compresses well.
     """
-    columns = data_columns(trips)
+    columns, types = data_columns(trips), dict(trips.dtypes)
     return (
-        trips.groupBy(F.xxhash64(*columns), *columns)
+        trips.groupBy(*sorted(columns, key=lambda name: not types[name].startswith("timestamp")))
         .agg(F.min(F.struct(*_FILE)).alias("first_file"), F.count("*").alias("copies"))
         .select(*columns, "first_file.*", "copies")
     )
@@ -34,15 +34,16 @@ def version_changes(trips: DataFrame, downloads: DataFrame) -> DataFrame:
 
     A download is compared with the one before it, and a file's first download with its rows in ``trips``.
     Rows are compared as multisets, so a corrected trip is one removal and one addition. Trips of files that
-    were never downloaded again are filtered out before the shuffle.
+    were never downloaded again are filtered out in the scan.
     """
     columns = data_columns(trips)
     in_download_order = Window.partitionBy(*_FILE).orderBy("fetched_at")
     versions = downloads.select(*_FILE, "fetched_at").distinct()
     versions = materialize(versions.withColumn("replaces", F.lag("fetched_at").over(in_download_order)), "versions")
 
-    first_downloads = versions.where(F.col("replaces").isNull())
-    before = trips.join(first_downloads, _FILE).unionByName(
+    for column in _FILE:
+        trips = trips.where(F.col(column).isin(distinct_values(versions, column)))
+    before = trips.join(versions.where(F.col("replaces").isNull()), _FILE).unionByName(
         downloads.withColumnRenamed("fetched_at", "replaces").join(versions, [*_FILE, "replaces"]),
         allowMissingColumns=True,
     )

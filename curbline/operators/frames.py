@@ -1,6 +1,7 @@
 """Small helpers for combining and spreading DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
@@ -37,6 +38,15 @@ def data_columns(trips: DataFrame) -> list[str]:
     return [name for name in trips.columns if name not in PLACE_COLUMNS]
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame cached for the length of a ``with`` block. Blocks lost with an executor are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of work that is heavy on each row.
 

@@ -98,7 +98,8 @@ def link_changes(pages: DataFrame) -> DataFrame:
     Pages are parsed once and stored. Snapshots are put in order by their ids and times alone, and the link
     sets then meet by page id, so a URL with very many snapshots burdens no single task.
     """
-    pairs = F.transform("links", lambda link: F.struct(link["year"].alias("year"), link["href"].alias("href")))
+    # As text, because ``array_except`` hashes strings but compares structs pair by pair.
+    pairs = F.transform("links", lambda link: F.concat_ws(" ", link["year"], link["href"]))
     parsed = with_links(use_all_cores(pages.select("page_id", "url", "fetched_at", "html")))
     snapshots = materialize(parsed.where(F.size("links") > 0).withColumn("links", pairs), "snapshots")
 
@@ -110,7 +111,8 @@ def link_changes(pages: DataFrame) -> DataFrame:
         .join(later, "page_id")
         .join(earlier, "previous_page_id")
         .select("*", F.inline(set_changes(F.col("previous_links"), F.col("links"))))
-        .select("url", "page_id", "previous_page_id", "item.*", "change")
+        .withColumn("item", F.split("item", " ", 2))
+        .selectExpr("url", "page_id", "previous_page_id", "int(item[0]) AS year", "item[1] AS href", "change")
     )
 
 

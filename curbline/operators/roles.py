@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.times import parse_day, parse_time
-from curbline.functions.values import named
+from curbline.functions.values import named, quoted
 from curbline.layouts import PLACE_COLUMNS
 from curbline.operators.frames import union_all
 
@@ -21,17 +21,24 @@ DROPOFF_ZONE = ("dolocationid",)
 MILES = ("trip_miles", "trip_distance")
 FARE = ("base_passenger_fare", "fare_amount", "fare_amt")
 
+TRIP_DAYS_INPUTS = (*PICKUP, *REQUEST, *DROPOFF, *MILES)
+
+
+def matching_columns(trips: DataFrame, names: Sequence[str]) -> list[str]:
+    return [column for column in trips.columns if any(fnmatchcase(column.lower(), name.lower()) for name in names)]
+
+
+def only_columns(trips: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The trips with their place in the lake and only those data columns that have one of the names."""
+    return trips.select(*map(quoted, matching_columns(trips, [*names, *PLACE_COLUMNS])))
+
 
 def find_column(trips: DataFrame, names: Sequence[str]) -> tuple[Column, str]:
     """The one column that has any of the names, with its type; an untyped null if there is none."""
-    found = [
-        (column, kind)
-        for column, kind in trips.dtypes
-        if any(fnmatchcase(column.lower(), name.lower()) for name in names)
-    ]
+    found = matching_columns(trips, names)
     if len(found) > 1:
-        raise ValueError(f"columns {[column for column, _ in found]} all match {list(names)}")
-    return (named(found[0][0]), found[0][1]) if found else (F.lit(None), "void")
+        raise ValueError(f"columns {found} all match {list(names)}")
+    return (named(found[0]), dict(trips.dtypes)[found[0]]) if found else (F.lit(None), "void")
 
 
 def day_of(trips: DataFrame, role: Sequence[str]) -> Column:

@@ -65,10 +65,9 @@ def wait_for_next(
     or time are left out. A slice is as long as the horizon and is also told the first event of the next one.
     """
     horizon, at, nothing = interval(timedelta(seconds=within_seconds)), F.col(time), F.lit(None)
-    entries = (
-        probes.select(*keys, at.alias("filed_at"), at, F.lit(1).alias("probes"), nothing.alias("event_at"))
-        .union(events.select(*keys, at, at, F.lit(0), at))
-        .union(events.select(*keys, at - horizon, nothing, F.lit(0), at))
+    in_own_slice_and_the_one_before = F.stack(F.lit(2), at, at, at - horizon, nothing)
+    entries = probes.select(*keys, at.alias("filed_at"), at, F.lit(1).alias("probes"), nothing.alias("event_at")).union(
+        events.select(*keys, in_own_slice_and_the_one_before, F.lit(0), at)
     )
     timeline = (
         without_nulls(entries, *keys)

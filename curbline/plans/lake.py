@@ -12,7 +12,7 @@ from curbline.sources.lake_writer import write_monthly_files
 
 def scan_service_year(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """One year's monthly yellow files as one table, with each row's place recovered from the folders."""
-    return lasting_lake(spark, data_dir, [YELLOW_TRIPS], write_monthly_files).scan(YELLOW.name, year)
+    return lasting_lake(spark, data_dir, [YELLOW_TRIPS], write=write_monthly_files).scan(YELLOW.name, year)
 
 
 SCAN_SERVICE_YEAR_SQL = "SELECT 'YellowTaxi' AS service, * FROM yellow_trips WHERE source_year = 2019"
@@ -20,7 +20,7 @@ SCAN_SERVICE_YEAR_SQL = "SELECT 'YellowTaxi' AS service, * FROM yellow_trips WHE
 
 def scan_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly green files of all years as one table."""
-    return lasting_lake(spark, data_dir, [GREEN_TRIPS], write_monthly_files).scan(GREEN.name)
+    return lasting_lake(spark, data_dir, [GREEN_TRIPS], write=write_monthly_files).scan(GREEN.name)
 
 
 SCAN_SERVICE_SQL = "SELECT 'GreenTaxi' AS service, * FROM green_trips"
@@ -40,7 +40,8 @@ LAKE_ROW_CENSUS_SQL = f"""
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly file of the lake with its rows and stored size, in folder order."""
-    return inventory.file_inventory(lasting_lake(spark, data_dir, TRIP_LAYOUTS, write_monthly_files).footers())
+    lake = lasting_lake(spark, data_dir, TRIP_LAYOUTS, write=write_monthly_files)
+    return inventory.file_inventory(lake.footers())
 
 
 def schema_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

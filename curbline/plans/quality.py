@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.jobs.profiling import save_null_profiles
 from curbline.layouts import HV_TRIPS, YELLOW_LAYOUTS, YELLOW_TRIPS, YELLOW_TRIPS_2009
 from curbline.operators import audits, coverage, profiles
-from curbline.operators.roles import trip_days
+from curbline.operators.roles import PICKUP, trip_days
 from curbline.plans import sql_parts as sql
 from curbline.plans.staging import lasting_lake, temporary_lake
 from curbline.services import YELLOW
@@ -87,7 +87,7 @@ PICKUP_DATE_PARTS_SQL = f"""
 
 def calendar_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of all yellow year folders per month and day of month, undated ones first."""
-    layouts = lasting_lake(spark, data_dir, YELLOW_LAYOUTS).layouts(YELLOW.name)
+    layouts = lasting_lake(spark, data_dir, YELLOW_LAYOUTS, columns=PICKUP).layouts(YELLOW.name)
     return coverage.calendar_histogram(trip_days(layouts))
 
 

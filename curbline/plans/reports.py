@@ -1,13 +1,14 @@
 """The daily report, its single series and what is made from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.jobs import daily_reports
 from curbline.jobs.backfill import backfill_reports
 from curbline.jobs.reissues import ReissueJob
 from curbline.layouts import HV_TRIPS, TRIP_LAYOUTS
 from curbline.operators import daily
-from curbline.operators.roles import trip_days
+from curbline.operators.roles import TRIP_DAYS_INPUTS, trip_days
 from curbline.plans import sql_parts as sql
 from curbline.plans.staging import temporary_lake
 from curbline.services import HIGH_VOLUME, SERVICE_NAMES
@@ -40,7 +41,7 @@ DAILY_REPORT_BY_YEAR_SQL = sql.daily_report(f"{sql.HV_DAYS} WHERE source_year BE
 
 def overall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-volume daily report with all years merged, saved as a single CSV and read back."""
-    with temporary_lake(spark, data_dir, [HV_TRIPS]) as lake:
+    with temporary_lake(spark, data_dir, [HV_TRIPS], columns=TRIP_DAYS_INPUTS) as lake:
         return daily_reports.save_overall_report(spark, lake, new_folder(spark, "reports"))
 
 
@@ -60,8 +61,8 @@ WEEKDAY_PROFILE_SQL = f"""
 def yearly_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per year, totalled from the saved yearly reports."""
     output = new_folder(spark, "reports")
-    with temporary_lake(spark, data_dir, [HV_TRIPS]) as lake:
-        daily_reports.save_yearly_reports(spark, lake, HIGH_VOLUME.years, output)
+    wanted = _hv_days(spark, data_dir).where(F.col("source_year").isin(*HIGH_VOLUME.years))
+    daily_reports.YEARLY_REPORTS.write(daily.daily_report(wanted, ["source_year"]), output)
     return daily_reports.total_saved_reports(spark, output)
 
 
@@ -82,7 +83,7 @@ DAILY_REPORT_ALL_SERVICES_SQL = sql.daily_report(sql.TRIP_DAYS, "service")
 def report_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a whole lake's reports, written in two runs of which the second resumes the first."""
     output = new_folder(spark, "backfill")
-    with temporary_lake(spark, data_dir, TRIP_LAYOUTS) as lake:
+    with temporary_lake(spark, data_dir, TRIP_LAYOUTS, columns=TRIP_DAYS_INPUTS) as lake:
         half = len(Lake(spark, lake).year_folders()) // 2
         backfill_reports(spark, lake, SERVICE_NAMES, None, output, stop_after=half)
         return backfill_reports(spark, lake, SERVICE_NAMES, None, output)
@@ -96,7 +97,7 @@ REPORT_BACKFILL_RESUME_SQL = f"""
 
 def apply_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly reports of a lake after its reissued files were replaced by their newest downloads."""
-    with temporary_lake(spark, data_dir, [HV_TRIPS], write_monthly_files) as lake:
+    with temporary_lake(spark, data_dir, [HV_TRIPS], write=write_monthly_files) as lake:
         job = ReissueJob(spark, lake, new_folder(spark, "reissues"))
         job.refresh_reports()
         job.apply(read_downloads(spark, data_dir))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.layouts import TripLayout
+from curbline.operators.roles import only_columns
 from curbline.sources.lake import Lake
 from curbline.sources.lake_writer import write_year_folders
 from curbline.sources.tables import read_stored_layouts
@@ -15,19 +16,25 @@ LakeWriter = Callable[[Lake, Sequence[DataFrame]], None]
 
 
 @contextmanager
-def temporary_lake(
-    spark: SparkSession, data_dir: str, layouts: Sequence[TripLayout], write: LakeWriter = write_year_folders
-) -> Iterator[str]:
+def temporary_lake(spark: SparkSession, data_dir: str, layouts: Sequence[TripLayout], **options) -> Iterator[str]:
     """The root of a lake that lasts until the end of the ``with`` block, for jobs that store their results."""
     with scratch_folder(spark, "lake") as root:
-        write(Lake(spark, root), read_stored_layouts(spark, data_dir, layouts))
-        yield root
+        yield lay_out(Lake(spark, root), data_dir, layouts, **options).root
 
 
-def lasting_lake(
-    spark: SparkSession, data_dir: str, layouts: Sequence[TripLayout], write: LakeWriter = write_year_folders
-) -> Lake:
+def lasting_lake(spark: SparkSession, data_dir: str, layouts: Sequence[TripLayout], **options) -> Lake:
     """A lake that stays, for results that are read from it later."""
-    lake = Lake(spark, new_folder(spark, "lake"))
-    write(lake, read_stored_layouts(spark, data_dir, layouts))
+    return lay_out(Lake(spark, new_folder(spark, "lake")), data_dir, layouts, **options)
+
+
+def lay_out(
+    lake: Lake,
+    data_dir: str,
+    layouts: Sequence[TripLayout],
+    write: LakeWriter = write_year_folders,
+    columns: Sequence[str] | None = None,
+) -> Lake:
+    """Copy every row of the tables into a lake. A lake for a single job need hold only the ``columns`` it reads."""
+    tables = read_stored_layouts(lake.spark, data_dir, layouts)
+    write(lake, [only_columns(trips, columns) for trips in tables] if columns else tables)
     return lake

@@ -1,12 +1,15 @@
 """The streaming jobs, run over history: each table is replayed as arriving files and the result read back."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.layouts import FHV_TRIPS, HV_TRIPS, TRIP_LAYOUTS, YELLOW_TRIPS, TripLayout
+from curbline.operators.frames import use_all_cores
+from curbline.operators.roles import DROPOFF, PICKUP, TRIP_DAYS_INPUTS, only_columns
 from curbline.plans import sql_parts as sql
 from curbline.sources.tables import read_pages, read_trips, read_zones
 from curbline.sources.workspace import new_folder
@@ -15,18 +18,26 @@ from curbline.streaming.replay import replay
 
 
 def _replay_trips(
-    spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], *layouts: TripLayout, **options
+    spark: SparkSession,
+    data_dir: str,
+    start_job: Callable[[SparkSession, str, str], StreamingQuery],
+    layouts: Sequence[TripLayout],
+    columns: Sequence[str] = ("*",),
 ) -> str:
-    """Run a job over whole monthly files in the order of their names, and return its output folder."""
+    """Run a job over whole monthly files in the order of their names, and return its output folder.
+
+    The files need hold only the ``columns`` that the job reads.
+    """
     output = new_folder(spark, "stream")
-    tables = {layout.table: read_trips(spark, data_dir, layout) for layout in layouts}
-    replay(spark, tables, F.col("source_file"), lambda inbox: start_job(spark, inbox, output, **options))
+    tables = {layout.table: only_columns(read_trips(spark, data_dir, layout), columns) for layout in layouts}
+    replay(spark, tables, F.col("source_file"), lambda inbox: start_job(spark, inbox, output))
     return output
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-volume daily report per year folder, as the stream leaves it."""
-    return reports.read_daily_report(spark, _replay_trips(spark, data_dir, reports.start_daily_report, HV_TRIPS))
+    output = _replay_trips(spark, data_dir, reports.start_daily_report, [HV_TRIPS], TRIP_DAYS_INPUTS)
+    return reports.read_daily_report(spark, output)
 
 
 STREAM_DAILY_REPORT_SQL = sql.daily_report(sql.HV_DAYS, "source_year")
@@ -34,7 +45,8 @@ STREAM_DAILY_REPORT_SQL = sql.daily_report(sql.HV_DAYS, "source_year")
 
 def stream_lake_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and null times per service and year folder, counted from the streams of all six layouts."""
-    return reports.read_census(spark, _replay_trips(spark, data_dir, reports.start_census, *TRIP_LAYOUTS))
+    output = _replay_trips(spark, data_dir, reports.start_census, TRIP_LAYOUTS, [*PICKUP, *DROPOFF])
+    return reports.read_census(spark, output)
 
 
 STREAM_LAKE_CENSUS_SQL = """
@@ -51,8 +63,8 @@ STREAM_LAKE_CENSUS_SQL = """
 
 def stream_yellow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the yellow trips that the ingest stream accepted, with their pickup borough."""
-    output = _replay_trips(spark, data_dir, ingest.start_yellow_ingest, YELLOW_TRIPS, zones=read_zones(spark, data_dir))
-    return ingest.read_accepted(spark, output).select(
+    start_job = partial(ingest.start_yellow_ingest, zones=read_zones(spark, data_dir))
+    return ingest.read_accepted(spark, _replay_trips(spark, data_dir, start_job, [YELLOW_TRIPS])).select(
         "source_year",
         "source_file",
         "tpep_pickup_datetime",
@@ -74,7 +86,7 @@ STREAM_YELLOW_INGEST_SQL = """
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each for-hire trip once, as passed on by the stream that suppresses repeats."""
-    return ingest.read_distinct_trips(spark, _replay_trips(spark, data_dir, ingest.start_distinct_trips, FHV_TRIPS))
+    return ingest.read_distinct_trips(spark, _replay_trips(spark, data_dir, ingest.start_distinct_trips, [FHV_TRIPS]))
 
 
 STREAM_DEDUPE_TRIPS_SQL = "SELECT DISTINCT * EXCLUDE (source_year, source_file) FROM fhv_trips"
@@ -82,7 +94,7 @@ STREAM_DEDUPE_TRIPS_SQL = "SELECT DISTINCT * EXCLUDE (source_year, source_file)
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time high-volume pickups and their mean miles per zone and sliding one-hour window."""
-    return activity.read_zone_demand(spark, _replay_trips(spark, data_dir, activity.start_zone_demand, HV_TRIPS))
+    return activity.read_zone_demand(spark, _replay_trips(spark, data_dir, activity.start_zone_demand, [HV_TRIPS]))
 
 
 STREAM_ZONE_DEMAND_SQL = f"""
@@ -96,7 +108,7 @@ STREAM_ZONE_DEMAND_SQL = f"""
 
 def stream_base_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each for-hire base's unbroken spells of activity; more than a day of silence ends one."""
-    return activity.read_base_sessions(spark, _replay_trips(spark, data_dir, activity.start_base_sessions, FHV_TRIPS))
+    return activity.read_base_sessions(spark, _replay_trips(spark, data_dir, activity.start_base_sessions, [FHV_TRIPS]))
 
 
 STREAM_BASE_SESSIONS_SQL = f"""
@@ -114,6 +126,6 @@ STREAM_BASE_SESSIONS_SQL = f"""
 
 def stream_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download queue after all page snapshots have arrived: each wanted link once."""
-    output, tables = new_folder(spark, "stream"), {"pages": read_pages(spark, data_dir)}
+    output, tables = new_folder(spark, "stream"), {"pages": use_all_cores(read_pages(spark, data_dir))}
     replay(spark, tables, F.to_date("fetched_at"), lambda inbox: ingest.start_download_queue(spark, inbox, output))
     return ingest.read_download_queue(spark, output)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbline.functions.values import base_number, finite
 from curbline.layouts import FHV_TRIPS, HV_TRIPS
-from curbline.operators.frames import distinct_values, without_nulls
+from curbline.operators.frames import cached, distinct_values, without_nulls
 from curbline.operators.intervals import activity_spans, merge_sessions
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.streaming.runner import arriving_trips, commit_batches
@@ -38,12 +38,14 @@ def start_zone_demand(spark: SparkSession, inbox: str, output: str, every: str |
     on_time = F.col("source_file").contains(pickup_month) & F.col("pulocationid").isNotNull()
 
     def write(store: BatchStore, batch: int, trips: DataFrame) -> None:
-        store.write(batch, SET_ASIDE, trips.where(~on_time.eqNullSafe(True)))
-        updates = store.write(batch, WINDOW_UPDATES, _window_totals(trips.where(on_time)))
+        with cached(trips):
+            store.write(batch, SET_ASIDE, without_nulls(trips, "aside").select("aside.*"))
+            updates = store.write(batch, WINDOW_UPDATES, _window_totals(trips.where(F.col("aside").isNull())))
         touched = F.col("window_year").isin(distinct_values(updates, "window_year"))
         store.write(batch, WINDOWS, _merge_windows(store.latest_partitions(WINDOWS).where(touched), updates))
 
-    return commit_batches(arriving_trips(spark, inbox, HV_TRIPS), write, output, every)
+    routed = arriving_trips(spark, inbox, HV_TRIPS).withColumn("aside", F.when(~on_time.eqNullSafe(True), F.struct("*")))
+    return commit_batches(routed.select("pulocationid", "pickup_datetime", "trip_miles", "aside"), write, output, every)
 
 
 def _window_totals(trips: DataFrame) -> DataFrame:
