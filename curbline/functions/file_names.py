@@ -1,9 +1,13 @@
 """Expressions over the names, links and paths of monthly files."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAMELESS = "%"
+# A name that cannot be one visible piece of a Hadoop path is stored as a tilde and its bytes in hexadecimal.
+_ENCODED = r"~(?:[0-9a-f]{2})*"
+_NEEDS_ENCODING = re.compile(rf"|[._].*|.*[/:\\\x00-\x1f].*|.*\._COPYING_|{_ENCODED}", re.DOTALL)
 
 
 def linked_file_name(href: Column) -> Column:
@@ -22,15 +26,21 @@ def file_month(file_name: Column) -> Column:
     return F.concat(F.nullif(month, F.lit("")), F.lit("-01")).try_cast("date")
 
 
-def published_name(piece: Column) -> Column:
-    """The name under which a file was published, given its piece of ``_metadata.file_path``.
+def stored_name(published: str) -> str:
+    """The name that a file has in the lake. Nearly every name stays as it is."""
+    return f"~{published.encode().hex()}" if _NEEDS_ENCODING.fullmatch(published) else published
+
 
-    An unusual name is percent-encoded twice there: once by the lake and once more as part of a URI.
-    """
-    stored = _unescape(piece)
-    return F.when(~piece.contains("%"), piece).when(stored == NAMELESS, "").otherwise(_unescape(stored))
+def published_name(stored: str) -> str:
+    """The inverse of ``stored_name``."""
+    return bytes.fromhex(stored[1:]).decode() if re.fullmatch(_ENCODED, stored) else stored
 
 
-def _unescape(text: Column) -> Column:
-    """Undo percent-encoding. Plus signs stay, and so does text that is not validly encoded."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def name_in_uri(piece: Column) -> Column:
+    """``published_name`` for a piece of ``_metadata.file_path``, which is percent-encoded."""
+    is_encoded = piece.startswith("~") & piece.rlike(rf"^{_ENCODED}\z")
+    return (
+        F.when(is_encoded, F.unhex(F.substr(piece, F.lit(2))).cast("string"))
+        .when(piece.contains("%"), F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B"))))
+        .otherwise(piece)
+    )

@@ -50,7 +50,8 @@ def find_change_points(
             for one in services
         ]
     )
-    series = seasonally_adjusted(count_per_day(days, keys=["service"]).where(in_service)).groupBy("service")
+    counts = count_per_day(days, keys=["service"]).where(in_service)
+    series = seasonally_adjusted(counts.repartitionByRange(len(services), "service")).groupBy("service")
     return series.applyInPandas(lambda key, rows: _changes(key[0], rows, min_days, penalty), CHANGES_SCHEMA)
 
 

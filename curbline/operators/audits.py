@@ -1,12 +1,16 @@
-"""Audits of yellow-taxi records against their data dictionary."""
+"""Audits of trip records against their data dictionaries and against common sense."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.values import finite, is_finite
+from curbline.functions.times import seconds_between
+from curbline.functions.values import base_number, finite, is_finite
 from curbline.layouts import PAYMENT_TYPES, RATE_CODES, STORE_AND_FORWARD_FLAGS, VENDOR_CODES
+from curbline.operators.frames import without_nulls
+from curbline.operators.spatial import GLOBE, TRIP_ENDS, Box
+from curbline.sources.workspace import materialize
 
 YELLOW_DOMAINS = {
     "vendorid": VENDOR_CODES,
@@ -94,3 +98,68 @@ def _fee_verdict(due: float) -> Column:
         .when(excess < 0, "under")
         .otherwise("over")
     )
+
+
+def audit_timelines(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """Per high-volume operator and year, the trips whose times are out of order or contradict ``trip_time``.
+
+    Such trips move requests and drop-offs to the wrong line of the daily report. A missing time is no fault.
+    """
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    faults = {
+        "requested_after_pickup": F.col("request_datetime") > pickup,
+        "arrived_after_pickup": F.col("on_scene_datetime") > pickup,
+        "ended_too_early": dropoff <= pickup,
+        "lasted_over_a_day": F.col("seconds") > 24 * 3600,
+        "wrong_trip_time": F.abs(F.col("seconds") - F.col("trip_time")) > tolerance_seconds,
+    }
+    return (
+        trips.withColumn("seconds", seconds_between(pickup, dropoff))
+        .groupBy("hvfhs_license_num", "source_year")
+        .agg(F.count("*").alias("trip_count"), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
+    )
+
+
+def overflagging_bases(trips: DataFrame, times_others: float = 3.0, min_sigmas: float = 5.0) -> DataFrame:
+    """The for-hire bases that flag far more of their trips as shared than all other bases do.
+
+    A base that also flags requests which were never matched inflates the count of shared rides. To be listed,
+    its rate must be ``times_others`` the others' and lie ``min_sigmas`` standard errors above it.
+    """
+    bases = (
+        without_nulls(trips.withColumn("base", base_number("dispatching_base_num")), "base")
+        .groupBy("base")
+        .agg(F.count("*").alias("trip_count"), F.count_if(F.col("sr_flag") == 1).alias("shared_count"))
+    )
+    bases = materialize(bases, "bases")
+    shared, all_trips = (bases.select(F.sum(count)).scalar() - F.col(count) for count in ("shared_count", "trip_count"))
+    rate, others = F.col("shared_rate"), F.col("others_rate")
+    error = F.sqrt(others * (1 - others) / F.col("trip_count"))
+    return bases.withColumns(
+        {"shared_rate": F.col("shared_count") / F.col("trip_count"), "others_rate": F.try_divide(shared, all_trips)}
+    ).where((rate >= others * times_others) & (rate > others + error * min_sigmas))
+
+
+def audit_coordinates(trips: DataFrame, city: Box) -> DataFrame:
+    """Per year and trip end, how many points of normalised yellow trips are usable, and what ails the others."""
+    verdicts = [
+        part
+        for lon, lat in TRIP_ENDS.values()
+        for part in (F.lit(lon.removesuffix("_longitude")), _point_verdict(F.col(lon), F.col(lat), city))
+    ]
+    return (
+        trips.select("source_year", F.stack(F.lit(len(TRIP_ENDS)), *verdicts).alias("trip_end", "verdict"))
+        .groupBy("source_year", "trip_end", "verdict")
+        .agg(F.count("*").alias("point_count"))
+    )
+
+
+def _point_verdict(lon: Column, lat: Column, city: Box) -> Column:
+    return (
+        F.when(finite(lon).isNull() | finite(lat).isNull(), "missing")
+        .when((lon == 0) & (lat == 0), "zero")
+        .when(city.contains(lon, lat), "in_city")
+        .when(city.contains(lat, lon), "swapped")
+        .when(GLOBE.contains(lon, lat), "elsewhere")
+        .otherwise("off_globe")
+    )

@@ -1,12 +1,14 @@
 """What a lake holds, worked out from ``Lake.footers`` alone. The cost grows with files, not with trips."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.functions.file_names import file_month
 from curbline.functions.values import set_changes
-from curbline.services import SERVICE_NAMES
+from curbline.services import SERVICE_NAMES, SERVICES, Service
 from curbline.sources.footers import LAYOUT_TYPE
 from curbline.sources.tables import small_table
 
@@ -35,6 +37,28 @@ def row_census(footers: DataFrame, services: Sequence[str] = SERVICE_NAMES) -> D
     )
 
 
+def audit_months(footers: DataFrame, services: Sequence[Service] = SERVICES, short_share: float = 0.5) -> DataFrame:
+    """A ``verdict`` on every month of the services' years, going by the month in each file's name.
+
+    A month is ``missing`` without rows, and ``short`` under ``short_share`` of ``usual_rows``: the median of the
+    five months around it that have any. A median follows a lasting drop in demand but not one cut-off download.
+    """
+    ranges = [(one.name, date(one.first_year, 1, 1), date(one.last_year, 12, 1)) for one in services]
+    expected = small_table(footers.sparkSession, ranges, "service string, first date, last date").selectExpr(
+        "service", "explode(sequence(first, last, INTERVAL 1 MONTH)) AS file_month"
+    )
+    held = footers.groupBy("service", file_month(F.col("file_name")).alias("file_month")).agg(
+        F.nullifzero(F.sum("row_count")).alias("row_count")
+    )
+    rows, around = F.col("row_count"), Window.partitionBy("service").orderBy("file_month").rowsBetween(-2, 2)
+    verdict = F.when(rows.isNull(), "missing").when(rows < F.col("usual_rows") * short_share, "short")
+    return (
+        expected.join(held, ["service", "file_month"], "left")
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(around))
+        .withColumns({"verdict": verdict.otherwise("fine"), "row_count": F.zeroifnull(rows)})
+    )
+
+
 def schemas_by_year(footers: DataFrame) -> DataFrame:
     """The columns of every layout that has rows in a year folder, with their positions and types."""
     columns = F.posexplode(F.from_json("layout", LAYOUT_TYPE)).alias("position", "column")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbline.functions.file_names import lake_path, linked_file_name
 from curbline.functions.times import slice_start
 from curbline.functions.values import set_changes
-from curbline.operators.frames import use_all_cores, without_nulls
+from curbline.operators.frames import without_nulls
 from curbline.operators.html_pages import with_headings, with_links
 from curbline.services import SERVICES, Service
 from curbline.sources.workspace import materialize
@@ -22,12 +22,12 @@ CATALOG_SCHEMA = """year int, href string, title string, first_seen timestamp_nt
 
 def year_headings(pages: DataFrame) -> DataFrame:
     """``page_id, year, heading`` for every year heading."""
-    return with_headings(use_all_cores(pages.select("page_id", "html"))).select("page_id", F.inline("headings"))
+    return with_headings(pages.select("page_id", "html")).select("page_id", F.inline("headings"))
 
 
 def page_links(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per link of a year section: ``keep``, then ``year, position, title, href, is_repeat``."""
-    return with_links(use_all_cores(pages.select(*keep, "html"))).select(*keep, F.inline("links"))
+    return with_links(pages.select(*keep, "html")).select(*keep, F.inline("links"))
 
 
 def wanted_links(links: DataFrame, services: Sequence[Service] = SERVICES) -> DataFrame:
@@ -100,7 +100,7 @@ def link_changes(pages: DataFrame) -> DataFrame:
     """
     # As text, because ``array_except`` hashes strings but compares structs pair by pair.
     pairs = F.transform("links", lambda link: F.concat_ws(" ", link["year"], link["href"]))
-    parsed = with_links(use_all_cores(pages.select("page_id", "url", "fetched_at", "html")))
+    parsed = with_links(pages.select("page_id", "url", "fetched_at", "html"))
     snapshots = materialize(parsed.where(F.size("links") > 0).withColumn("links", pairs), "snapshots")
 
     # Link sets compress so well that their stored size says little about the memory a broadcast would need.

@@ -42,6 +42,9 @@ class Box(NamedTuple):
         return _cell_number(self.column(lon, grid_size), self.row(lat, grid_size), grid_size)
 
 
+GLOBE = Box(-180, 180, -90, 90)
+
+
 def _cell_number(column: Column, row: Column, grid_size: int) -> Column:
     return row * (grid_size + 2) + column
 
@@ -122,7 +125,7 @@ def hotspots(points: DataFrame, cells_per_degree: int = 1000, one_in: int = 5000
     its cell with the lowest ``cell_x``, then ``cell_y``. Points off the globe or at (0, 0) are left out.
     """
     lon, lat = F.col("lon"), F.col("lat")
-    recorded = points.where(Box(-180, 180, -90, 90).contains(lon, lat) & ((lon != 0) | (lat != 0)))
+    recorded = points.where(GLOBE.contains(lon, lat) & ((lon != 0) | (lat != 0)))
     cells = recorded.groupBy(
         F.floor(lon * cells_per_degree).alias("cell_x"), F.floor(lat * cells_per_degree).alias("cell_y")
     ).agg(F.count("*").alias("points"), F.sum(lon).alias("lon"), F.sum(lat).alias("lat"))

@@ -22,12 +22,12 @@ _TOLERANCES_PER_SLICE = 30
 def count_nearby(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, within_seconds: int
 ) -> DataFrame:
-    """A band join's summary: for each key and instant of ``probes``, the events within the tolerance.
+    """A band join's summary: for each key and instant of ``probes``, the events within up to a day of it.
 
     Returns ``keys, time, match_count, nearest_seconds`` for the instants that have any. Nulls match nothing.
     Slices overlap by the tolerance at both ends, and an instant is answered by the slice whose core holds it.
     """
-    core_seconds = within_seconds * _TOLERANCES_PER_SLICE
+    core_seconds = max(within_seconds, 1) * _TOLERANCES_PER_SLICE
     overlapping = F.window(time, f"{core_seconds + 2 * within_seconds} seconds", f"{core_seconds} seconds")
     both = probes.select(*keys, time, F.lit(True).alias("probed")).union(events.select(*keys, time, F.lit(False)))
     timeline = (

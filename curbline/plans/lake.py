@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.layouts import GREEN_TRIPS, TRIP_LAYOUTS, YELLOW_LAYOUTS, YELLOW_TRIPS
+from curbline.layouts import FHV_TRIPS, GREEN_TRIPS, TRIP_LAYOUTS, YELLOW_LAYOUTS, YELLOW_TRIPS
 from curbline.operators import inventory
+from curbline.operators.roles import PICKUP
 from curbline.plans import sql_parts as sql
 from curbline.plans.staging import lasting_lake
-from curbline.services import GREEN, YELLOW
+from curbline.services import FOR_HIRE, GREEN, YELLOW
+from curbline.sources.lake import Years, scan_years
 from curbline.sources.lake_writer import write_monthly_files
 
 
@@ -26,6 +28,15 @@ def scan_service(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_SERVICE_SQL = "SELECT 'GreenTaxi' AS service, * FROM green_trips"
 
 
+def scan_year(spark: SparkSession, data_dir: str, years: Years = FOR_HIRE.years) -> DataFrame:
+    """The wanted for-hire year folders, read from their own folder without regard to any other service."""
+    lake = lasting_lake(spark, data_dir, [FHV_TRIPS])
+    return scan_years(spark, f"{lake.root}/{FOR_HIRE.name}", years).drop("source_file")
+
+
+SCAN_YEAR_SQL = "SELECT * EXCLUDE (source_file) FROM fhv_trips WHERE source_year BETWEEN 2015 AND 2024"
+
+
 def lake_row_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each service and of the whole lake."""
     return inventory.row_census(lasting_lake(spark, data_dir, TRIP_LAYOUTS).footers())
@@ -44,6 +55,29 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.file_inventory(lake.footers())
 
 
+def monthly_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of each service's years, whether its file is missing, looks cut short or is fine."""
+    lake = lasting_lake(spark, data_dir, TRIP_LAYOUTS, write=write_monthly_files, columns=PICKUP)
+    return inventory.audit_months(lake.footers())
+
+
+MONTHLY_FILE_AUDIT_SQL = f"""
+    WITH expected AS (
+        SELECT service, unnest(generate_series(make_date(first_year, 1, 1), DATE '2024-12-01', INTERVAL 1 MONTH))::DATE
+            AS file_month
+        FROM {sql.SERVICE_YEARS}),
+    months AS (
+        SELECT expected.service, file_month, count(source_file) AS row_count
+        FROM expected LEFT JOIN ({sql.TRIP_DAYS}) trips
+            ON trips.service = expected.service AND right(source_file, 15) = strftime(file_month, '%Y-%m.parquet')
+        GROUP BY ALL)
+    SELECT *,
+        median(nullif(row_count, 0)) OVER (
+            PARTITION BY service ORDER BY file_month ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS usual_rows,
+        CASE WHEN row_count = 0 THEN 'missing' WHEN row_count < usual_rows / 2 THEN 'short' ELSE 'fine' END AS verdict
+    FROM months"""
+
+
 def schema_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored columns of each service's year folders."""
     return inventory.schemas_by_year(lasting_lake(spark, data_dir, TRIP_LAYOUTS).footers())

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.jobs.profiling import save_null_profiles
-from curbline.layouts import HV_TRIPS, YELLOW_LAYOUTS, YELLOW_TRIPS, YELLOW_TRIPS_2009
+from curbline.layouts import COORDINATE_LAYOUTS, FHV_TRIPS, HV_TRIPS, YELLOW_LAYOUTS, YELLOW_TRIPS, YELLOW_TRIPS_2009
 from curbline.operators import audits, coverage, profiles
+from curbline.operators.normalize import normalize
 from curbline.operators.roles import PICKUP, trip_days
+from curbline.operators.spatial import city_box
 from curbline.plans import sql_parts as sql
 from curbline.plans.staging import lasting_lake, temporary_lake
 from curbline.services import YELLOW
@@ -195,3 +197,61 @@ AIRPORT_FEE_AUDIT_SQL = f"""
             WHEN excess IS NULL THEN 'unreported' ELSE 'correct' END AS verdict,
         count(*) AS trip_count
     FROM trips GROUP BY ALL"""
+
+
+def trip_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per operator and year, the high-volume trips whose times contradict each other or the stated duration."""
+    return audits.audit_timelines(read_trips(spark, data_dir, HV_TRIPS))
+
+
+TRIP_TIMELINE_AUDIT_SQL = """
+    SELECT hvfhs_license_num, source_year, count(*) AS trip_count,
+        count(*) FILTER (request_datetime > pickup_datetime) AS requested_after_pickup,
+        count(*) FILTER (on_scene_datetime > pickup_datetime) AS arrived_after_pickup,
+        count(*) FILTER (seconds <= 0) AS ended_too_early, count(*) FILTER (seconds > 86400) AS lasted_over_a_day,
+        count(*) FILTER (trip_time NOT BETWEEN seconds - 60 AND seconds + 60) AS wrong_trip_time
+    FROM (SELECT *, (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1e6 AS seconds FROM hv_trips)
+    GROUP BY ALL"""
+
+
+def shared_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The for-hire bases that flag implausibly many of their trips as shared."""
+    return audits.overflagging_bases(read_trips(spark, data_dir, FHV_TRIPS))
+
+
+SHARED_FLAG_AUDIT_SQL = f"""
+    WITH bases AS (
+        SELECT {sql.BASE} AS base, count(*) AS trip_count, count(*) FILTER (sr_flag = 1) AS shared_count
+        FROM fhv_trips WHERE base IS NOT NULL GROUP BY base),
+    rates AS (
+        SELECT this.*, this.shared_count / this.trip_count AS shared_rate,
+            sum(other.shared_count) / sum(other.trip_count) AS others_rate
+        FROM bases this JOIN bases other ON this.base <> other.base GROUP BY ALL)
+    SELECT * FROM rates
+    WHERE shared_rate >= 3 * others_rate
+        AND shared_rate - others_rate > 5 * sqrt(others_rate * (1 - others_rate) / trip_count)"""
+
+
+def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points of the old yellow layouts lie in the city, and how many are zero, swapped or elsewhere."""
+    trips = normalize(read_layouts(spark, data_dir, COORDINATE_LAYOUTS))
+    return audits.audit_coordinates(trips, city_box(read_zones(spark, data_dir)))
+
+
+COORDINATE_AUDIT_SQL = """
+    WITH points(source_year, trip_end, x, y) AS (
+        SELECT source_year, 'pickup', start_lon, start_lat FROM yellow_trips_2009
+        UNION ALL SELECT source_year, 'dropoff', end_lon, end_lat FROM yellow_trips_2009
+        UNION ALL SELECT source_year, 'pickup', pickup_longitude, pickup_latitude FROM yellow_trips_2010
+        UNION ALL SELECT source_year, 'dropoff', dropoff_longitude, dropoff_latitude FROM yellow_trips_2010),
+    city AS (
+        SELECT min(lon) AS west, max(lon) AS east, min(lat) AS south, max(lat) AS north
+        FROM (SELECT unnest(boundary, recursive := true) FROM taxi_zones) WHERE isfinite(lon) AND isfinite(lat))
+    SELECT source_year, trip_end,
+        CASE WHEN NOT coalesce(isfinite(x) AND isfinite(y), false) THEN 'missing'
+            WHEN x = 0 AND y = 0 THEN 'zero'
+            WHEN x BETWEEN west AND east AND y BETWEEN south AND north THEN 'in_city'
+            WHEN y BETWEEN west AND east AND x BETWEEN south AND north THEN 'swapped'
+            WHEN abs(x) > 180 OR abs(y) > 90 THEN 'off_globe' ELSE 'elsewhere' END AS verdict,
+        count(*) AS point_count
+    FROM points LEFT JOIN city ON true GROUP BY ALL"""

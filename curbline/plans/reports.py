@@ -128,6 +128,30 @@ DAILY_EVENT_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
+def daily_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's series of pickups per day, on its own."""
+    return daily.count_per_day(_hv_days(spark, data_dir), "pickup", "trip_count")
+
+
+DAILY_PICKUP_COUNTS_SQL = sql.daily_count("pickup_datetime", "trip_count")
+
+
+def daily_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's series of requests per day, including the days without a pickup."""
+    return daily.count_per_day(_hv_days(spark, data_dir), "request", "request_count")
+
+
+DAILY_REQUEST_COUNTS_SQL = sql.daily_count("request_datetime", "request_count")
+
+
+def daily_dropoff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's series of drop-offs per day, including the days without a pickup."""
+    return daily.count_per_day(_hv_days(spark, data_dir), "dropoff", "drop_count")
+
+
+DAILY_DROPOFF_COUNTS_SQL = sql.daily_count("dropoff_datetime", "drop_count")
+
+
 def daily_miles_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-volume pickups and mean miles per day, with one more row for the trips without a pickup time."""
     return daily.miles_per_day(_hv_days(spark, data_dir))
@@ -140,12 +164,11 @@ DAILY_MILES_WITH_TOTAL_SQL = f"""
 
 def daily_series_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups, requests, drop-offs and mean miles, each computed as a series of its own and joined by day."""
-    days = _hv_days(spark, data_dir)
     return daily.join_daily_series(
-        daily.count_per_day(days, "pickup", "trip_count"),
-        daily.count_per_day(days, "request", "request_count"),
-        daily.count_per_day(days, "dropoff", "drop_count"),
-        daily.miles_per_day(days).drop("pickup_total"),
+        daily_pickup_counts(spark, data_dir),
+        daily_request_counts(spark, data_dir),
+        daily_dropoff_counts(spark, data_dir),
+        daily_miles_with_total(spark, data_dir).drop("pickup_total"),
     )
 
 

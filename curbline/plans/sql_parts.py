@@ -24,6 +24,10 @@ def is_set(flag: str) -> str:
     return f"trim({flag}, ' ') IN ('Y', 'y')"
 
 
+def daily_count(time: str, name: str) -> str:
+    return f"SELECT {time}::DATE AS pickup, count(*) AS {name} FROM hv_trips WHERE {time} IS NOT NULL GROUP BY ALL"
+
+
 def daily_report(days: str, *keys: str) -> str:
     """The daily report over a table like ``TRIP_DAYS``, stated the long way: aggregates and left joins."""
     by = "".join(f"{key}, " for key in keys)

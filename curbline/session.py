@@ -15,9 +15,11 @@ def local_session(cores: int | str = "*", memory: str = "8g", settings: dict[str
     """A session for tests and trial runs. On a cluster, pass the library the session of your application."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("curbline").master(f"local[{cores}]")

@@ -66,8 +66,8 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Every visible file at or below the paths, empty ones included. Spark lists wide folders in parallel."""
     if not paths:
         return []
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return [unquote(uri) for uri in reader.load([literal_path(path) for path in paths]).inputFiles()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(literal_path, paths)))
+    return [unquote(uri.replace(":///", ":/", 1)) for uri in files.inputFiles()]
 
 
 def path_pieces(path: str) -> list[str]:

@@ -3,16 +3,24 @@
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from curbline.session import concurrently
+from curbline.sources.filesystem import literal_path
+from curbline.sources.tables import small_table
+
 # Executors receive this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -21,6 +29,17 @@ LAYOUT_TYPE = "array<struct<name: string, type: string>>"
 # Arrow types that Spark lacks, with the type that it reads them as.
 _READ_AS = {"null": "int", "uint8": "smallint", "uint16": "int", "uint32": "bigint", "uint64": "decimal(20,0)"}
 
+_PART_OF_A_WRITE = re.compile(r".*/part-[0-9]+-([0-9a-f-]{36})[^/]*")
+
+
+def arrow_reaches(folder: str) -> bool:
+    """Whether Arrow can open this qualified folder: it knows fewer stores than Hadoop and has its own credentials."""
+    try:
+        filesystem, location = _locate(folder, {})
+        return filesystem.get_file_info(location).type == pyarrow.fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
 
 def with_footers(files: DataFrame) -> DataFrame:
     """Add ``size_bytes``, ``row_count`` and ``layout`` to a table of files with a qualified ``path``.
@@ -31,6 +50,39 @@ def with_footers(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_read_footers, schema.add("layout", "string"))
 
 
+def with_footers_through_spark(files: DataFrame) -> DataFrame:
+    """The same as ``with_footers`` from Spark's own reader, for stores that Arrow cannot reach.
+
+    This is slower: rows are counted by a scan of no columns, and every schema takes a small job. Parts that one
+    Spark job wrote share their schema, so only one of them is looked at.
+    """
+    spark, paths = files.sparkSession, [file.path for file in files.select("path").collect()]
+    if not paths:
+        return with_footers(files)
+    writes = [_PART_OF_A_WRITE.sub(r"\1", path) for path in paths]
+    samples = dict(zip(writes, paths))
+    layouts = dict(zip(samples, concurrently(spark, partial(_inferred_layout, spark), samples.values())))
+    patterns, uri = list(map(literal_path, paths)), F.col("_metadata.file_path").alias("uri")
+    sizes = spark.read.format("binaryFile").load(patterns).select("path", uri, F.col("length").alias("size_bytes"))
+    counts = spark.read.schema(StructType()).parquet(*patterns).groupBy(uri).count()
+    return (
+        files.join(small_table(spark, zip(paths, map(layouts.get, writes)), "path string, layout string"), "path")
+        .join(sizes.join(counts, "uri", "left"), "path", "left")
+        .select(*files.columns, "size_bytes", F.coalesce("count", F.lit(0)).alias("row_count"), "layout")
+    )
+
+
+def _inferred_layout(spark: SparkSession, path: str) -> str:
+    try:
+        return _as_layout(spark.read.parquet(literal_path(path)).dtypes)
+    except (Py4JJavaError, PySparkException) as error:
+        raise OSError(f"unreadable Parquet file {path}") from error
+
+
+def _as_layout(columns: Iterable[tuple[str, str]]) -> str:
+    return json.dumps([{"name": name, "type": kind} for name, kind in columns])
+
+
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hosts = {}
     for batch in batches:
@@ -44,22 +96,23 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _read_footer(path: str, hosts: dict) -> tuple[int, int, str]:
     try:
-        with _open(path, hosts) as file:
+        filesystem, location = _locate(path, hosts)
+        with filesystem.open_input_file(location) as file:
             parquet = pyarrow.parquet.ParquetFile(file)
-            columns = [{"name": field.name, "type": _type_name(field.type)} for field in parquet.schema_arrow]
-            return file.size(), parquet.metadata.num_rows, json.dumps(columns)
+            layout = _as_layout((field.name, _type_name(field.type)) for field in parquet.schema_arrow)
+            return file.size(), parquet.metadata.num_rows, layout
     except (OSError, pa.ArrowException) as error:
         raise OSError(f"unreadable Parquet file {path}: {error}") from error
 
 
-def _open(path: str, hosts: dict) -> pa.NativeFile:
-    """Open a Hadoop path through Arrow, connecting to each bucket or host only once."""
-    scheme, host, location = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
+def _locate(path: str, hosts: dict) -> tuple[pyarrow.fs.FileSystem, str]:
+    """A Hadoop path as an Arrow file system and a path in it, connecting to each bucket or host only once."""
+    scheme, host, location = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
     address = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
     if address not in hosts:
         hosts[address] = pyarrow.fs.FileSystem.from_uri(address)
     filesystem, root = hosts[address]
-    return filesystem.open_input_file(root.rstrip("/") + location)
+    return filesystem, root.rstrip("/") + location
 
 
 def _type_name(arrow_type: pa.DataType) -> str:

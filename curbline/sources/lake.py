@@ -12,17 +12,16 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.file_names import NAMELESS, published_name
+from curbline.functions.file_names import name_in_uri, published_name, stored_name
 from curbline.functions.values import quoted
-from curbline.layouts import HV_TRIPS, NEWEST_LAYOUT, PLACE_COLUMNS
+from curbline.layouts import NEWEST_LAYOUT, PLACE_COLUMNS, PLACE_SCHEMA
 from curbline.services import SERVICE_NAMES
 from curbline.sources.filesystem import FileSystem, list_files, literal_path, path_pieces
-from curbline.sources.footers import with_footers
+from curbline.sources.footers import arrow_reaches, with_footers, with_footers_through_spark
 from curbline.sources.tables import empty_table, small_table
 
 Services = str | Iterable[str]
@@ -37,16 +36,6 @@ class Place(NamedTuple):
     file_name: str | None = None
 
 
-def stored_name(file_name: str) -> str:
-    """A published file name made safe as one visible piece of a path. Ordinary names stay as they are."""
-    safe = re.sub(r"^[._]|_\Z", lambda hidden: f"%{ord(hidden[0]):02X}", quote(file_name, safe=""))
-    return safe or NAMELESS
-
-
-def _published_name(stored: str) -> str:
-    return "" if stored == NAMELESS else unquote(stored)
-
-
 class Lake:
     """A lake root. Wherever ``years`` is asked for, give one year, several, or ``None`` for all."""
 
@@ -61,12 +50,10 @@ class Lake:
 
     def year_folders(self, services: Services = SERVICE_NAMES, years: Years = None) -> list[Place]:
         """The wanted year folders that exist. Nothing inside them is listed or opened."""
-        if not self.filesystem.exists(self.root):
-            raise FileNotFoundError(f"there is no lake at {self.root}")
         found = [
             Place(service, int(name))
             for service in _service_names(services)
-            for name in self.filesystem.names_in(f"{self.root}/{service}")
+            for name in self.filesystem.names_in(self._service_folder(service))
             if re.fullmatch(r"0|-?[1-9][0-9]*", name)
         ]
         if years is None:
@@ -77,7 +64,7 @@ class Lake:
     def monthly_files(self, services: Services = SERVICE_NAMES, years: Years = None) -> list[Place]:
         """The monthly files in the wanted year folders."""
         return [
-            folder._replace(file_name=_published_name(name))
+            folder._replace(file_name=published_name(name))
             for folder in self.year_folders(services, years)
             for name in self.filesystem.names_in(self.path(folder))
         ]
@@ -87,7 +74,7 @@ class Lake:
 
         Columns: ``service, source_year, file_name, path, size_bytes, row_count, layout``.
         """
-        return with_footers(self._listing(self.year_folders(services, years)))
+        return self._footers_in(self.year_folders(services, years))
 
     def layouts(self, services: Services = SERVICE_NAMES, years: Years = None) -> list[DataFrame]:
         """The wanted year folders as one frame per stored layout; see ``layouts_in``.
@@ -107,49 +94,48 @@ class Lake:
     def scan(self, service: str, years: Years = None) -> DataFrame:
         """The monthly files of a service as one table, with columns matched by name.
 
-        A column that a file lacks is null. One that is text in some files is text throughout.
+        A column that a file lacks is null. Numbers widen, and a column that is text in some files is text in all.
         """
         layouts = self.layouts(service, years)
-        text = {name.lower() for layout in layouts for name, kind in layout.dtypes if kind == "string"}
-        agreeing = [
-            layout.withColumns(
-                {
-                    name: layout[quoted(name)].cast("string")
-                    for name, kind in layout.dtypes
-                    if name.lower() in text and kind != "string"
-                }
-            )
-            for layout in layouts
-        ]
+        agreeing = [_with_types_of(layout, layouts) for layout in layouts]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), agreeing)
 
-    def _listing(self, places: Sequence[Place]) -> DataFrame:
+    def _service_folder(self, service: str) -> str:
+        """One of the known services may have no files yet. Any other folder that is missing is a mistake."""
+        folder = f"{self.root}/{service}"
+        if not self.filesystem.exists(required := self.root if service in SERVICE_NAMES else folder):
+            raise FileNotFoundError(required)
+        return folder
+
+    def _footers_in(self, places: Sequence[Place]) -> DataFrame:
         depth = len(path_pieces(self.root))
         rows = []
         for path in list_files(self.spark, [self.path(place) for place in places]):
             service, year, name = path_pieces(path)[depth : depth + 3]
-            rows.append((service, int(year), _published_name(name), path))
-        return small_table(self.spark, rows, "service string, source_year int, file_name string, path string")
+            rows.append((service, int(year), published_name(name), path))
+        files = small_table(self.spark, rows, "service string, source_year int, file_name string, path string")
+        return with_footers(files) if arrow_reaches(self.root) else with_footers_through_spark(files)
 
     def _scans(self, places: Sequence[Place]) -> list[DataFrame]:
         scans = defaultdict(list)
         for (service, year, layout), paths in sorted(self._paths_by_layout(places).items()):
             scans[layout].append(self._scan_paths(Place(service, year), layout, paths))
-        return [reduce(DataFrame.union, same_layout) for same_layout in scans.values()]
+        file_name = name_in_uri(F.col("source_file"))
+        return [reduce(DataFrame.union, years).withColumn("source_file", file_name) for years in scans.values()]
 
     def _paths_by_layout(self, places: Sequence[Place]) -> dict[tuple[str, int, str], list[str]]:
         """What to scan per service, year and layout: whole places, or the parts of one that mixes layouts."""
         keys = ["service", "source_year"]
         if any(place.file_name is not None for place in places):
             keys.append("file_name")
-        found = with_footers(self._listing(places)).select(*keys, "layout").distinct().collect()
+        found = self._footers_in(places).select(*keys, "layout").distinct().collect()
         layout_count = Counter(Place(*key) for *key, _ in found)
         paths = defaultdict(list)
         for *key, layout in found:
             if layout_count[place := Place(*key)] == 1:
                 paths[place.service, place.year, layout].append(self.path(place))
         if mixed := [place for place, count in layout_count.items() if count > 1]:
-            for part in with_footers(self._listing(mixed)).collect():
+            for part in self._footers_in(mixed).select("service", "source_year", "layout", "path").collect():
                 paths[part.service, part.source_year, part.layout].append(part.path)
         return paths
 
@@ -166,11 +152,29 @@ class Lake:
             F.lit(folder.service).alias("service"),
             "*",
             F.lit(folder.year).alias("source_year"),
-            published_name(F.substring_index(down_to_file, "/", -1)).alias("source_file"),
+            F.substring_index(down_to_file, "/", -1).alias("source_file"),
         )
 
     def _no_trips(self, service: str) -> DataFrame:
-        return empty_table(self.spark, f"service string, {NEWEST_LAYOUT.get(service, HV_TRIPS).schema}")
+        schema = NEWEST_LAYOUT[service].schema if service in NEWEST_LAYOUT else PLACE_SCHEMA
+        return empty_table(self.spark, f"service string, {schema}")
+
+
+def scan_years(spark: SparkSession, folder: str, years: Years = None) -> DataFrame:
+    """``Lake.scan`` for the files of a single service that are kept as ``<folder>/<year>/<monthly file>``."""
+    parent, _, name = FileSystem(spark, folder).qualified(folder).rpartition("/")
+    return Lake(spark, f"{parent}/").scan(name, years).drop("service")
+
+
+def _with_types_of(layout: DataFrame, layouts: Sequence[DataFrame]) -> DataFrame:
+    """Convert the columns that a union could not reconcile, such as a time column stored as ``int`` while empty."""
+    conversions = {}
+    for name, kind in layout.dtypes:
+        kinds = {other for frame in layouts for column, other in frame.dtypes if column.lower() == name.lower()}
+        wanted = next((winner for winner in ("string", "timestamp_ntz") if winner in kinds), kind)
+        if wanted != kind:
+            conversions[name] = layout[quoted(name)].cast("string").try_cast(wanted)
+    return layout.withColumns(conversions)
 
 
 def _service_names(services: Services) -> list[str]:

@@ -48,8 +48,12 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots of the HTML pages that link to the monthly files."""
-    return read_table(spark, data_dir, "index_pages", PAGES_SCHEMA)
+    """Snapshots of the HTML pages that link to the monthly files.
+
+    They compress so well that a small file is much work, so a table with fewer splits than cores is spread out.
+    """
+    pages, cores = read_table(spark, data_dir, "index_pages", PAGES_SCHEMA), spark.sparkContext.defaultParallelism
+    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

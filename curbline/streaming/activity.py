@@ -44,8 +44,9 @@ def start_zone_demand(spark: SparkSession, inbox: str, output: str, every: str |
         touched = F.col("window_year").isin(distinct_values(updates, "window_year"))
         store.write(batch, WINDOWS, _merge_windows(store.latest_partitions(WINDOWS).where(touched), updates))
 
-    routed = arriving_trips(spark, inbox, HV_TRIPS).withColumn("aside", F.when(~on_time.eqNullSafe(True), F.struct("*")))
-    return commit_batches(routed.select("pulocationid", "pickup_datetime", "trip_miles", "aside"), write, output, every)
+    aside = F.when(~on_time.eqNullSafe(True), F.struct("*")).alias("aside")
+    routed = arriving_trips(spark, inbox, HV_TRIPS).select("pulocationid", "pickup_datetime", "trip_miles", aside)
+    return commit_batches(routed, write, output, every)
 
 
 def _window_totals(trips: DataFrame) -> DataFrame:

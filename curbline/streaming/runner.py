@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbline.functions.file_names import published_name
+from curbline.functions.file_names import name_in_uri
 from curbline.layouts import TripLayout
 from curbline.sources.batch_store import BatchStore
 
@@ -41,7 +41,7 @@ def arriving_trips(spark: SparkSession, inbox: str, layout: TripLayout) -> DataF
     return arriving_files(spark, inbox, layout.schema).select(
         *layout.columns,
         F.coalesce("source_year", year.try_cast("int")).alias("source_year"),
-        F.coalesce("source_file", published_name(name)).alias("source_file"),
+        F.coalesce("source_file", name_in_uri(name)).alias("source_file"),
     )
 
 

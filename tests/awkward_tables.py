@@ -37,6 +37,7 @@ TEXTS = {
 FILES = [
     *[(2021, "trips_2021-03.parquet")] * 4,
     *[(2021, "trips_2021-11.parquet"), (2019, "trips_2019-12.parquet"), (2020, "trips_2019-12.parquet")],
+    *[(2020, "2020-03 é+b%41=[c]*{d}?#.parquet"), (2020, "~6162")],
     *[(2024, "a_2024-12.parquet"), (2025, "trips_2025-13.parquet"), (2019, "_2020-02 a+b%41=[c]*.parquet")],
     *[(2019, "día/2088-01.parquet"), (2019, ""), (2008, "trips_1969-12.parquet")],
 ]
@@ -137,7 +138,7 @@ def random_page(chance: random.Random) -> str:
         return f"<{chance.choice([name, name.upper()])}{''.join(written)}>"
 
     def link() -> str:
-        titles = [service.title for service in SERVICES] + ["Yellow&#32;Taxi Trip Records", "yellow taxi", "a > b", None]
+        titles = [one.title for one in SERVICES] + ["Yellow&#32;Taxi Trip Records", "yellow taxi", "a > b", None]
         names = ["trips_2021-03.parquet", "b.parquet", "c.parquet", "d.csv", "", "e.parquet?a=1&amp;b=2", "x/y.parquet"]
         hrefs = [f"https://{host}.example/data/{name}" for host in "ab" for name in names]
         href = chance.choice([*hrefs, "", " https://a.example/data/b.parquet ", "/data/b.parquet", None])
@@ -150,7 +151,8 @@ def random_page(chance: random.Random) -> str:
     def heading() -> str:
         classes = chance.choice(["faq-questions collapsed", " faq-questions  collapsed", "collapsed faq-questions"])
         opening = tag("div", {"data-answer": f"faq{chance.choice([2019, 2021, 1999, 20190])}", "class": classes})
-        return opening + chance.choice(["<p>2019</p></div>", " \n<div>A &amp; <b>B</b></div>&nbsp; </div>", "</div>", ""])
+        endings = ["<p>2019</p></div>", " \n<div>A &amp; <b>B</b></div>&nbsp; </div>", "</div>", ""]
+        return opening + chance.choice(endings)
 
     def decoy() -> str:
         inside = chance.choice([link, section, lambda: "</div>"])()

@@ -10,7 +10,7 @@ from tests import awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session's zone has daylight saving, so any dependence on it shows in the results."""
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "4"}
+    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "3"}
     session = local_session(memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):

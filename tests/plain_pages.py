@@ -25,7 +25,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         attributes = dict(attrs)
         if tag == "div":
-            div = {"id": "", "data-answer": "", **attributes, "classes": attributes.get("class", "").split(), "text": ""}
+            classes = attributes.get("class", "").split()
+            div = {"id": "", "data-answer": "", **attributes, "classes": classes, "text": ""}
             self._divs.append(div)
             self._open.append(div)
             if "faq-answers" in div["classes"] and re.fullmatch(r"faq\d{4}", div["id"]):

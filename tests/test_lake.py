@@ -1,3 +1,4 @@
+import uuid
 from collections import Counter
 
 import pyarrow as pa
@@ -9,7 +10,8 @@ from curbline.layouts import FHV_TRIPS, TRIP_LAYOUTS
 from curbline.operators import inventory
 from curbline.operators.roles import trip_days
 from curbline.plans.lake import file_inventory
-from curbline.sources.lake import Lake, Place
+from curbline.services import Service
+from curbline.sources.lake import Lake, Place, scan_years
 from curbline.sources.lake_writer import write_monthly_files, write_year_folders
 from curbline.sources.tables import read_layouts
 from tests.support import assert_rows, at, data_files, frame, physical_plan, rows_of, table_rows, write_parquet
@@ -22,13 +24,23 @@ def root(tmp_path):
     return tmp_path / "a lake [1] 100%"
 
 
+@pytest.fixture(params=["local", "mounted"])
+def lake_root(request, spark, tmp_path, root) -> str:
+    """The root as a local path, or behind a Hadoop mount point, which Arrow cannot open."""
+    if request.param == "local":
+        return str(root)
+    table = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./shared", tmp_path.as_uri())
+    return f"viewfs://{table}/shared/{root.name}"
+
+
 @pytest.fixture
-def lake(spark, root):
+def lake(spark, root, lake_root):
     write_parquet(root / "YellowTaxi/2009/jan.parquet", "Code string, Riders int", [("a", 1), ("b", 2)])
     write_parquet(root / "YellowTaxi/2010/jan.parquet", "code bigint, riders bigint", [(3, 3)])
     write_parquet(root / "YellowTaxi/2010/feb.parquet", "code bigint, riders double, fee double", [(4, 4.5, None)])
     write_parquet(root / "GreenTaxi/2014/none.parquet", "other date", [])
-    return Lake(spark, str(root))
+    return Lake(spark, lake_root)
 
 
 def test_scan_matches_columns_by_name_across_drifting_files(lake):
@@ -78,9 +90,28 @@ def test_an_unreadable_file_fails_the_census(lake, root, content):
         inventory.row_census(lake.footers()).collect()
 
 
-def test_a_mistyped_root_is_an_error_rather_than_an_empty_lake(spark, tmp_path):
+def test_a_mistyped_root_or_service_is_an_error_rather_than_an_empty_lake(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Lake(spark, str(tmp_path / "nowhere")).footers()
+    with pytest.raises(FileNotFoundError):
+        Lake(spark, str(tmp_path)).scan("YelowTaxi")
+
+
+def test_year_folders_can_be_scanned_without_a_service_level(spark, tmp_path):
+    for year in (2019, 2020):
+        write_parquet(tmp_path / f"data/{year}/a.parquet", "miles double", [(year / 1000,)])
+    assert rows_of(scan_years(spark, str(tmp_path / "data"), 2020)) == [(2.02, 2020, "a.parquet")]
+
+
+def test_a_cut_off_month_is_short_but_a_lasting_drop_is_not(spark):
+    rows = {1: 100, 2: 90, 3: 10, 4: 110, 5: 0, 7: 100, 8: 100, 9: 20, 10: 20, 11: 20, 12: 20}
+    footers = frame(
+        spark,
+        "service string, file_name string, row_count bigint",
+        [("FerryTrips", f"ferry_2020-{month:02}.parquet", count) for month, count in rows.items()],
+    )
+    audit = inventory.audit_months(footers, [Service("Ferry Trips", 2020, 2020)]).where("verdict != 'fine'")
+    assert_rows(audit.select(F.month("file_month"), "verdict"), [(3, "short"), (5, "missing"), (6, "missing")])
 
 
 def test_schema_changes_ignore_case_and_see_every_layout_of_a_year(lake):
@@ -117,6 +148,21 @@ def test_types_that_other_writers_use_are_read_as_stored(spark, root):
     assert_rows(trip_days(trips).select("pickup", "dropoff"), [(time.date(), None)] * 2)
 
 
+def test_a_time_column_that_one_file_leaves_empty_stays_a_time(spark, root):
+    write_parquet(root / "For-HireVehicle/2015/a.parquet", "dropOff_datetime int", [(None,)])
+    write_parquet(root / "For-HireVehicle/2018/a.parquet", "dropoff_datetime timestamp_ntz", [("2018-03-11 02:30",)])
+    trips = Lake(spark, str(root)).scan("For-HireVehicle")
+    assert_rows(trips.select("dropoff_datetime"), [(None,), (at("2018-03-11 02:30"),)])
+
+
+@pytest.mark.parametrize("name", ["a b.parquet", "a%20b.parquet", "a.parquet?rev=1&dl=1", "~a.parquet", "é[1].parquet"])
+def test_a_downloaded_file_is_found_again_under_its_own_name(spark, root, name):
+    write_parquet(root / "GreenTaxi/2014" / name, "miles double", [(1.0,)])
+    lake = Lake(spark, str(root))
+    (trips,) = lake.layouts_in(lake.monthly_files())
+    assert rows_of(trips) == [("GreenTaxi", 1.0, 2014, name)]
+
+
 def test_monthly_files_are_plain_parquet_files_with_only_data_columns(spark, root):
     trips = frame(spark, PLACED, [("GreenTaxi", 1.0, 2014, "a.parquet"), ("GreenTaxi", 2.0, 2015, "b.parquet")] * 5)
     write_monthly_files(Lake(spark, str(root)), [trips])
@@ -125,9 +171,9 @@ def test_monthly_files_are_plain_parquet_files_with_only_data_columns(spark, roo
     assert pq.read_table(data_files(root)[0]).to_pydict() == {"miles": [1.0] * 5}
 
 
-def test_rows_and_unusual_file_names_survive_writing_and_scanning(spark, root, awkward_dir):
+def test_rows_and_unusual_file_names_survive_writing_and_scanning(spark, lake_root, awkward_dir):
     (trips,) = read_layouts(spark, awkward_dir, [FHV_TRIPS])
-    lake = Lake(spark, str(root))
+    lake = Lake(spark, lake_root)
     write_monthly_files(lake, [trips])
     assert_rows(lake.scan(FHV_TRIPS.service), rows_of(trips))
     assert set(lake.monthly_files()) == {Place(row[0], *row[-2:]) for row in rows_of(trips)}

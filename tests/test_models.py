@@ -52,7 +52,11 @@ def test_tip_probabilities_rank_and_add_up_on_later_years(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("predictor", "eligible", "outcome"),
-    [(predictors.DURATION, TIMED, "trip_time"), (predictors.FARE, PRICED, "base_passenger_fare"), (predictors.TIP, PAID, "tips")],
+    [
+        (predictors.DURATION, TIMED, "trip_time"),
+        (predictors.FARE, PRICED, "base_passenger_fare"),
+        (predictors.TIP, PAID, "tips"),
+    ],
     ids=["duration", "fare", "tip"],
 )
 def test_every_later_trip_is_scored_without_its_outcome(spark, awkward_dir, tmp_path, predictor, eligible, outcome):
@@ -72,9 +76,10 @@ def test_every_later_trip_is_scored_without_its_outcome(spark, awkward_dir, tmp_
 
 @pytest.mark.parametrize("predictor", predictors.PREDICTORS.values(), ids=predictors.PREDICTORS)
 def test_one_training_trip_is_enough_to_score_unseen_values(spark, awkward_dir, tmp_path, predictor):
-    trip = {"pickup_datetime": "2023-05-05", "trip_miles": 1.0, "trip_time": 60, "base_passenger_fare": 1.0, "tips": 0.0}
-    unseen = trip | {"pickup_datetime": "2088-01-01", "trip_miles": 1e-300, "hvfhs_license_num": "new", "pulocationid": 1}
-    trips = frame(spark, HV_TRIPS.schema, [trip | {"source_year": 2023}, unseen | {"source_year": 2024}])
+    trip = {"trip_time": 60, "base_passenger_fare": 1.0, "tips": 0.0}
+    known = trip | {"source_year": 2023, "pickup_datetime": "2023-05-05", "trip_miles": 1.0}
+    unseen = trip | {"source_year": 2024, "pickup_datetime": "2088-01-01", "trip_miles": 1e-300}
+    trips = frame(spark, HV_TRIPS.schema, [known, unseen | {"hvfhs_license_num": "new", "pulocationid": 1}])
     ((*_, value),) = rows_of(train_and_score(predictor, trips, read_zones(spark, awkward_dir), 2024, str(tmp_path)))
     assert value == pytest.approx({"duration": 60, "fare": 1, "tip": 0}[predictor.name])
 

@@ -70,7 +70,8 @@ def test_scanner_agrees_with_the_standard_parser(chance):
 
 def test_manifest_takes_the_callers_titles_and_years(spark):
     hrefs = ["https://h.example/d/f.parquet", "/short.parquet", "https://h.example/d/"]
-    html = SECTION + "<a title='Big Ferry Trips' href=x>" + "".join(f"<a title='Ferry Trips' href={one}>" for one in hrefs)
+    wanted = "".join(f"<a title='Ferry Trips' href={href}>" for href in hrefs)
+    html = f"{SECTION}<a title='Big Ferry Trips' href=x>{wanted}"
     index = frame(spark, PAGES_SCHEMA, [(1, "https://h.example/", "2024-01-01", html)])
     assert links.file_manifest(index, [Service("Ferry Trips", 2021, 2024)]).isEmpty()
     assert_rows(

@@ -1,27 +1,40 @@
-"""Every ready-made query against its SQL, and the plans that they return."""
+"""Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from curbline.plans.catalog import QUERIES, equivalent_sql
 from tests.support import assert_matches_sql, physical_plan
 
-WITH_SQL = [name for name in QUERIES if equivalent_sql(name)]
 ORDERED = {"daily_report", "weekday_profile", "yearly_trip_totals", "calendar_histogram", "calendar_histogram_preview"}
+CASES = [
+    (name, tables)
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    for name in QUERIES
+    if equivalent_sql(name) or tables == "empty_dir"
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_matches_sql(result, data_dir, equivalent_sql(name), ordered=name in ORDERED)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, empty_dir, equivalent_sql(name))
+    if statement := equivalent_sql(name):
+        assert_matches_sql(result, data_dir, statement, ordered=name in ORDERED)
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run a few at a time: a small query leaves most cores idle, and queries must not collide."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.function is test_query]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(check, spark, case[0], request.getfixturevalue(case[1])) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()

@@ -114,7 +114,7 @@ ADDED = (2019, "oct.parquet", "2025-01-01", "2019-11-30 09:00", 6.0)
         (BatchStore, "commit", 2),
     ],
 )
-def test_an_interrupted_reissue_is_finished_even_by_a_run_with_older_downloads(spark, lake, output, owner, method, call):
+def test_even_a_run_with_older_downloads_finishes_an_interrupted_reissue(spark, lake, output, owner, method, call):
     job = ReissueJob(spark, str(lake), str(output))
     job.refresh_reports()
     untouched = data_files(output / "reports/source_year=2020")
