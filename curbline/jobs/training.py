@@ -15,7 +15,7 @@ def train_and_score(
     Without anything to learn from, no model is saved and the result is empty.
     """
     is_scored = F.col("source_year") >= first_scored_year
-    training = predictor.examples(trips.where(~is_scored), zones)
+    training = predictor.eligible(trips.where(~is_scored), zones)
     if training.isEmpty():
         return training.select(*predictor.shown, F.lit(None).cast("double").alias(predictor.prediction))
     predictor.fit(training).write().overwrite().save(_model_path(predictor, output))
@@ -24,7 +24,7 @@ def train_and_score(
 
 def score_with_saved_model(predictor: Predictor, trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Predict for trips with the model that ``train_and_score`` left under ``output``."""
-    return predictor.score(PipelineModel.load(_model_path(predictor, output)), predictor.examples(trips, zones))
+    return PipelineModel.load(_model_path(predictor, output)).transform(predictor.eligible(trips, zones))
 
 
 def _model_path(predictor: Predictor, output: str) -> str:

@@ -89,8 +89,12 @@ COORDINATE_LAYOUTS = (YELLOW_TRIPS_2009, YELLOW_TRIPS_2010)
 ZONE_LAYOUTS = (HV_TRIPS, YELLOW_TRIPS, GREEN_TRIPS, FHV_TRIPS)
 NEWEST_LAYOUT = {layout.service: layout for layout in ZONE_LAYOUTS}
 
-# Every yellow layout is normalised to the 2010 one plus the two fees introduced since.
-NORMALIZED_YELLOW_SCHEMA = f"{YELLOW_TRIPS_2010.data_schema}, congestion_surcharge double, airport_fee double"
+# The twenty declared fields to which every yellow layout is normalised, in their declared order.
+NORMALIZED_YELLOW_SCHEMA = """vendor_id string, pickup_datetime string, dropoff_datetime string,
+    passenger_count bigint, trip_distance double, pickup_longitude double, pickup_latitude double, rate_code string,
+    store_and_fwd_flag string, dropoff_longitude double, dropoff_latitude double, payment_type bigint,
+    fare_amount double, surcharge double, mta_tax double, tip_amount double, tolls_amount double,
+    total_amount double, congestion_surcharge double, airport_fee double"""
 
 DOWNLOADS_SCHEMA = f"{HV_TRIPS.schema}, fetched_at timestamp_ntz"
 PAGES_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, html string"

@@ -1,19 +1,18 @@
-"""Models that predict a high-volume trip's duration, fare and chance of a tip.
+"""Linear models that predict a high-volume trip's duration, fare and chance of a tip.
 
 Trips are read once for training. Those with nearly the same inputs are folded into one weighted example, so
 what MLlib caches and iterates over stops growing with the number of trips, while every trip still counts.
 
-Each model is one pipeline that includes its feature formulas, so a saved one needs no other settings. Text is
-hashed rather than indexed, which keeps the model's size fixed and accepts null and unseen values.
+Features are SQL formulas. A fitted model is therefore one formula too, and is kept as a pipeline of a single
+``SQLTransformer``: it scores trips in generated code, without building a vector for each.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,61 +23,62 @@ from curbline.operators.frames import without_nulls
 from curbline.operators.routes import ROUTE, describe_ends
 from curbline.sources.workspace import materialize
 
-_HASH_BUCKETS = 256
-_RIDGE = 1e-4
+# The commonest values of the text columns get an effect of their own. Rarer and unseen ones get the average.
+_VALUES_WITH_AN_EFFECT = 100
 _DAYS_OF_EXTRAPOLATION = 730
 
 _WEEKEND = "int(dayofweek(pickup_datetime) IN (1, 7))"
 _MINUTE_OF_DAY = "(hour(pickup_datetime) * 60 + minute(pickup_datetime))"
 _DAY = "unix_date(date(pickup_datetime))"
 _POOLED = "if(trim(shared_request_flag) IN ('Y', 'y'), 1, 0)"
+_OPERATOR = "hvfhs_license_num"
 _ZONE_KINDS = ["pickup_kind", "dropoff_kind"]
-_OPERATOR_AND_POOLING = ["hvfhs_license_num", "shared_request_flag"]
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """Which trips a model is about, how it is fitted to them, and the columns of its result."""
+    """Which trips a model is about, how its formula is fitted to them, and the columns of its result."""
 
     name: str
-    examples: Callable[[DataFrame, DataFrame], DataFrame]
-    fit: Callable[[DataFrame], PipelineModel]
+    eligible: Callable[[DataFrame, DataFrame], DataFrame]
+    fit_formula: Callable[[DataFrame], str]
     shown: tuple[str, ...]
     prediction: str
 
-    def score(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
-        scored = model.transform(examples)
-        value = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("estimate")
-        return scored.select(*self.shown, value.alias(self.prediction))
+    def fit(self, trips: DataFrame) -> PipelineModel:
+        """A model of one or more ``eligible`` trips, which turns such trips into ``shown`` and ``prediction``."""
+        statement = f"SELECT {', '.join(self.shown)}, {self.fit_formula(trips)} AS {self.prediction} FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=statement)])
 
 
 def _timed_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return _with_zone_kinds(_plausible(trips), zones)
 
 
-def _fit_duration(trips: DataFrame) -> PipelineModel:
+def _duration_formula(trips: DataFrame) -> str:
     """Speed rises with distance and follows a daily rhythm, which differs between workdays and weekends."""
-    rhythm = [f"{days} * {wave}" for days in (_WEEKEND, f"(1 - {_WEEKEND})") for wave in _daily_waves(4)]
-    terms = ["ln(trip_miles)", "pow(ln(trip_miles), 2)", _WEEKEND, *rhythm]
     alike = [_size_class("trip_miles"), _WEEKEND, f"{_MINUTE_OF_DAY} DIV 20"]
     examples = _fold(trips, alike, ["trip_miles", "trip_time"], _ZONE_KINDS)
-    return _fit_log_linear(examples, "trip_time", terms, _ZONE_KINDS)
+    rhythm = [f"{days} * {wave}" for days in (_WEEKEND, f"(1 - {_WEEKEND})") for wave in _daily_waves(4)]
+    terms = ["ln(trip_miles)", "pow(ln(trip_miles), 2)", _WEEKEND, *rhythm, *_indicators(examples, _ZONE_KINDS)]
+    return _log_linear_formula(examples, "trip_time", terms)
 
 
 def _priced_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return _plausible(trips).where(plausible_fare())
 
 
-def _fit_fare(trips: DataFrame) -> PipelineModel:
+def _fare_formula(trips: DataFrame) -> str:
     """A tariff over miles and minutes, scaled by operator, pooling and a price trend that stray dates cannot bend."""
     alike = [_size_class("trip_miles"), _size_class("trip_time"), f"{_DAY} DIV 30"]
-    examples = _fold(trips, alike, ["trip_miles", "trip_time", "base_passenger_fare"], _OPERATOR_AND_POOLING)
+    amounts = ["trip_miles", "trip_time", "base_passenger_fare"]
+    examples = _fold(trips, alike, amounts, [_OPERATOR, "shared_request_flag"])
     first_day, last_day = _usual_range(examples, _DAY)
     years = f"(least(greatest({_DAY}, {first_day}D), {last_day + _DAYS_OF_EXTRAPOLATION}D) - {last_day}D) / 365"
     miles, minutes = "ln(trip_miles)", "ln(trip_time / 60)"
     tariff = [miles, minutes, f"pow({miles}, 2)", f"pow({minutes}, 2)", f"{miles} * {minutes}"]
-    terms = [*tariff, years, _POOLED, f"{_POOLED} * {miles}"]
-    return _fit_log_linear(examples, "base_passenger_fare", terms, ["hvfhs_license_num"])
+    terms = [*tariff, years, _POOLED, f"{_POOLED} * {miles}", *_indicators(examples, [_OPERATOR])]
+    return _log_linear_formula(examples, "base_passenger_fare", terms)
 
 
 def _paid_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -86,14 +86,15 @@ def _paid_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return _with_zone_kinds(paid.withColumn("tipped", F.col("tips") > 0), zones)
 
 
-def _fit_tip(trips: DataFrame) -> PipelineModel:
+def _tip_formula(trips: DataFrame) -> str:
+    """The odds of a tip depend on the fare, pooling, the time, the operator and the kind of zone at either end."""
     time_of_day = "hour(pickup_datetime) DIV 3"
-    terms = ["ln(base_passenger_fare)", _POOLED, _WEEKEND, *(f"int({time_of_day} = {part})" for part in range(8))]
     alike = [_size_class("base_passenger_fare"), _WEEKEND, time_of_day]
-    examples = _fold(trips, alike, ["base_passenger_fare"], [*_OPERATOR_AND_POOLING, *_ZONE_KINDS, "tipped"])
+    examples = _fold(trips, alike, ["base_passenger_fare"], [_OPERATOR, "shared_request_flag", *_ZONE_KINDS, "tipped"])
+    times = [_WEEKEND, *(f"int({time_of_day} = {part})" for part in range(8))]
+    terms = ["ln(base_passenger_fare)", _POOLED, *times, *_indicators(examples, [_OPERATOR, *_ZONE_KINDS])]
     classifier = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
-    stages = [*_features(terms, ["hvfhs_license_num", *_ZONE_KINDS]), classifier]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("tipped").cast("double")))
+    return f"1 / (1 + exp(-({_linear_formula(classifier, examples, 'tipped', terms)})))"
 
 
 def _plausible(trips: DataFrame) -> DataFrame:
@@ -128,50 +129,58 @@ def _fold(trips: DataFrame, alike: list[str], amounts: list[str], exact: list[st
     return materialize(examples, "examples")
 
 
+def _indicators(examples: DataFrame, columns: list[str]) -> list[str]:
+    """A 0-or-1 formula per common value of the columns. Values go by their hash, so no data ends up in SQL."""
+    tests = [f"concat('int(xxhash64({column}) = ', xxhash64({column}), 'L)')" for column in columns]
+    commonest = (
+        examples.selectExpr(f"explode(array({', '.join(tests)})) AS formula", "weight")
+        .groupBy("formula")
+        .agg(F.sum("weight").alias("weight"))
+        .orderBy(F.desc("weight"), "formula")
+    )
+    return [value.formula for value in commonest.take(_VALUES_WITH_AN_EFFECT)]
+
+
 def _usual_range(examples: DataFrame, formula: str) -> list[float]:
     """The range of a formula with few distinct values that holds all but half a percent of the trips at each end."""
     return examples.agg(F.percentile(F.expr(formula), [0.005, 0.995], F.col("weight"))).first()[0]
 
 
-def _fit_log_linear(examples: DataFrame, target: str, terms: list[str], categories: list[str]) -> PipelineModel:
-    """Regress the target's logarithm, so that effects multiply and ``estimate`` is near the median outcome."""
-    regression = LinearRegression(solver="normal", weightCol="weight", regParam=_RIDGE)
+def _log_linear_formula(examples: DataFrame, target: str, terms: list[str]) -> str:
+    """Regress the target's logarithm, so that effects multiply, and keep predictions within its usual range."""
+    regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4)
     least, most = _usual_range(examples, f"greatest(round({target}, 1), 0.1D)")
-    estimate = f"least(greatest(exp(prediction), {least}D), {most}D)"
-    back_to_scale = SQLTransformer(statement=f"SELECT *, {estimate} AS estimate FROM __THIS__")
-    stages = [*_features(terms, categories), regression, back_to_scale]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.ln(target)))
+    return f"least(greatest(exp({_linear_formula(regression, examples, f'ln({target})', terms)}), {least}D), {most}D)"
 
 
-def _features(terms: list[str], categories: list[str]) -> list[Transformer]:
+def _linear_formula(estimator: Estimator, examples: DataFrame, label: str, terms: list[str]) -> str:
     names = [f"term_{number}" for number in range(len(terms))]
-    formulas = ", ".join(f"double({term}) AS {name}" for term, name in zip(terms, names))
-    return [
-        SQLTransformer(statement=f"SELECT *, {formulas} FROM __THIS__"),
-        FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=_HASH_BUCKETS),
-        VectorAssembler(inputCols=[*names, "categories"], outputCol="features"),
-    ]
+    columns = [f"double({formula}) AS {name}" for formula, name in zip([label, *terms], ["label", *names])]
+    features = VectorAssembler(inputCols=names, outputCol="features").transform(examples.selectExpr("weight", *columns))
+    model = estimator.fit(features)
+    factors = [model.intercept, *model.coefficients.toArray().tolist()]
+    return " + ".join(f"double('{factor!r}') * ({term})" for factor, term in zip(factors, ["1", *terms]))
 
 
 DURATION = Predictor(
     "duration",
     _timed_trips,
-    _fit_duration,
+    _duration_formula,
     ("pickup_datetime", *ROUTE, "trip_miles", "trip_time"),
     "predicted_seconds",
 )
 FARE = Predictor(
     "fare",
     _priced_trips,
-    _fit_fare,
-    ("hvfhs_license_num", "pickup_datetime", "trip_miles", "trip_time", "shared_request_flag", "base_passenger_fare"),
+    _fare_formula,
+    (_OPERATOR, "pickup_datetime", "trip_miles", "trip_time", "shared_request_flag", "base_passenger_fare"),
     "predicted_fare",
 )
 TIP = Predictor(
     "tip",
     _paid_trips,
-    _fit_tip,
-    ("hvfhs_license_num", "pickup_datetime", *ROUTE, "base_passenger_fare", "shared_request_flag", "tipped"),
+    _tip_formula,
+    (_OPERATOR, "pickup_datetime", *ROUTE, "base_passenger_fare", "shared_request_flag", "tipped"),
     "tip_probability",
 )
 PREDICTORS = {predictor.name: predictor for predictor in (DURATION, FARE, TIP)}

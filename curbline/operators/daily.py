@@ -14,8 +14,10 @@ from curbline.functions.times import weekday_name
 from curbline.functions.values import finite
 from curbline.operators import roles
 
+# The seven columns of a saved daily report, in their order in the file.
 REPORT_SCHEMA = """week string, week_number int, pickup date, trip_count bigint, request_count bigint,
     drop_count bigint, average_miles double"""
+
 TOTALS_SCHEMA = """day date, pickups bigint, requests bigint, dropoffs bigint, measured_trips bigint,
     measured_miles double"""
 

@@ -2,8 +2,8 @@
 
 ``edges`` has the non-null columns ``graph``, ``source`` and ``target``, where it matters a positive ``weight``,
 and one row per edge. It is stored and measured first. Graphs of zones stay small however many trips lie
-behind them, and are then solved one per task, which saves dozens of shuffles. If any graph has more than
-``max_task_nodes`` nodes, all are solved by repeated joins instead, with the same results.
+behind them, and are then solved one per task, which saves dozens of shuffles. If any graph exceeds
+``task_limit``, all are solved by repeated joins instead, with the same results.
 """
 
 import math
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from curbline.operators import graph_kernels
 from curbline.sources.workspace import materialize
 
-# A graph of this many nodes has at most a million edges, and its dense matrix takes 16 MB.
-MAX_TASK_NODES = 1000
+# The most edges, or for shortest paths pairs of nodes, that one task may hold: some tens of megabytes.
+TASK_LIMIT = 1_000_000
 
 _STEPS_PER_STORED_TABLE = 5
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_task_nodes: int = MAX_TASK_NODES
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, task_limit: int = TASK_LIMIT
 ) -> DataFrame:
     """Weighted PageRank as ``graph, node, score``. A node without edges out hands its score to all alike.
 
@@ -32,7 +32,7 @@ def page_rank(
     """
     steps = math.ceil(math.log(tolerance * (1 - damping), damping))
     edges = materialize(edges, "edges")
-    if _largest_graph(edges) <= max_task_nodes:
+    if _most_per_graph(edges) <= task_limit:
         solve = partial(graph_kernels.page_rank, damping=damping, steps=steps)
         return _one_task_per_graph(edges, solve, "node bigint, score double")
 
@@ -51,13 +51,13 @@ def page_rank(
     return visits.join(totals, "graph").selectExpr("graph", "node", "visits / total AS score")
 
 
-def shortest_paths(edges: DataFrame, max_task_nodes: int = MAX_TASK_NODES) -> DataFrame:
+def shortest_paths(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """``graph, source, target, length, hops`` for every reachable pair; of equal lengths the fewest hops.
 
     By joins, each pass extends only the paths that the pass before it improved.
     """
     edges = materialize(edges, "edges")
-    if _largest_graph(edges) <= max_task_nodes:
+    if _most_per_graph(_nodes(edges)) ** 2 <= task_limit:
         columns = "source bigint, target bigint, length double, hops int"
         return _one_task_per_graph(edges, graph_kernels.shortest_paths, columns)
 
@@ -76,14 +76,14 @@ def shortest_paths(edges: DataFrame, max_task_nodes: int = MAX_TASK_NODES) -> Da
     return paths
 
 
-def connected_components(edges: DataFrame, max_task_nodes: int = MAX_TASK_NODES) -> DataFrame:
+def connected_components(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """``graph, node, component``, where a component is named by its lowest node and direction is ignored.
 
     By joins, this is the alternating large-star and small-star method of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), which needs about a logarithmic number of passes even on long chains.
     """
     edges = materialize(edges.select("graph", "source", "target"), "edges")
-    if _largest_graph(edges) <= max_task_nodes:
+    if _most_per_graph(edges) <= task_limit:
         return _one_task_per_graph(edges, graph_kernels.connected_components, "node bigint, component bigint")
 
     links = edges.where("source != target").selectExpr(
@@ -119,8 +119,8 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
-def _largest_graph(edges: DataFrame) -> int:
-    return _nodes(edges).groupBy("graph").count().agg(F.max("count")).first()[0] or 0
+def _most_per_graph(rows: DataFrame) -> int:
+    return rows.groupBy("graph").count().agg(F.max("count")).first()[0] or 0
 
 
 def _one_task_per_graph(edges: DataFrame, solve: Callable, columns: str) -> DataFrame:

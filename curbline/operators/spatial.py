@@ -16,9 +16,6 @@ TRIP_ENDS = {
     "dolocationid": ("dropoff_longitude", "dropoff_latitude"),
 }
 
-# A cell has at most five edges, so this many cells make a graph of at most a million.
-MAX_TASK_CELLS = 200_000
-
 
 class Box(NamedTuple):
     """An axis-parallel box. Its sides are ``None`` if there was nothing to draw it around."""
@@ -141,7 +138,7 @@ def hotspots(points: DataFrame, cells_per_degree: int = 1000, one_in: int = 5000
         F.lit(0).alias("graph"), F.col("node").alias("source"), F.explode(itself_and_onward).alias("target")
     ).join(dense.select(F.col("node").alias("target")), "target", "left_semi")
     return (
-        dense.join(connected_components(touching, max_task_nodes=MAX_TASK_CELLS), "node")
+        dense.join(connected_components(touching), "node")
         .groupBy("component")
         .agg(
             F.min_by("cell_x", "node").alias("cell_x"),

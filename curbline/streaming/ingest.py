@@ -13,12 +13,11 @@ from curbline.operators.roles import PICKUP, day_of
 from curbline.operators.validation import VALID, judge_yellow_trips
 from curbline.services import SERVICES, Service
 from curbline.sources.batch_store import BatchStore, StoredTable
-from curbline.streaming.runner import arriving_files, arriving_trips, commit_batches, start
+from curbline.streaming.runner import arriving_files, arriving_trips, commit_batches
 
 ACCEPTED = StoredTable("accepted", f"{YELLOW_TRIPS.schema}, pickup_borough string", "source_year")
 QUARANTINE = StoredTable("quarantine", f"{YELLOW_TRIPS.schema}, reason string")
-
-_QUEUE_SCHEMA = "service string, year int, href string"
+QUEUE = StoredTable("download_queue", "service string, year int, href string")
 
 
 def start_yellow_ingest(
@@ -61,14 +60,7 @@ def start_distinct_trips(
         month = F.coalesce(F.year(pickup) * 100 + F.month(pickup), F.lit(0))
         arrived = trips.select(*layout.columns, month.alias("pickup_month"))
         stored = store.appended(table).where(F.col("pickup_month").isin(distinct_values(arrived, "pickup_month")))
-        new_trips = (
-            arrived.withColumn("seen", F.lit(False))
-            .unionByName(stored.withColumn("seen", F.lit(True)))
-            .groupBy(*table.columns)
-            .agg(F.max("seen").alias("seen"))
-            .where(~F.col("seen"))
-        )
-        store.write(batch, table, new_trips.hint("rebalance", "pickup_month"))
+        store.write(batch, table, _unseen(arrived, stored).hint("rebalance", "pickup_month"))
 
     return commit_batches(arriving_trips(spark, inbox, layout), write, output, every)
 
@@ -84,15 +76,26 @@ def _distinct_trips_table(layout: TripLayout) -> StoredTable:
 def start_download_queue(
     spark: SparkSession, inbox: str, output: str, every: str | None = None, services: Sequence[Service] = SERVICES
 ) -> StreamingQuery:
-    """Queue each wanted link of arriving page snapshots once. The state holds one small row per queued link."""
-    new_links = (
-        wanted_links(page_links(arriving_files(spark, inbox, PAGES_SCHEMA)), services)
-        .where(F.col("href") != "")
-        .select("service", "year", "href")
-        .dropDuplicates()
-    )
-    return start(new_links.writeStream.format("parquet").option("path", f"{output}/queue"), output, every)
+    """Queue each wanted link of arriving page snapshots once, however many pages repeat it."""
+
+    def write(store: BatchStore, batch: int, links: DataFrame) -> None:
+        store.write(batch, QUEUE, _unseen(links, store.appended(QUEUE)))
+
+    wanted = wanted_links(page_links(arriving_files(spark, inbox, PAGES_SCHEMA)), services).where(F.col("href") != "")
+    return commit_batches(wanted.select(*QUEUE.columns), write, output, every)
 
 
 def read_download_queue(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_QUEUE_SCHEMA).parquet(f"{output}/queue")
+    return BatchStore(spark, output).appended(QUEUE)
+
+
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each arrived row that is not stored, once. Unlike a join, this folds a row's copies before the shuffle."""
+    return (
+        arrived.withColumn("seen", F.lit(False))
+        .unionByName(stored.withColumn("seen", F.lit(True)))
+        .groupBy(*arrived.columns)
+        .agg(F.max("seen").alias("seen"))
+        .where(~F.col("seen"))
+        .drop("seen")
+    )

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a source of arriving files, a trigger and an exactly-once sink.
+"""What all streaming jobs share: a source of arriving files and an exactly-once sink.
 
 Every job takes an ``inbox`` to watch and an ``output`` folder, which holds its checkpoint beside its tables.
 With ``every=None`` it works through what has arrived and stops; with an interval such as ``"5 minutes"`` it
@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from curbline.functions.file_names import name_in_uri
 from curbline.layouts import TripLayout
@@ -45,11 +45,6 @@ def arriving_trips(spark: SparkSession, inbox: str, layout: TripLayout) -> DataF
     )
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{output}/checkpoint").start()
-
-
 def commit_batches(
     stream: DataFrame,
     write: Callable[[BatchStore, int, DataFrame], object],
@@ -71,4 +66,6 @@ def commit_batches(
             write(store, batch, rows)
             store.commit(batch)
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(write_once), output, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{output}/checkpoint").start()

@@ -15,7 +15,7 @@ from tests.support import assert_rows, frame, physical_plan, table_rows
 
 EDGES = "graph int, source bigint, target bigint, weight double"
 
-either_way = pytest.mark.parametrize("max_task_nodes", [graphs.MAX_TASK_NODES, 3], ids=["in tasks", "by joins"])
+either_way = pytest.mark.parametrize("task_limit", [graphs.TASK_LIMIT, 3], ids=["in tasks", "by joins"])
 
 
 def solved_page_rank(edges: dict, damping: float) -> list[tuple]:
@@ -62,26 +62,26 @@ def as_edges(spark, by_graph: dict):
 
 
 @either_way
-def test_page_rank(spark, small_graphs, max_task_nodes):
-    ranks = graphs.page_rank(as_edges(spark, small_graphs), 0.3, 1e-10, max_task_nodes)
-    assert ("Pandas" in physical_plan(ranks)) == (max_task_nodes == graphs.MAX_TASK_NODES)
+def test_page_rank(spark, small_graphs, task_limit):
+    ranks = graphs.page_rank(as_edges(spark, small_graphs), 0.3, 1e-10, task_limit)
+    assert ("Pandas" in physical_plan(ranks)) == (task_limit == graphs.TASK_LIMIT)
     assert_rows(ranks, per_graph(solved_page_rank, small_graphs, 0.3))
 
 
 @either_way
-def test_shortest_paths(spark, small_graphs, max_task_nodes):
-    assert_rows(graphs.shortest_paths(as_edges(spark, small_graphs), max_task_nodes), per_graph(dijkstra, small_graphs))
+def test_shortest_paths(spark, small_graphs, task_limit):
+    assert_rows(graphs.shortest_paths(as_edges(spark, small_graphs), task_limit), per_graph(dijkstra, small_graphs))
 
 
 @either_way
-def test_connected_components(spark, max_task_nodes):
+def test_connected_components(spark, task_limit):
     nodes = random.Random(5).sample(range(-100, 100), 150)
     chain, star, (alone,) = nodes[:100], nodes[100:149], nodes[149:]
     links = [*pairwise(chain), *((star[0], node) for node in star), (alone, alone)]
     edges = as_edges(spark, {1: dict.fromkeys(links, 1.0), 2: {(chain[0], alone): 1.0, (alone, chain[0]): 1.0}})
     groups = [(1, chain), (1, star), (1, [alone]), (2, [chain[0], alone])]
     expected = [(graph, node, min(members)) for graph, members in groups for node in members]
-    assert_rows(graphs.connected_components(edges, max_task_nodes), expected)
+    assert_rows(graphs.connected_components(edges, task_limit), expected)
 
 
 def yearly_routes(data_dir: str, keep, summarise) -> dict:

@@ -69,7 +69,7 @@ def test_every_later_trip_is_scored_without_its_outcome(spark, awkward_dir, tmp_
     assert_rows(scored.drop(predictor.prediction), rows_of(run_sql(awkward_dir, expected)))
     predictions = rows_of(scored.select(predictor.prediction))
     assert all(0 < value < 1e6 for (value,) in predictions)
-    altered = predictor.examples(trips.where("source_year >= 2024"), zones).select(*trips.columns)
+    altered = predictor.eligible(trips.where("source_year >= 2024"), zones).select(*trips.columns)
     altered = score_with_saved_model(predictor, altered.withColumn(outcome, F.lit(77)), zones, str(tmp_path))
     assert_rows(altered.select(predictor.prediction), predictions)
 
