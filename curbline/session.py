@@ -1,7 +1,9 @@
-"""A session for one machine, and a way to keep a cluster busy with several small jobs at once."""
+"""Helpers around the Spark session."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for tests and trial runs. On a cluster, pass the library the session of your application."""
@@ -26,6 +30,18 @@ def local_session(cores: int | str = "*", memory: str = "8g", settings: dict[str
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for one short step, such as starting a stream, which takes a copy of the settings."""
+    with _SETTINGS_LOCK:
+        earlier = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, earlier)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -14,9 +14,14 @@ from curbline.layouts import HV_TRIPS, TRIP_LAYOUTS, TripLayout
 from curbline.operators.daily import REPORT_SCHEMA, report_from_totals, running_day_totals
 from curbline.operators.frames import union_all
 from curbline.operators.roles import DROPOFF, PICKUP, find_column, trip_days
+from curbline.session import temporary_setting
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.streaming.runner import arriving_trips, commit_batches
 
+# A stream keeps one state store per shuffle partition and commits each of them in every batch. Trips are summed
+# before the shuffle, so a few stores do, where a cluster's usual setting would give thousands of nearly empty ones.
+STATE_PARTITIONS = 4
+
 DAILY_REPORT = StoredTable("daily_report", f"source_year int, {REPORT_SCHEMA}")
 CENSUS = StoredTable(
     "census", "service string, source_year int, row_count bigint, null_pickups bigint, null_dropoffs bigint"
@@ -66,4 +71,8 @@ def read_census(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _keep_current(totals: DataFrame, table: StoredTable, output: str, every: str | None) -> StreamingQuery:
-    return commit_batches(totals, lambda store, batch, rows: store.write(batch, table, rows), output, every, "complete")
+    def write(store: BatchStore, batch: int, rows: DataFrame) -> None:
+        store.write(batch, table, rows)
+
+    with temporary_setting(totals.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return commit_batches(totals, write, output, every, "complete")

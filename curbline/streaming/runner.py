@@ -47,7 +47,7 @@ def arriving_trips(spark: SparkSession, inbox: str, layout: TripLayout) -> DataF
 
 def commit_batches(
     stream: DataFrame,
-    write: Callable[[BatchStore, int, DataFrame], object],
+    write: Callable[[BatchStore, int, DataFrame], None],
     output: str,
     every: str | None,
     mode: str = "append",

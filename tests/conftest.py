@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from curbline.session import local_session
+from curbline.session import local_session, temporary_setting
 from tests import awkward_tables
 
 
@@ -43,16 +44,5 @@ def data_dir(request) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_setting(spark, name, value))

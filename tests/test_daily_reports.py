@@ -92,7 +92,7 @@ def test_weekday_means_are_over_days_not_trips(days):
 
 
 def test_a_day_that_the_session_zone_skipped_keeps_its_weekday(spark, configure):
-    configure({"spark.sql.session.timeZone": "Pacific/Apia"})
+    configure("spark.sql.session.timeZone", "Pacific/Apia")
     trips = frame(spark, COLUMNS, [(None, "2011-12-30 12:00", None, 1.0)])
     assert_rows(daily.daily_report(trip_days(trips)), [("Friday", 6, date(2011, 12, 30), 1, None, None, 1.0)])
 

@@ -180,7 +180,7 @@ def test_rows_and_unusual_file_names_survive_writing_and_scanning(spark, lake_ro
 
 
 def test_a_month_too_large_for_one_task_is_written_in_parts_but_listed_as_one_file(spark, root, configure):
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     place = {"service": F.lit("GreenTaxi"), "source_year": F.lit(2014), "source_file": F.lit("big.parquet")}
     lake = Lake(spark, str(root))
     write_monthly_files(lake, [spark.range(0, 50_000, 1, 4).withColumns(place)])

@@ -44,7 +44,8 @@ def test_filters_reach_the_scan(spark, sample_dir):
     ],
 )
 def test_no_join_depends_on_a_side_being_small(spark, awkward_dir, configure, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     result = QUERIES[name](spark, awkward_dir)
     assert "Broadcast" not in physical_plan(result)
     assert_matches_sql(result, awkward_dir, equivalent_sql(name))

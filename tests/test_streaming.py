@@ -61,6 +61,15 @@ def test_late_rows_correct_the_daily_report(spark, inbox, output, run, run_with_
     )
 
 
+def test_running_totals_keep_few_state_stores_whatever_the_session_says(spark, inbox, output, configure):
+    configure("spark.sql.shuffle.partitions", "4000")
+    write_parquet(inbox / "2020/a.parquet", HV_TRIPS.data_schema, [hv("2020-01-05")])
+    stream = reports.start_daily_report(spark, str(inbox), output)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == reports.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+
+
 def test_census_follows_several_layouts_while_it_keeps_running(spark, inbox, output):
     old_rows = [{"trip_pickup_datetime": "null", "trip_dropoff_datetime": ""}, {}]
     write_parquet(inbox / "yellow_trips_2009/2009/a.parquet", YELLOW_TRIPS_2009.data_schema, old_rows)
