@@ -11,7 +11,7 @@ from curbline.operators.frames import union_all
 from curbline.operators.normalize import normalize
 from curbline.operators.roles import unified_trips
 from curbline.operators.spatial import with_zones
-from curbline.operators.validation import VALID, judge_hv_trips, require_columns
+from curbline.operators.validation import VALID, with_hv_verdicts, require_columns
 from curbline.services import YELLOW
 from curbline.session import concurrently
 from curbline.sources.lake import Lake, Years
@@ -35,8 +35,11 @@ def save_validated_trips(trips: DataFrame, zones: DataFrame, output: str) -> Dat
     A missing or mistyped column stops the job before anything is written.
     """
     require_columns(trips, HV_TRIPS.schema)
-    judged, is_valid = judge_hv_trips(trips, zones), F.col("verdict") == VALID
-    tables = {"clean_trips": judged.where(is_valid).drop("verdict"), "quarantine": judged.where(~is_valid)}
+    checked, is_valid = with_hv_verdicts(trips, zones), F.col("verdict") == VALID
+    tables = {
+        "clean_trips": checked.where(is_valid).drop("verdict"),
+        "quarantine": checked.where(~is_valid).hint("rebalance", "source_year"),
+    }
     clean, quarantine = concurrently(
         trips.sparkSession, lambda name: save_table(tables[name], output, name, ["source_year"]), tables
     )
@@ -55,11 +58,13 @@ def save_distinct_trips(trips: DataFrame, output: str) -> DataFrame:
 def save_unified_trips(layouts: Sequence[DataFrame], output: str) -> DataFrame:
     """Store all services in one table, divided by service and the year in which each trip really began.
 
-    Rebalancing splits the big years evenly and gathers the stray ones, of which every task would otherwise
-    write tiny files. The job fails unless the table holds as many rows as were read.
+    Trips that began in their folder's year are written where they are read. Only the few others are shuffled,
+    since every task would otherwise write tiny files for them. The job fails unless all rows read were stored.
     """
-    partitions = ["service", "pickup_year"]
-    stored = save_table(unified_trips(layouts).hint("rebalance", *partitions), output, "unified_trips", partitions)
+    partitions, trips = ["service", "pickup_year"], unified_trips(layouts)
+    in_own_year = F.col("pickup_year").eqNullSafe(F.col("source_year"))
+    gathered = trips.where(in_own_year).union(trips.where(~in_own_year).hint("rebalance", *partitions))
+    stored = save_table(gathered, output, "unified_trips", partitions)
     sides = [union_all(trips.select() for trips in layouts), stored]
     rows_read, rows_written = concurrently(stored.sparkSession, lambda side: side.count(), sides)
     if rows_read != rows_written:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.frames import without_nulls
-from curbline.operators.spatial import Box
+from curbline.operators.spatial import Box, Grid
 from curbline.sources.workspace import materialize
 
 Centre = tuple[float, ...]
@@ -48,7 +48,7 @@ def place_stands(
     """
     features = ["lon", "lat"]
     inside = points.where(city.contains(F.col("lon"), F.col("lat")))
-    cells = inside.groupBy(city.cell(F.col("lon"), F.col("lat"), grid_size).alias("cell")).agg(
+    cells = inside.groupBy(Grid(city, grid_size).cell("lon", "lat").alias("cell")).agg(
         F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("weight")
     )
     start = starting_centres(materialize(cells, "pickup-cells"), features, k, seed)

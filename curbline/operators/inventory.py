@@ -26,7 +26,7 @@ def file_inventory(footers: DataFrame) -> DataFrame:
 
 
 def row_census(footers: DataFrame, services: Sequence[str] = SERVICE_NAMES) -> DataFrame:
-    """Rows per service, 0 for one without files, and their sum under the name ``Total``."""
+    """Rows per service, 0 for one without files, and last their sum under the name ``Total``."""
     zeros = small_table(footers.sparkSession, [(name, 0) for name in services], "service string, row_count bigint")
     return (
         footers.select("service", "row_count")
@@ -34,6 +34,7 @@ def row_census(footers: DataFrame, services: Sequence[str] = SERVICE_NAMES) -> D
         .rollup("service")
         .agg(F.sum("row_count").alias("row_count"))
         .fillna({"service": TOTAL})
+        .orderBy(F.col("service") == TOTAL, "service")
     )
 
 

@@ -28,28 +28,42 @@ class Box(NamedTuple):
     def contains(self, lon: Column, lat: Column) -> Column:
         return lon.between(self.west, self.east) & lat.between(self.south, self.north)
 
-    def column(self, lon: Column, grid_size: int) -> Column:
-        """The column of a grid over the box, from 0 (west of it) to ``grid_size + 1``; null for NaN."""
-        return F.width_bucket(lon, F.lit(self.west), F.lit(self.east), grid_size)
 
-    def row(self, lat: Column, grid_size: int) -> Column:
-        return F.width_bucket(lat, F.lit(self.south), F.lit(self.north), grid_size)
+GLOBE = Box(-180, 180, -90, 90)
 
-    def cell(self, lon: Column, lat: Column, grid_size: int) -> Column:
-        return _cell_number(self.column(lon, grid_size), self.row(lat, grid_size), grid_size)
 
+class Grid:
+    """``size`` by ``size`` cells over a box, numbered from 1. Columns and rows 0 and ``size + 1`` hold all the rest."""
 
-GLOBE = Box(-180, 180, -90, 90)
+    def __init__(self, box: Box, size: int):
+        west, east, south, north = (side or 0.0 for side in box)
+        self._west, self._width = west, east - west or 1.0
+        self._south, self._height = south, north - south or 1.0
+        self._size = size
+
+    def column(self, lon: Column | str) -> Column:
+        return F.width_bucket(lon, F.lit(self._west), F.lit(self._west + self._width), self._size)
 
+    def row(self, lat: Column | str) -> Column:
+        return F.width_bucket(lat, F.lit(self._south), F.lit(self._south + self._height), self._size)
 
-def _cell_number(column: Column, row: Column, grid_size: int) -> Column:
-    return row * (grid_size + 2) + column
+    def number(self, column: Column, row: Column) -> Column:
+        return row * (self._size + 2) + column
 
+    def cell(self, lon: Column | str, lat: Column | str) -> Column:
+        """The number of a point's cell; null if a coordinate is null or NaN."""
+        return self.number(self.column(lon), self.row(lat))
 
-def city_box(zones: DataFrame) -> Box:
-    """The smallest box around all finite boundary corners."""
+    def centre(self, column: Column, row: Column) -> tuple[Column, Column]:
+        lon = self._west + (column - 0.5) * (self._width / self._size)
+        return lon, self._south + (row - 0.5) * (self._height / self._size)
+
+
+def city_box(zones: DataFrame, margin: float = 0.0) -> Box:
+    """The smallest box around the finite boundary corners, but for a share of ``margin`` of them on each side."""
     corners = zones.select(F.inline("boundary")).where(is_finite("lon") & is_finite("lat"))
-    return Box(*corners.agg(F.min("lon"), F.max("lon"), F.min("lat"), F.max("lat")).first())
+    sides = [F.percentile_approx(axis, share) for axis in ("lon", "lat") for share in (margin, 1 - margin)]
+    return Box(*corners.agg(*sides).first())
 
 
 def pickup_points(layouts: Iterable[DataFrame]) -> DataFrame:
@@ -58,61 +72,79 @@ def pickup_points(layouts: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_zones(
-    trips: DataFrame, zones: DataFrame, points: Mapping[str, tuple[str, str]] = TRIP_ENDS, grid_size: int = 96
+    trips: DataFrame, zones: DataFrame, points: Mapping[str, tuple[str, str]] = TRIP_ENDS, grid_size: int = 192
 ) -> DataFrame:
     """Add, for each of the ``points``, the lowest ``location_id`` whose boundary contains it, or null.
 
-    The city is cut into a grid, and each cell lists the few zones near it with only those of their edges that
-    pass through its row. A trip looks up its cell by an equi-join and applies the even-odd rule to these edges,
-    so it is never paired with every zone and never duplicated. The index is stored first, and Spark broadcasts
-    it if it is small enough; the trips are then not shuffled at all.
+    A point looks up its cell of a grid by an equi-join, so it is never paired with every zone. Most cells lie
+    within one zone and name it. The others list the few zones that reach into them, with only the edges that pass
+    through their row, and the point applies the even-odd rule to these. The index is stored first, and Spark
+    broadcasts it if it is small enough; the trips are then not shuffled at all.
     """
-    box = city_box(zones)
-    index = materialize(_zone_index(zones, box, grid_size), "zone-index")
+    # The margin keeps a stray corner from stretching the grid until the whole city shares one cell.
+    grid = Grid(city_box(zones, margin=0.01), grid_size)
+    index = materialize(_zone_index(zones, grid), "zone-index")
     for zone_column, (lon, lat) in points.items():
-        lon, lat = F.col(lon), F.col(lat)
-        trips = (
-            trips.join(index, box.cell(lon, lat, grid_size) == F.col("cell"), "left")
-            .withColumn(zone_column, _lowest_containing(F.col("nearby_zones"), lon, lat))
-            .drop(*index.columns)
-        )
+        zone = F.coalesce("sure_zone", _lowest_containing(F.col("nearby_zones"), F.col(lon), F.col(lat)))
+        located = trips.join(index, grid.cell(lon, lat) == F.col("cell"), "left").withColumn(zone_column, zone)
+        trips = located.drop(*index.columns)
     return trips
 
 
-def _zone_index(zones: DataFrame, box: Box, grid_size: int) -> DataFrame:
-    sound = (F.size("boundary") >= 3) & F.forall("boundary", lambda at: is_finite(at["lon"]) & is_finite(at["lat"]))
-    edges = (
-        zones.where(sound)
-        .select("location_id", "boundary", F.posexplode("boundary").alias("number", "corner"))
-        .selectExpr("location_id", "corner", "boundary[(number + 1) % size(boundary)] AS next")
-        .selectExpr("location_id", "corner.lon AS x1", "corner.lat AS y1", "next.lon AS x2", "next.lat AS y2")
-        .where("y1 != y2")
-    )
-    rows = F.sequence(box.row(F.col("y1"), grid_size), box.row(F.col("y2"), grid_size))
-    columns = F.sequence(box.column(F.col("west"), grid_size), box.column(F.col("east"), grid_size))
+def _zone_index(zones: DataFrame, grid: Grid) -> DataFrame:
+    """Per ``cell`` that any zone reaches, either its ``sure_zone`` or its ``nearby_zones``."""
+    column, row = F.col("column"), F.col("row")
+
+    def passes_through_cell(edge: Column) -> Column:
+        ends = grid.column(edge["x1"]), grid.column(edge["x2"])
+        return column.between(F.least(*ends), F.greatest(*ends))
+
+    lowest = F.col("zones")[0]
     return (
-        edges.withColumn("row", F.explode(rows))
-        .groupBy("location_id", "row")
+        _edges(zones)
+        .withColumn("row", F.explode(F.sequence(grid.row("y1"), grid.row("y2"))))
+        .groupBy("location_id", row)
         .agg(
             F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
             F.min(F.least("x1", "x2")).alias("west"),
             F.max(F.greatest("x1", "x2")).alias("east"),
         )
-        .withColumn("column", F.explode(columns))
-        .groupBy(_cell_number(F.col("column"), F.col("row"), grid_size).alias("cell"))
-        .agg(F.sort_array(F.collect_list(F.struct("location_id", "edges"))).alias("nearby_zones"))
+        .withColumn("column", F.explode(F.sequence(grid.column("west"), grid.column("east"))))
+        .withColumn("is_border", F.exists("edges", passes_through_cell))
+        .where(F.col("is_border") | _encloses(F.col("edges"), *grid.centre(column, row)))
+        .groupBy(grid.number(column, row).alias("cell"))
+        .agg(F.sort_array(F.collect_list(F.struct("location_id", "is_border", "edges"))).alias("zones"))
+        .select(
+            "cell",
+            F.when(~lowest["is_border"], lowest["location_id"]).alias("sure_zone"),
+            F.when(lowest["is_border"], F.col("zones")).alias("nearby_zones"),
+        )
     )
 
 
-def _lowest_containing(nearby_zones: Column, lon: Column, lat: Column) -> Column:
-    def lies_east(edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
-        return ((y1 > lat) != (y2 > lat)) & (lon < x1 + (lat - y1) / (y2 - y1) * (x2 - x1))
+def _edges(zones: DataFrame) -> DataFrame:
+    """The edges of the boundaries that have at least three corners, all of them finite."""
+    sound = (F.size("boundary") >= 3) & F.forall("boundary", lambda at: is_finite(at["lon"]) & is_finite(at["lat"]))
+    return (
+        zones.where(sound)
+        .withColumn("next", F.concat(F.slice("boundary", 2, F.size("boundary")), F.slice("boundary", 1, 1)))
+        .select("location_id", F.inline(F.arrays_zip("boundary", "next")))
+        .selectExpr("location_id", "boundary.lon AS x1", "boundary.lat AS y1", "next.lon AS x2", "next.lat AS y2")
+    )
 
-    def contains(zone: Column) -> Column:
-        return F.aggregate(zone["edges"], F.lit(False), lambda inside, edge: inside != lies_east(edge))
 
-    return F.get(F.filter(nearby_zones, contains), 0)["location_id"]
+def _lowest_containing(zones: Column, lon: Column, lat: Column) -> Column:
+    return F.get(F.filter(zones, lambda zone: _encloses(zone["edges"], lon, lat)), 0)["location_id"]
+
+
+def _encloses(edges: Column, lon: Column, lat: Column) -> Column:
+    """The even-odd rule: whether a ray due east from the point crosses an odd number of the edges."""
+
+    def is_crossed(edge: Column) -> Column:
+        x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
+        return ((y1 > lat) != (y2 > lat)) & (lon < x1 + F.try_divide(lat - y1, y2 - y1) * (x2 - x1))
+
+    return F.aggregate(edges, F.lit(False), lambda inside, edge: inside != is_crossed(edge))
 
 
 def hotspots(points: DataFrame, cells_per_degree: int = 1000, one_in: int = 5000, min_points: int = 2) -> DataFrame:

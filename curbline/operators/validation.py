@@ -25,7 +25,7 @@ def require_columns(trips: DataFrame, schema: str) -> None:
         raise ValueError("unexpected layout: " + "; ".join(faults))
 
 
-def judge_hv_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def with_hv_verdicts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """High-volume trips, unchanged, with a ``verdict``: the first rule that each breaks, or ``valid``."""
     pickup, dropoff, miles = F.col("pickup_datetime"), F.col("dropoff_datetime"), finite("trip_miles")
     verdict = (
@@ -43,7 +43,7 @@ def judge_hv_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def judge_yellow_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def with_yellow_verdicts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Yellow trips, unchanged, with their ``pickup_borough`` and a ``verdict``."""
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     verdict = (

@@ -39,7 +39,7 @@ def start_zone_demand(spark: SparkSession, inbox: str, output: str, every: str |
 
     def write(store: BatchStore, batch: int, trips: DataFrame) -> None:
         with cached(trips):
-            store.write(batch, SET_ASIDE, without_nulls(trips, "aside").select("aside.*"))
+            store.write(batch, SET_ASIDE, without_nulls(trips, "aside").select("aside.*").hint("rebalance"))
             updates = store.write(batch, WINDOW_UPDATES, _window_totals(trips.where(F.col("aside").isNull())))
         touched = F.col("window_year").isin(distinct_values(updates, "window_year"))
         store.write(batch, WINDOWS, _merge_windows(store.latest_partitions(WINDOWS).where(touched), updates))

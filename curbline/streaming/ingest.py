@@ -10,7 +10,7 @@ from curbline.layouts import FHV_TRIPS, PAGES_SCHEMA, YELLOW_TRIPS, TripLayout
 from curbline.operators.frames import distinct_values
 from curbline.operators.links import page_links, wanted_links
 from curbline.operators.roles import PICKUP, day_of
-from curbline.operators.validation import VALID, judge_yellow_trips
+from curbline.operators.validation import VALID, with_yellow_verdicts
 from curbline.services import SERVICES, Service
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.streaming.runner import arriving_files, arriving_trips, commit_batches
@@ -29,9 +29,9 @@ def start_yellow_ingest(
     """
 
     def write(store: BatchStore, batch: int, trips: DataFrame) -> None:
-        judged = judge_yellow_trips(trips, zones).withColumnRenamed("verdict", "reason")
-        store.write(batch, ACCEPTED, judged.where(F.col("reason") == VALID))
-        store.write(batch, QUARANTINE, judged.where(F.col("reason") != VALID))
+        checked = with_yellow_verdicts(trips, zones).withColumnRenamed("verdict", "reason")
+        store.write(batch, ACCEPTED, checked.where(F.col("reason") == VALID))
+        store.write(batch, QUARANTINE, checked.where(F.col("reason") != VALID).hint("rebalance"))
 
     return commit_batches(arriving_trips(spark, inbox, YELLOW_TRIPS), write, output, every)
 
