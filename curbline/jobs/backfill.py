@@ -14,7 +14,7 @@ from curbline.sources.lake import Lake, Place, Services, Years
 _FOLDER = ("service", "source_year")
 _FOLDER_SCHEMA = "service string, source_year int"
 
-REPORTS = CsvReport("reports", f"{_FOLDER_SCHEMA}, {REPORT_SCHEMA}", ("pickup",), _FOLDER)
+REPORTS = CsvReport("daily_by_folder", f"{_FOLDER_SCHEMA}, {REPORT_SCHEMA}", ("pickup",), _FOLDER)
 TOTALS = StoredTable("day_totals", f"{_FOLDER_SCHEMA}, {TOTALS_SCHEMA}")
 LEDGER = StoredTable(
     "ledger",
@@ -37,7 +37,7 @@ def backfill_reports(
     the ledger only after their reports are complete. ``stop_after`` ends the run after that many folders,
     for instance to fit a maintenance window; the next run takes up the rest.
     """
-    lake, store = Lake(spark, lake_root), BatchStore(spark, output)
+    lake, store = Lake(spark, lake_root), BatchStore(spark, output, "backfill")
     finished = {Place(*folder) for folder in store.appended(LEDGER).select(*_FOLDER).collect()}
     waiting = [folder for folder in lake.year_folders(services, years) if folder not in finished][:stop_after]
     for start in range(0, len(waiting), folders_per_commit):

@@ -9,7 +9,7 @@ from curbline.services import SERVICES, Service
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.sources.tables import save_table
 
-CATALOG = StoredTable("link_catalog", links.CATALOG_SCHEMA)
+CATALOG = StoredTable("links", links.CATALOG_SCHEMA)
 LOADED_PAGES = StoredTable("loaded_pages", "page_id bigint")
 
 
@@ -31,7 +31,7 @@ def upsert_link_catalog(pages: DataFrame, output: str) -> DataFrame:
     Pages that were loaded before are skipped without being parsed. The catalogue and the record of loaded
     pages change in one commit, so batches may come in any order, twice, or again after a failure.
     """
-    store = BatchStore(pages.sparkSession, output)
+    store = BatchStore(pages.sparkSession, output, "link_catalog")
     new_pages = pages.join(store.appended(LOADED_PAGES), "page_id", "left_anti")
     if not new_pages.select("page_id").isEmpty():
         batch = store.next_batch()

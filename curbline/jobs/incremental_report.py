@@ -21,7 +21,7 @@ def merge_new_files(spark: SparkSession, lake_root: str, files: Iterable[Place],
     The store keeps sums rather than means, also for days that have no pickup yet, so late rows correct
     earlier days exactly. Sums, report and the record of loaded files change in one commit.
     """
-    store = BatchStore(spark, output)
+    store = BatchStore(spark, output, "incremental_report")
     loaded = {Place(*file) for file in store.appended(LOADED_FILES).collect()}
     if new_files := sorted(set(files) - loaded):
         arrived = day_totals(trip_days(Lake(spark, lake_root).layouts_in(new_files)))

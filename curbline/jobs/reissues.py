@@ -27,7 +27,7 @@ LEDGER = StoredTable(
     "file_versions", "source_year int, source_file string, fetched_at timestamp_ntz, pending_in string"
 )
 REPORTS = CsvReport(
-    "reports",
+    "daily_with_reissues",
     "source_year int, pickup date, trip_count bigint, reissued_count bigint, average_miles double",
     sorted_by=("pickup",),
     one_per=("source_year",),
@@ -40,7 +40,7 @@ class ReissueJob:
     def __init__(self, spark: SparkSession, lake_root: str, output: str, service: str = HIGH_VOLUME.name):
         self._spark = spark
         self._lake = Lake(spark, lake_root)
-        self._store = BatchStore(spark, output)
+        self._store = BatchStore(spark, output, "reissues")
         self._output = output
         self._service = service
 

@@ -74,6 +74,7 @@ def reported_twice(trips: DataFrame, other_service: DataFrame, within_seconds: i
         service.withColumn("base", base_number("dispatching_base_num")) for service in (trips, other_service)
     )
     matches = count_nearby(mine, theirs, keys, "pickup_datetime", within_seconds)
-    return mine.join(matches, [*keys, "pickup_datetime"]).select(
+    # Repeated trips compress to almost nothing, so their stored size must not get them broadcast.
+    return mine.join(matches.hint("merge"), [*keys, "pickup_datetime"]).select(
         "source_file", "base", "pickup_datetime", "pulocationid", "match_count", "nearest_seconds"
     )

@@ -28,7 +28,7 @@ def page_rank(
     """Weighted PageRank as ``graph, node, score``. A node without edges out hands its score to all alike.
 
     Those handouts only rescale the solution, so they are left out: ``visits = 1 + damping * received`` is
-    iterated until the remaining error is provably under ``tolerance``, and then scaled to a sum of one.
+    iterated until the error is provably under ``tolerance``, and then scaled to a sum of one.
     """
     steps = math.ceil(math.log(tolerance * (1 - damping), damping))
     edges = materialize(edges, "edges")
@@ -36,21 +36,38 @@ def page_rank(
         solve = partial(graph_kernels.page_rank, damping=damping, steps=steps)
         return _one_task_per_graph(edges, solve, "node bigint, score double")
 
-    leaving = edges.groupBy("graph", "source").agg(F.sum("weight").alias("leaving"))
-    shares = edges.join(materialize(leaving, "leaving"), ["graph", "source"]).select(
-        "graph", F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    shares = materialize(shares, "shares")
-    visits = starts = materialize(_nodes(edges).withColumn("visits", F.lit(1.0)), "visits")
-    for step in range(1, steps + 1):
-        received = shares.join(visits, ["graph", "node"]).selectExpr("graph", "target", "share * visits")
-        visits = starts.union(received).groupBy("graph", "node").agg(F.sum("visits").alias("visits"))
-        if step % _STEPS_PER_STORED_TABLE == 0 or step == steps:
-            visits = materialize(visits, "visits")
+    visits = _visits_by_joins(edges, damping, tolerance, steps)
     totals = materialize(visits.groupBy("graph").agg(F.sum("visits").alias("total")), "total-visits")
     return visits.join(totals, "graph").selectExpr("graph", "node", "visits / total AS score")
 
 
+def _visits_by_joins(edges: DataFrame, damping: float, tolerance: float, most_steps: int) -> DataFrame:
+    """In the solution, what a node has beyond what it receives is the same for all nodes.
+
+    The spread of that surplus bounds the error, and dividing by its mean removes the error that is slowest to fade.
+    """
+    leaving = materialize(edges.groupBy("graph", "source").agg(F.sum("weight").alias("leaving")), "leaving")
+    shares = edges.join(leaving, ["graph", "source"]).withColumn("share", damping * F.col("weight") / F.col("leaving"))
+    shares = materialize(shares.selectExpr("graph", "source AS node", "target", "share"), "shares")
+
+    def add_received(own: DataFrame, senders: DataFrame, sign: int = 1) -> DataFrame:
+        received = shares.join(senders, ["graph", "node"]).selectExpr("graph", "target", f"{sign} * share * visits")
+        return own.union(received).groupBy("graph", "node").agg(F.sum("visits").alias("visits"))
+
+    visits = ones = materialize(_nodes(edges).withColumn("visits", F.lit(1.0)), "visits")
+    for _ in range(0, most_steps, _STEPS_PER_STORED_TABLE):
+        for _ in range(_STEPS_PER_STORED_TABLE):
+            visits = add_received(ones, visits)
+        visits = materialize(visits, "visits")
+        surplus = add_received(visits, visits, sign=-1).groupBy("graph")
+        surplus = surplus.agg(F.avg("visits").alias("mean"), (F.max("visits") - F.min("visits")).alias("spread"))
+        surplus = materialize(surplus, "surplus")
+        if surplus.where(F.col("spread") > F.col("mean") * tolerance).isEmpty():
+            break
+        visits = visits.join(surplus, "graph").selectExpr("graph", "node", "visits / mean AS visits")
+    return visits
+
+
 def shortest_paths(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """``graph, source, target, length, hops`` for every reachable pair; of equal lengths the fewest hops.
 

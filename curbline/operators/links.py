@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.file_names import lake_path, linked_file_name
-from curbline.functions.times import slice_start
 from curbline.functions.values import set_changes
 from curbline.operators.frames import without_nulls
 from curbline.operators.html_pages import with_headings, with_links
@@ -117,14 +116,16 @@ def link_changes(pages: DataFrame) -> DataFrame:
 
 
 def _predecessors(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot's predecessor: the one before it in the same hour, or else the last of an earlier hour."""
-    hourly = snapshots.select("url", "page_id", "fetched_at", slice_start("fetched_at", "1 hour").alias("hour"))
+    """Each snapshot's predecessor: the one before it in its evenly sized range, or the last of an earlier range."""
+    order = ["fetched_at", "page_id"]
+    ranges = snapshots.select("url", *order).repartitionByRange("url", *order)
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()), "snapshot-order")
     carried = (
-        hourly.groupBy("url", "hour")
-        .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("last"))
-        .select("url", "hour", F.lag("last").over(Window.partitionBy("url").orderBy("hour")).alias("carried"))
+        ranges.groupBy("url", "range")
+        .agg(F.max_by("page_id", F.struct(*order)).alias("last"))
+        .select("url", "range", F.lag("last").over(Window.partitionBy("url").orderBy("range")).alias("carried"))
     )
-    in_hour = F.lag("page_id").over(Window.partitionBy("url", "hour").orderBy("fetched_at", "page_id"))
-    return hourly.join(carried, ["url", "hour"]).select(
-        "url", "page_id", F.coalesce(in_hour, "carried").alias("previous_page_id")
+    in_range = F.lag("page_id").over(Window.partitionBy("url", "range").orderBy(*order))
+    return ranges.join(carried, ["url", "range"]).select(
+        "url", "page_id", F.coalesce(in_range, "carried").alias("previous_page_id")
     )

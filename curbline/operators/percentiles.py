@@ -50,8 +50,8 @@ def exact_percentiles(
     return (
         join_on_groups(counts, wanted_bands, [*keys, "band"])
         .withColumn("below", F.col("below") + F.sum("count").over(in_band) - F.col("count"))
-        .groupBy(*keys, "value_count", "mean")
-        .agg(*[_value_at(position).alias(name) for name, position in positions.items()])
+        .groupBy(*keys, "value_count")
+        .agg(F.max("mean").alias("mean"), *[_value_at(position).alias(name) for name, position in positions.items()])
     )
 
 

@@ -1,8 +1,8 @@
 """Parquet tables that a job updates batch by batch, so that a stop at any moment loses and doubles nothing.
 
-Batch ``N`` writes ``<root>/<table>/batch=N`` for each of the job's tables and then leaves the marker
-``<root>/commits/N``. Readers look only at marked batches, and a repeated attempt overwrites what an unmarked
-one left behind. One job at a time may write to a root.
+A job's store is the folder ``<output>/<job>``. Batch ``N`` writes ``<table>/batch=N`` there for each of the job's
+tables and then leaves the marker ``commits/N``. Readers look only at marked batches, and a repeated attempt
+overwrites what an unmarked one left behind. One run at a time may write to a store.
 """
 
 from collections.abc import Sequence
@@ -29,14 +29,14 @@ class StoredTable:
 
 
 class BatchStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, output: str, job: str):
+        self.root = f"{output}/{job}"
         self._spark = spark
-        self._root = root
-        self._filesystem = FileSystem(spark, root)
+        self._filesystem = FileSystem(spark, output)
 
     def committed(self) -> list[int]:
         """The numbers of the finished batches, oldest first."""
-        return sorted(map(int, self._filesystem.names_in(f"{self._root}/commits")))
+        return sorted(map(int, self._filesystem.names_in(f"{self.root}/commits")))
 
     def next_batch(self) -> int:
         return max(self.committed(), default=-1) + 1
@@ -44,7 +44,7 @@ class BatchStore:
     def write(self, batch: int, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Write a batch's rows of one table and return them read back. They count once it is committed."""
         if self._filesystem.exists(self._marker(batch)):
-            raise FileExistsError(f"batch {batch} of {self._root} is already committed")
+            raise FileExistsError(f"batch {batch} of {self.root} is already committed")
         writer = rows.select(*table.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self._folder(table, batch), partitionBy=table.partition_by)
         return self._read(table, [self._folder(table, batch)])
@@ -71,13 +71,13 @@ class BatchStore:
         return self._read(table, list(newest.values()))
 
     def _folder(self, table: StoredTable, batch: int) -> str:
-        return f"{self._root}/{table.name}/batch={batch}"
+        return f"{self.root}/{table.name}/batch={batch}"
 
     def _marker(self, batch: int) -> str:
-        return f"{self._root}/commits/{batch}"
+        return f"{self.root}/commits/{batch}"
 
     def _read(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self._spark, table.schema)
-        reader = self._spark.read.schema(table.schema).option("basePath", f"{self._root}/{table.name}")
+        reader = self._spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}")
         return reader.parquet(*map(literal_path, folders)).select(*table.columns)

@@ -17,6 +17,9 @@ from curbline.operators.intervals import activity_spans, merge_sessions
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.streaming.runner import arriving_trips, commit_batches
 
+_ZONE_DEMAND = "live_zone_demand"
+_BASE_SESSIONS = "live_base_sessions"
+
 _WINDOW_TOTALS = """window_year int, pulocationid bigint, window_start timestamp_ntz, trip_count bigint,
     measured_trips bigint, measured_miles double"""
 
@@ -36,8 +39,9 @@ def start_zone_demand(spark: SparkSession, inbox: str, output: str, every: str |
     """
     pickup_month = F.substring(F.col("pickup_datetime").cast("date").cast("string"), 1, 7)
     on_time = F.col("source_file").contains(pickup_month) & F.col("pulocationid").isNotNull()
+    store = BatchStore(spark, output, _ZONE_DEMAND)
 
-    def write(store: BatchStore, batch: int, trips: DataFrame) -> None:
+    def write(batch: int, trips: DataFrame) -> None:
         with cached(trips):
             store.write(batch, SET_ASIDE, without_nulls(trips, "aside").select("aside.*").hint("rebalance"))
             updates = store.write(batch, WINDOW_UPDATES, _window_totals(trips.where(F.col("aside").isNull())))
@@ -46,7 +50,7 @@ def start_zone_demand(spark: SparkSession, inbox: str, output: str, every: str |
 
     aside = F.when(~on_time.eqNullSafe(True), F.struct("*")).alias("aside")
     routed = arriving_trips(spark, inbox, HV_TRIPS).select("pulocationid", "pickup_datetime", "trip_miles", aside)
-    return commit_batches(routed, write, output, every)
+    return commit_batches(routed, write, store, every)
 
 
 def _window_totals(trips: DataFrame) -> DataFrame:
@@ -73,12 +77,12 @@ def _merge_windows(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def read_zone_demand(spark: SparkSession, output: str) -> DataFrame:
-    windows = BatchStore(spark, output).latest_partitions(WINDOWS)
+    windows = BatchStore(spark, output, _ZONE_DEMAND).latest_partitions(WINDOWS)
     return windows.select("pulocationid", "window_start", "trip_count", "average_miles")
 
 
 def read_set_aside(spark: SparkSession, output: str) -> DataFrame:
-    return BatchStore(spark, output).appended(SET_ASIDE)
+    return BatchStore(spark, output, _ZONE_DEMAND).appended(SET_ASIDE)
 
 
 def start_base_sessions(
@@ -88,15 +92,16 @@ def start_base_sessions(
 
     Open spells are included, and a late trip may join two spells into one.
     """
+    store = BatchStore(spark, output, _BASE_SESSIONS)
 
-    def write(store: BatchStore, batch: int, trips: DataFrame) -> None:
+    def write(batch: int, trips: DataFrame) -> None:
         pickups = without_nulls(trips.withColumn("base", base_number("dispatching_base_num")), "base")
         spans = activity_spans(pickups, ["base"], "pickup_datetime", max_gap).union(store.latest(SESSIONS))
         store.write(batch, SESSIONS, merge_sessions(spans, ["base"], max_gap).toDF(*SESSIONS.columns))
 
     pickups = arriving_trips(spark, inbox, FHV_TRIPS).select("dispatching_base_num", "pickup_datetime")
-    return commit_batches(pickups, write, output, every)
+    return commit_batches(pickups, write, store, every)
 
 
 def read_base_sessions(spark: SparkSession, output: str) -> DataFrame:
-    return BatchStore(spark, output).latest(SESSIONS)
+    return BatchStore(spark, output, _BASE_SESSIONS).latest(SESSIONS)

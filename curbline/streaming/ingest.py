@@ -15,6 +15,10 @@ from curbline.services import SERVICES, Service
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.streaming.runner import arriving_files, arriving_trips, commit_batches
 
+_YELLOW_INGEST = "live_yellow_ingest"
+_DISTINCT_TRIPS = "live_distinct_trips"
+_DOWNLOAD_QUEUE = "live_download_queue"
+
 ACCEPTED = StoredTable("accepted", f"{YELLOW_TRIPS.schema}, pickup_borough string", "source_year")
 QUARANTINE = StoredTable("quarantine", f"{YELLOW_TRIPS.schema}, reason string")
 QUEUE = StoredTable("download_queue", "service string, year int, href string")
@@ -27,21 +31,22 @@ def start_yellow_ingest(
 
     Both tables change in one commit, so every row ends up in exactly one of them.
     """
+    store = BatchStore(spark, output, _YELLOW_INGEST)
 
-    def write(store: BatchStore, batch: int, trips: DataFrame) -> None:
+    def write(batch: int, trips: DataFrame) -> None:
         checked = with_yellow_verdicts(trips, zones).withColumnRenamed("verdict", "reason")
         store.write(batch, ACCEPTED, checked.where(F.col("reason") == VALID))
         store.write(batch, QUARANTINE, checked.where(F.col("reason") != VALID).hint("rebalance"))
 
-    return commit_batches(arriving_trips(spark, inbox, YELLOW_TRIPS), write, output, every)
+    return commit_batches(arriving_trips(spark, inbox, YELLOW_TRIPS), write, store, every)
 
 
 def read_accepted(spark: SparkSession, output: str) -> DataFrame:
-    return BatchStore(spark, output).appended(ACCEPTED)
+    return BatchStore(spark, output, _YELLOW_INGEST).appended(ACCEPTED)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return BatchStore(spark, output).appended(QUARANTINE)
+    return BatchStore(spark, output, _YELLOW_INGEST).appended(QUARANTINE)
 
 
 def start_distinct_trips(
@@ -54,19 +59,20 @@ def start_distinct_trips(
     the months that occur in it.
     """
     table = _distinct_trips_table(layout)
+    store = BatchStore(spark, output, _DISTINCT_TRIPS)
 
-    def write(store: BatchStore, batch: int, trips: DataFrame) -> None:
+    def write(batch: int, trips: DataFrame) -> None:
         pickup = day_of(trips, PICKUP)
         month = F.coalesce(F.year(pickup) * 100 + F.month(pickup), F.lit(0))
         arrived = trips.select(*layout.columns, month.alias("pickup_month"))
         stored = store.appended(table).where(F.col("pickup_month").isin(distinct_values(arrived, "pickup_month")))
         store.write(batch, table, _unseen(arrived, stored).hint("rebalance", "pickup_month"))
 
-    return commit_batches(arriving_trips(spark, inbox, layout), write, output, every)
+    return commit_batches(arriving_trips(spark, inbox, layout), write, store, every)
 
 
 def read_distinct_trips(spark: SparkSession, output: str, layout: TripLayout = FHV_TRIPS) -> DataFrame:
-    return BatchStore(spark, output).appended(_distinct_trips_table(layout)).drop("pickup_month")
+    return BatchStore(spark, output, _DISTINCT_TRIPS).appended(_distinct_trips_table(layout)).drop("pickup_month")
 
 
 def _distinct_trips_table(layout: TripLayout) -> StoredTable:
@@ -77,16 +83,17 @@ def start_download_queue(
     spark: SparkSession, inbox: str, output: str, every: str | None = None, services: Sequence[Service] = SERVICES
 ) -> StreamingQuery:
     """Queue each wanted link of arriving page snapshots once, however many pages repeat it."""
+    store = BatchStore(spark, output, _DOWNLOAD_QUEUE)
 
-    def write(store: BatchStore, batch: int, links: DataFrame) -> None:
+    def write(batch: int, links: DataFrame) -> None:
         store.write(batch, QUEUE, _unseen(links, store.appended(QUEUE)))
 
     wanted = wanted_links(page_links(arriving_files(spark, inbox, PAGES_SCHEMA)), services).where(F.col("href") != "")
-    return commit_batches(wanted.select(*QUEUE.columns), write, output, every)
+    return commit_batches(wanted.select(*QUEUE.columns), write, store, every)
 
 
 def read_download_queue(spark: SparkSession, output: str) -> DataFrame:
-    return BatchStore(spark, output).appended(QUEUE)
+    return BatchStore(spark, output, _DOWNLOAD_QUEUE).appended(QUEUE)
 
 
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def start_daily_report(
 
 
 def read_daily_report(spark: SparkSession, output: str) -> DataFrame:
-    return BatchStore(spark, output).latest(DAILY_REPORT)
+    return _store(spark, output, DAILY_REPORT).latest(DAILY_REPORT)
 
 
 def start_census(
@@ -67,12 +67,14 @@ def start_census(
 
 
 def read_census(spark: SparkSession, output: str) -> DataFrame:
-    return BatchStore(spark, output).latest(CENSUS)
+    return _store(spark, output, CENSUS).latest(CENSUS)
 
 
 def _keep_current(totals: DataFrame, table: StoredTable, output: str, every: str | None) -> StreamingQuery:
-    def write(store: BatchStore, batch: int, rows: DataFrame) -> None:
-        store.write(batch, table, rows)
-
+    store = _store(totals.sparkSession, output, table)
     with temporary_setting(totals.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return commit_batches(totals, write, output, every, "complete")
+        return commit_batches(totals, lambda batch, rows: store.write(batch, table, rows), store, every, "complete")
+
+
+def _store(spark: SparkSession, output: str, table: StoredTable) -> BatchStore:
+    return BatchStore(spark, output, f"live_{table.name}")

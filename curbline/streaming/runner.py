@@ -1,6 +1,6 @@
 """What all streaming jobs share: a source of arriving files and an exactly-once sink.
 
-Every job takes an ``inbox`` to watch and an ``output`` folder, which holds its checkpoint beside its tables.
+Every job takes an ``inbox`` to watch and an ``output`` folder, in which it keeps its tables and checkpoint.
 With ``every=None`` it works through what has arrived and stops; with an interval such as ``"5 minutes"`` it
 keeps running. Either way, starting it again goes on where it left off.
 """
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.functions.file_names import name_in_uri
 from curbline.layouts import TripLayout
 from curbline.sources.batch_store import BatchStore
+from curbline.sources.filesystem import FileSystem
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -47,25 +48,24 @@ def arriving_trips(spark: SparkSession, inbox: str, layout: TripLayout) -> DataF
 
 def commit_batches(
     stream: DataFrame,
-    write: Callable[[BatchStore, int, DataFrame], None],
-    output: str,
+    write: Callable[[int, DataFrame], object],
+    store: BatchStore,
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``write(store, batch, rows)`` for each micro-batch and commit what it wrote, exactly once."""
+    """Call ``write(batch, rows)`` for each micro-batch and commit what it wrote to the store, exactly once."""
+    checkpoint = f"{store.root}/checkpoint"
+    if store.committed() and not FileSystem(stream.sparkSession, checkpoint).exists(checkpoint):
+        raise FileNotFoundError(f"without {checkpoint} there is no telling which files the tables beside it hold")
 
     def write_once(rows: DataFrame, batch: int) -> None:
-        store = BatchStore(rows.sparkSession, output)
-        committed = store.committed()
-        if batch < max(committed, default=0):
-            raise RuntimeError(f"the checkpoint under {output} is older than the tables beside it")
-        if batch in committed:
+        if batch in store.committed():
             # Spark repeats the last batch after a failure, and its state moves on only if the rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            write(store, batch, rows)
+            write(batch, rows)
             store.commit(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    return writer.option("checkpointLocation", checkpoint).start()

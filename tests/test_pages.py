@@ -114,7 +114,9 @@ def test_pending_downloads(spark, data_dir):
     assert_rows(pages.pending_downloads(spark, data_dir), [(*file, offered[file]) for file in offered.keys() - held])
 
 
-def test_index_page_changes(spark, data_dir):
+def test_index_page_changes(spark, data_dir, configure):
+    configure("spark.sql.shuffle.partitions", "11")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     latest, expected = {}, []
     for row, page in snapshots(data_dir):
         if now := {(year, href) for year, _, _, href in page.links}:

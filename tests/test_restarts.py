@@ -38,7 +38,7 @@ def output(tmp_path):
 
 
 def test_store_shows_only_committed_batches(spark, output):
-    table, store = StoredTable("numbers", "part int, number int", "part"), BatchStore(spark, str(output))
+    table, store = StoredTable("numbers", "part int, number int", "part"), BatchStore(spark, str(output), "job")
     store.write(0, table, frame(spark, table.schema, [(1, 10), (2, 20)]))
     assert store.appended(table).isEmpty()
     store.commit(0)
@@ -59,7 +59,7 @@ def test_backfill_redoes_only_the_reports_that_are_not_in_the_ledger(spark, lake
         return backfill.backfill_reports(spark, str(lake), SERVICE, None, str(output), folders_per_commit=1)
 
     def report_files(year):
-        return data_files(output / f"reports/service={SERVICE}/source_year={year}")
+        return data_files(output / f"daily_by_folder/service={SERVICE}/source_year={year}")
 
     with interrupted_at(BatchStore, "commit", call=2):
         run()
@@ -117,7 +117,7 @@ ADDED = (2019, "oct.parquet", "2025-01-01", "2019-11-30 09:00", 6.0)
 def test_even_a_run_with_older_downloads_finishes_an_interrupted_reissue(spark, lake, output, owner, method, call):
     job = ReissueJob(spark, str(lake), str(output))
     job.refresh_reports()
-    untouched = data_files(output / "reports/source_year=2020")
+    untouched = data_files(output / "daily_with_reissues/source_year=2020")
 
     with interrupted_at(owner, method, call, after=True):
         job.apply(downloads(spark, NEWER, OLDER, ADDED))
@@ -125,7 +125,7 @@ def test_even_a_run_with_older_downloads_finishes_an_interrupted_reissue(spark,
 
     assert_rows(job.reports(), [(2019, NOVEMBER_30, 3, 2, 3.0), (2020, DECEMBER_31, 1, 0, 5.0)])
     assert [file.name for file in data_files(lake / SERVICE / "2019")] == ["dec.parquet", "nov.parquet", "oct.parquet"]
-    assert data_files(output / "reports/source_year=2020") == untouched
+    assert data_files(output / "daily_with_reissues/source_year=2020") == untouched
 
 
 def test_a_newer_download_replaces_an_earlier_one_and_can_empty_a_report(spark, lake, output):
@@ -136,6 +136,15 @@ def test_a_newer_download_replaces_an_earlier_one_and_can_empty_a_report(spark,
     assert_rows(job.reports(), [(2019, NOVEMBER_30, 2, 1, 1.5)])
 
 
+def test_different_jobs_can_share_an_output_folder(spark, lake, output):
+    backfill.backfill_reports(spark, str(lake), SERVICE, 2019, str(output))
+    ReissueJob(spark, str(lake), str(output)).apply(downloads(spark, ADDED))
+    report = incremental_report.merge_new_files(spark, str(lake), Lake(spark, str(lake)).monthly_files(), str(output))
+    ledger = backfill.backfill_reports(spark, str(lake), SERVICE, 2020, str(output))
+    assert_rows(report.select("pickup", "trip_count"), [(NOVEMBER_30, 4), (DECEMBER_31, 1)])
+    assert_rows(ledger.select("source_year", "trip_count"), [(2019, 3), (2020, 1)])
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_catalog_counts_each_page_once_and_keeps_the_newest_title(spark, output, after_commit):
     def upsert(*snapshots):

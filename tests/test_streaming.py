@@ -70,6 +70,13 @@ def test_running_totals_keep_few_state_stores_whatever_the_session_says(spark, i
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, inbox, output):
+    inbox.mkdir()
+    BatchStore(spark, output, "live_daily_report").commit(0)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        reports.start_daily_report(spark, str(inbox), output)
+
+
 def test_census_follows_several_layouts_while_it_keeps_running(spark, inbox, output):
     old_rows = [{"trip_pickup_datetime": "null", "trip_dropoff_datetime": ""}, {}]
     write_parquet(inbox / "yellow_trips_2009/2009/a.parquet", YELLOW_TRIPS_2009.data_schema, old_rows)
