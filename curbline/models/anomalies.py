@@ -60,7 +60,7 @@ def score_trips(trips: DataFrame, model: OrdinaryTrips) -> DataFrame:
     """Every trip with three more columns.
 
     ``anomaly_score`` is about 2 for a typical trip and rarely above 5 for a sound one. ``suspect_measure`` is the
-    measure that the others explain worst. A trip is judged on its finite measures, ``measures_used`` in number.
+    measure that the others explain worst. A trip is scored on its finite measures, ``measures_used`` in number.
     """
     worst = F.array_position("_surprises", F.array_max("_surprises")).cast("int") - 1
     return _with_distance(_with_logs(trips), model).select(

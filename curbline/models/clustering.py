@@ -39,7 +39,7 @@ def cluster_zones(trips: DataFrame, k: int = 4, min_trips: int = 20, seed: int =
 
 
 def place_stands(
-    points: DataFrame, city: Box, k: int = 20, tolerance: float = 5e-4, grid_size: int = 128, seed: int = 0
+    points: DataFrame, city: Box, k: int = 20, tolerance: float = 5e-4, grid_size: int = 256, seed: int = 0
 ) -> DataFrame:
     """``k`` places, numbered from west to east, that lie close to the ``lon, lat`` points inside the city.
 
@@ -67,7 +67,7 @@ def starting_centres(points: DataFrame, features: Sequence[str], k: int, seed: i
     if len(few := points.select(*features).distinct().take(k + 1)) <= k:
         return [tuple(point) for point in few]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=50).fit(vectors)
+    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_MAX_PASSES).fit(vectors)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 

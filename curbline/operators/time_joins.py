@@ -22,10 +22,11 @@ _TOLERANCES_PER_SLICE = 30
 def count_nearby(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, within_seconds: int
 ) -> DataFrame:
-    """A band join's summary: for each key and instant of ``probes``, the events within up to a day of it.
+    """A band join's summary: for each key and instant of ``probes``, the events at most ``within_seconds`` away.
 
     Returns ``keys, time, match_count, nearest_seconds`` for the instants that have any. Nulls match nothing.
-    Slices overlap by the tolerance at both ends, and an instant is answered by the slice whose core holds it.
+    Slices overlap at both ends by that tolerance, which may be up to a day, and an instant is answered by the
+    slice whose core holds it.
     """
     core_seconds = max(within_seconds, 1) * _TOLERANCES_PER_SLICE
     overlapping = F.window(time, f"{core_seconds + 2 * within_seconds} seconds", f"{core_seconds} seconds")
@@ -64,11 +65,13 @@ def wait_for_next(
     Returns ``keys, time, probe_count, wait_seconds``; the wait is null beyond the horizon. Rows with a null key
     or time are left out. A slice is as long as the horizon and is also told the first event of the next one.
     """
-    horizon, at, nothing = interval(timedelta(seconds=within_seconds)), F.col(time), F.lit(None)
-    in_own_slice_and_the_one_before = F.stack(F.lit(2), at, at, at - horizon, nothing)
-    entries = probes.select(*keys, at.alias("filed_at"), at, F.lit(1).alias("probes"), nothing.alias("event_at")).union(
-        events.select(*keys, in_own_slice_and_the_one_before, F.lit(0), at)
-    )
+    at, horizon = F.col(time), interval(timedelta(seconds=within_seconds))
+    probe_entries = probes.select(*keys, at, at.alias("filed_at"), F.lit(1).alias("probes"))
+
+    # Each event is also filed in the slice before its own, without a time, so that there they fold into one row.
+    filings = F.stack(F.lit(2), at, at, F.lit(None), at - horizon).alias(time, "filed_at")
+    event_entries = events.select(*keys, filings, at.alias("event_at"))
+    entries = probe_entries.unionByName(event_entries, allowMissingColumns=True)
     timeline = (
         without_nulls(entries, *keys)
         .select("*", slice_start("filed_at", f"{within_seconds} seconds").alias("slice"))

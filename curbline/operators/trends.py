@@ -80,7 +80,7 @@ def busiest_days(days: DataFrame, keys: Sequence[str] = ("service", "source_year
 def unusual_days(days: DataFrame, weeks: int = 4, low: float = 0.5, high: float = 1.5) -> DataFrame:
     """Days whose trips are far from the median of the same weekday in the ``weeks`` before and after.
 
-    Days without trips are no evidence, and a day is judged only if half of its neighbours have some. Each day
+    Days without trips are no evidence, and a day is rated only if half of its neighbours have some. Each day
     hands its count to its neighbours, which takes the place of a self-join.
     """
     shifts = F.explode(F.lit([7 * week for week in range(-weeks, weeks + 1)]))

@@ -69,12 +69,12 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_VOLUME_ANOMALIES_SQL = f"""
     WITH days AS (SELECT pickup, count(*) AS trip_count FROM ({sql.HV_DAYS}) GROUP BY pickup),
-    judged AS (
+    compared AS (
         SELECT this.pickup, this.trip_count, median(other.trip_count) AS baseline
         FROM days this JOIN days other ON abs(this.pickup - other.pickup) IN (7, 14, 21, 28)
         GROUP BY ALL HAVING count(*) >= 4)
     SELECT *, CASE WHEN trip_count > baseline THEN 'high' ELSE 'low' END AS direction
-    FROM judged WHERE trip_count > 1.5 * baseline OR trip_count < 0.5 * baseline"""
+    FROM compared WHERE trip_count > 1.5 * baseline OR trip_count < 0.5 * baseline"""
 
 
 def hour_weekday_demand(spark: SparkSession, data_dir: str) -> DataFrame:

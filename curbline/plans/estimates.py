@@ -1,4 +1,4 @@
-"""Sketches, samples and models: results that are judged by their accuracy rather than fixed exactly."""
+"""Sketches, samples and models: results that are measured by their accuracy rather than fixed exactly."""
 
 from datetime import date
 

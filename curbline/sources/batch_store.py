@@ -5,7 +5,7 @@ tables and then leaves the marker ``commits/N``. Readers look only at marked bat
 overwrites what an unmarked one left behind. One run at a time may write to a store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from curbline.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. Within each batch it may be divided by one of its columns."""
+    """A table of a store. Within each batch it may be divided by one of its integer columns."""
 
     name: str
     schema: str
@@ -57,18 +57,23 @@ class BatchStore:
         """A table that every batch writes anew."""
         return self._read(table, [self._folder(table, batch) for batch in self.committed()[-1:]])
 
-    def appended(self, table: StoredTable) -> DataFrame:
-        """A table to which every batch adds rows."""
-        return self._read(table, [self._folder(table, batch) for batch in self.committed()])
-
-    def latest_partitions(self, table: StoredTable) -> DataFrame:
-        """A divided table of which every batch rewrites only the partitions that it changes."""
-        newest = {
-            partition: f"{self._folder(table, batch)}/{partition}"
-            for batch in self.committed()
-            for partition in self._filesystem.names_in(self._folder(table, batch))
-        }
-        return self._read(table, list(newest.values()))
+    def appended(self, table: StoredTable, only: Collection[int] | None = None) -> DataFrame:
+        """A table to which every batch adds rows, or ``only`` some of its partitions."""
+        if only is None:
+            return self._read(table, [self._folder(table, batch) for batch in self.committed()])
+        return self._read(table, [folder for _, folder in self._partitions(table, only)])
+
+    def latest_partitions(self, table: StoredTable, only: Collection[int] | None = None) -> DataFrame:
+        """A divided table of which every batch rewrites just the partitions that it changes."""
+        return self._read(table, list(dict(self._partitions(table, only)).values()))
+
+    def _partitions(self, table: StoredTable, only: Collection[int] | None) -> Iterator[tuple[int, str]]:
+        """The value and folder of each wanted partition, oldest batch first. No other partition's files are listed."""
+        for batch in self.committed():
+            for name in self._filesystem.names_in(self._folder(table, batch)):
+                value = int(name.partition("=")[2])
+                if only is None or value in only:
+                    yield value, f"{self._folder(table, batch)}/{name}"
 
     def _folder(self, table: StoredTable, batch: int) -> str:
         return f"{self.root}/{table.name}/batch={batch}"

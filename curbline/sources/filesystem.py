@@ -20,6 +20,10 @@ class FileSystem:
         """The absolute form of a path, with its scheme and without a trailing slash."""
         return self._hadoop.makeQualified(self._path(path)).toString().rstrip("/")
 
+    def uri(self, path: str) -> str:
+        """A qualified path as it appears in ``_metadata.file_path``."""
+        return self._path(path).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

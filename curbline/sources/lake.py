@@ -117,14 +117,11 @@ class Lake:
         return with_footers(files) if arrow_reaches(self.root) else with_footers_through_spark(files)
 
     def _scans(self, places: Sequence[Place]) -> list[DataFrame]:
-        scans = defaultdict(list)
-        for (service, year, layout), paths in sorted(self._paths_by_layout(places).items()):
-            scans[layout].append(self._scan_paths(Place(service, year), layout, paths))
-        file_name = name_in_uri(F.col("source_file"))
-        return [reduce(DataFrame.union, years).withColumn("source_file", file_name) for years in scans.values()]
-
-    def _paths_by_layout(self, places: Sequence[Place]) -> dict[tuple[str, int, str], list[str]]:
-        """What to scan per service, year and layout: whole places, or the parts of one that mixes layouts."""
+        groups = sorted(self._paths_by_layout(places).items(), key=lambda group: min(group[1]))
+        return [self._scan_paths(service, layout, paths) for (service, layout), paths in groups]
+
+    def _paths_by_layout(self, places: Sequence[Place]) -> dict[tuple[str, str], list[str]]:
+        """What to scan per service and layout: whole places, or the parts of one that mixes layouts."""
         keys = ["service", "source_year"]
         if any(place.file_name is not None for place in places):
             keys.append("file_name")
@@ -133,27 +130,32 @@ class Lake:
         paths = defaultdict(list)
         for *key, layout in found:
             if layout_count[place := Place(*key)] == 1:
-                paths[place.service, place.year, layout].append(self.path(place))
+                paths[place.service, layout].append(self.path(place))
         if mixed := [place for place, count in layout_count.items() if count > 1]:
-            for part in self._footers_in(mixed).select("service", "source_year", "layout", "path").collect():
-                paths[part.service, part.source_year, part.layout].append(part.path)
+            for service, layout, path in self._footers_in(mixed).select("service", "layout", "path").collect():
+                paths[service, layout].append(path)
         return paths
 
-    def _scan_paths(self, folder: Place, layout: str, paths: Sequence[str]) -> DataFrame:
-        """Service and year are literals: they cost nothing per row, and a filter on them drops whole scans."""
+    def _scan_paths(self, service: str, layout: str, paths: Sequence[str]) -> DataFrame:
+        """Year and file name are cut from each row's path, so a filter on either skips files without opening them.
+
+        The cut is at a known byte, which costs next to nothing; a pattern would take longer than the scan itself.
+        """
         schema = ", ".join(
             f"{quoted(column['name'])} {column['type']}"
             for column in json.loads(layout)
             if column["name"].lower() not in PLACE_COLUMNS
         )
+        start = len(self.filesystem.uri(f"{self.root}/{service}").encode()) + 2
+        below_service = F.substr(F.col("_metadata.file_path").cast("binary"), F.lit(start)).cast("string")
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        down_to_file = F.substring_index("_metadata.file_path", "/", self.path(folder).count("/") + 2)
-        return reader.parquet(*map(literal_path, paths)).select(
-            F.lit(folder.service).alias("service"),
+        placed = reader.parquet(*map(literal_path, paths)).select(
+            F.lit(service).alias("service"),
             "*",
-            F.lit(folder.year).alias("source_year"),
-            F.substring_index(down_to_file, "/", -1).alias("source_file"),
+            F.substring_index(below_service, "/", 1).cast("int").alias("source_year"),
+            F.substring_index(F.substring_index(below_service, "/", 2), "/", -1).alias("source_file"),
         )
+        return placed.withColumn("source_file", name_in_uri(F.col("source_file")))
 
     def _no_trips(self, service: str) -> DataFrame:
         schema = NEWEST_LAYOUT[service].schema if service in NEWEST_LAYOUT else PLACE_SCHEMA

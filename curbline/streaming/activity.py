@@ -45,8 +45,8 @@ def start_zone_demand(spark: SparkSession, inbox: str, output: str, every: str |
         with cached(trips):
             store.write(batch, SET_ASIDE, without_nulls(trips, "aside").select("aside.*").hint("rebalance"))
             updates = store.write(batch, WINDOW_UPDATES, _window_totals(trips.where(F.col("aside").isNull())))
-        touched = F.col("window_year").isin(distinct_values(updates, "window_year"))
-        store.write(batch, WINDOWS, _merge_windows(store.latest_partitions(WINDOWS).where(touched), updates))
+        touched = store.latest_partitions(WINDOWS, only=distinct_values(updates, "window_year"))
+        store.write(batch, WINDOWS, _merge_windows(touched, updates))
 
     aside = F.when(~on_time.eqNullSafe(True), F.struct("*")).alias("aside")
     routed = arriving_trips(spark, inbox, HV_TRIPS).select("pulocationid", "pickup_datetime", "trip_miles", aside)

@@ -65,7 +65,7 @@ def start_distinct_trips(
         pickup = day_of(trips, PICKUP)
         month = F.coalesce(F.year(pickup) * 100 + F.month(pickup), F.lit(0))
         arrived = trips.select(*layout.columns, month.alias("pickup_month"))
-        stored = store.appended(table).where(F.col("pickup_month").isin(distinct_values(arrived, "pickup_month")))
+        stored = store.appended(table, only=distinct_values(arrived, "pickup_month"))
         store.write(batch, table, _unseen(arrived, stored).hint("rebalance", "pickup_month"))
 
     return commit_batches(arriving_trips(spark, inbox, layout), write, store, every)

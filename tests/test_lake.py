@@ -14,14 +14,14 @@ from curbline.services import Service
 from curbline.sources.lake import Lake, Place, scan_years
 from curbline.sources.lake_writer import write_monthly_files, write_year_folders
 from curbline.sources.tables import read_layouts
-from tests.support import assert_rows, at, data_files, frame, physical_plan, rows_of, table_rows, write_parquet
+from tests.support import assert_rows, at, data_files, frame, rows_of, table_rows, write_parquet
 
 PLACED = "service string, miles double, source_year int, source_file string"
 
 
 @pytest.fixture
 def root(tmp_path):
-    return tmp_path / "a lake [1] 100%"
+    return tmp_path / "a laké [1] 100%"
 
 
 @pytest.fixture(params=["local", "mounted"])
@@ -60,8 +60,14 @@ def test_scan_takes_a_year_or_a_range(lake, years, found):
     assert {row.source_year for row in lake.scan("YellowTaxi", years).collect()} == found
 
 
-def test_a_filter_on_the_year_drops_the_other_folders_from_the_plan(lake):
-    assert physical_plan(lake.scan("YellowTaxi").where("source_year = 2009")).count("ReadSchema") == 1
+@pytest.mark.parametrize(("condition", "rows"), [("source_year = 2009", 2), ("source_file = 'jan.parquet'", 3)])
+def test_a_filter_on_the_place_opens_no_other_file(lake, root, condition, rows):
+    trips, other = lake.scan("YellowTaxi"), root / "YellowTaxi/2010/feb.parquet"
+    # Deliberately corrupted for the test: opening this file would fail the scan.
+    other.write_bytes(bytes(other.stat().st_size))
+    assert len(trips.where(condition).collect()) == rows
+    with pytest.raises(Exception, match="feb.parquet"):
+        trips.collect()
 
 
 def test_inventory_lists_a_file_without_rows(lake, root):

@@ -182,7 +182,7 @@ def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     assert list(scored.measures_used) == list(np.isfinite(scored[list(anomalies.MEASURES)]).sum(axis=1))
 
 
-def test_a_trip_with_missing_measures_is_judged_on_the_others(spark):
+def test_a_trip_with_missing_measures_is_scored_on_the_others(spark):
     model = anomalies.OrdinaryTrips(np.zeros(4), np.full((4, 4), 3.0) + np.eye(4))
     schema = ", ".join(f"{measure} double" for measure in anomalies.MEASURES)
     trips = frame(spark, schema, [(None, NAN, float(np.exp(6)), None), (None, None, None, None)])

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -38,3 +39,8 @@ def checks(request, spark):
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_query(checks, case):
     checks[case].result()
+
+
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parent.parent / "docs/queries.md").read_text(), re.MULTILINE)
+    assert listed == list(QUERIES)

@@ -50,6 +50,8 @@ def test_store_shows_only_committed_batches(spark, output):
     assert_rows(store.latest(table), [(2, 21)])
     assert_rows(store.latest_partitions(table), [(1, 10), (2, 21)])
     assert_rows(store.appended(table), [(1, 10), (2, 20), (2, 21)])
+    assert_rows(store.appended(table, only=[2, 3]), [(2, 20), (2, 21)])
+    assert_rows(store.latest_partitions(table, only=[1]), [(1, 10)])
     with pytest.raises(FileExistsError):
         store.write(1, table, frame(spark, table.schema, []))
 
