@@ -23,7 +23,7 @@ def save_normalized_trips(
 ) -> DataFrame:
     """Store yellow year folders in the one declared schema and return the whole ``normalized_trips`` table.
 
-    Only the years that were read are replaced. ``aliases`` maps further column names to fields.
+    Only the years that rows were read from are replaced. ``aliases`` maps further column names to fields.
     """
     trips = normalize(Lake(spark, lake_root).layouts(YELLOW.name, years), aliases)
     return save_table(trips, output, "normalized_trips", ["source_year"], keep_others=True)

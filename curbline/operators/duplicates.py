@@ -4,9 +4,12 @@ Null equals null and NaN equals NaN, as in any Spark grouping. Copies are counte
 trip that makes up a third of the table crosses the shuffle once per task.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.functions.times import interval
 from curbline.functions.values import base_number
 from curbline.operators.frames import data_columns, distinct_values
 from curbline.operators.time_joins import count_nearby
@@ -67,14 +70,20 @@ def version_changes(trips: DataFrame, downloads: DataFrame) -> DataFrame:
 def reported_twice(trips: DataFrame, other_service: DataFrame, within_seconds: int = 60) -> DataFrame:
     """The trips that another service also reports: same base, same pickup zone and nearly the same time.
 
-    Each comes with the number of the other service's rows that match and the gap to the nearest of them.
+    Each comes with the number of the other service's rows that match and the gap to the nearest of them. Few
+    bases work for both services, so both sides are first narrowed to the rows that could match at all.
     """
-    keys = ["base", "pulocationid"]
-    mine, theirs = (
-        service.withColumn("base", base_number("dispatching_base_num")) for service in (trips, other_service)
-    )
-    matches = count_nearby(mine, theirs, keys, "pickup_datetime", within_seconds)
+    keys, time = ["base", "pulocationid"], F.col("pickup_datetime")
+    mine, theirs = (side.withColumn("base", base_number("dispatching_base_num")) for side in (trips, other_service))
+    mine = mine.join(materialize(theirs.select("base").distinct(), "bases"), "base", "left_semi")
+
+    reach = interval(timedelta(seconds=within_seconds))
+    days = F.explode(F.sequence((time - reach).cast("date"), (time + reach).cast("date")))
+    my_days = materialize(mine.select(*keys, days.alias("day")).distinct(), "base-days")
+    theirs = theirs.withColumn("day", time.cast("date")).join(my_days, [*keys, "day"], "left_semi")
+
     # Repeated trips compress to almost nothing, so their stored size must not get them broadcast.
-    return mine.join(matches.hint("merge"), [*keys, "pickup_datetime"]).select(
+    matches = count_nearby(mine, theirs, keys, "pickup_datetime", within_seconds).hint("merge")
+    return mine.join(matches, [*keys, "pickup_datetime"]).select(
         "source_file", "base", "pickup_datetime", "pulocationid", "match_count", "nearest_seconds"
     )

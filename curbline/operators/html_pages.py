@@ -48,6 +48,7 @@ _NEXT_DIV_OR_LINK = re.compile(
 )
 _ATTRIBUTE = re.compile(rf"({_ATTRIBUTE_NAME})(?:{_EQUALS}({_VALUE}))?")
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _CLASS = re.compile(rf"[^{_SPACE}]+")
 
 
@@ -125,15 +126,20 @@ def _attribute_value(written: str) -> str:
     value = written[1:-1] if written.startswith(('"', "'")) else written
     if "&" not in value:
         return value
-    return _ENTITY.sub(lambda it: unescape(it[0]) if it[1][0] == "#" or it[1] in html5 else it[0], value)
+    return _ENTITY.sub(lambda it: _decode(it[0]) if it[1][0] == "#" or it[1] in html5 else it[0], value)
 
 
 def _text(fragment: str) -> str:
     pieces, position = [], 0
     for markup in _ANY_MARKUP.finditer(fragment):
-        pieces += [unescape(fragment[position : markup.start()]), markup["text"] or ""]
+        pieces += [_decode(fragment[position : markup.start()]), markup["text"] or ""]
         position = markup.end()
-    return "".join([*pieces, unescape(fragment[position:])]).strip(_SPACE)
+    return "".join([*pieces, _decode(fragment[position:])]).strip(_SPACE)
+
+
+def _decode(text: str) -> str:
+    """Decode entities. A number far too large for a character would make ``unescape`` raise."""
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
 def _classes(attributes: dict[str, str]) -> list[str]:

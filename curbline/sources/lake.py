@@ -148,7 +148,7 @@ class Lake:
         )
         start = len(self.filesystem.uri(f"{self.root}/{service}").encode()) + 2
         below_service = F.substr(F.col("_metadata.file_path").cast("binary"), F.lit(start)).cast("string")
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=False)
         placed = reader.parquet(*map(literal_path, paths)).select(
             F.lit(service).alias("service"),
             "*",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbline.jobs import curation, profiling
 from curbline.layouts import HV_TRIPS
 from curbline.operators import profiles
+from curbline.operators.duplicates import reported_twice
 from curbline.operators.normalize import normalize
 from curbline.operators.roles import unified_trips
 from curbline.sources.tables import read_layouts, read_trips, read_zones
@@ -81,6 +82,16 @@ def test_a_rerun_of_deduplication_replaces_the_whole_table(spark, tmp_path):
     assert_rows(curation.save_distinct_trips(trips, str(tmp_path)), [(NAN, 2019, "z", 3), (None, 2020, "A", 1)])
 
 
+def test_a_trip_reported_twice_is_found_across_midnight(spark):
+    schema = "dispatching_base_num string, pulocationid bigint, pickup_datetime timestamp_ntz, source_file string"
+    mine = [("ß1 ", 5, "2020-01-01 00:00:10", "a"), ("k2", 5, "2020-01-01 23:59:30", "a"), ("", 5, "2020-01-01", "a")]
+    theirs = [("SS1", 5, "2019-12-31 23:59:10", "b"), ("K2", 5, "2020-01-02 00:00", "b"), ("", 5, "2020-01-01", "b")]
+    assert_rows(
+        reported_twice(frame(spark, schema, mine), frame(spark, schema, theirs * 2)).drop("pickup_datetime"),
+        [("a", "SS1", 5, 2, 60.0), ("a", "K2", 5, 2, 30.0)],
+    )
+
+
 def test_unifying_fails_if_rows_go_missing(spark, awkward_dir, tmp_path):
     layouts = read_layouts(spark, awkward_dir)
     lossy = unified_trips(layouts).where("pickup_at IS NOT NULL")

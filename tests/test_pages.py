@@ -17,6 +17,7 @@ from tests.support import assert_rows, frame, table_rows
 
 SECTION = '<div class="faq-answers" id="faq2020">'
 HEADING = '<div class="faq-questions collapsed" data-answer="faq2020">'
+FRAGMENTS = ["<a href=", "</div", "<!--", "-->", "<script>", "</script", "&#", "&#xD800;", "9" * 5000, *"<>'\"=/ &"]
 
 
 @pytest.mark.parametrize(
@@ -33,6 +34,7 @@ HEADING = '<div class="faq-questions collapsed" data-answer="faq2020">'
         ("<divider></divider>1 < 2 <3 </ div><a href=a>", ["a"]),
         ("<a href=a><a href='cut > off", ["a"]),
         ("<a href=a><style><a href=no>", ["a"]),
+        pytest.param(f"<a href='&#{'9' * 5000};&#xD800;'>", ["\N{REPLACEMENT CHARACTER}" * 2], id="no such characters"),
     ],
 )
 def test_links_follow_html_rules(inside, hrefs):
@@ -68,6 +70,15 @@ def test_scanner_agrees_with_the_standard_parser(chance):
     assert sorted(html_pages.year_headings(html)) == sorted(Page(html).headings)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([SECTION, HEADING, *FRAGMENTS]) | st.text(max_size=3), max_size=30))
+def test_no_page_stops_the_scanner(pieces):
+    page = "".join(pieces)
+    positions = [position for _, position, *_ in html_pages.section_links(page)]
+    assert positions == list(range(len(positions)))
+    assert len(list(html_pages.year_headings(page))) <= pieces.count(HEADING)
+
+
 def test_manifest_takes_the_callers_titles_and_years(spark):
     hrefs = ["https://h.example/d/f.parquet", "/short.parquet", "https://h.example/d/"]
     wanted = "".join(f"<a title='Ferry Trips' href={href}>" for href in hrefs)
