@@ -15,7 +15,7 @@ from curbline.models.predictors import PREDICTORS
 from curbline.operators import coverage, daily, inventory
 from curbline.operators.roles import trip_days
 from curbline.plans.catalog import QUERIES
-from curbline.services import HIGH_VOLUME, SERVICE_NAMES, YELLOW
+from curbline.services import HIGH_VOLUME, SERVICE_NAMES, SERVICES, YELLOW, Service
 from curbline.sources.lake import Lake, Services, Years
 from curbline.sources.lake_writer import write_monthly_files
 from curbline.sources.tables import read_stored_layouts
@@ -144,15 +144,15 @@ def train(spark: SparkSession, model: str, lake: str, zones: str, first_scored_y
     return train_and_score(PREDICTORS[model], trips, spark.read.parquet(zones), first_scored_year, output)
 
 
-def manifest(spark: SparkSession, pages: str, output: str) -> DataFrame:
+def manifest(spark: SparkSession, pages: str, output: str, wanted: Sequence[Service] = SERVICES) -> DataFrame:
     """Store the links of index pages to the wanted monthly files."""
-    return crawl_lists.save_manifest(spark.read.parquet(pages), output)
+    return crawl_lists.save_manifest(spark.read.parquet(pages), output, wanted)
 
 
-def pending(spark: SparkSession, pages: str, lake: str, output: str) -> DataFrame:
+def pending(spark: SparkSession, pages: str, lake: str, output: str, wanted: Sequence[Service] = SERVICES) -> DataFrame:
     """Store the wanted files that index pages offer but the lake lacks."""
     held = Lake(spark, lake).footers().where("row_count > 0").withColumnRenamed("file_name", "source_file")
-    return crawl_lists.save_pending_downloads(spark.read.parquet(pages), held, output)
+    return crawl_lists.save_pending_downloads(spark.read.parquet(pages), held, output, wanted)
 
 
 def link_catalog(spark: SparkSession, pages: str, output: str) -> DataFrame:
@@ -186,6 +186,11 @@ def year_range(text: str) -> range:
     return range(int(first), int(last or first) + 1)
 
 
+def titled_years(text: str) -> Service:
+    title, _, years = text.rpartition("=")
+    return Service(title, year_range(years)[0], year_range(years)[-1])
+
+
 ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of flat Parquet tables"},
@@ -201,6 +206,7 @@ ARGUMENTS = {
     "model": {"choices": PREDICTORS},
     "first_scored_year": {"type": int, "help": "year folders before this one are for training"},
     "pages": {"help": "Parquet table of index page snapshots"},
+    "wanted": {"type": titled_years, "nargs": "+", "metavar": "TITLE=YEARS", "help": "link titles and their years"},
     "stream": {"choices": STREAMS},
     "inbox": {"help": "folder in which files arrive"},
     "every": {"help": "keep running with this interval, such as '5 minutes' (default: stop when caught up)"},

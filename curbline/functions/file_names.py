@@ -1,4 +1,4 @@
-"""Expressions over the names, links and paths of monthly files."""
+"""The names, links and paths of monthly files."""
 
 import re
 

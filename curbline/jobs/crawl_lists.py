@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from curbline.operators import links
 from curbline.services import SERVICES, Service
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.sources.tables import save_table
 
+_CATALOG_JOB = "link_catalog"
+
 CATALOG = StoredTable("links", links.CATALOG_SCHEMA)
 LOADED_PAGES = StoredTable("loaded_pages", "page_id bigint")
 
@@ -31,7 +33,7 @@ def upsert_link_catalog(pages: DataFrame, output: str) -> DataFrame:
     Pages that were loaded before are skipped without being parsed. The catalogue and the record of loaded
     pages change in one commit, so batches may come in any order, twice, or again after a failure.
     """
-    store = BatchStore(pages.sparkSession, output, "link_catalog")
+    store = BatchStore(pages.sparkSession, output, _CATALOG_JOB)
     new_pages = pages.join(store.appended(LOADED_PAGES), "page_id", "left_anti")
     if not new_pages.select("page_id").isEmpty():
         batch = store.next_batch()
@@ -39,4 +41,9 @@ def upsert_link_catalog(pages: DataFrame, output: str) -> DataFrame:
         store.write(batch, CATALOG, links.merge_catalog(entries))
         store.write(batch, LOADED_PAGES, new_pages)
         store.commit(batch)
-    return store.latest(CATALOG).drop("newest_page_id")
+    return read_link_catalog(pages.sparkSession, output)
+
+
+def read_link_catalog(spark: SparkSession, output: str) -> DataFrame:
+    """The stored catalogue as of the last finished batch."""
+    return BatchStore(spark, output, _CATALOG_JOB).latest(CATALOG).drop("newest_page_id")

@@ -10,6 +10,8 @@ from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.sources.lake import Lake, Place
 from curbline.sources.tables import small_table
 
+_JOB = "incremental_report"
+
 TOTALS = StoredTable("day_totals", TOTALS_SCHEMA)
 REPORT = StoredTable("report", REPORT_SCHEMA)
 LOADED_FILES = StoredTable("loaded_files", "service string, source_year int, source_file string")
@@ -21,7 +23,7 @@ def merge_new_files(spark: SparkSession, lake_root: str, files: Iterable[Place],
     The store keeps sums rather than means, also for days that have no pickup yet, so late rows correct
     earlier days exactly. Sums, report and the record of loaded files change in one commit.
     """
-    store = BatchStore(spark, output, "incremental_report")
+    store = BatchStore(spark, output, _JOB)
     loaded = {Place(*file) for file in store.appended(LOADED_FILES).collect()}
     if new_files := sorted(set(files) - loaded):
         arrived = day_totals(trip_days(Lake(spark, lake_root).layouts_in(new_files)))
@@ -30,4 +32,9 @@ def merge_new_files(spark: SparkSession, lake_root: str, files: Iterable[Place],
         store.write(batch, REPORT, report_from_totals(totals))
         store.write(batch, LOADED_FILES, small_table(spark, new_files, LOADED_FILES.schema).hint("rebalance"))
         store.commit(batch)
-    return store.latest(REPORT)
+    return read_merged_report(spark, output)
+
+
+def read_merged_report(spark: SparkSession, output: str) -> DataFrame:
+    """The stored report as of the last finished merge."""
+    return BatchStore(spark, output, _JOB).latest(REPORT)

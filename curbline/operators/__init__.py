@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them takes a path."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them takes a path, and most are lazy. Those that need an intermediate result twice, or need to know its
+size, compute it when they are called and keep it in the shared folder; see ``sources.workspace``.
+"""

@@ -14,6 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def page_rank(edges: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
+    """Iterate ``visits = 1 + damping * received`` and scale the result to a sum of one."""
     nodes, source, target = _numbered(edges)
     weight = edges["weight"].to_numpy(float)
     share = damping * weight / np.bincount(source, weight)[source]

@@ -25,6 +25,7 @@ TRIP_DAYS_INPUTS = (*PICKUP, *REQUEST, *DROPOFF, *MILES)
 
 
 def matching_columns(trips: DataFrame, names: Sequence[str]) -> list[str]:
+    """The columns that have any of the names, in their stored order."""
     return [column for column in trips.columns if any(fnmatchcase(column.lower(), name.lower()) for name in names)]
 
 
@@ -54,6 +55,7 @@ def time_of(trips: DataFrame, role: Sequence[str]) -> Column:
 
 
 def number_of(trips: DataFrame, role: Sequence[str], kind: str = "double") -> Column:
+    """A numeric column as ``kind``; null where the layout lacks it or a value does not convert."""
     return find_column(trips, role)[0].try_cast(kind)
 
 

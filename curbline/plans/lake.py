@@ -6,7 +6,7 @@ from curbline.layouts import FHV_TRIPS, GREEN_TRIPS, TRIP_LAYOUTS, YELLOW_LAYOUT
 from curbline.operators import inventory
 from curbline.operators.roles import PICKUP
 from curbline.plans import sql_parts as sql
-from curbline.plans.staging import lasting_lake
+from curbline.plans.staging import lake_footers, lasting_lake
 from curbline.services import FOR_HIRE, GREEN, YELLOW
 from curbline.sources.lake import Years, scan_years
 from curbline.sources.lake_writer import write_monthly_files
@@ -39,7 +39,7 @@ SCAN_YEAR_SQL = "SELECT * EXCLUDE (source_file) FROM fhv_trips WHERE source_year
 
 def lake_row_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each service and of the whole lake."""
-    return inventory.row_census(lasting_lake(spark, data_dir, TRIP_LAYOUTS).footers())
+    return inventory.row_census(lake_footers(spark, data_dir, TRIP_LAYOUTS))
 
 
 LAKE_ROW_CENSUS_SQL = f"""
@@ -51,14 +51,13 @@ LAKE_ROW_CENSUS_SQL = f"""
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly file of the lake with its rows and stored size, in folder order."""
-    lake = lasting_lake(spark, data_dir, TRIP_LAYOUTS, write=write_monthly_files)
-    return inventory.file_inventory(lake.footers())
+    return inventory.file_inventory(lake_footers(spark, data_dir, TRIP_LAYOUTS, write=write_monthly_files))
 
 
 def monthly_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month of each service's years, whether its file is missing, looks cut short or is fine."""
-    lake = lasting_lake(spark, data_dir, TRIP_LAYOUTS, write=write_monthly_files, columns=PICKUP)
-    return inventory.audit_months(lake.footers())
+    footers = lake_footers(spark, data_dir, TRIP_LAYOUTS, write=write_monthly_files, columns=PICKUP)
+    return inventory.audit_months(footers)
 
 
 MONTHLY_FILE_AUDIT_SQL = f"""
@@ -80,7 +79,7 @@ MONTHLY_FILE_AUDIT_SQL = f"""
 
 def schema_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored columns of each service's year folders."""
-    return inventory.schemas_by_year(lasting_lake(spark, data_dir, TRIP_LAYOUTS).footers())
+    return inventory.schemas_by_year(lake_footers(spark, data_dir, TRIP_LAYOUTS))
 
 
 SCHEMA_BY_YEAR_SQL = " UNION ".join(
@@ -95,7 +94,7 @@ SCHEMA_BY_YEAR_SQL = " UNION ".join(
 
 def schema_drift_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow columns that appear, vanish or change type from one year folder to the next."""
-    schemas = inventory.schemas_by_year(lasting_lake(spark, data_dir, YELLOW_LAYOUTS).footers(YELLOW.name))
+    schemas = inventory.schemas_by_year(lake_footers(spark, data_dir, YELLOW_LAYOUTS))
     return inventory.schema_changes(schemas).drop("service")
 
 

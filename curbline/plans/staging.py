@@ -10,7 +10,7 @@ from curbline.operators.roles import only_columns
 from curbline.sources.lake import Lake
 from curbline.sources.lake_writer import write_year_folders
 from curbline.sources.tables import read_stored_layouts
-from curbline.sources.workspace import new_folder, scratch_folder
+from curbline.sources.workspace import materialize, new_folder, scratch_folder
 
 LakeWriter = Callable[[Lake, Sequence[DataFrame]], None]
 
@@ -27,6 +27,12 @@ def lasting_lake(spark: SparkSession, data_dir: str, layouts: Sequence[TripLayou
     return lay_out(Lake(spark, new_folder(spark, "lake")), data_dir, layouts, **options)
 
 
+def lake_footers(spark: SparkSession, data_dir: str, layouts: Sequence[TripLayout], **options) -> DataFrame:
+    """The ``Lake.footers`` of the tables laid out as a lake. Only the footers are kept, not the copy of the trips."""
+    with temporary_lake(spark, data_dir, layouts, **options) as root:
+        return materialize(Lake(spark, root).footers(), "footers")
+
+
 def lay_out(
     lake: Lake,
     data_dir: str,

@@ -29,6 +29,8 @@ class StoredTable:
 
 
 class BatchStore:
+    """The tables and commit markers of one job."""
+
     def __init__(self, spark: SparkSession, output: str, job: str):
         self.root = f"{output}/{job}"
         self._spark = spark

@@ -45,6 +45,7 @@ class Lake:
         self.root = self.filesystem.qualified(root)
 
     def path(self, place: Place) -> str:
+        """The qualified path of a year folder or monthly file, whether or not it exists."""
         folder = f"{self.root}/{place.service}/{place.year}"
         return folder if place.file_name is None else f"{folder}/{stored_name(place.file_name)}"
 

@@ -69,6 +69,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimiser knows to have no rows."""
     return small_table(spark, [], schema)
 
 

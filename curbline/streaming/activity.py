@@ -77,11 +77,13 @@ def _merge_windows(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def read_zone_demand(spark: SparkSession, output: str) -> DataFrame:
+    """The windows as of the last finished batch, the still open ones included."""
     windows = BatchStore(spark, output, _ZONE_DEMAND).latest_partitions(WINDOWS)
     return windows.select("pulocationid", "window_start", "trip_count", "average_miles")
 
 
 def read_set_aside(spark: SparkSession, output: str) -> DataFrame:
+    """The trips that were left out of the windows."""
     return BatchStore(spark, output, _ZONE_DEMAND).appended(SET_ASIDE)
 
 
@@ -104,4 +106,5 @@ def start_base_sessions(
 
 
 def read_base_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The spells as of the last finished batch."""
     return BatchStore(spark, output, _BASE_SESSIONS).latest(SESSIONS)

@@ -42,10 +42,12 @@ def start_yellow_ingest(
 
 
 def read_accepted(spark: SparkSession, output: str) -> DataFrame:
+    """The yellow trips accepted so far."""
     return BatchStore(spark, output, _YELLOW_INGEST).appended(ACCEPTED)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The yellow trips rejected so far, each with its ``reason``."""
     return BatchStore(spark, output, _YELLOW_INGEST).appended(QUARANTINE)
 
 
@@ -72,6 +74,7 @@ def start_distinct_trips(
 
 
 def read_distinct_trips(spark: SparkSession, output: str, layout: TripLayout = FHV_TRIPS) -> DataFrame:
+    """The trips passed on so far."""
     return BatchStore(spark, output, _DISTINCT_TRIPS).appended(_distinct_trips_table(layout)).drop("pickup_month")
 
 
@@ -93,6 +96,7 @@ def start_download_queue(
 
 
 def read_download_queue(spark: SparkSession, output: str) -> DataFrame:
+    """The links queued so far."""
     return BatchStore(spark, output, _DOWNLOAD_QUEUE).appended(QUEUE)
 
 

@@ -37,6 +37,7 @@ def start_daily_report(
 
 
 def read_daily_report(spark: SparkSession, output: str) -> DataFrame:
+    """The report as of the last finished batch."""
     return _store(spark, output, DAILY_REPORT).latest(DAILY_REPORT)
 
 
@@ -67,6 +68,7 @@ def start_census(
 
 
 def read_census(spark: SparkSession, output: str) -> DataFrame:
+    """The counts as of the last finished batch."""
     return _store(spark, output, CENSUS).latest(CENSUS)
 
 

@@ -6,8 +6,8 @@ from curbline import cli
 from curbline.plans import curation, quality, reports
 from curbline.plans.lake import LAKE_ROW_CENSUS_SQL, SCHEMA_BY_YEAR_SQL
 from curbline.plans.pages import pending_downloads
-from curbline.plans.streams import STREAM_BASE_SESSIONS_SQL
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from curbline.plans.streams import STREAM_BASE_SESSIONS_SQL, STREAM_YELLOW_INGEST_SQL
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,13 @@ def test_other_commands_return_their_tables(run, command, last_column):
     assert result.columns[-1] == last_column and not result.isEmpty()
 
 
+def test_the_manifest_can_be_limited_to_some_titles_and_years(spark, awkward_dir, tmp_path):
+    pages = f"{awkward_dir}/index_pages.parquet"
+    cli.main(["manifest", pages, str(tmp_path), "--wanted", "Green Taxi Trip Records=2013-2019"])
+    found = spark.read.parquet(str(tmp_path / "manifest")).select("service", "year").distinct()
+    assert_rows(found, [("GreenTaxi", 2013), ("GreenTaxi", 2019)])
+
+
 def test_pending_files_are_the_same_from_the_lake_as_from_the_tables(spark, run, awkward_dir):
     expected = rows_of(pending_downloads(spark, awkward_dir))
     assert_rows(run("pending {tables}/index_pages.parquet {lake} {out}"), expected)
@@ -77,6 +84,14 @@ def test_reissue_reports_on_the_years_that_it_changed(run, lake, awkward_dir, tm
     assert_matches_sql(run(f"reissue {copy} {{tables}}/hv_reissued_trips.parquet {{out}}"), awkward_dir, changed_years)
 
 
+def test_ingest_accepts_the_same_rows_as_sql(run, awkward_dir, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward_dir}/yellow_trips.parquet", inbox)
+    expected = run_sql(awkward_dir, STREAM_YELLOW_INGEST_SQL)
+    accepted = run(f"ingest-yellow {inbox} {{tables}}/taxi_zones.parquet {{out}}")
+    assert_rows(accepted.select(*expected.schema.names), rows_of(expected))
+
+
 def test_results_are_printed_by_default(lake, tmp_path, capsys):
     cli.main(["daily-report", str(lake), str(tmp_path), "--years", "2021", "--rows", "0"])
     cli.main(["yearly-totals", str(tmp_path)])
