@@ -5,9 +5,13 @@ from unittest import mock
 
 import pytest
 
+from curbline.layouts import HV_TRIPS
+from curbline.operators import duplicates, fleet, market, profiles
+from curbline.operators.sampling import stratified_sample
+from curbline.operators.time_joins import count_nearby
 from curbline.plans.catalog import QUERIES, equivalent_sql
 from curbline.sources import workspace
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, write_parquet
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -51,6 +55,45 @@ def test_no_join_depends_on_a_side_being_small(spark, awkward_dir, configure, na
     assert_matches_sql(result, awkward_dir, equivalent_sql(name))
 
 
+def rows_shuffled(plan) -> list[int]:
+    """The rows that each exchange of an executed physical plan wrote."""
+    metric, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = [rows for number in range(children.size()) for rows in rows_shuffled(children.apply(number))]
+    return [metric.get().value(), *below] if metric.isDefined() else below
+
+
+@pytest.fixture(scope="module")
+def one_trip_many_times(spark, tmp_path_factory):
+    times = {"request_datetime": "2020-01-01", "pickup_datetime": "2020-01-01 23:50", "dropoff_datetime": "2020-01-02"}
+    keys = {"hvfhs_license_num": "HX1", "dispatching_base_num": "K1", "pulocationid": 1, "dolocationid": 1}
+    trip = times | keys | {"trip_miles": 1.0, "shared_match_flag": "Y", "source_year": 2020, "source_file": "a"}
+    path = tmp_path_factory.mktemp("copies") / "trips.parquet"
+    write_parquet(path, f"{HV_TRIPS.schema}, sr_flag int", [trip] * 50_000)
+    return spark.read.parquet(str(path))
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        duplicates.distinct_trips,
+        fleet.wait_percentiles,
+        fleet.net_flow,
+        fleet.peak_concurrency,
+        fleet.idle_gaps,
+        fleet.pooled_chains,
+        market.base_retention,
+        profiles.numeric_profile,
+        pytest.param(lambda trips: stratified_sample(trips, ["source_year"], 200), id="stratified_sample"),
+        pytest.param(lambda trips: count_nearby(trips, trips, ["pulocationid"], "pickup_datetime", 60), id="nearby"),
+    ],
+)
+def test_copies_of_a_trip_are_folded_before_any_shuffle(one_trip_many_times, configure, operator):
+    configure("spark.sql.adaptive.enabled", "false")
+    result = operator(one_trip_many_times)
+    assert result.collect()
+    assert 0 < max(rows_shuffled(result._jdf.queryExecution().executedPlan())) < 20
+
+
 def test_intermediate_tables_are_files_in_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = workspace.materialize(spark.range(10), "numbers").inputFiles()
