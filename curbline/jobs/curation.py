@@ -15,7 +15,7 @@ from curbline.operators.validation import VALID, with_hv_verdicts, require_colum
 from curbline.services import YELLOW
 from curbline.session import concurrently
 from curbline.sources.lake import Lake, Years
-from curbline.sources.tables import save_table
+from curbline.sources.tables import save_table, save_years
 
 
 def save_normalized_trips(
@@ -23,10 +23,11 @@ def save_normalized_trips(
 ) -> DataFrame:
     """Store yellow year folders in the one declared schema and return the whole ``normalized_trips`` table.
 
-    Only the years that rows were read from are replaced. ``aliases`` maps further column names to fields.
+    Only the years that were read are replaced. ``aliases`` maps further column names to fields.
     """
-    trips = normalize(Lake(spark, lake_root).layouts(YELLOW.name, years), aliases)
-    return save_table(trips, output, "normalized_trips", ["source_year"], keep_others=True)
+    lake = Lake(spark, lake_root)
+    found = [folder.year for folder in lake.year_folders(YELLOW.name, years)]
+    return save_years(normalize(lake.layouts(YELLOW.name, found), aliases), output, "normalized_trips", found)
 
 
 def save_validated_trips(trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:

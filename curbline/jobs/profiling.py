@@ -7,7 +7,7 @@ from curbline.operators.sketches import route_estimates, route_sketches
 from curbline.services import YELLOW
 from curbline.sources.csv_reports import CsvReport
 from curbline.sources.lake import Lake, Years
-from curbline.sources.tables import save_table
+from curbline.sources.tables import save_years
 
 NULL_PROFILES = CsvReport(
     "null_profiles",
@@ -29,6 +29,4 @@ def save_null_profiles(
 
 def save_route_sketches(trips: DataFrame, output: str) -> DataFrame:
     """Store a sketch of each base's routes per year, and estimate distinct routes from all stored sketches."""
-    return route_estimates(
-        save_table(route_sketches(trips), output, "route_sketches", ["source_year"], keep_others=True)
-    )
+    return route_estimates(save_years(route_sketches(trips), output, "route_sketches"))

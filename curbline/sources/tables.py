@@ -3,14 +3,14 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbline.layouts import DOWNLOADS_SCHEMA, PAGES_SCHEMA, TRIP_LAYOUTS, ZONES_SCHEMA, TripLayout
 from curbline.session import concurrently
-from curbline.sources.filesystem import literal_path
+from curbline.sources.filesystem import FileSystem, literal_path
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, schema: str | None = None) -> DataFrame:
@@ -73,15 +73,31 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return small_table(spark, [], schema)
 
 
-def save_table(
-    frame: DataFrame, output: str, name: str, partition_by: Sequence[str] = (), keep_others: bool = False
-) -> DataFrame:
-    """Write ``<output>/<name>`` and return it read back, with its columns in the same order.
+def save_table(frame: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace ``<output>/<name>`` and return it read back. Nothing else in ``output`` is touched."""
+    path = f"{output}/{name}"
+    _overwrite(frame, "static").partitionBy(*partition_by).parquet(path)
+    return _read_like(frame, path)
+
 
-    The table is replaced whole. With ``keep_others``, only the partitions that the frame has rows for are.
-    Nothing else in ``output`` is touched.
+def save_years(frame: DataFrame, output: str, name: str, covering: Iterable[int] = ()) -> DataFrame:
+    """Replace some ``source_year`` partitions of ``<output>/<name>`` and return the whole table read back.
+
+    The years that the frame has rows for get those rows, and any other year of ``covering`` is emptied.
     """
-    path = f"{output}/{name}"
-    writer = frame.write.mode("overwrite").partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
+    path, filesystem = f"{output}/{name}", FileSystem(frame.sparkSession, output)
+    earlier_files = {year: filesystem.names_in(f"{path}/source_year={year}") for year in covering}
+    _overwrite(frame, "dynamic").partitionBy("source_year").parquet(path)
+    for year, earlier in earlier_files.items():
+        if earlier and filesystem.names_in(folder := f"{path}/source_year={year}") == earlier:
+            _overwrite(frame.drop("source_year").where(F.lit(False)), "static").parquet(folder)
+    return _read_like(frame, path)
+
+
+def _overwrite(frame: DataFrame, partitions: str) -> DataFrameWriter:
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", partitions)
+
+
+def _read_like(frame: DataFrame, path: str) -> DataFrame:
+    """Read a table with the frame's columns in the frame's order, even if it has no files."""
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path)).select(*frame.columns)

@@ -58,6 +58,13 @@ def test_reruns_replace_only_the_years_that_they_read(spark, tmp_path):
     assert len(data_files(tmp_path / "output/null_profiles")) == 2
 
 
+def test_a_year_that_has_lost_all_its_rows_is_emptied(spark, tmp_path):
+    for fares in ([(1.0,)], []):
+        write_parquet(tmp_path / "lake/YellowTaxi/2009/a.parquet", "fare_amt double", fares)
+        trips = curation.save_normalized_trips(spark, str(tmp_path / "lake"), 2009, str(tmp_path))
+        assert rows_of(trips.select("fare_amount")) == fares
+
+
 def test_validation_keeps_every_row_once_even_after_a_rerun(spark, awkward_dir, tmp_path):
     trips, zones = read_trips(spark, awkward_dir, HV_TRIPS), read_zones(spark, awkward_dir)
     (tmp_path / "notes.txt").write_text("someone else's file")
