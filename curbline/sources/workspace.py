@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from curbline.sources.filesystem import FileSystem, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def application_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -44,6 +47,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     size: a later join broadcasts it only if it is under Spark's threshold, and is otherwise a plain shuffle
     join, whose hot keys adaptive execution can split.
     """
-    path = new_folder(frame.sparkSession, label)
+    return _written(frame, new_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed at the end of the ``with`` block."""
+    with scratch_folder(spark, label) as folder:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
