@@ -1,0 +1,41 @@
+"""Connected components of a table of links, by repeated hooking and shortcutting."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curbline.sources.workspace import Store
+
+
+def component_roots(links: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` with the smallest node of its component as ``root``, given links between ``node`` and ``other``.
+
+    Roots themselves get no row. In every step a node hooks onto its smallest neighbour, that hook skips to the
+    neighbour's own hook, and all other links move to the hooks of their ends (Liu and Tarjan, 2019). Paths shrink
+    geometrically and links never multiply. A hub meets only partial aggregates and joins that Spark can split.
+    """
+    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    links = links.select(*ends).where(F.col("node") != F.col("other"))
+    while True:
+        hooks = store(links.groupBy("node").agg(F.min("other").alias("root")))
+        hooked = links.join(hooks, "node").join(hooks.toDF("other", "onward"), "other", "left")
+        is_hook = F.col("other") == F.col("root")
+        moved = hooked.select(
+            F.when(is_hook, F.col("node")).otherwise(F.col("root")).alias("node"),
+            F.coalesce("onward", "other").alias("other"),
+            (F.col("onward").isNotNull() | ~is_hook).alias("moved"),
+        )
+        links = store(moved.select(*ends, "moved").where(F.col("node") != F.col("other")))
+        if links.where("moved").isEmpty():
+            return hooks
+
+
+def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside one task: for each of ``size`` items, the smallest one that the links ``left`` to ``right`` reach."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -6,19 +6,44 @@ Where SQL can state a query's exact columns, the DuckDB statement stands beside
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.llm import exact_dedup, license_scan, mixing, packing, secret_scan
+from curbline.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    license_scan,
+    mixing,
+    packing,
+    repeated_spans,
+    secret_scan,
+    toxicity,
+)
+from curbline.llm.frames import fold_of
 from curbline.llm.license_templates import FAMILY_PHRASES
 from curbline.llm.vocabularies import vocabulary_path
 from curbline.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOXIC_FROM = 0.3
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic. The labels of a quarter of the ids are held out, to measure it by."""
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(read_documents(spark, data_dir), labels).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how often each fixed rule finds a secret, a digest of those spans, and all spans."""
     found = secret_scan.scan_secrets(read_documents(spark, data_dir), vocabulary_path(RANKS_FILE))
@@ -82,7 +107,47 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _language_is_held_out() -> Column:
+    return fold_of(F.col("doc_id"), 5) == 0
+
+
+def train_languages(docs: DataFrame) -> language_id.LanguageModel:
+    """A language model that has seen neither the held-out fifth of the ids nor rows without an id."""
+    return language_id.train_language_model(docs.where(~_language_is_held_out()))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest language and that language's probability."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(_language_is_held_out(), F.lit(False)).alias("held_out")
+    return language_id.identify_languages(docs, train_languages(docs)).select("doc_id", held_out, "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, a checksum of its token ids and its place in a sequence of 2,048 tokens."""
     pieces = packing.token_pieces(read_documents(spark, data_dir), vocabulary_path(TOKENIZER_FILE))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in passages of 400 bytes that occur twice, and a digest of what is left."""
+    cut = repeated_spans.remove_repeats(read_documents(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class and number of links under a five-word Jaccard similarity of 0.8 or more."""
+    classes = jaccard_join.near_duplicate_classes(read_documents(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links and component among the vectors of its label, under a cosine of 0.98 or more."""
+    classes = embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return classes.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
