@@ -6,7 +6,7 @@
 3. A generative label model learns the voters' accuracies and correlations from the votes of all documents.
 4. A linear classifier over the cues is trained on the label model's posteriors, and gives the scores.
 
-A term is a word in lower case, or the start of a word followed by ``*``.
+A term is a word in lower case, or the start of a word followed by ``*``. With a final ``+`` it must occur twice.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -38,10 +38,11 @@ PATTERNS = {
     "masked_swearing": r"(?i)\b(?:f[*#@]+c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)",
 }
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 7)
 MINED_LEXICONS = 6
 MAX_VOTERS = 20
 
+_TERMS_SCHEMA = "term string, texts long, uses long, toxic_texts array<long>"
 _CUES_SCHEMA = "doc_id long, text_hash long, votes long, cues array<int>"
 
 
@@ -92,33 +93,11 @@ def known_labels(labels: DataFrame, most: int) -> DataFrame:
     return stored(single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "known-labels")
 
 
-def mine_voters(docs: DataFrame, known: DataFrame, max_terms: int = 2000, min_precision: float = 0.9) -> Voters:
+def mine_voters(docs: DataFrame, known: DataFrame, max_terms: int = 2000, min_precision: float = 0.8) -> Voters:
     """The written voters, and lexicons of terms that occur almost only in the toxic texts of ``known_labels``."""
-
-    def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2 << 20):
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            rows, forms = _term_forms(batch["text"])
-            for terms, numbers in forms:
-                cells, uses = np.unique((numbers * len(batch) + rows)[numbers >= 0], return_counts=True)
-                term, row = np.divmod(cells, len(batch))
-                hit = toxic[row]
-                toxic_ends = bounds_of(np.bincount(term[hit], minlength=len(terms)))
-                yield pa.record_batch(
-                    {
-                        "term": terms.cast(pa.string()),
-                        "texts": np.bincount(term, minlength=len(terms)),
-                        "uses": np.bincount(term, uses, len(terms)).astype(np.int64),
-                        "toxic_texts": pa.ListArray.from_arrays(toxic_ends, batch["text_hash"].take(row[hit])),
-                    }
-                )
-
     examples = texts_of(docs).join(F.broadcast(known), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    listed = examples.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        list_terms, "term string, texts long, uses long, toxic_texts array<long>"
-    )
     with steps(docs.sparkSession, "toxic-terms") as store:
-        listed = store(listed)
+        listed = store(examples.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_list_terms, _TERMS_SCHEMA))
         totals = listed.groupBy("term").agg(
             F.sum(F.size("toxic_texts")).alias("toxic"), F.sum("texts").alias("texts"), F.sum("uses").alias("uses")
         )
@@ -126,31 +105,33 @@ def mine_voters(docs: DataFrame, known: DataFrame, max_terms: int = 2000, min_pr
         best = store(telling.orderBy(F.desc("toxic"), F.desc("uses"), "term").limit(max_terms).select("term", "uses"))
         found_in = listed.drop("uses").join(F.broadcast(best), "term").groupBy("term", "uses")
         candidates = found_in.agg(F.flatten(F.collect_list("toxic_texts")).alias("toxic_texts")).toArrow()
-    covering = _covering_terms(candidates.sort_by([("uses", "descending"), ("term", "descending")]))
-    mined = {f"mined_{number}": covering[number::MINED_LEXICONS] for number in range(MINED_LEXICONS)}
+    covers = _covers(candidates.sort_by([("uses", "descending"), ("term", "descending")]))
+    mined = {f"mined_{number}": cover for number, cover in zip(range(MINED_LEXICONS), covers)}
     return Voters(LEXICONS | mined, PATTERNS, candidates["term"].to_pylist())
 
 
 def find_cues(docs: DataFrame, voters: Voters) -> DataFrame:
     """Per row, a bit in ``votes`` for each voter that fires, and the classifier's features in ``cues``.
 
-    Feature 0 says that some voter fires. One feature per voter follows, and then one per term.
+    The features say how many voters fire at least, which ones do, and which terms occur.
     """
     if len(voters.names) > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS} voters keep the table of vote patterns small; merge similar ones")
-    vocabulary = pa.array(voters.terms, pa.string())
+    spellings = pa.array([term.removesuffix("+") for term in voters.terms], pa.string()).dictionary_encode()
+    least_uses = np.array([1 + term.endswith("+") for term in voters.terms])
     lexicons = [np.isin(voters.terms, list(lexicon)) for lexicon in voters.lexicons.values()]
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            present = np.zeros((len(batch), len(vocabulary)), bool)
+            uses = np.zeros((len(batch), len(spellings.dictionary)), np.int32)
             rows, forms = _term_forms(batch["text"])
             for terms, numbers in forms:
-                listed = np.append(numbers_in(terms, vocabulary), -1)[numbers]
-                present[rows[listed >= 0], listed[listed >= 0]] = True
+                listed = np.append(numbers_in(terms, spellings.dictionary), -1)[numbers]
+                np.add.at(uses, (rows[listed >= 0], listed[listed >= 0]), 1)
+            present = uses[:, spellings.indices.to_numpy()] >= least_uses
             matched = [np.asarray(pc.match_substring_regex(batch["text"], rule)) for rule in voters.patterns.values()]
             votes = np.column_stack([present[:, members].any(axis=1) for members in lexicons] + matched)
-            features = np.column_stack([votes.any(axis=1), votes, present])
+            features = np.column_stack([np.sort(votes, axis=1), votes, present])
             cues = pa.ListArray.from_arrays(bounds_of(features.sum(axis=1)), np.int32(np.nonzero(features)[1]))
             columns = [batch["doc_id"], batch["text_hash"], votes @ (1 << np.arange(votes.shape[1])), cues]
             yield pa.record_batch(columns, ["doc_id", "text_hash", "votes", "cues"])
@@ -168,7 +149,7 @@ def train_toxicity_model(cues: DataFrame, known: DataFrame, voters: Voters, max_
 
     examples = cues.select("text_hash", "votes", "cues").distinct().orderBy("text_hash").limit(max_examples).toArrow()
     posterior = label_model.posterior(_unpacked(examples["votes"], voters))
-    targets, width = np.column_stack([1 - posterior, posterior]), 1 + len(voters.names) + len(voters.terms)
+    targets, width = np.column_stack([1 - posterior, posterior]), 2 * len(voters.names) + len(voters.terms)
     epochs = min(200, max(2, max_examples // max(1, len(examples))))
     weights, intercepts = fit_ftrl(_rows(examples["cues"]), targets, width, l1=0.5, l2=0.1, rate=1.0, epochs=epochs)
     return ToxicityModel(voters, label_model, weights, intercepts)
@@ -198,18 +179,42 @@ def _term_forms(texts: pa.Array) -> tuple[np.ndarray, list[tuple[pa.Array, np.nd
     return owners_of(bounds), forms
 
 
-def _covering_terms(candidates: pa.Table) -> list[str]:
-    """Pick, again and again, the term that explains most toxic texts that are still unexplained, at least two.
-
-    A term that merely happens to share its texts with a better one is thus left out. Ties go to the earlier term.
+def _list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every term of a slice, with its number of texts and of uses, and the hashes of its toxic texts."""
+    for batch in slices(batches, 2 << 20):
+        is_toxic = np.asarray(batch["toxic"])
+        rows, forms = _term_forms(batch["text"])
+        for terms, numbers in forms:
+            cells, uses = np.unique((numbers * len(batch) + rows)[numbers >= 0], return_counts=True)
+            for least, mark in enumerate(["", "+"], 1):
+                term, row = np.divmod(cells[uses >= least], len(batch))
+                texts, toxic = np.bincount(term, minlength=len(terms)), is_toxic[row]
+                toxic_bounds = bounds_of(np.bincount(term[toxic], minlength=len(terms)))
+                columns = {
+                    "term": pc.binary_join_element_wise(terms.cast(pa.string()), mark, ""),
+                    "texts": texts,
+                    "uses": np.bincount(term, uses[uses >= least], len(terms)).astype(np.int64),
+                    "toxic_texts": pa.ListArray.from_arrays(toxic_bounds, batch["text_hash"].take(row[toxic])),
+                }
+                yield pa.record_batch(columns).filter(texts > 0)
+
+
+def _covers(candidates: pa.Table, least_gain: int = 3) -> Iterator[list[str]]:
+    """Lexicons without a common term, each of which explains the toxic texts on its own, as far as it can.
+
+    A lexicon takes the term that occurs in most texts that it does not explain yet, the earlier of equals, until none
+    adds ``least_gain``. A term that merely happens to share its texts with better ones is thus left out.
     """
     term_of = owners_of(bounds_of(pc.list_value_length(candidates["toxic_texts"]).to_numpy()))
-    text_of, chosen = pc.list_flatten(candidates["toxic_texts"]).to_numpy(), []
-    while len(term_of) and (gains := np.bincount(term_of)).max() >= 2:
-        chosen.append(candidates["term"][gains.argmax()].as_py())
-        unexplained = ~np.isin(text_of, text_of[term_of == gains.argmax()])
-        term_of, text_of = term_of[unexplained], text_of[unexplained]
-    return chosen
+    text_of, unused = pc.list_flatten(candidates["toxic_texts"]).to_numpy(), np.ones(len(candidates), bool)
+    while True:
+        terms, texts, cover = term_of[unused[term_of]], text_of[unused[term_of]], []
+        while len(terms) and (gains := np.bincount(terms)).max() >= least_gain:
+            unused[best := gains.argmax()] = False
+            cover.append(candidates["term"][best].as_py())
+            unexplained = ~np.isin(texts, texts[terms == best])
+            terms, texts = terms[unexplained], texts[unexplained]
+        yield cover
 
 
 def _unpacked(votes: pa.ChunkedArray, voters: Voters) -> np.ndarray:
