@@ -1,145 +1,142 @@
-"""Algorithms over many graphs at once, such as one per year.
+"""Algorithms over many graphs at once, such as one per year, by repeated joins.
 
 ``edges`` has the non-null columns ``graph``, ``source`` and ``target``, where it matters a positive ``weight``,
-and one row per edge. It is stored and measured first. Graphs of zones stay small however many trips lie
-behind them, and are then solved one per task, which saves dozens of shuffles. If any graph exceeds
-``task_limit``, all are solved by repeated joins instead, with the same results.
+and one row per edge. Steps are stored in the shared folder, which cuts the lineage, and are removed at the end.
 """
 
-import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
+from itertools import combinations_with_replacement, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators import graph_kernels
-from curbline.sources.workspace import materialize
+from curbline.sources.tables import small_table
+from curbline.sources.workspace import Store, materialize, scratch_tables
 
-# The most edges, or for shortest paths pairs of nodes, that one task may hold: some tens of megabytes.
-TASK_LIMIT = 1_000_000
+_NODE = ["graph", "node"]
+_STEPS_PER_STORED_TABLE = 8
+_MOST_STORED_TABLES = 200
 
-_STEPS_PER_STORED_TABLE = 5
 
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, task_limit: int = TASK_LIMIT
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank as ``graph, node, score``. A node without edges out hands its score to all alike.
 
-    Those handouts only rescale the solution, so they are left out: ``visits = 1 + damping * received`` is
-    iterated until the error is provably under ``tolerance``, and then scaled to a sum of one.
+    Those handouts only rescale the solution, so they are left out: ``visits = 1 + damping * received`` is solved and
+    then scaled to a sum of one. Every few steps, the iteration restarts from the blend of its iterates that one more
+    step would change least (reduced rank extrapolation), which saves about three steps in four. That change bounds
+    the relative error of every score, and must fall to ``tolerance``. Only a few sums per graph are collected.
     """
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    edges = materialize(edges, "edges")
-    if _most_per_graph(edges) <= task_limit:
-        solve = partial(graph_kernels.page_rank, damping=damping, steps=steps)
-        return _one_task_per_graph(edges, solve, "node bigint, score double")
+    iterates = [f"visits_{step}" for step in range(_STEPS_PER_STORED_TABLE + 1)]
+    changes = [f"({later} - {earlier})" for earlier, later in pairwise(iterates)]
+    products = [F.expr(f"sum({one} * {other})") for one, other in combinations_with_replacement(changes, 2)]
+    blend = " + ".join(f"weights[{step}] * {name}" for step, name in enumerate(iterates[1:]))
+    spark, weights_schema = edges.sparkSession, f"graph {dict(edges.dtypes)['graph']}, weights array<double>"
+
+    with scratch_tables(spark, "page-rank") as store:
+        shares = store(_shares(store(edges), damping))
+        visits = shares.where("own = 1").selectExpr(*_NODE, "1D AS visits_0")
+        for _ in range(_MOST_STORED_TABLES):
+            for name in iterates[1:]:
+                visits = _with_next_visits(visits, shares, name)
+            visits = store(visits)
+            best = {graph: _steadiest(sums) for graph, *sums in visits.groupBy("graph").agg(*products).collect()}
+            weights = small_table(spark, [(graph, own) for graph, (own, _) in best.items()], weights_schema)
+            visits = visits.join(weights, "graph").selectExpr(*_NODE, f"{blend} AS visits_0")
+            if all(change <= tolerance for _, change in best.values()):
+                scaled = visits.join(visits.groupBy("graph").agg(F.sum("visits_0").alias("total")), "graph")
+                return materialize(scaled.selectExpr(*_NODE, "visits_0 / total AS score"), "scores")
+    raise RuntimeError(f"PageRank did not come within {tolerance}")
+
+
+def _shares(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a node's visits that each edge passes on, and for every node an idle edge to its ``own`` self."""
+    leaving = edges.groupBy("graph", "source").agg(F.sum("weight").alias("leaving"))
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    passing = edges.join(leaving, ["graph", "source"]).select("graph", "source", "target", share, F.lit(0))
+    idle = _nodes(edges).select(*_NODE, "node", F.lit(0.0), F.lit(1))
+    return passing.union(idle).toDF(*_NODE, "target", "share", "own")
+
+
+def _with_next_visits(visits: DataFrame, shares: DataFrame, name: str) -> DataFrame:
+    """One step from the last column. The idle edges carry the earlier columns along, and only partial sums move."""
+    earlier = visits.columns[len(_NODE) :]
+    return (
+        shares.join(visits.hint("shuffle_hash"), _NODE)
+        .groupBy("graph", "target")
+        .agg(*[F.expr(f"sum(own * {column})") for column in earlier], F.expr(f"1 + sum(share * {earlier[-1]})"))
+        .toDF(*visits.columns, name)
+    )
 
-    visits = _visits_by_joins(edges, damping, tolerance, steps)
-    totals = materialize(visits.groupBy("graph").agg(F.sum("visits").alias("total")), "total-visits")
-    return visits.join(totals, "graph").selectExpr("graph", "node", "visits / total AS score")
 
+def _steadiest(products: Sequence[float]) -> tuple[list[float], float]:
+    """The weights, with a sum of one, that blend the steps' changes into the shortest vector, and its length."""
+    inner = np.zeros((_STEPS_PER_STORED_TABLE, _STEPS_PER_STORED_TABLE))
+    upper = np.triu_indices_from(inner)
+    inner[upper] = inner.T[upper] = products
+    # The changes are nearly parallel, or even zero, so the system is scaled and slightly regularised.
+    inner += np.diag(1e-13 * inner.diagonal() + 1e-60)
+    lengths = np.sqrt(inner.diagonal())
+    weights = np.linalg.solve(inner / np.outer(lengths, lengths), 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist(), weights.sum() ** -0.5
 
-def _visits_by_joins(edges: DataFrame, damping: float, tolerance: float, most_steps: int) -> DataFrame:
-    """In the solution, what a node has beyond what it receives is the same for all nodes.
 
-    The spread of that surplus bounds the error, and dividing by its mean removes the error that is slowest to fade.
-    """
-    leaving = materialize(edges.groupBy("graph", "source").agg(F.sum("weight").alias("leaving")), "leaving")
-    shares = edges.join(leaving, ["graph", "source"]).withColumn("share", damping * F.col("weight") / F.col("leaving"))
-    shares = materialize(shares.selectExpr("graph", "source AS node", "target", "share"), "shares")
-
-    def add_received(own: DataFrame, senders: DataFrame, sign: int = 1) -> DataFrame:
-        received = shares.join(senders, ["graph", "node"]).selectExpr("graph", "target", f"{sign} * share * visits")
-        return own.union(received).groupBy("graph", "node").agg(F.sum("visits").alias("visits"))
-
-    visits = ones = materialize(_nodes(edges).withColumn("visits", F.lit(1.0)), "visits")
-    for _ in range(0, most_steps, _STEPS_PER_STORED_TABLE):
-        for _ in range(_STEPS_PER_STORED_TABLE):
-            visits = add_received(ones, visits)
-        visits = materialize(visits, "visits")
-        surplus = add_received(visits, visits, sign=-1).groupBy("graph")
-        surplus = surplus.agg(F.avg("visits").alias("mean"), (F.max("visits") - F.min("visits")).alias("spread"))
-        surplus = materialize(surplus, "surplus")
-        if surplus.where(F.col("spread") > F.col("mean") * tolerance).isEmpty():
-            break
-        visits = visits.join(surplus, "graph").selectExpr("graph", "node", "visits / mean AS visits")
-    return visits
-
-
-def shortest_paths(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """``graph, source, target, length, hops`` for every reachable pair; of equal lengths the fewest hops.
 
-    By joins, each pass extends only the paths that the pass before it improved.
+    Each pass extends only the paths that the pass before it improved.
     """
-    edges = materialize(edges, "edges")
-    if _most_per_graph(_nodes(edges)) ** 2 <= task_limit:
-        columns = "source bigint, target bigint, length double, hops int"
-        return _one_task_per_graph(edges, graph_kernels.shortest_paths, columns)
-
     pair = ["graph", "source", "target"]
-    onward = edges.selectExpr("graph", "source AS target", "target AS next", "weight")
-    paths = edges.where("source != target").selectExpr(*pair, "double(weight) AS length", "1 AS hops")
-    hops = 1
-    while not (improved := paths.where(F.col("hops") == hops)).isEmpty():
-        extended = improved.join(onward, ["graph", "target"]).where("source != next")
-        best = (
-            paths.union(extended.selectExpr("graph", "source", "next", "length + weight", "hops + 1"))
-            .groupBy(*pair)
-            .agg(F.min(F.struct("length", "hops")).alias("best"))
-        )
-        paths, hops = materialize(best.select(*pair, "best.*"), "paths"), hops + 1
-    return paths
-
-
-def connected_components(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """``graph, node, component``, where a component is named by its lowest node and direction is ignored.
-
-    By joins, this is the alternating large-star and small-star method of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), which needs about a logarithmic number of passes even on long chains.
+    with scratch_tables(edges.sparkSession, "paths") as store:
+        paths = store(edges.where("source != target").selectExpr(*pair, "double(weight) AS length", "1 AS hops"))
+        onward, hops = paths.selectExpr("graph", "source AS target", "target AS next", "length AS weight"), 1
+        # Each path fans out over all edges at its end, so even a small table is work for every core.
+        tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        while not (improved := paths.where(F.col("hops") == hops)).isEmpty():
+            hops += 1
+            extended = improved.repartition(tasks, "graph", "source").join(onward, ["graph", "target"])
+            offers = extended.where("source != next").selectExpr(*pair[:2], "next AS target", "length + weight AS offer")
+            best = (
+                paths.unionByName(offers, allowMissingColumns=True)
+                .groupBy(*pair)
+                .agg(*[F.min(name).alias(name) for name in ("length", "hops", "offer")])
+            )
+            fewest = F.when(F.least("length", "offer") == F.col("length"), F.col("hops")).otherwise(hops)
+            paths = store(best.select(*pair, F.least("length", "offer").alias("length"), fewest.alias("hops")))
+        return materialize(paths, "paths")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``graph, node, component``, where a component is named by its lowest node and direction is ignored."""
+    with scratch_tables(edges.sparkSession, "components") as store:
+        edges = store(edges.select("graph", "source", "target"))
+        labelled = _nodes(edges).join(component_roots(edges.toDF(*_NODE, "other"), store, ["graph"]), _NODE, "left")
+        return materialize(labelled.select(*_NODE, F.coalesce("root", "node").alias("component")), "components")
+
+
+def component_roots(links: DataFrame, store: Store, keys: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` with the lowest node of its component as ``root``, given links between ``node`` and ``other``.
+
+    Roots themselves get no row, and ``keys`` tell separate graphs apart. In every step a node hooks onto its lowest
+    neighbour, that hook skips to the neighbour's own hook, and all other links move to the hooks of their ends (Liu
+    and Tarjan, 2019). Paths shrink geometrically and links never multiply. A hub meets only partial aggregates and
+    joins that Spark can split.
     """
-    edges = materialize(edges.select("graph", "source", "target"), "edges")
-    if _most_per_graph(edges) <= task_limit:
-        return _one_task_per_graph(edges, graph_kernels.connected_components, "node bigint, component bigint")
-
-    links = edges.where("source != target").selectExpr(
-        "graph", "greatest(source, target) AS node", "least(source, target) AS neighbour"
-    )
+    ends = *keys, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    links = links.select(*ends).where("node != other")
     while True:
-        earlier, links = links, _small_star(_large_star(links))
-        if earlier.subtract(links).isEmpty():
-            break
-    labelled = _nodes(edges).join(links, ["graph", "node"], "left")
-    return labelled.select("graph", "node", F.coalesce("neighbour", "node").alias("component"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point every node's higher neighbours at the lowest of its neighbourhood."""
-    both_ways = _with_lowest(links.union(links.select("graph", "neighbour", "node")))
-    rewired = both_ways.where("neighbour > node").selectExpr("graph", "neighbour AS node", "lowest AS neighbour")
-    return materialize(rewired.distinct(), "links")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point every node and its lower neighbours at the lowest of them."""
-    rewired = _with_lowest(links).selectExpr("graph", "if(neighbour = lowest, node, neighbour)", "lowest")
-    return materialize(rewired.toDF(*links.columns).distinct(), "links")
-
-
-def _with_lowest(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("graph", "node").agg(F.min(F.least("node", "neighbour")).alias("lowest"))
-    return links.join(materialize(lowest, "lowest"), ["graph", "node"])
+        hooks = store(links.groupBy(*keys, "node").agg(F.min("other").alias("root")))
+        hooked = links.join(hooks, [*keys, "node"]).join(hooks.toDF(*keys, "other", "onward"), [*keys, "other"], "left")
+        moved = hooked.selectExpr(
+            *keys,
+            "if(other = root, node, root) AS node",
+            "coalesce(onward, other) AS other",
+            "onward IS NOT NULL OR other != root AS moved",
+        )
+        links = store(moved.select(*ends, "moved").where("node != other"))
+        if links.where("moved").isEmpty():
+            return hooks
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct()
-
-
-def _most_per_graph(rows: DataFrame) -> int:
-    return rows.groupBy("graph").count().agg(F.max("count")).first()[0] or 0
-
-
-def _one_task_per_graph(edges: DataFrame, solve: Callable, columns: str) -> DataFrame:
-    schema = f"graph {dict(edges.dtypes)['graph']}, {columns}"
-    return edges.groupBy("graph").applyInPandas(lambda key, graph: solve(graph).assign(graph=key[0]), schema)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from curbline.functions.plausibility import plausible_duration
 from curbline.operators.frames import without_nulls
 from curbline.operators.graphs import connected_components, page_rank, shortest_paths
-from curbline.sources.workspace import materialize
 
 _AS_EDGE = {"source_year": "graph", "pulocationid": "source", "dolocationid": "target"}
 
@@ -35,9 +34,7 @@ def travel_regions(trips: DataFrame) -> DataFrame:
         .groupBy("graph", "source")
         .agg(F.min_by("target", F.struct(-F.col("strength"), "target")).alias("target"))
     )
-    members = materialize(connected_components(strongest), "communities").toDF(
-        "source_year", "location_id", "community_id"
-    )
+    members = connected_components(strongest).toDF("source_year", "location_id", "community_id")
     sizes = members.groupBy("source_year", "community_id").agg(F.count("*").alias("community_size"))
     return members.join(sizes, ["source_year", "community_id"]).select(*members.columns, "community_size")
 

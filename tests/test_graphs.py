@@ -1,4 +1,4 @@
-"""Both ways of solving each graph problem, against textbook solutions."""
+"""The graph algorithms against textbook solutions."""
 
 import heapq
 import random
@@ -11,12 +11,10 @@ import pytest
 
 from curbline.operators import graphs
 from curbline.plans import movement
-from tests.support import assert_rows, frame, physical_plan, table_rows
+from tests.support import assert_rows, frame, table_rows
 
 EDGES = "graph int, source bigint, target bigint, weight double"
 
-either_way = pytest.mark.parametrize("task_limit", [graphs.TASK_LIMIT, 3], ids=["in tasks", "by joins"])
-
 
 def solved_page_rank(edges: dict, damping: float) -> list[tuple]:
     nodes = sorted({node for edge in edges for node in edge})
@@ -61,27 +59,27 @@ def as_edges(spark, by_graph: dict):
     return frame(spark, EDGES, [(graph, *edge, edges[edge]) for graph, edges in by_graph.items() for edge in edges])
 
 
-@either_way
-def test_page_rank(spark, small_graphs, task_limit):
-    ranks = graphs.page_rank(as_edges(spark, small_graphs), 0.3, 1e-10, task_limit)
-    assert ("Pandas" in physical_plan(ranks)) == (task_limit == graphs.TASK_LIMIT)
-    assert_rows(ranks, per_graph(solved_page_rank, small_graphs, 0.3))
+def test_page_rank(spark, small_graphs):
+    assert_rows(graphs.page_rank(as_edges(spark, small_graphs)), per_graph(solved_page_rank, small_graphs, 0.85))
+
+
+def test_page_rank_of_a_long_path_into_a_cycle(spark):
+    lasso = {1: dict.fromkeys([*pairwise(range(12)), (11, 9)], 1.0)}
+    assert_rows(graphs.page_rank(as_edges(spark, lasso)), per_graph(solved_page_rank, lasso, 0.85))
 
 
-@either_way
-def test_shortest_paths(spark, small_graphs, task_limit):
-    assert_rows(graphs.shortest_paths(as_edges(spark, small_graphs), task_limit), per_graph(dijkstra, small_graphs))
+def test_shortest_paths(spark, small_graphs):
+    assert_rows(graphs.shortest_paths(as_edges(spark, small_graphs)), per_graph(dijkstra, small_graphs))
 
 
-@either_way
-def test_connected_components(spark, task_limit):
+def test_connected_components(spark):
     nodes = random.Random(5).sample(range(-100, 100), 150)
     chain, star, (alone,) = nodes[:100], nodes[100:149], nodes[149:]
     links = [*pairwise(chain), *((star[0], node) for node in star), (alone, alone)]
     edges = as_edges(spark, {1: dict.fromkeys(links, 1.0), 2: {(chain[0], alone): 1.0, (alone, chain[0]): 1.0}})
     groups = [(1, chain), (1, star), (1, [alone]), (2, [chain[0], alone])]
     expected = [(graph, node, min(members)) for graph, members in groups for node in members]
-    assert_rows(graphs.connected_components(edges, task_limit), expected)
+    assert_rows(graphs.connected_components(edges), expected)
 
 
 def yearly_routes(data_dir: str, keep, summarise) -> dict:
