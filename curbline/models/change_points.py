@@ -1,12 +1,11 @@
 """Find the dates on which a service's daily trips move to a new level or trend.
 
-Spark counts the trips per day and takes out outages and the weekly and yearly rhythm. What is left is bounded
-by the service's years, at a few thousand points, and is cut into straight pieces in one task per service, by
+Spark counts the trips per day and takes out stray dates, outages and the weekly and yearly rhythm. What is left
+is one point per day of service, and is cut into straight pieces in one task per service, by
 penalised optimal partitioning (Jackson et al., "An algorithm for optimal partitioning of data on an interval").
 """
 
 import sys
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from curbline.functions.windows import moving_sum
 from curbline.operators.daily import count_per_day
-from curbline.services import SERVICES, Service
 
 # Executors receive this module's functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +25,10 @@ CHANGES_SCHEMA = """service string, change_date date, kind string, level_before
 # Days without trips are an outage, not a lull, if this many trips were to be expected on them.
 _OUTAGE_TRIPS = 7
 
+# A service is running on a day if that day, and the other days within reach, have this share of its usual trips.
+_RUNNING_SHARE = 0.01
+_RUNNING_REACH = 45
+
 # A median over fewer years could not tell a season from a one-off change.
 _YEARS_FOR_A_SEASON = 3
 _SMALLEST_FACTOR = 0.25
@@ -35,26 +37,35 @@ _SMALLEST_FACTOR = 0.25
 _MODEL_ERROR = 0.05
 
 
-def find_change_points(
-    days: DataFrame, services: Sequence[Service] = SERVICES, min_days: int = 28, penalty: float = 40.0
-) -> DataFrame:
+def find_change_points(days: DataFrame, min_days: int = 28, penalty: float = 40.0) -> DataFrame:
     """One row per change, with the fitted trips per day and their daily slope on either side of it.
 
     ``kind`` is ``level`` if the jump outweighs a quarter of a year at the new slope, and otherwise ``trend``.
     ``strength`` is the chi-square that the change explains, which must reach ``penalty``. Changes lie at least
-    ``min_days`` apart. Outages and single extreme days are not changes.
+    ``min_days`` apart. Stray dates, outages and single extreme days are not changes.
     """
-    in_service = F.coalesce(
-        *[
-            F.when(F.col("service") == one.name, F.year("pickup").between(one.first_year, one.last_year))
-            for one in services
-        ]
-    )
-    counts = count_per_day(days, keys=["service"]).where(in_service)
-    series = seasonally_adjusted(counts.repartitionByRange(len(services), "service")).groupBy("service")
+    series = seasonally_adjusted(days_of_service(count_per_day(days, keys=["service"]))).groupBy("service")
     return series.applyInPandas(lambda key, rows: _changes(key[0], rows, min_days, penalty), CHANGES_SCHEMA)
 
 
+def days_of_service(counts: DataFrame) -> DataFrame:
+    """The daily counts from the first to the last day on which their service was running.
+
+    Faulty clocks scatter a few trips over other decades, or heap many on one default date. Neither has the company
+    of neighbouring days that a day of service has.
+    """
+    service, trips = Window.partitionBy("service"), F.col("trip_count")
+    nearby = moving_sum(trips, service.orderBy(F.unix_date("pickup")), _RUNNING_REACH, _RUNNING_REACH)
+    least = _RUNNING_SHARE * F.sum(trips * F.col("company")).over(service) / F.sum(trips).over(service)
+    return (
+        counts.withColumn("company", (nearby - trips) / (2 * _RUNNING_REACH))
+        .withColumn("running", F.when(F.least(trips, "company") >= least, F.col("pickup")))
+        .withColumn("inside", F.col("pickup").between(F.min("running").over(service), F.max("running").over(service)))
+        .where("inside")
+        .select(*counts.columns)
+    )
+
+
 def seasonally_adjusted(counts: DataFrame) -> DataFrame:
     """Each service's daily ``trip_count`` with ``adjusted`` added: the count without weekday and season.
 

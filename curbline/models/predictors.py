@@ -10,9 +10,9 @@ Features are SQL formulas. A fitted model is therefore one formula too, and is k
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,8 @@ from curbline.operators.frames import without_nulls
 from curbline.operators.routes import ROUTE, describe_ends
 from curbline.sources.workspace import materialize
 
-# The commonest values of the text columns get an effect of their own. Rarer and unseen ones get the average.
-_VALUES_WITH_AN_EFFECT = 100
-_DAYS_OF_EXTRAPOLATION = 730
-
+# The added quarter of a mile keeps the term bounded for distances near zero.
+_LOG_MILES = "ln(trip_miles + 0.25)"
 _WEEKEND = "int(dayofweek(pickup_datetime) IN (1, 7))"
 _MINUTE_OF_DAY = "(hour(pickup_datetime) * 60 + minute(pickup_datetime))"
 _DAY = "unix_date(date(pickup_datetime))"
@@ -60,8 +58,8 @@ def _duration_formula(trips: DataFrame) -> str:
     alike = [_size_class("trip_miles"), _WEEKEND, f"{_MINUTE_OF_DAY} DIV 20"]
     examples = _fold(trips, alike, ["trip_miles", "trip_time"], _ZONE_KINDS)
     rhythm = [f"{days} * {wave}" for days in (_WEEKEND, f"(1 - {_WEEKEND})") for wave in _daily_waves(4)]
-    terms = ["ln(trip_miles)", "pow(ln(trip_miles), 2)", _WEEKEND, *rhythm, *_indicators(examples, _ZONE_KINDS)]
-    return _log_linear_formula(examples, "trip_time", terms)
+    terms = [_LOG_MILES, f"pow({_LOG_MILES}, 2)", _WEEKEND, *rhythm]
+    return _log_linear_formula(examples, "trip_time", terms, _ZONE_KINDS)
 
 
 def _priced_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -69,16 +67,22 @@ def _priced_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _fare_formula(trips: DataFrame) -> str:
-    """A tariff over miles and minutes, scaled by operator, pooling and a price trend that stray dates cannot bend."""
+    """A tariff over miles and minutes, scaled by operator, pooling and a price trend.
+
+    The trend is nearly straight for a decade around the end of the training period and then flattens gradually. So
+    that stray dates cannot bend it, their trips are trained on as if they lay at the ends of that period.
+    """
     alike = [_size_class("trip_miles"), _size_class("trip_time"), f"{_DAY} DIV 30"]
     amounts = ["trip_miles", "trip_time", "base_passenger_fare"]
     examples = _fold(trips, alike, amounts, [_OPERATOR, "shared_request_flag"])
-    first_day, last_day = _usual_range(examples, _DAY)
-    years = f"(least(greatest({_DAY}, {first_day}D), {last_day + _DAYS_OF_EXTRAPOLATION}D) - {last_day}D) / 365"
-    miles, minutes = "ln(trip_miles)", "ln(trip_time / 60)"
+    usual_days = F.percentile(F.expr(_DAY), [0.005, 0.995], F.col("weight"))
+    first, last = map(round, examples.agg(usual_days).first()[0])
+    moved = F.expr(f"date_from_unix_date(least(greatest({_DAY}, {first}), {last}))")
+    years = f"10 * asinh(({_DAY} - ({last})) / 3650)"
+    miles, minutes = _LOG_MILES, "ln(trip_time / 60)"
     tariff = [miles, minutes, f"pow({miles}, 2)", f"pow({minutes}, 2)", f"{miles} * {minutes}"]
-    terms = [*tariff, years, _POOLED, f"{_POOLED} * {miles}", *_indicators(examples, [_OPERATOR])]
-    return _log_linear_formula(examples, "base_passenger_fare", terms)
+    terms = [*tariff, years, _POOLED, f"{_POOLED} * {miles}"]
+    return _log_linear_formula(examples.withColumn("pickup_datetime", moved), "base_passenger_fare", terms, [_OPERATOR])
 
 
 def _paid_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -92,9 +96,9 @@ def _tip_formula(trips: DataFrame) -> str:
     alike = [_size_class("base_passenger_fare"), _WEEKEND, time_of_day]
     examples = _fold(trips, alike, ["base_passenger_fare"], [_OPERATOR, "shared_request_flag", *_ZONE_KINDS, "tipped"])
     times = [_WEEKEND, *(f"int({time_of_day} = {part})" for part in range(8))]
-    terms = ["ln(base_passenger_fare)", _POOLED, *times, *_indicators(examples, [_OPERATOR, *_ZONE_KINDS])]
+    terms = ["ln(base_passenger_fare)", _POOLED, *times]
     classifier = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
-    return f"1 / (1 + exp(-({_linear_formula(classifier, examples, 'tipped', terms)})))"
+    return f"1 / (1 + exp(-({_linear_formula(classifier, examples, 'tipped', terms, [_OPERATOR, *_ZONE_KINDS])})))"
 
 
 def _plausible(trips: DataFrame) -> DataFrame:
@@ -129,37 +133,38 @@ def _fold(trips: DataFrame, alike: list[str], amounts: list[str], exact: list[st
     return materialize(examples, "examples")
 
 
-def _indicators(examples: DataFrame, columns: list[str]) -> list[str]:
-    """A 0-or-1 formula per common value of the columns. Values go by their hash, so no data ends up in SQL."""
-    tests = [f"concat('int(xxhash64({column}) = ', xxhash64({column}), 'L)')" for column in columns]
-    commonest = (
-        examples.selectExpr(f"explode(array({', '.join(tests)})) AS formula", "weight")
-        .groupBy("formula")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "formula")
-    )
-    return [value.formula for value in commonest.take(_VALUES_WITH_AN_EFFECT)]
-
+def _log_linear_formula(examples: DataFrame, target: str, terms: list[str], categories: list[str]) -> str:
+    """Regress the target's logarithm, so that effects multiply. The bounds only keep a double finite and positive."""
+    regression = LinearRegression(weightCol="weight", regParam=1e-4)
+    logarithm = _linear_formula(regression, examples, f"ln({target})", terms, categories)
+    return f"exp(least(greatest({logarithm}, -700), 700))"
 
-def _usual_range(examples: DataFrame, formula: str) -> list[float]:
-    """The range of a formula with few distinct values that holds all but half a percent of the trips at each end."""
-    return examples.agg(F.percentile(F.expr(formula), [0.005, 0.995], F.col("weight"))).first()[0]
 
+def _linear_formula(estimator: Estimator, examples: DataFrame, label: str, terms: list[str], categories: list[str]) -> str:
+    """Fit a factor for each term and an effect for every value, null included, of each of the ``categories``.
 
-def _log_linear_formula(examples: DataFrame, target: str, terms: list[str]) -> str:
-    """Regress the target's logarithm, so that effects multiply, and keep predictions within its usual range."""
-    regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4)
-    least, most = _usual_range(examples, f"greatest(round({target}, 1), 0.1D)")
-    return f"least(greatest(exp({_linear_formula(regression, examples, f'ln({target})', terms)}), {least}D), {most}D)"
-
-
-def _linear_formula(estimator: Estimator, examples: DataFrame, label: str, terms: list[str]) -> str:
+    An unseen value has no effect. Values go by their hash, so no data ends up in SQL.
+    """
     names = [f"term_{number}" for number in range(len(terms))]
-    columns = [f"double({formula}) AS {name}" for formula, name in zip([label, *terms], ["label", *names])]
-    features = VectorAssembler(inputCols=names, outputCol="features").transform(examples.selectExpr("weight", *columns))
-    model = estimator.fit(features)
-    factors = [model.intercept, *model.coefficients.toArray().tolist()]
-    return " + ".join(f"double('{factor!r}') * ({term})" for factor, term in zip(factors, ["1", *terms]))
+    numbers, flags = ([f"{column}_{form}" for column in categories] for form in ("number", "flags"))
+    inputs = examples.selectExpr(
+        "weight",
+        *[f"double({formula}) AS {name}" for formula, name in zip([label, *terms], ["label", *names])],
+        *[f"string(xxhash64({column})) AS {column}" for column in categories],
+    )
+    stages = [
+        StringIndexer(inputCols=categories, outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags),
+        VectorAssembler(inputCols=[*names, *flags], outputCol="features"),
+        estimator,
+    ]
+    indexer, *_, model = Pipeline(stages=stages).fit(inputs).stages
+    factors = (f"double('{factor!r}')" for factor in [model.intercept, *model.coefficients.toArray().tolist()])
+    parts = [f"{next(factors)} * ({term})" for term in ["1", *terms]]
+    for column, values in zip(categories, indexer.labelsArray):
+        effects = ", ".join(f"{value}L, {next(factors)}" for value in values)
+        parts.append(f"coalesce(try_element_at(map({effects}), xxhash64({column})), 0)")
+    return " + ".join(parts)
 
 
 DURATION = Predictor(

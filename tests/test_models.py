@@ -84,6 +84,19 @@ def test_one_training_trip_is_enough_to_score_unseen_values(spark, awkward_dir,
     assert value == pytest.approx({"duration": 60, "fare": 1, "tip": 0}[predictor.name])
 
 
+def test_rare_operators_and_long_trips_are_priced_as_they_are(spark, awkward_dir, tmp_path):
+    def trip(year, operator, miles):
+        fare = (3 + 2 * miles) * (2 if operator == 149 else 1)
+        ride = {"trip_miles": float(miles), "trip_time": 120 * miles, "base_passenger_fare": float(fare)}
+        return ride | {"source_year": year, "pickup_datetime": f"{year}-05-05", "hvfhs_license_num": f"H{operator}"}
+
+    known = [trip(2023, operator, miles) for operator in range(149) for miles in (1, 2, 4, 8, 12)] + [trip(2023, 149, 4)]
+    later = [trip(2024, 0, 4), trip(2024, 149, 4), trip(2024, 0, 25), trip(2024, 0, 60)]
+    trips, zones = frame(spark, HV_TRIPS.schema, known + later), read_zones(spark, awkward_dir)
+    scored = as_pandas(train_and_score(predictors.FARE, trips, zones, 2024, str(tmp_path)))
+    assert list(scored.predicted_fare) == pytest.approx([11, 22, 53, 123], rel=0.3)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
     expected = run_sql(
         sample_dir,
@@ -217,3 +230,25 @@ def test_change_points_are_real_shifts_and_not_seasons_festivals_or_outages(spar
     assert (bend.service, bend.kind) == ("GreenTaxi", "trend")
     assert abs((bend.change_date - date(2023, 1, 1)).days) <= 45
     assert (bend.slope_before, bend.slope_after) == pytest.approx((0, 0.25), abs=0.02)
+
+
+def test_a_recent_shift_is_found_and_stray_dates_make_none(spark):
+    days = pd.date_range("2015-01-01", "2035-12-31")
+    level = np.select([days < "2024-01-01", days < "2025-06-01", days < "2026-01-01"], [0.3, 300, 150], 0.3)
+    counts = [(day.date(), int(count)) for day, count in zip(days, np.random.default_rng(4).poisson(level))]
+    trips = frame(spark, "pickup date, trips int", [*counts, (date(1970, 1, 1), 900), (date(2088, 1, 1), 40)])
+    trips = trips.select(F.lit("Ferry").alias("service"), F.explode(F.array_repeat("pickup", "trips")).alias("pickup"))
+    assert_rows(find_change_points(trips).select("change_date", "kind"), [(date(2025, 6, 1), "level")])
+
+
+def test_level_changes_of_the_tables_show_in_their_raw_counts(spark, sample_dir):
+    changes = estimates.demand_change_points(spark, sample_dir).where("service = 'HighVolume' AND kind = 'level'")
+    strongest = changes.orderBy(F.desc("strength")).first()
+    ((before, after),) = rows_of(
+        run_sql(
+            sample_dir,
+            f"""SELECT count(*) FILTER (later BETWEEN -28 AND -1) / 28, count(*) FILTER (later BETWEEN 0 AND 27) / 28
+            FROM (SELECT pickup_datetime::DATE - DATE '{strongest.change_date}' AS later FROM hv_trips)""",
+        )
+    )
+    assert after - before == pytest.approx(strongest.level_after - strongest.level_before, rel=0.3)
