@@ -2,7 +2,7 @@
 
 This is the one per-row step that runs in Python: the pages are not XML, and no built-in function follows
 nested ``div`` elements or decodes entities. Pages arrive in Arrow batches and are scanned once, in linear
-time; the pattern itself passes over everything but ``div`` and ``a`` tags.
+time; the pattern itself passes over everything but ``div`` and ``a`` tags and the borders of inline SVG and MathML.
 """
 
 import re
@@ -33,19 +33,37 @@ _EQUALS = rf"[{_SPACE}]*=[{_SPACE}]*"
 _VALUE = rf""""[^"]*"?|'[^']*'?|[^{_SPACE}>]*"""
 _ATTRIBUTES = rf"(?:[{_SPACE}/]+|{_ATTRIBUTE_NAME}(?:{_EQUALS}(?:{_VALUE}))?)*+"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*>?"
-_TEXT_ELEMENT = (
-    rf"<(?P<element>script|style|title|textarea|xmp|iframe|noembed|noframes){_NAME_ENDS}{_ATTRIBUTES}>"
-    rf"(?P<text>.*?)(?=</(?P=element){_NAME_ENDS}|\Z)"
-)
-_MARKUP = rf"{_COMMENT}|{_TEXT_ELEMENT}|</?[a-z][^{_SPACE}/>]*{_ATTRIBUTES}>?"
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 
-_ANY_MARKUP = re.compile(_MARKUP, _FLAGS)
-_NEXT_DIV_OR_LINK = re.compile(
-    rf"(?>[^<]+|(?!<(?:/?div|a){_NAME_ENDS})(?:{_MARKUP}|<))*"
-    rf"(?:<(?P<tag>/?div|a)(?P<attributes>{_ATTRIBUTES})(?P<end>>)?)?",
-    _FLAGS,
-)
+# After "<!--" a script may write a script of its own, whose end tag then does not end the outer one.
+_SCRIPT_END = rf"</script{_NAME_ENDS}"
+_IN_ESCAPE = rf"(?!-->|{_SCRIPT_END})."
+_ESCAPE = rf"<!(?=--)(?:<script{_NAME_ENDS}(?:{_IN_ESCAPE})*+(?:{_SCRIPT_END})?|{_IN_ESCAPE})*+"
+_TEXT_ELEMENTS = "style|title|textarea|xmp|iframe|noembed|noframes"
+_DECODED_TEXT_ELEMENTS = ("title", "textarea")
+_FOREIGN = "svg|math"
+
+
+def _markup(foreign: bool) -> str:
+    """Any comment, tag or element of plain text. In SVG and MathML such an element may also close itself."""
+    opened = _NAME_ENDS + _ATTRIBUTES + ("(?<!/)>" if foreign else ">")
+    closers = f"(?P=element)|{_FOREIGN}" if foreign else "(?P=element)"
+    script = rf"<script{opened}(?P<script>(?:[^<]+|{_ESCAPE}|(?!{_SCRIPT_END})<)*+)"
+    text_element = rf"<(?P<element>{_TEXT_ELEMENTS}){opened}(?P<text>.*?)(?=</(?:{closers}){_NAME_ENDS}|\Z)"
+    return rf"{_COMMENT}|{script}|{text_element}|</?[a-z][^{_SPACE}/>]*{_ATTRIBUTES}>?"
+
+
+def _tag(names: str) -> str:
+    return rf"<(?P<tag>{names}){_NAME_ENDS}(?P<attributes>{_ATTRIBUTES})(?P<end>>)?"
+
+
+# Each of these is a pattern for HTML and one for the inside of SVG or MathML.
+_WANTED = f"/?(?:div|{_FOREIGN})|a"
+_ANY_MARKUP = [re.compile(f"{_tag(f'/?(?:{_FOREIGN})')}|{_markup(foreign)}", _FLAGS) for foreign in (False, True)]
+_NEXT_WANTED_TAG = [
+    re.compile(rf"(?>[^<]+|(?!<(?:{_WANTED}){_NAME_ENDS})(?:{_markup(foreign)}|<))*(?:{_tag(_WANTED)})?", _FLAGS)
+    for foreign in (False, True)
+]
 _ATTRIBUTE = re.compile(rf"({_ATTRIBUTE_NAME})(?:{_EQUALS}({_VALUE}))?")
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
@@ -115,12 +133,24 @@ def year_headings(page: str) -> Iterator[tuple[int, str]]:
 
 def _divs_and_links(page: str) -> Iterator[tuple[str, dict[str, str], re.Match]]:
     """Complete ``div``, ``/div`` and ``a`` tags in document order. Of a repeated attribute the first counts."""
-    for match in _NEXT_DIV_OR_LINK.finditer(page):
-        if match["end"]:
+    for match in _scan(page, _NEXT_WANTED_TAG):
+        if match["end"] and match["tag"].lower() in ("div", "/div", "a"):
             written = reversed(_ATTRIBUTE.findall(match["attributes"]))
             yield match["tag"].lower(), {name.lower(): _attribute_value(value) for name, value in written}, match
 
 
+def _scan(page: str, patterns: list[re.Pattern]) -> Iterator[re.Match]:
+    """Successive matches: of the second pattern while an ``svg`` or ``math`` element is open, else of the first."""
+    position, open_foreign = 0, 0
+    while position < len(page) and (match := patterns[open_foreign > 0].search(page, position)):
+        tag, position = (match["tag"] or "").lower(), match.end()
+        if tag in ("svg", "math") and not match["attributes"].endswith("/"):
+            open_foreign += 1
+        elif tag in ("/svg", "/math") and open_foreign:
+            open_foreign -= 1
+        yield match
+
+
 def _attribute_value(written: str) -> str:
     """Unquote and decode a value. Unlike in text, ``&copy=1`` in a link's query string is no entity."""
     value = written[1:-1] if written.startswith(('"', "'")) else written
@@ -131,8 +161,10 @@ def _attribute_value(written: str) -> str:
 
 def _text(fragment: str) -> str:
     pieces, position = [], 0
-    for markup in _ANY_MARKUP.finditer(fragment):
-        pieces += [_decode(fragment[position : markup.start()]), markup["text"] or ""]
+    for markup in _scan(fragment, _ANY_MARKUP):
+        inside = markup["script"] or markup["text"] or ""
+        has_entities = (markup["element"] or "").lower() in _DECODED_TEXT_ELEMENTS
+        pieces += [_decode(fragment[position : markup.start()]), _decode(inside) if has_entities else inside]
         position = markup.end()
     return "".join([*pieces, _decode(fragment[position:])]).strip(_SPACE)
 

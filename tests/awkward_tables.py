@@ -127,7 +127,7 @@ def _pages(chance: random.Random) -> list[tuple]:
 
 
 def random_page(chance: random.Random) -> str:
-    """Untidy HTML: any quoting and case, decoys in comments and scripts, and divs that may never be closed."""
+    """Untidy HTML: any quoting and case, inline icons, decoys in comments and scripts, and unclosed divs."""
 
     def tag(name: str, attributes: dict[str, str | None]) -> str:
         written = []
@@ -158,5 +158,8 @@ def random_page(chance: random.Random) -> str:
         inside = chance.choice([link, section, lambda: "</div>"])()
         return chance.choice([f"<!-- {inside} -->", f"<script>show({inside})</script>", "<div>", "<abbr href=x>1 < 2"])
 
-    pieces = [link] * 8 + [section] * 3 + [heading, decoy, decoy, lambda: "</div>", lambda: "</DIV >"]
+    def icon() -> str:
+        return f"<svg>{chance.choice(['<title/>', '<style />', '<title>a &amp; b</title>'])}<path d='M0 0'/></svg>"
+
+    pieces = [link] * 8 + [section] * 3 + [heading, icon, decoy, decoy, lambda: "</div>", lambda: "</DIV >"]
     return "<!DOCTYPE html>" + "".join(chance.choice(pieces)() for _ in range(40))

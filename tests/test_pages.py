@@ -34,6 +34,12 @@ FRAGMENTS = ["<a href=", "</div", "<!--", "-->", "<script>", "</script", "&#", "
         ("<divider></divider>1 < 2 <3 </ div><a href=a>", ["a"]),
         ("<a href=a><a href='cut > off", ["a"]),
         ("<a href=a><style><a href=no>", ["a"]),
+        ("<svg><title/><style /><script/></svg><a href=a><MATH><title/></MATH><a href=b>", ["a", "b"]),
+        ("<svg><svg></svg><title/><title>never closed</svg><a href=a>", ["a"]),
+        ("<svg/><svg></svg><title/><a href=no></title><a href=a>", ["a"]),
+        ('<script><!-- document.write("<script></script><a href=no>") --></script><a href=a>', ["a"]),
+        ("<script><!-- </script><a href=a><script><!--><script></script><a href=b>", ["a", "b"]),
+        ("<script><!--<script>--></script><a href=a><script><!--<script></script></script><a href=b>", ["a", "b"]),
         pytest.param(f"<a href='&#{'9' * 5000};&#xD800;'>", ["\N{REPLACEMENT CHARACTER}" * 2], id="no such characters"),
     ],
 )
@@ -48,13 +54,17 @@ def test_links_follow_html_rules(inside, hrefs):
         ("</div>after", ""),
         (" <p>20<b>20</p>\n<div>a &amp;lt; b</div><!-- no -->&nbsp;\t</div>after", "2020\na &lt; b\xa0"),
         ("never closed <a href='cut", "never closed"),
+        ("<textarea>a &amp; <b></textarea><TITLE>&lt;</TITLE><style>&lt;</style></div>", "a & <b><&lt;"),
+        ("<svg><title/></svg>2020</div>after", "2020"),
     ],
 )
 def test_heading_is_all_the_text_of_its_div(inside, text):
     assert list(html_pages.year_headings(HEADING + inside)) == [(2020, text)]
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<title>", "<div>", "&", "<p a=b "])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<script><!--", "<title>", "<svg><title/>", "<div>", "&", "<p a=b "]
+)
 def test_hostile_pages_are_scanned_in_linear_time(piece):
     started = time.process_time()
     assert list(html_pages.section_links(SECTION + piece * 100_000)) == []
