@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -31,13 +32,17 @@ def check(spark, name: str, data_dir: str) -> None:
 def checks(request, spark):
     """The selected cases, run a few at a time: a small query leaves most cores idle, and queries must not collide."""
     selected = [item.callspec.params["case"] for item in request.session.items if item.function is test_query]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(check, spark, case[0], request.getfixturevalue(case[1])) for case in selected}
+    pool, running = ThreadPoolExecutor(4), {}
+    for name, tables in selected:
+        with suppress(pytest.skip.Exception):
+            running[name, tables] = pool.submit(check, spark, name, request.getfixturevalue(tables))
+    yield running
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query(checks, case):
+def test_query(request, checks, case):
+    request.getfixturevalue(case[1])
     checks[case].result()
 
 
