@@ -39,8 +39,9 @@ def published_name(stored: str) -> str:
 def name_in_uri(piece: Column) -> Column:
     """``published_name`` for a piece of ``_metadata.file_path``, which is percent-encoded."""
     is_encoded = piece.startswith("~") & piece.rlike(rf"^{_ENCODED}\z")
-    return (
-        F.when(is_encoded, F.unhex(F.substr(piece, F.lit(2))).cast("string"))
-        .when(piece.contains("%"), F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B"))))
-        .otherwise(piece)
-    )
+    return F.when(is_encoded, F.unhex(F.substr(piece, F.lit(2))).cast("string")).otherwise(percent_decoded(piece))
+
+
+def percent_decoded(uri: Column) -> Column:
+    """The text that a URI, or a piece of one, stands for."""
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)

@@ -8,7 +8,7 @@ from curbline.operators.roles import PICKUP
 from curbline.plans import sql_parts as sql
 from curbline.plans.staging import lake_footers, lasting_lake
 from curbline.services import FOR_HIRE, GREEN, YELLOW
-from curbline.sources.lake import Years, scan_years
+from curbline.sources.lake import scan_years
 from curbline.sources.lake_writer import write_monthly_files
 
 
@@ -28,13 +28,13 @@ def scan_service(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_SERVICE_SQL = "SELECT 'GreenTaxi' AS service, * FROM green_trips"
 
 
-def scan_year(spark: SparkSession, data_dir: str, years: Years = FOR_HIRE.years) -> DataFrame:
-    """The wanted for-hire year folders, read from their own folder without regard to any other service."""
-    lake = lasting_lake(spark, data_dir, [FHV_TRIPS])
-    return scan_years(spark, f"{lake.root}/{FOR_HIRE.name}", years).drop("source_file")
+def scan_year(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """One year's monthly for-hire files, read from a folder of years without regard to any other service."""
+    lake = lasting_lake(spark, data_dir, [FHV_TRIPS], write=write_monthly_files)
+    return scan_years(spark, f"{lake.root}/{FOR_HIRE.name}", year)
 
 
-SCAN_YEAR_SQL = "SELECT * EXCLUDE (source_file) FROM fhv_trips WHERE source_year BETWEEN 2015 AND 2024"
+SCAN_YEAR_SQL = "SELECT * FROM fhv_trips WHERE source_year = 2019"
 
 
 def lake_row_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -41,6 +41,21 @@ class FileSystem:
         """Create an empty file, failing if it exists."""
         self._hadoop.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._hadoop.create(self._path(path), True)) as file:
+            file.write(text.encode())
+
+    def read_bytes(self, path: str, last: int | None = None) -> bytes:
+        """A small file, or the ``last`` bytes of any file."""
+        with closing(self._hadoop.open(self._path(path))) as file:
+            if last is not None:
+                file.seek(max(0, self._hadoop.getFileStatus(self._path(path)).getLen() - last))
+            return bytes(file.readAllBytes())
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that the caller has itself made in this run."""
+        self._hadoop.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must be free."""
         destination = self._path(target)
@@ -58,7 +73,7 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._hadoop.delete(self._path(folder), True)
+            self.remove_own_folder(folder)
 
 
 def literal_path(path: str) -> str:
@@ -66,12 +81,24 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def file_uris(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The percent-encoded ``uri`` of every visible file at or below the paths. Spark lists wide folders in parallel.
+
+    A scan would skip files of zero bytes, so the table is made from the file index itself, without leaving the JVM.
+    """
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(stored_files(spark, paths)._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
 def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Every visible file at or below the paths, empty ones included. Spark lists wide folders in parallel."""
-    if not paths:
-        return []
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(literal_path, paths)))
-    return [unquote(uri.replace(":///", ":/", 1)) for uri in files.inputFiles()]
+    """The paths of ``file_uris`` as a list, for files that are to be renamed one by one."""
+    return [unquote(uri.replace(":///", ":/", 1)) for uri in stored_files(spark, paths).inputFiles()]
+
+
+def stored_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Spark's ``binaryFile`` table of the files at or below the paths."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(literal_path, paths)))
 
 
 def path_pieces(path: str) -> list[str]:

@@ -3,7 +3,7 @@
 import json
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -11,20 +11,21 @@ import pyarrow.fs
 import pyarrow.parquet
 from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from curbline.functions.values import named, quoted
 from curbline.session import concurrently
-from curbline.sources.filesystem import literal_path
+from curbline.sources.filesystem import FileSystem, literal_path
 from curbline.sources.tables import small_table
 
 # Executors receive this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LAYOUT_TYPE = "array<struct<name: string, type: string>>"
+FILE_URI = "_file_uri"
 
 # Arrow types that Spark lacks, with the type that it reads them as.
 _READ_AS = {"null": "int", "uint8": "smallint", "uint16": "int", "uint32": "bigint", "uint64": "decimal(20,0)"}
@@ -32,6 +33,30 @@ _READ_AS = {"null": "int", "uint8": "smallint", "uint16": "int", "uint32": "bigi
 _PART_OF_A_WRITE = re.compile(r".*/part-[0-9]+-([0-9a-f-]{36})[^/]*")
 
 
+def footers_of(files: DataFrame, root: str) -> DataFrame:
+    """``with_footers`` for files below a qualified folder, by whichever reader can open them."""
+    return with_footers(files) if arrow_reaches(root) else with_footers_through_spark(files)
+
+
+def read_layout(spark: SparkSession, layout: str, paths: Sequence[str]) -> DataFrame:
+    """The files at or below the paths, which share a ``layout``, with each row's file in the column ``FILE_URI``.
+
+    Spark has no type for times in nanoseconds, so they are read as numbers and cut to microseconds.
+    """
+    columns = json.loads(layout)
+    schema = ", ".join(f"{quoted(one['name'])} {'bigint' if one.get('nanos') else one['type']}" for one in columns)
+    reader = spark.read.schema(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=False)
+    stored = reader.parquet(*map(literal_path, paths)).withColumn(FILE_URI, F.col("_metadata.file_path"))
+    return stored.withColumns({one["name"]: _from_nanos(one["name"], one["type"]) for one in columns if one.get("nanos")})
+
+
+def _from_nanos(name: str, kind: str) -> Column:
+    micros = F.call_function("div", named(name) - F.pmod(named(name), 1000), F.lit(1000))
+    if kind == "timestamp":
+        return F.timestamp_micros(micros)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def arrow_reaches(folder: str) -> bool:
     """Whether Arrow can open this qualified folder: it knows fewer stores than Hadoop and has its own credentials."""
     try:
@@ -53,15 +78,15 @@ def with_footers(files: DataFrame) -> DataFrame:
 def with_footers_through_spark(files: DataFrame) -> DataFrame:
     """The same as ``with_footers`` from Spark's own reader, for stores that Arrow cannot reach.
 
-    This is slower: rows are counted by a scan of no columns, and every schema takes a small job. Parts that one
-    Spark job wrote share their schema, so only one of them is looked at.
+    This is slower: rows are counted by a scan of no columns, and schemas are fetched through Hadoop by the calling
+    process. Parts that one Spark job wrote share their schema, so only one of them is looked at.
     """
     spark, paths = files.sparkSession, [file.path for file in files.select("path").collect()]
     if not paths:
         return with_footers(files)
     writes = [_PART_OF_A_WRITE.sub(r"\1", path) for path in paths]
     samples = dict(zip(writes, paths))
-    layouts = dict(zip(samples, concurrently(spark, partial(_inferred_layout, spark), samples.values())))
+    layouts = dict(zip(samples, concurrently(spark, partial(_fetched_layout, spark), samples.values())))
     patterns, uri = list(map(literal_path, paths)), F.col("_metadata.file_path").alias("uri")
     sizes = spark.read.format("binaryFile").load(patterns).select("path", uri, F.col("length").alias("size_bytes"))
     counts = spark.read.schema(StructType()).parquet(*patterns).groupBy(uri).count()
@@ -72,15 +97,24 @@ def with_footers_through_spark(files: DataFrame) -> DataFrame:
     )
 
 
-def _inferred_layout(spark: SparkSession, path: str) -> str:
+def _fetched_layout(spark: SparkSession, path: str) -> str:
+    """A Parquet file ends with its footer, the footer's length in four bytes, and four magic bytes."""
+    filesystem = FileSystem(spark, path)
     try:
-        return _as_layout(spark.read.parquet(literal_path(path)).dtypes)
-    except (Py4JJavaError, PySparkException) as error:
+        ending = filesystem.read_bytes(path, last=8)
+        size = int.from_bytes(ending[:4], "little") if ending.endswith(b"PAR1") else 0
+        return _layout_of(pyarrow.parquet.ParquetFile(pa.BufferReader(filesystem.read_bytes(path, last=size + 12))))
+    except (Py4JJavaError, OSError, pa.ArrowException) as error:
         raise OSError(f"unreadable Parquet file {path}") from error
 
 
-def _as_layout(columns: Iterable[tuple[str, str]]) -> str:
-    return json.dumps([{"name": name, "type": kind} for name, kind in columns])
+def _layout_of(parquet: pyarrow.parquet.ParquetFile) -> str:
+    stored_as_long = {column.path for column in parquet.schema if column.physical_type == "INT64"}
+    columns = []
+    for field in parquet.schema_arrow:
+        in_nanos = pa.types.is_timestamp(field.type) and field.type.unit == "ns" and field.name in stored_as_long
+        columns.append({"name": field.name, "type": _type_name(field.type)} | ({"nanos": True} if in_nanos else {}))
+    return json.dumps(columns)
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +133,7 @@ def _read_footer(path: str, hosts: dict) -> tuple[int, int, str]:
         filesystem, location = _locate(path, hosts)
         with filesystem.open_input_file(location) as file:
             parquet = pyarrow.parquet.ParquetFile(file)
-            layout = _as_layout((field.name, _type_name(field.type)) for field in parquet.schema_arrow)
-            return file.size(), parquet.metadata.num_rows, layout
+            return file.size(), parquet.metadata.num_rows, _layout_of(parquet)
     except (OSError, pa.ArrowException) as error:
         raise OSError(f"unreadable Parquet file {path}: {error}") from error
 

@@ -6,23 +6,22 @@ one file's schema and return nulls for the renamed columns of the others, so eve
 footers and gives each layout a scan of its own.
 """
 
-import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.file_names import name_in_uri, published_name, stored_name
+from curbline.functions.file_names import name_in_uri, percent_decoded, published_name, stored_name
 from curbline.functions.values import quoted
 from curbline.layouts import NEWEST_LAYOUT, PLACE_COLUMNS, PLACE_SCHEMA
 from curbline.services import SERVICE_NAMES
-from curbline.sources.filesystem import FileSystem, list_files, literal_path, path_pieces
-from curbline.sources.footers import arrow_reaches, with_footers, with_footers_through_spark
-from curbline.sources.tables import empty_table, small_table
+from curbline.sources.filesystem import FileSystem, file_uris, path_pieces, stored_files
+from curbline.sources.footers import FILE_URI, footers_of, read_layout
+from curbline.sources.tables import empty_table
 
 Services = str | Iterable[str]
 Years = int | Iterable[int] | None
@@ -77,6 +76,14 @@ class Lake:
         """
         return self._footers_in(self.year_folders(services, years))
 
+    def versions(self, places: Sequence[Place]) -> dict[Place, int]:
+        """For each folder, or each file, a number that changes when anything in it is added, removed or rewritten."""
+        mark = F.xxhash64(self._pieces(F.col("_metadata.file_path")), "length", "modificationTime")
+        parts = stored_files(self.spark, [self.path(place) for place in places])
+        parts = parts.select(*self._place_columns(F.col("_metadata.file_path")), mark.alias("mark"))
+        found = parts.groupBy(*_keys_of(places)).agg(F.bit_xor("mark")).collect()
+        return dict.fromkeys(places, 0) | {Place(*key): version for *key, version in found}
+
     def layouts(self, services: Services = SERVICE_NAMES, years: Years = None) -> list[DataFrame]:
         """The wanted year folders as one frame per stored layout; see ``layouts_in``.
 
@@ -108,31 +115,39 @@ class Lake:
             raise FileNotFoundError(required)
         return folder
 
+    def _pieces(self, uri: Column) -> Column:
+        """The names in a file's URI below the root, still percent-encoded."""
+        above = rf"^[\w+.-]+:(//[^/]*)?(/[^/]+){{{len(path_pieces(self.root))}}}/"
+        return F.split(F.regexp_replace(uri, above, ""), "/")
+
+    def _place_columns(self, uri: Column) -> list[Column]:
+        service, year, name = (F.get(self._pieces(uri), number) for number in range(3))
+        place = {"service": percent_decoded(service), "source_year": year.cast("int"), "file_name": name_in_uri(name)}
+        return [value.alias(column) for column, value in place.items()]
+
     def _footers_in(self, places: Sequence[Place]) -> DataFrame:
-        depth = len(path_pieces(self.root))
-        rows = []
-        for path in list_files(self.spark, [self.path(place) for place in places]):
-            service, year, name = path_pieces(path)[depth : depth + 3]
-            rows.append((service, int(year), published_name(name), path))
-        files = small_table(self.spark, rows, "service string, source_year int, file_name string, path string")
-        return with_footers(files) if arrow_reaches(self.root) else with_footers_through_spark(files)
+        uri, listed = F.col("uri"), file_uris(self.spark, [self.path(place) for place in places])
+        path = percent_decoded(F.regexp_replace(uri, "^([^:]+):///", "$1:/"))
+        return footers_of(listed.select(*self._place_columns(uri), path.alias("path")), self.root)
 
     def _scans(self, places: Sequence[Place]) -> list[DataFrame]:
         groups = sorted(self._paths_by_layout(places).items(), key=lambda group: min(group[1]))
         return [self._scan_paths(service, layout, paths) for (service, layout), paths in groups]
 
     def _paths_by_layout(self, places: Sequence[Place]) -> dict[tuple[str, str], list[str]]:
-        """What to scan per service and layout: whole places, or the parts of one that mixes layouts."""
-        keys = ["service", "source_year"]
-        if any(place.file_name is not None for place in places):
-            keys.append("file_name")
-        found = self._footers_in(places).select(*keys, "layout").distinct().collect()
+        """What to scan per service and layout: whole places, the files of a mixed folder, the parts of a mixed file."""
+        found = self._footers_in(places).select(*_keys_of(places), "layout").distinct().collect()
         layout_count = Counter(Place(*key) for *key, _ in found)
         paths = defaultdict(list)
         for *key, layout in found:
             if layout_count[place := Place(*key)] == 1:
                 paths[place.service, layout].append(self.path(place))
-        if mixed := [place for place, count in layout_count.items() if count > 1]:
+        mixed = [place for place, count in layout_count.items() if count > 1]
+        if mixed and mixed[0].file_name is None:
+            files = [file for folder in mixed for file in self.monthly_files(folder.service, folder.year)]
+            for group, more in self._paths_by_layout(files).items():
+                paths[group] += more
+        elif mixed:
             for service, layout, path in self._footers_in(mixed).select("service", "layout", "path").collect():
                 paths[service, layout].append(path)
         return paths
@@ -142,17 +157,12 @@ class Lake:
 
         The cut is at a known byte, which costs next to nothing; a pattern would take longer than the scan itself.
         """
-        schema = ", ".join(
-            f"{quoted(column['name'])} {column['type']}"
-            for column in json.loads(layout)
-            if column["name"].lower() not in PLACE_COLUMNS
-        )
+        trips = read_layout(self.spark, layout, paths)
         start = len(self.filesystem.uri(f"{self.root}/{service}").encode()) + 2
-        below_service = F.substr(F.col("_metadata.file_path").cast("binary"), F.lit(start)).cast("string")
-        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=False)
-        placed = reader.parquet(*map(literal_path, paths)).select(
+        below_service = F.substr(F.col(FILE_URI).cast("binary"), F.lit(start)).cast("string")
+        placed = trips.select(
             F.lit(service).alias("service"),
-            "*",
+            *[quoted(name) for name in trips.columns if name.lower() not in (*PLACE_COLUMNS, FILE_URI)],
             F.substring_index(below_service, "/", 1).cast("int").alias("source_year"),
             F.substring_index(F.substring_index(below_service, "/", 2), "/", -1).alias("source_file"),
         )
@@ -180,5 +190,10 @@ def _with_types_of(layout: DataFrame, layouts: Sequence[DataFrame]) -> DataFrame
     return layout.withColumns(conversions)
 
 
+def _keys_of(places: Sequence[Place]) -> list[str]:
+    """The columns that name such places, which are either all folders or all files."""
+    return ["service", "source_year", *(["file_name"] if any(place.file_name is not None for place in places) else [])]
+
+
 def _service_names(services: Services) -> list[str]:
     return [services] if isinstance(services, str) else list(services)

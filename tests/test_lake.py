@@ -2,6 +2,7 @@ import uuid
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -154,6 +155,15 @@ def test_types_that_other_writers_use_are_read_as_stored(spark, root):
     assert_rows(trip_days(trips).select("pickup", "dropoff"), [(time.date(), None)] * 2)
 
 
+def test_nanoseconds_are_read_beside_microseconds(spark, root, lake_root):
+    times = [at("2021-03-14 02:30:00.000001"), at("1969-12-31 23:59:59.999999"), None]
+    write_parquet(root / "For-HireVehicle/2021/micros.parquet", "pickup_datetime timestamp_ntz", [(time,) for time in times])
+    nanos = pc.add(pa.array(times, pa.timestamp("ns")), pa.scalar(999, pa.duration("ns")))
+    pq.write_table(pa.table({"Pickup_DateTime": nanos}), root / "For-HireVehicle/2021/nanos.parquet")
+    trips = Lake(spark, lake_root).scan("For-HireVehicle")
+    assert_rows(trips.select("pickup_datetime"), [(time,) for time in times * 2])
+
+
 def test_a_time_column_that_one_file_leaves_empty_stays_a_time(spark, root):
     write_parquet(root / "For-HireVehicle/2015/a.parquet", "dropOff_datetime int", [(None,)])
     write_parquet(root / "For-HireVehicle/2018/a.parquet", "dropoff_datetime timestamp_ntz", [("2018-03-11 02:30",)])
