@@ -8,7 +8,7 @@ whatever further columns those include. An empty table stays empty throughout.
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.llm import exact_dedup, jaccard_join, language_id, mixing, packing
-from curbline.llm.frames import stored
+from curbline.llm.frames import steps, stored
 from curbline.llm.queries import TOKENIZER_FILE, plan_training_mix, read_documents, train_languages
 from curbline.llm.vocabularies import vocabulary_path
 
@@ -49,7 +49,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``<sf_dir>/documents.parquet`` and return the packed pieces."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    docs, (*earlier, (name, last_stage)) = read_documents(spark, sf_dir), STAGES
+    with steps(spark, "corpus") as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), name)

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.arrays import run_starts, scrambled
-from curbline.llm.components import smallest_connected
 from curbline.llm.frames import steps, stored
-from curbline.llm.linking import BLOCK_NODES, assign_blocks, verified_classes
+from curbline.llm.linking import BLOCK_NODES, assign_blocks, smallest_connected, verified_classes
 from curbline.sources.workspace import Store
 
 _CUT_QUANTILES = np.array([0.5, 0.4, 0.6, 0.3, 0.7, 0.15, 0.85])

@@ -161,11 +161,11 @@ def _digest() -> Column:
 
 
 def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join on ``digest`` and ``doc_id``, which spreads the copies of a text, and fold repeated rows in the same shuffle."""
+    """Fold repeated rows and join, in one shuffle on ``digest`` and ``doc_id``, which spreads the copies of a text."""
     key = F.concat("digest", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     left, right = (side.withColumn("key", key).drop("digest", "doc_id") for side in (rows, wanted))
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return left.join(right, "key").withColumn("place", place).where(F.col("place") == 1).drop("key", "place")
+    return left.withColumn("place", place).where(F.col("place") == 1).join(right, "key").drop("key", "place")
 
 
 def _search(docs: DataFrame, forest: MinHashForest, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.components import component_roots, smallest_connected
+from curbline.operators.graphs import component_roots
 from curbline.sources.workspace import Store
 
 BLOCK_NODES = 256
@@ -31,7 +31,8 @@ def assign_blocks(cells: DataFrame, nodes: DataFrame, block_nodes: int, store: S
 
     ``nodes`` gives the ``bytes`` of each item and a ``digest`` that orders the items in the same way in every run.
     """
-    members = store(cells.select("cell", "node").join(nodes.select("node", "bytes", _order()), "node"))
+    ordered = nodes.select("node", "bytes", F.xxhash64("digest").alias("order"))
+    members = store(cells.select("cell", "node").join(ordered, "node"))
     firsts = store(members.groupBy("cell").agg(F.min("order").alias("group"), F.count("*").alias("size")))
     joined = members.join(firsts.where(F.col("size") > 1), "cell")
     grouped = store(joined.select("group", "node", "order", "bytes").distinct())
@@ -73,10 +74,14 @@ def verified_classes(
         .join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(component_roots(tallies, store), "node", "left")
     )
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    claim = F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "digest")
-    facts = store(facts.select("digest", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"), claim.alias("claim")))
-    names = store(facts.groupBy("root").agg(F.min("claim").alias("name"), F.count("*").alias("size")).where("size > 1"))
+    described = {
+        "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
+        "root": F.coalesce("root", "node"),
+        "claim": F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "digest"),
+    }
+    facts = store(facts.withColumns(described).select("digest", *described))
+    classes = facts.groupBy("root").agg(F.min("claim").alias("name"), F.count("*").alias("size"))
+    names = store(classes.where(F.col("size") > 1))
     name = F.coalesce("name", "claim")
     named = facts.join(names, "root", "left")
     return named.select("digest", "n_links", name.first_id.alias("class_id"), name.digest.alias("class_digest"))
@@ -99,8 +104,15 @@ def shared_elements(sets: np.ndarray, elements: np.ndarray, size: int, left: sli
     return counts
 
 
-def _order():
-    return F.xxhash64("digest").alias("order")
+def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside one task: for each of ``size`` items, the smallest one that the links ``left`` to ``right`` reach."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
@@ -118,7 +130,9 @@ def _tiles(placed: DataFrame) -> DataFrame:
     )
 
 
-def _links(tile: pa.Table, similarity: Similarity, threshold: float) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def _links(
+    tile: pa.Table, similarity: Similarity, threshold: float
+) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """The tile in block order, the rows at the two ends of each link that belongs to it, and their similarities."""
     tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     low, high, blocks = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["block"].to_numpy()

@@ -1,17 +1,15 @@
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from curbline.llm import jaccard_join, queries
-from curbline.llm.components import component_roots
-from curbline.llm.frames import steps
 from curbline.llm.jaccard_join import MinHashForest
 from tests.llm.corpus import documents, edited, linked_classes, prose
-from tests.support import assert_rows, frame, table_rows
+from tests.support import assert_rows, table_rows
 
 
 def plain_links(texts: list[str | None]) -> dict[tuple[int, int], float]:
@@ -82,14 +80,6 @@ def test_a_higher_recall_shortens_the_prefixes():
         MinHashForest(trees=2)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
-    chain = random.Random(1).sample(range(1000), 200)
-    links = [*pairwise(chain), *[(5000, 2000 + leaf) for leaf in range(100)], (7000, 7000)]
-    expected = [(node, min(own)) for own in (chain, [5000, *range(2000, 2100)]) for node in own if node != min(own)]
-    with steps(spark, "test") as store:
-        assert_rows(component_roots(frame(spark, "node bigint, other bigint", links), store), expected)
-
-
 def test_empty_table(spark):
     assert jaccard_join.near_duplicate_classes(documents(spark, [])).collect() == []
 
