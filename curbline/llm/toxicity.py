@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.arrays import ASCII_NON_ALPHANUMERIC, bounds_of, numbers_in, owners_of, slices, split_words
@@ -42,6 +42,9 @@ STEM_LENGTHS = (4, 5, 7)
 MINED_LEXICONS = 6
 MAX_VOTERS = 20
 
+# Near copies of one toxic text make all of its rare words look telling, so a text may propose only so many terms.
+_TERMS_PER_TEXT = 100
+
 _TERMS_SCHEMA = "term string, texts long, uses long, toxic_texts array<long>"
 _CUES_SCHEMA = "doc_id long, text_hash long, votes long, cues array<int>"
 
@@ -93,16 +96,12 @@ def known_labels(labels: DataFrame, most: int) -> DataFrame:
     return stored(single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "known-labels")
 
 
-def mine_voters(docs: DataFrame, known: DataFrame, max_terms: int = 2000, min_precision: float = 0.8) -> Voters:
-    """The written voters, and lexicons of terms that occur almost only in the toxic texts of ``known_labels``."""
+def mine_voters(docs: DataFrame, known: DataFrame, max_terms: int = 2000, min_precision: float = 0.66) -> Voters:
+    """The written voters, and lexicons of terms that occur mostly in the toxic texts of ``known_labels``."""
     examples = texts_of(docs).join(F.broadcast(known), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
     with steps(docs.sparkSession, "toxic-terms") as store:
         listed = store(examples.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_list_terms, _TERMS_SCHEMA))
-        totals = listed.groupBy("term").agg(
-            F.sum(F.size("toxic_texts")).alias("toxic"), F.sum("texts").alias("texts"), F.sum("uses").alias("uses")
-        )
-        telling = totals.where((F.col("toxic") >= 2) & (F.col("toxic") >= min_precision * F.col("texts")))
-        best = store(telling.orderBy(F.desc("toxic"), F.desc("uses"), "term").limit(max_terms).select("term", "uses"))
+        best = store(_telling_terms(listed, max_terms, min_precision))
         found_in = listed.drop("uses").join(F.broadcast(best), "term").groupBy("term", "uses")
         candidates = found_in.agg(F.flatten(F.collect_list("toxic_texts")).alias("toxic_texts")).toArrow()
     covers = _covers(candidates.sort_by([("uses", "descending"), ("term", "descending")]))
@@ -199,6 +198,25 @@ def _list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns).filter(texts > 0)
 
 
+def _telling_terms(listed: DataFrame, most: int, min_precision: float) -> DataFrame:
+    """Of the terms that are precise enough, the ``most`` that occur in most toxic texts, with their ``uses``."""
+    totals = listed.groupBy("term").agg(
+        F.sum(F.size("toxic_texts")).alias("toxic"),
+        F.sum("texts").alias("texts"),
+        F.sum("uses").alias("uses"),
+        F.min(F.array_min("toxic_texts")).alias("proposer"),
+    )
+    best_first = F.desc("toxic"), F.desc("uses"), "term"
+    return (
+        totals.where((F.col("toxic") >= 2) & (F.col("toxic") >= min_precision * F.col("texts")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("proposer").orderBy(*best_first)))
+        .where(F.col("place") <= _TERMS_PER_TEXT)
+        .orderBy(*best_first)
+        .limit(most)
+        .select("term", "uses")
+    )
+
+
 def _covers(candidates: pa.Table, least_gain: int = 3) -> Iterator[list[str]]:
     """Lexicons without a common term, each of which explains the toxic texts on its own, as far as it can.
 

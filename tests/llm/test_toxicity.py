@@ -31,6 +31,13 @@ def test_lexicons_are_mined_from_few_labels_and_odd_rows_are_scored(spark):
     assert [row.doc_id for row in scores if (row.score >= 0.3) != ((row.doc_id or 0) % 5 == 0)] == []
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_terms(spark):
+    rant = prose("rant", 3000, "bb")
+    rows = corpus(lambda _: "wibbet")[:50] + [(1000 + 5 * number, f"{rant} {number}") for number in range(30)]
+    known = toxicity.known_labels(frame(spark, LABELS, [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows]), 100)
+    assert "wibbet" in toxicity.mine_voters(documents(spark, rows), known).terms
+
+
 def test_written_voters_need_no_labels(spark):
     abuse = ["shut up, you idiot", "you're such a joke, scum", "vile moron", "bullsh1t, drop dead loser"]
     scores = toxicity.score_toxicity(documents(spark, corpus(lambda n: abuse[n % 4])), frame(spark, LABELS, []))
