@@ -52,9 +52,10 @@ class ProjectionForest:
     def descend(
         self, unit: np.ndarray, branch: int, cuts: dict[int, float], grow_above: float = math.inf
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """The name and rows of each leaf below a branch. Place 1 is the branch, and ``2p`` and ``2p + 1`` lie below ``p``.
+        """The name and rows of each leaf below a branch.
 
-        A place that has no cut yet and more than ``grow_above`` rows gets one, in ``cuts``, if any is worth making.
+        Place 1 is the branch, and ``2p`` and ``2p + 1`` lie below ``p``. A place that has no cut yet and more than
+        ``grow_above`` rows gets one, in ``cuts``, if any is worth making.
         """
         margin = self.spill * math.sqrt(2 - 2 * self.threshold)
         waiting = [(1, np.arange(len(unit)))]
@@ -76,7 +77,7 @@ class ProjectionForest:
 def near_duplicate_vectors(vectors: DataFrame, forest: ProjectionForest = ProjectionForest()) -> DataFrame:
     """For each row with ``vec_id``, ``embedding`` and ``label``: ``vec_id``, ``n_links`` and ``component_id``.
 
-    Rows link if they have the same label and length and a cosine of at least the threshold. ``n_links`` counts the other
+    Rows link if they have the same label and length and a cosine of at least the threshold. ``n_links`` counts the
     rows that are linked directly, and ``component_id`` is the smallest id that links reach, or null if all are null.
     A row links with nothing if its label is null, or if its vector is null, empty or zero or has a null or non-finite
     component. Ids may be null or repeated, every row counts on its own, and an empty table gives an empty result.
@@ -84,9 +85,10 @@ def near_duplicate_vectors(vectors: DataFrame, forest: ProjectionForest = Projec
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").alias("item"))
     rows = rows.withColumn("digest", F.when(_is_usable(), _digest()))
     with steps(vectors.sparkSession, "projections") as store:
-        distinct = rows.dropna(subset="digest").groupBy("digest").agg(
-            F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), *(F.first(x).alias(x) for x in ("label", "item"))
-        )
+        facts = {
+            "copies": F.count("*"), "first_id": F.min("vec_id"), "label": F.first("label"), "item": F.first("item")
+        }
+        distinct = rows.dropna(subset="digest").groupBy("digest").agg(*(facts[name].alias(name) for name in facts))
         nodes = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "bytes": 8 * F.size("item")}))
         places = assign_blocks(_cells(nodes, forest, store), nodes, forest.block_vectors, store)
         classes = store(verified_classes(nodes.join(places, "node"), nodes, cosines, forest.threshold, store))
@@ -155,7 +157,8 @@ def _sampled_cuts(members: DataFrame, forest: ProjectionForest) -> DataFrame:
         return fitted.slice(0, int(len(leaves) > 1))
 
     sample = members.where(F.pmod(F.xxhash64("branch", "order"), "count") < forest.task_vectors)
-    return sample.select("branch", "count", "item").groupBy("branch").applyInArrow(fit, "branch long, cuts map<long, double>")
+    branches = sample.select("branch", "count", "item").groupBy("branch")
+    return branches.applyInArrow(fit, "branch long, cuts map<long, double>")
 
 
 def _routed(members: DataFrame, forest: ProjectionForest) -> DataFrame:

@@ -120,8 +120,8 @@ def near_duplicate_classes(docs: DataFrame, forest: MinHashForest = MinHashFores
     """For each row of ``docs``: ``doc_id``, ``class_id`` and ``n_links``, the number of other rows that are similar.
 
     ``class_id`` is the smallest id that links reach, or null if they reach only null ids. A similarity that equals the
-    threshold links. Texts of any length are read whole, and null, empty and blank ones are all alike. Ids may be null or
-    repeated, every row counts on its own, and an empty table gives an empty result.
+    threshold links. Texts of any length are read whole, and null, empty and blank ones are all alike. Ids may be null
+    or repeated, every row counts on its own, and an empty table gives an empty result.
     """
     with steps(docs.sparkSession, "jaccard") as store:
         rows, nodes, placed = _search(docs, forest, store)
@@ -130,7 +130,7 @@ def near_duplicate_classes(docs: DataFrame, forest: MinHashForest = MinHashFores
 
 
 def similar_pairs(docs: DataFrame, forest: MinHashForest = MinHashForest()) -> DataFrame:
-    """Each link between two different texts once: the smallest ids of both, ``doc_id`` and ``other_id``, and ``jaccard``."""
+    """Each link between different texts once: their smallest ids, ``doc_id`` and ``other_id``, and ``jaccard``."""
     with steps(docs.sparkSession, "jaccard") as store:
         _, nodes, placed = _search(docs, forest, store)
         ids = nodes.select("node", "first_id")
@@ -146,8 +146,8 @@ def drop_near_copies(docs: DataFrame, forest: MinHashForest = MinHashForest()) -
     with steps(docs.sparkSession, "jaccard") as store:
         _, nodes, placed = _search(docs, forest, store)
         classes = verified_classes(placed, nodes, forest.similarities, forest.threshold, store)
-        heads = classes.where(F.col("digest") == F.col("class_digest")).select("digest", F.col("class_id").alias("doc_id"))
-        heads = stored(heads, "class-heads")
+        heads = classes.where(F.col("digest") == F.col("class_digest"))
+        heads = stored(heads.select("digest", F.col("class_id").alias("doc_id")), "class-heads")
     rows = docs.select(_digest(), F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("doc"))
     return _one_row_each(rows, heads).select("doc.*")
 
@@ -177,16 +177,18 @@ def _search(docs: DataFrame, forest: MinHashForest, store: Store) -> tuple[DataF
 
     texts = texts_of(docs).select("doc_id", _digest(), F.octet_length("text").alias("bytes"), "text")
     rows = store(texts.mapInArrow(sign, "doc_id long, digest binary, bytes int, signature binary"))
-    distinct = rows.groupBy("digest", "bytes", "signature").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    distinct = rows.groupBy("digest", "bytes", "signature").agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+    )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
     places = assign_blocks(_subtrees(nodes, forest, store), nodes, forest.block_texts, store)
-    wanted = store(nodes.join(places, "node").select("digest", F.col("first_id").alias("doc_id"), "node", "copies", "places"))
+    wanted = store(nodes.join(places, "node").selectExpr("digest", "first_id AS doc_id", "node", "copies", "places"))
     placed = _one_row_each(texts.select("digest", "doc_id", F.col("text").alias("item")), wanted)
     return rows.select("doc_id", "digest"), nodes, placed
 
 
 def _subtrees(nodes: DataFrame, forest: MinHashForest, store: Store) -> DataFrame:
-    """The subtree, as ``cell``, that each ``node`` takes in each tree. Most subtrees with a single text are left out."""
+    """The subtree, as ``cell``, that each ``node`` takes in each tree. Most with a single text are left out."""
     path_bytes = _LEVEL_BYTES * forest.long_depth
 
     def under(depth: Column | int) -> Column:
@@ -204,6 +206,7 @@ def _subtrees(nodes: DataFrame, forest: MinHashForest, store: Store) -> DataFram
     depths = F.explode(F.sequence(F.lit(forest.short_depth), F.lit(forest.long_depth)))
     needed = crowded.where(F.col("crowded_trees") > forest.spare_trees).withColumn("depth", depths)
     deeper = store(needed.select("node", "tree", "depth", under(F.col("depth"))))
-    usable = deeper.join(store(deeper.groupBy("cell").count()), "cell").where(is_small | (F.col("depth") == forest.long_depth))
+    measured = deeper.join(store(deeper.groupBy("cell").count()), "cell")
+    usable = measured.where(is_small | (F.col("depth") == forest.long_depth))
     chosen = usable.groupBy("node", "tree").agg(F.min_by("cell", "depth").alias("cell"))
     return shared.where(is_small).select("cell", "node").union(chosen.select("cell", "node"))

@@ -75,13 +75,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score 0. A tie goes to the language that sorts first. Ids are only passed on, so they may be null or repeated,
     and an empty table gives an empty result.
     """
-    return texts_of(docs).select("doc_id", _language(docs.sparkSession, model).alias("guess")).select("doc_id", "guess.*")
+    return texts_of(docs).withColumn("guess", _language(docs.sparkSession, model)).select("doc_id", "guess.*")
 
 
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, that are in a ``wanted`` language (by default any) with at least ``min_score``."""
+    """The whole rows that are in a ``wanted`` language (by default any) with at least ``min_score``."""
     rows = docs.select(F.struct("*").alias("doc"), _language(docs.sparkSession, model).alias("guess"))
     accepted = F.col("guess.lang_pred").isin(list(model.languages if wanted is None else wanted))
     return rows.where(accepted & (F.col("guess.score") >= min_score)).select("doc.*")
@@ -185,7 +185,8 @@ def _language(spark: SparkSession, model: LanguageModel) -> Column:
         logits = SparseRows(rows.bounds, columns.take(rows.columns), rows.values).times(weights) + intercepts
         chances, has_letter = softmax(logits / temperature), _has_letter(texts)
         best = pc.if_else(has_letter, languages.take(chances.argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(has_letter, chances.max(axis=1), 0.0)], ["lang_pred", "score"])
+        score = pc.if_else(has_letter, chances.max(axis=1), 0.0)
+        return pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
 
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:

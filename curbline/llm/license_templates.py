@@ -37,10 +37,14 @@ NOTICES = (
     Template("cc0-1.0", "[CC0 1.0] Universal"),
     Template("epl", "made available under the terms of the [Eclipse Public License]"),
     Template("gpl-2.0", "GNU [General Public License], [version 2]"),
-    Template("gpl-2.0", "GNU [General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Template(
+        "gpl-2.0", "GNU [General Public License] as published by the Free Software Foundation; either [version 2]"
+    ),
     Template("gpl-2.0", "[SPDX-License-Identifier: GPL-2.0]"),
     Template("gpl-3.0", "GNU [General Public License], [version 3]"),
-    Template("gpl-3.0", "GNU [General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Template(
+        "gpl-3.0", "GNU [General Public License] as published by the Free Software Foundation, either [version 3]"
+    ),
     Template("gpl-3.0", "[SPDX-License-Identifier: GPL-3.0]"),
     Template(
         "isc",

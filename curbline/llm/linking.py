@@ -27,7 +27,7 @@ _TILE = ["group", "low", "high"]
 
 
 def assign_blocks(cells: DataFrame, nodes: DataFrame, block_nodes: int, store: Store) -> DataFrame:
-    """Per ``node`` of ``cells``, its ``places``: a ``group``, its ``block`` there, and the group's number of ``blocks``.
+    """Per ``node`` of ``cells``, its ``places``: a ``group``, its ``block`` there, and the number of ``blocks``.
 
     ``nodes`` gives the ``bytes`` of each item and a ``digest`` that orders the items in the same way in every run.
     """
@@ -43,7 +43,7 @@ def assign_blocks(cells: DataFrame, nodes: DataFrame, block_nodes: int, store: S
 
 
 def verified_pairs(placed: DataFrame, similarity: Similarity, threshold: float) -> DataFrame:
-    """Every link once, as ``node``, ``other`` and ``similarity``, given ``node``, ``copies``, ``places`` and ``item``."""
+    """Every link once, as ``node, other, similarity``, given ``node, copies, places, item``."""
 
     def list_links(tile: pa.Table) -> pa.Table:
         tile, left, right, values = _links(tile, similarity, threshold)

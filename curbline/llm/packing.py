@@ -106,7 +106,7 @@ def pack(
         settled.append(repacked.where(~F.col("open")))
         climbing, last_node = repacked.where("open"), last_node // fan_in or None
 
-    moves = reduce(DataFrame.unionByName, settled, climbing).select("bin", "sequence_id", F.col("offset").alias("shift"))
+    moves = reduce(DataFrame.unionByName, settled, climbing).selectExpr("bin", "sequence_id", "`offset` AS shift")
     moved = waiting.join(moves, "bin").withColumn("offset", F.col("offset") + F.col("shift"))
     columns = ["piece.*", "sequence_id", "offset"]
     return placed.where(~F.col("open")).select(columns).union(moved.select(columns))

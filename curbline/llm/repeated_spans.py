@@ -32,10 +32,9 @@ from curbline.sources.workspace import Store
 DEPTH = 400
 
 _OWNER = ["doc_id", "owner"]
+_SPAN_SCHEMA = "doc_id long, owner long, start long, end long"
 # A run is the bytes ``text`` from ``start`` to ``end`` of its document, with the anchor ``anchor`` bytes into them.
 # Once a run is known to be repeated as a whole, it has no bucket and no bytes.
-_RUN_COLUMNS = [*_OWNER, "start", "end", "bucket", "anchor", "text"]
-_SPAN_SCHEMA = "doc_id long, owner long, start long, end long"
 _RUN_SCHEMA = _SPAN_SCHEMA + ", bucket long, anchor long, text binary"
 _REMEMBERED_RUNS = 50_000
 
@@ -56,12 +55,12 @@ def remove_repeats(docs: DataFrame, depth: int = DEPTH, bucket_runs: int = 1024)
     texts = texts_of(docs).select("doc_id", F.xxhash64("doc_id", "text").alias("owner"), F.col("text").cast("binary"))
     with steps(docs.sparkSession, "suffixes") as store:
         found = _repeated_stretches(texts, depth, bucket_runs, store)
-        listed = found.groupBy(*_OWNER).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        listed = found.groupBy(*_OWNER).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         spans = stored(listed.withColumn("spans", _maximal(F.col("spans"))), "repeated-spans")
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     marked = join_matching_nulls(texts, spans, _OWNER, "left").withColumn("spans", F.coalesce("spans", no_spans))
-    size = F.octet_length("text").cast("long")
-    return marked.select("doc_id", size.alias("n_bytes"), "spans", _without(F.col("text"), F.col("spans")).alias("kept"))
+    size, kept = F.octet_length("text").cast("long"), _without(F.col("text"), F.col("spans"))
+    return marked.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
 def equal_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
@@ -100,7 +99,8 @@ def anchored_runs(texts: pa.Array, depth: int, width: int) -> dict[str, np.ndarr
         changes = run_starts(anchors)
         changes[edges[(edges >= 0) & (edges < len(anchors))]] = True
         firsts = np.flatnonzero(changes)
-        blocks.append(np.stack([base + firsts, base + np.append(firsts[1:], len(anchors)) - 1 + depth, anchors[firsts]]))
+        lasts = np.append(firsts[1:], len(anchors)) - 1
+        blocks.append(np.stack([base + firsts, base + lasts + depth, anchors[firsts]]))
     runs = np.concatenate(blocks, axis=1)
     rows = np.searchsorted(bounds, runs[0], "right") - 1
     inside = runs[1] <= bounds[rows + 1]
@@ -202,8 +202,12 @@ def _cut(batch: pa.RecordBatch, runs: dict[str, np.ndarray], seen: dict[bytes, i
         pieces.append(piece if times <= 2 else None)
     text, base = pa.array(pieces, pa.binary()), batch["start"].to_numpy()[rows]
     bucket = pc.if_else(text.is_valid(), runs["bucket"], None)
-    owners = [batch[name].take(rows) for name in _OWNER]
-    return pa.record_batch([*owners, base + runs["start"], base + runs["end"], bucket, runs["anchor"], text], _RUN_COLUMNS)
+    place = _stretches(batch, rows, base + runs["start"], base + runs["end"])
+    return pa.record_batch(place | {"bucket": bucket, "anchor": runs["anchor"], "text": text})
+
+
+def _stretches(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
+    return {name: batch[name].take(rows) for name in _OWNER} | {"start": starts, "end": ends}
 
 
 def _sort_buckets(runs: DataFrame, depth: int) -> DataFrame:
@@ -211,19 +215,25 @@ def _sort_buckets(runs: DataFrame, depth: int) -> DataFrame:
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(slices(batches, 1 << 17)):
-            data, bounds = byte_view(batch["text"])
-            windows = np.diff(bounds) - depth + 1
-            starts = ranges(bounds[:-1], windows)
-            anchors = np.cumsum(run_starts(batch["bucket"].to_numpy())) * depth + bounds[:-1] + batch["anchor"].to_numpy()
-            repeated = np.sort(equal_windows(data, starts, np.repeat(anchors, windows) - starts, depth))
-            rows = np.searchsorted(bounds, repeated, "right") - 1
-            firsts = np.flatnonzero(run_starts(repeated - np.arange(len(repeated))) | run_starts(rows))
-            rows = rows[firsts]
-            start = batch["start"].to_numpy()[rows] + repeated[firsts] - bounds[rows]
-            end = start + np.diff(firsts, append=len(repeated)) - 1 + depth
-            yield pa.record_batch([*(batch[name].take(rows) for name in _OWNER), start, end], _RUN_COLUMNS[:4])
+            rows, offsets, lengths = _repeats_within(batch, depth)
+            start = batch["start"].to_numpy()[rows] + offsets
+            yield pa.record_batch(_stretches(batch, rows, start, start + lengths))
+
+    return runs.drop("crowded").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, _SPAN_SCHEMA)
 
-    return runs.select(_RUN_COLUMNS).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, _SPAN_SCHEMA)
+
+def _repeats_within(runs: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, offset and length of each stretch of repeated windows among the runs of some whole buckets."""
+    data, bounds = byte_view(runs["text"])
+    windows = np.diff(bounds) - depth + 1
+    starts = ranges(bounds[:-1], windows)
+    # The digits so far are a window's bucket and the place of the anchor in it.
+    anchors = np.cumsum(run_starts(runs["bucket"].to_numpy())) * depth + runs["anchor"].to_numpy()
+    repeated = np.sort(equal_windows(data, starts, np.repeat(anchors + bounds[:-1], windows) - starts, depth))
+
+    rows = np.searchsorted(bounds, repeated, "right") - 1
+    firsts = np.flatnonzero(run_starts(repeated - np.arange(len(repeated))) | run_starts(rows))
+    return rows[firsts], repeated[firsts] - bounds[rows[firsts]], np.diff(firsts, append=len(repeated)) - 1 + depth
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +251,7 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _maximal(stretches: Column) -> Column:
-    """Merge sorted stretches that touch or overlap. They share no window, so their ends are sorted too."""
+    """Merge sorted stretches that touch or overlap. None reaches past a gap, so comparing neighbours is enough."""
     opening = F.filter(stretches, lambda own, at: F.coalesce(own.start > F.get(stretches, at - 1).end, F.lit(True)))
     closing = F.filter(stretches, lambda own, at: F.coalesce(own.end < F.get(stretches, at + 1).start, F.lit(True)))
     return F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
@@ -250,5 +260,9 @@ def _maximal(stretches: Column) -> Column:
 def _without(text: Column, spans: Column) -> Column:
     """The bytes between the spans. Casts between binary and string keep the bytes, valid UTF-8 or not."""
     starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.octet_length(text).cast("long"))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+
+    def gaps(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+
+    # Bound to a lambda's variable, the bytes are copied out of the row once instead of once per gap.
+    return F.array_join(F.transform(F.array(text), gaps)[0], "").cast("binary")

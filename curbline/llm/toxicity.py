@@ -138,10 +138,12 @@ def find_cues(docs: DataFrame, voters: Voters) -> DataFrame:
     return texts_of(docs).withColumn("text_hash", F.xxhash64("text")).mapInArrow(read, _CUES_SCHEMA)
 
 
-def train_toxicity_model(cues: DataFrame, known: DataFrame, voters: Voters, max_examples: int = 20_000) -> ToxicityModel:
+def train_toxicity_model(
+    cues: DataFrame, known: DataFrame, voters: Voters, max_examples: int = 20_000
+) -> ToxicityModel:
     """Fit the label model to the votes of all rows, and the classifier to at most ``max_examples`` distinct texts."""
-    label = F.col("toxic")
-    counts = [F.count_if(case).alias(name) for name, case in {"open": label.isNull(), "no": ~label, "yes": label}.items()]
+    cases = {"open": F.col("toxic").isNull(), "no": ~F.col("toxic"), "yes": F.col("toxic")}
+    counts = [F.count_if(case).alias(name) for name, case in cases.items()]
     tally = cues.join(F.broadcast(known), "doc_id", "left").groupBy("votes").agg(*counts).toArrow().sort_by("votes")
     labelled = np.column_stack([tally["no"].to_numpy(), tally["yes"].to_numpy()])
     label_model = fit_label_model(_unpacked(tally["votes"], voters), tally["open"].to_numpy(), labelled)

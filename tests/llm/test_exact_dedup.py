@@ -47,7 +47,9 @@ def test_winners_keep_all_their_columns(spark, counters):
 
 def test_summaries_miss_no_frequent_value(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    value = F.when(F.col("id") % 9 == 0, "spread").when(F.col("id") < 330, "early").otherwise(F.col("id").cast("string"))
+    value = F.when(F.col("id") % 9 == 0, "spread").when(F.col("id") < 330, "early").otherwise(
+        F.col("id").cast("string")
+    )
     digests = spark.range(0, 3000, 1, 3).select(value.cast("binary").alias("digest"))
     found = {row.digest for row in exact_dedup.frequent_candidates(digests, 10).collect()}
     assert len(found) <= 10 and {b"spread", b"early"} <= found

@@ -27,8 +27,8 @@ def plain_links(texts: list[str | None]) -> dict[tuple[int, int], float]:
 
 
 def awkward_rows() -> list[tuple]:
-    base, boilerplate, chain, long = prose("base", 150), prose("plate", 60), prose("chain", 300).split(), prose(0, 60_000)
-    tie = prose("tie", 54).split()
+    base, boilerplate, long = prose("base", 150), prose("plate", 60), prose(0, 60_000)
+    chain, tie = prose("chain", 300).split(), prose("tie", 54).split()
     texts = [
         *[None, "", " \n", "Few words", "few\twords", "few words more", long, edited(long, 50, 0)],
         *[" ".join(tie), " ".join(tie[:44]), " ".join(tie[11:])],
@@ -40,7 +40,9 @@ def awkward_rows() -> list[tuple]:
     return [*rows, (900, "twice"), (900, "twice"), (900, "other"), (None, base), (None, "nameless"), (None, "unnamed")]
 
 
-@pytest.mark.parametrize("forest", [MinHashForest(), MinHashForest(subtree_texts=3, block_texts=8)], ids=["usual", "crowded"])
+@pytest.mark.parametrize(
+    "forest", [MinHashForest(), MinHashForest(subtree_texts=3, block_texts=8)], ids=["usual", "crowded"]
+)
 def test_classes_and_links_equal_comparing_all_texts(spark, forest):
     ids, texts = zip(*awkward_rows())
     found = jaccard_join.near_duplicate_classes(documents(spark, zip(ids, texts)), forest)

@@ -67,7 +67,9 @@ def test_query_agrees_with_a_plain_search(spark, sample_dir):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
         ahead = [" ".join(words[at : at + 3]) + " " for at in range(len(words))]
         found = {at: label for at, own in enumerate(ahead) for label in phrases if own.startswith(phrases[label] + " ")}
-        return len(words), len(found), min(found, default=None), max(found, default=None), ",".join(sorted({*found.values()}))
+        return len(words), len(found), min(found, default=None), max(found, default=None), ",".join(
+            sorted({*found.values()})
+        )
 
     expected = [(row["doc_id"], *plain(row["text"] or "")) for row in table_rows(sample_dir, "documents")]
     assert_rows(queries.license_labels(spark, sample_dir).drop("labels", "score"), expected)

@@ -99,7 +99,9 @@ def test_empty_table(spark, tokenizer_file):
 
 def test_query_packs_the_corpus_tightly(spark, sample_dir, encoders):
     packed = queries.packed_pieces(spark, sample_dir)
-    pieces = plain_pieces(encoders[0], [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")], 2048)
+    pieces = plain_pieces(
+        encoders[0], [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")], 2048
+    )
     assert_rows(packed.drop("sequence_id", "offset"), [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
     fills = checked_fills(packed, 2048)
     assert len(fills) <= math.ceil(1.01 * sum(fills) / 2048)

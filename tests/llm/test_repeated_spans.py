@@ -38,7 +38,9 @@ def awkward_rows(depth: int) -> list[tuple]:
         prose("long", 30_000) + passage,
     ]
     twice, inner = prose("twice", 80), prose("inner", 70)
-    return [*enumerate(texts), (90, twice), (90, twice), (90, prose(90, 80)), (None, f"{inner}|{inner}"), (None, "none")]
+    return [
+        *enumerate(texts), (90, twice), (90, twice), (90, prose(90, 80)), (None, f"{inner}|{inner}"), (None, "none")
+    ]
 
 
 @pytest.mark.parametrize(("depth", "bucket_runs"), [(400, 1024), (400, 3), (21, 4)])

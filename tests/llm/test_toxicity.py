@@ -62,7 +62,9 @@ def test_label_model_recovers_accuracies_and_counts_an_echo_once():
     assert model.accuracies == pytest.approx([label[fired].mean() for fired in votes.T], abs=0.04)
     assert model.correlations[3, 5] > 0.95 and abs(model.correlations[0, 1]) < 0.1
     only_the_echo = np.array([[False, False, False, True, False, True]])
-    assert model.posterior(only_the_echo)[0] == pytest.approx(label[(votes == only_the_echo).all(axis=1)].mean(), abs=0.05)
+    assert model.posterior(only_the_echo)[0] == pytest.approx(
+        label[(votes == only_the_echo).all(axis=1)].mean(), abs=0.05
+    )
 
 
 def test_query_finds_held_out_documents_without_their_labels(spark, sample_dir, tmp_path):
