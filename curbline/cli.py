@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.jobs import crawl_lists, curation, daily_reports, profiling
+from curbline.jobs import compaction, crawl_lists, curation, daily_reports, profiling
 from curbline.jobs.backfill import backfill_reports
 from curbline.jobs.incremental_report import merge_new_files
 from curbline.jobs.reissues import ReissueJob
@@ -88,12 +88,12 @@ def backfill(
     years: Years = None,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Save the daily reports of all year folders that have none yet."""
+    """Save the daily reports of all year folders that have none yet or have changed."""
     return backfill_reports(spark, lake, services, years, output, stop_after=stop_after)
 
 
 def update_report(spark: SparkSession, lake: str, output: str, service: str = HIGH_VOLUME.name) -> DataFrame:
-    """Merge the monthly files that are new into a stored daily report."""
+    """Merge the monthly files that are new or changed into a stored daily report."""
     return merge_new_files(spark, lake, Lake(spark, lake).monthly_files(service), output).orderBy("pickup")
 
 
@@ -130,7 +130,17 @@ def unify(spark: SparkSession, lake: str, output: str) -> DataFrame:
 
 def validate(spark: SparkSession, lake: str, zones: str, output: str) -> DataFrame:
     """Split the high-volume trips into a clean table and a quarantine."""
-    return curation.save_validated_trips(scan(spark, lake, HIGH_VOLUME.name), spark.read.parquet(zones), output)
+    return curation.save_validated_trips(Lake(spark, lake).layouts(HIGH_VOLUME.name), spark.read.parquet(zones), output)
+
+
+def repair(spark: SparkSession, lake: str, output: str) -> DataFrame:
+    """Store the high-volume trips with typical distances in place of missing and impossible ones."""
+    return curation.save_repaired_trips(scan(spark, lake, HIGH_VOLUME.name), output)
+
+
+def compact(spark: SparkSession, lake: str, output: str, rows_per_file: int = compaction.ROWS_PER_FILE) -> DataFrame:
+    """Rewrite the high-volume trips as files in pickup order, with an index of their time ranges."""
+    return compaction.compact_by_time(scan(spark, lake, HIGH_VOLUME.name), output, rows_per_file).orderBy("file_number")
 
 
 def dedupe(spark: SparkSession, lake: str, output: str, service: str = HIGH_VOLUME.name) -> DataFrame:
@@ -160,11 +170,14 @@ def link_catalog(spark: SparkSession, pages: str, output: str) -> DataFrame:
     return crawl_lists.upsert_link_catalog(spark.read.parquet(pages), output)
 
 
-def watch(spark: SparkSession, stream: str, inbox: str, output: str, every: str | None = None) -> DataFrame:
-    """Run a streaming job over the files that arrive in a folder."""
+def watch(
+    spark: SparkSession, stream: str, inbox: str, output: str, every: str | None = None, service: str = FOR_HIRE.name
+) -> DataFrame:
+    """Run a streaming job over the files that arrive in a service's folder or, for the census, in a whole lake."""
     start, read = STREAMS[stream]
-    start(spark, inbox, output, every).awaitTermination()
-    return read(spark, output)
+    options = {"service": service} if stream == "distinct-trips" else {}
+    start(spark, inbox, output, every, **options).awaitTermination()
+    return read(spark, output, **options)
 
 
 def ingest_yellow(spark: SparkSession, inbox: str, zones: str, output: str, every: str | None = None) -> DataFrame:
@@ -176,7 +189,7 @@ def ingest_yellow(spark: SparkSession, inbox: str, zones: str, output: str, ever
 COMMANDS = (
     *(query, lay_out, scan, census, files, schemas),
     *(daily_report, weekday_profile, yearly_totals, backfill, update_report, reissue),
-    *(null_profile, calendar, normalize, unify, validate, dedupe, train),
+    *(null_profile, calendar, normalize, unify, validate, repair, dedupe, compact, train),
     *(manifest, pending, link_catalog, watch, ingest_yellow),
 )
 
@@ -200,6 +213,7 @@ ARGUMENTS = {
     "services": {"nargs": "+", "help": "service folders (default: all four)"},
     "years": {"type": year_range, "help": "a year or a range such as 2019-2024 (default: all)"},
     "stop_after": {"type": int, "help": "stop after this many year folders"},
+    "rows_per_file": {"type": int, "help": "most rows in one file (default: %(default)s)"},
     "downloads": {"help": "Parquet table of whole files with source_year, source_file and fetched_at"},
     "aliases": {"nargs": "+", "metavar": "COLUMN=FIELD", "help": "further names of the declared fields"},
     "zones": {"help": "Parquet table of the zones"},

@@ -1,6 +1,6 @@
 """Write the daily reports of a whole lake in a run that can be stopped and resumed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from curbline.operators.roles import trip_days
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.sources.csv_reports import CsvReport
 from curbline.sources.lake import Lake, Place, Services, Years
+from curbline.sources.tables import small_table
 
 _FOLDER = ("service", "source_year")
 _FOLDER_SCHEMA = "service string, source_year int"
@@ -20,6 +21,7 @@ LEDGER = StoredTable(
     "ledger",
     f"{_FOLDER_SCHEMA}, rows_read bigint, trip_count bigint, report_days bigint, first_day date, last_day date",
 )
+VERSIONS = StoredTable("folder_versions", f"{_FOLDER_SCHEMA}, version bigint")
 
 
 def backfill_reports(
@@ -31,26 +33,29 @@ def backfill_reports(
     folders_per_commit: int = 32,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Save a report for each wanted year folder that the ledger does not list yet, and return the ledger.
+    """Save a report for each wanted year folder that has none, or has changed since, and return the ledger.
 
     Folders are taken ``folders_per_commit`` at a time, which is the most work a failure can cost. They enter
     the ledger only after their reports are complete. ``stop_after`` ends the run after that many folders,
     for instance to fit a maintenance window; the next run takes up the rest.
     """
     lake, store = Lake(spark, lake_root), BatchStore(spark, output, "backfill")
-    finished = {Place(*folder) for folder in store.appended(LEDGER).select(*_FOLDER).collect()}
-    waiting = [folder for folder in lake.year_folders(services, years) if folder not in finished][:stop_after]
+    reported = {Place(*folder): version for *folder, version in store.latest(VERSIONS).collect()}
+    versions = lake.versions(lake.year_folders(services, years))
+    waiting = sorted(versions.items() - reported.items())[:stop_after]
     for start in range(0, len(waiting), folders_per_commit):
-        _report_on(waiting[start : start + folders_per_commit], lake, store, output)
-    return store.appended(LEDGER)
+        _report_on(dict(waiting[start : start + folders_per_commit]), lake, store, output)
+    return store.latest(LEDGER)
 
 
-def _report_on(folders: Sequence[Place], lake: Lake, store: BatchStore, output: str) -> None:
+def _report_on(versions: Mapping[Place, int], lake: Lake, store: BatchStore, output: str) -> None:
     batch = store.next_batch()
-    totals = store.write(batch, TOTALS, day_totals(trip_days(lake.layouts_in(folders)), _FOLDER))
-    covered = [(folder.service, folder.year) for folder in folders]
-    REPORTS.write(report_from_totals(totals, _FOLDER), output, covered)
-    store.write(batch, LEDGER, _ledger_entries(totals))
+    totals = store.write(batch, TOTALS, day_totals(trip_days(lake.layouts_in(list(versions))), _FOLDER))
+    REPORTS.write(report_from_totals(totals, _FOLDER), output, [folder[:2] for folder in versions])
+    covered = small_table(lake.spark, [(*folder[:2], version) for folder, version in versions.items()], VERSIONS.schema)
+    for table, entries in ((LEDGER, _ledger_entries(totals)), (VERSIONS, covered)):
+        others = store.latest(table).join(covered, list(_FOLDER), "left_anti")
+        store.write(batch, table, others.unionByName(entries).hint("rebalance"))
     store.commit(batch)
 
 

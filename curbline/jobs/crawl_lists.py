@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.operators import links
+from curbline.operators.frames import distinct_values
 from curbline.services import SERVICES, Service
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.sources.tables import save_table
+from curbline.sources.workspace import scratch_tables
 
 _CATALOG_JOB = "link_catalog"
+_BUCKETS = 4096
 
-CATALOG = StoredTable("links", links.CATALOG_SCHEMA)
-LOADED_PAGES = StoredTable("loaded_pages", "page_id bigint")
+CATALOG = StoredTable("links", f"{links.CATALOG_SCHEMA}, bucket int", sliced_by="bucket")
+LOADED_PAGES = StoredTable("loaded_pages", "page_id bigint, fetch_day int", sliced_by="fetch_day")
 
 
 def save_manifest(pages: DataFrame, output: str, services: Sequence[Service] = SERVICES) -> DataFrame:
@@ -31,19 +35,24 @@ def upsert_link_catalog(pages: DataFrame, output: str) -> DataFrame:
     """Merge a batch of snapshots into the stored catalogue of every link ever seen, and return the catalogue.
 
     Pages that were loaded before are skipped without being parsed. The catalogue and the record of loaded
-    pages change in one commit, so batches may come in any order, twice, or again after a failure.
+    pages change in one commit, so batches may come in any order, twice, or again after a failure. A batch
+    rewrites only the hash buckets of its own links.
     """
     store = BatchStore(pages.sparkSession, output, _CATALOG_JOB)
-    new_pages = pages.join(store.appended(LOADED_PAGES), "page_id", "left_anti")
+    dated = pages.withColumn("fetch_day", F.unix_date(F.col("fetched_at").cast("date")))
+    new_pages = dated.join(store.slices(LOADED_PAGES, distinct_values(dated, "fetch_day")), "page_id", "left_anti")
     if not new_pages.select("page_id").isEmpty():
-        batch = store.next_batch()
-        entries = store.latest(CATALOG).unionByName(links.catalog_entries(new_pages))
-        store.write(batch, CATALOG, links.merge_catalog(entries))
-        store.write(batch, LOADED_PAGES, new_pages)
+        batch, bucket = store.next_batch(), F.pmod(F.hash("year", "href"), _BUCKETS)
+        with scratch_tables(pages.sparkSession, "catalog") as keep:
+            entries = keep(links.merge_catalog(links.catalog_entries(new_pages)))
+            touched = distinct_values(entries, bucket)
+            merged = links.merge_catalog(store.slices(CATALOG, touched).drop("bucket").unionByName(entries))
+            store.write_slices(batch, CATALOG, merged.withColumn("bucket", bucket), replacing=touched)
+        store.write_slices(batch, LOADED_PAGES, new_pages.select(*LOADED_PAGES.columns))
         store.commit(batch)
     return read_link_catalog(pages.sparkSession, output)
 
 
 def read_link_catalog(spark: SparkSession, output: str) -> DataFrame:
     """The stored catalogue as of the last finished batch."""
-    return BatchStore(spark, output, _CATALOG_JOB).latest(CATALOG).drop("newest_page_id")
+    return BatchStore(spark, output, _CATALOG_JOB).slices(CATALOG).drop("newest_page_id", "bucket")

@@ -1,19 +1,19 @@
 """Turn raw trips into curated tables. Each job replaces its own tables under ``output`` when run again."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.layouts import HV_TRIPS
 from curbline.operators.duplicates import distinct_trips
-from curbline.operators.frames import union_all
 from curbline.operators.normalize import normalize
+from curbline.operators.repair import with_repaired_miles
 from curbline.operators.roles import unified_trips
 from curbline.operators.spatial import with_zones
-from curbline.operators.validation import VALID, with_hv_verdicts, require_columns
+from curbline.operators.validation import VALID, require_columns, with_hv_verdicts
 from curbline.services import YELLOW
-from curbline.session import concurrently
 from curbline.sources.lake import Lake, Years
 from curbline.sources.tables import save_table, save_years
 
@@ -30,25 +30,24 @@ def save_normalized_trips(
     return save_years(normalize(lake.layouts(YELLOW.name, found), aliases), output, "normalized_trips", found)
 
 
-def save_validated_trips(trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:
-    """Split high-volume trips into ``clean_trips`` and ``quarantine``, and count what the two tables hold.
+def save_validated_trips(layouts: Sequence[DataFrame], zones: DataFrame, output: str) -> DataFrame:
+    """Split high-volume trips into a clean table and a quarantine, and count what the two hold.
 
-    A missing or mistyped column stops the job before anything is written.
+    They are the folders ``outcome=clean`` and ``outcome=quarantine`` of ``validated_trips``, which one pass over the
+    trips writes. A missing or mistyped column in any of the stored layouts stops the job before anything is written.
     """
-    require_columns(trips, HV_TRIPS.schema)
-    checked, is_valid = with_hv_verdicts(trips, zones), F.col("verdict") == VALID
-    tables = {
-        "clean_trips": checked.where(is_valid).drop("verdict"),
-        "quarantine": checked.where(~is_valid).hint("rebalance", "source_year"),
-    }
-    clean, quarantine = concurrently(
-        trips.sparkSession, lambda name: save_table(tables[name], output, name, ["source_year"]), tables
-    )
-    return (
-        quarantine.unionByName(clean.withColumn("verdict", F.lit(VALID)))
-        .groupBy("source_year", "verdict")
-        .agg(F.count("*").alias("row_count"))
-    )
+    for trips in layouts:
+        require_columns(trips, HV_TRIPS.schema)
+    trips = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts)
+    outcome = F.when(F.col("verdict") == VALID, "clean").otherwise("quarantine")
+    checked = with_hv_verdicts(trips, zones).withColumn("outcome", outcome)
+    stored = save_table(checked, output, "validated_trips", ["outcome", "source_year"])
+    return stored.groupBy("source_year", "verdict").agg(F.count("*").alias("row_count"))
+
+
+def save_repaired_trips(trips: DataFrame, output: str) -> DataFrame:
+    """Store every high-volume trip with ``repaired_miles`` and ``miles_source`` added, and return the table."""
+    return save_table(with_repaired_miles(trips), output, "repaired_trips", ["source_year"])
 
 
 def save_distinct_trips(trips: DataFrame, output: str) -> DataFrame:
@@ -59,16 +58,14 @@ def save_distinct_trips(trips: DataFrame, output: str) -> DataFrame:
 def save_unified_trips(layouts: Sequence[DataFrame], output: str) -> DataFrame:
     """Store all services in one table, divided by service and the year in which each trip really began.
 
-    Trips that began in their folder's year are written where they are read. Only the few others are shuffled,
-    since every task would otherwise write tiny files for them. The job fails unless all rows read were stored.
+    The trips are scanned once and gathered by folder, since every task would otherwise write tiny files for its
+    stray dates. The job fails unless all rows read were stored.
     """
-    partitions, trips = ["service", "pickup_year"], unified_trips(layouts)
-    in_own_year = F.col("pickup_year").eqNullSafe(F.col("source_year"))
-    gathered = trips.where(in_own_year).union(trips.where(~in_own_year).hint("rebalance", *partitions))
-    stored = save_table(gathered, output, "unified_trips", partitions)
-    sides = [union_all(trips.select() for trips in layouts), stored]
-    rows_read, rows_written = concurrently(stored.sparkSession, lambda side: side.count(), sides)
-    if rows_read != rows_written:
+    partitions, trips, scan = ["service", "pickup_year"], unified_trips(layouts), Observation()
+    counted = trips.hint("rebalance", *partitions).observe(scan, F.count("*").alias("rows"))
+    stored = save_table(counted, output, "unified_trips", partitions)
+    # Tasks that ran twice can be counted twice, so a difference is confirmed by a count of its own.
+    if (rows_written := stored.count()) != scan.get.get("rows") and rows_written != (rows_read := trips.count()):
         raise RuntimeError(f"read {rows_read} trips but stored {rows_written}")
     return stored
 

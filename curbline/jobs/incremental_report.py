@@ -1,9 +1,10 @@
-"""Keep a daily report over all years current by reading only the monthly files that are new."""
+"""Keep a daily report over all years current by reading only the monthly files that are new or changed."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.layouts import PLACE_COLUMNS, PLACE_SCHEMA
 from curbline.operators.daily import REPORT_SCHEMA, TOTALS_SCHEMA, add_day_totals, day_totals, report_from_totals
 from curbline.operators.roles import trip_days
 from curbline.sources.batch_store import BatchStore, StoredTable
@@ -11,26 +12,30 @@ from curbline.sources.lake import Lake, Place
 from curbline.sources.tables import small_table
 
 _JOB = "incremental_report"
+_FILE_SCHEMA = f"service string, {PLACE_SCHEMA}"
 
-TOTALS = StoredTable("day_totals", TOTALS_SCHEMA)
+TOTALS = StoredTable("day_totals", f"{_FILE_SCHEMA}, {TOTALS_SCHEMA}")
 REPORT = StoredTable("report", REPORT_SCHEMA)
-LOADED_FILES = StoredTable("loaded_files", "service string, source_year int, source_file string")
+LOADED_FILES = StoredTable("loaded_files", f"{_FILE_SCHEMA}, version bigint")
 
 
 def merge_new_files(spark: SparkSession, lake_root: str, files: Iterable[Place], output: str) -> DataFrame:
-    """Add those of the lake's ``files`` that were not loaded before to the stored report, and return it.
+    """Add those of the lake's ``files`` that are new, or changed since they were loaded, to the report and return it.
 
-    The store keeps sums rather than means, also for days that have no pickup yet, so late rows correct
-    earlier days exactly. Sums, report and the record of loaded files change in one commit.
+    The store keeps sums per file and day rather than means, also for days that have no pickup yet. So late rows
+    correct earlier days exactly, and a replaced file takes back what it gave. Files that are not named stay in the
+    report. Sums, report and the record of loaded files change in one commit.
     """
-    store = BatchStore(spark, output, _JOB)
-    loaded = {Place(*file) for file in store.appended(LOADED_FILES).collect()}
-    if new_files := sorted(set(files) - loaded):
-        arrived = day_totals(trip_days(Lake(spark, lake_root).layouts_in(new_files)))
-        batch = store.next_batch()
-        totals = store.write(batch, TOTALS, add_day_totals(store.latest(TOTALS).unionByName(arrived)))
-        store.write(batch, REPORT, report_from_totals(totals))
-        store.write(batch, LOADED_FILES, small_table(spark, new_files, LOADED_FILES.schema).hint("rebalance"))
+    lake, store = Lake(spark, lake_root), BatchStore(spark, output, _JOB)
+    loaded = {Place(*file): version for *file, version in store.latest(LOADED_FILES).collect()}
+    versions = lake.versions(sorted(set(files)))
+    if changed := [file for file, version in versions.items() if loaded.get(file) != version]:
+        arrived = day_totals(trip_days(lake.layouts_in(changed)), PLACE_COLUMNS)
+        others = store.latest(TOTALS).join(small_table(spark, changed, _FILE_SCHEMA), list(PLACE_COLUMNS), "left_anti")
+        batch, record = store.next_batch(), [(*file, version) for file, version in (loaded | versions).items()]
+        totals = store.write(batch, TOTALS, others.unionByName(arrived).hint("rebalance"))
+        store.write(batch, REPORT, report_from_totals(add_day_totals(totals)))
+        store.write(batch, LOADED_FILES, small_table(spark, record, LOADED_FILES.schema).hint("rebalance"))
         store.commit(batch)
     return read_merged_report(spark, output)
 

@@ -1,9 +1,9 @@
 """Replace monthly files of the lake with newer downloads, and refresh only the yearly reports they touch.
 
-A ledger records the download that each replaced file now is. New files are first written aside and entered
-in the ledger as pending. Only then are they renamed into the lake, and they stay pending until the reports
-are refreshed, so whichever run comes next finishes an interrupted one. The files that they replace are kept
-under ``<lake>/_reissues``, where no scan sees them.
+A ledger in the lake, under ``_reissues/<service>`` where no scan sees it, records the download that each replaced
+file now is. New files are first written aside and entered in the ledger as pending. Only then are they renamed into
+the lake, so whichever run comes next finishes an interrupted one. The files that they replace are kept beside the
+ledger. Each output folder remembers which version of a year its report shows, and so notices any change.
 """
 
 import uuid
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.values import finite
-from curbline.operators.frames import without_nulls
+from curbline.operators.frames import distinct_values, without_nulls
 from curbline.operators.roles import trip_days
 from curbline.services import HIGH_VOLUME
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.sources.csv_reports import CsvReport
 from curbline.sources.lake import Lake, Place, Years
 from curbline.sources.lake_writer import write_monthly_files
+from curbline.sources.tables import small_table
 from curbline.sources.workspace import materialize
 
 _FILE = ["source_year", "source_file"]
@@ -26,6 +27,7 @@ _FILE = ["source_year", "source_file"]
 LEDGER = StoredTable(
     "file_versions", "source_year int, source_file string, fetched_at timestamp_ntz, pending_in string"
 )
+REPORTED = StoredTable("reported_versions", "source_year int, version bigint")
 REPORTS = CsvReport(
     "daily_with_reissues",
     "source_year int, pickup date, trip_count bigint, reissued_count bigint, average_miles double",
@@ -35,12 +37,13 @@ REPORTS = CsvReport(
 
 
 class ReissueJob:
-    """Looks after one service of a lake and the reports and ledger under ``output``."""
+    """Looks after one service of a lake and the reports under ``output``."""
 
     def __init__(self, spark: SparkSession, lake_root: str, output: str, service: str = HIGH_VOLUME.name):
         self._spark = spark
         self._lake = Lake(spark, lake_root)
-        self._store = BatchStore(spark, output, "reissues")
+        self._store = BatchStore(spark, f"{self._lake.root}/_reissues", service)
+        self._report_store = BatchStore(spark, output, "reissues")
         self._output = output
         self._service = service
 
@@ -50,9 +53,11 @@ class ReissueJob:
 
     def refresh_reports(self, years: Years = None) -> None:
         """Compute the reports of the wanted years anew from the lake."""
-        found = [folder.year for folder in self._lake.year_folders(self._service, years)]
-        report = _report(trip_days(self._lake.layouts(self._service, found)), self._store.latest(LEDGER))
-        REPORTS.write(report, self._output, covering=[(year,) for year in found])
+        versions = self._versions(years)
+        report = _report(trip_days(self._lake.layouts(self._service, list(versions))), self._store.latest(LEDGER))
+        REPORTS.write(report, self._output, covering=[(year,) for year in versions])
+        record = small_table(self._spark, (self._reported() | versions).items(), REPORTED.schema)
+        _commit(self._report_store, REPORTED, record)
 
     def apply(self, downloads: DataFrame) -> None:
         """Install the newest download of each file, unless the lake already has that one or a newer one.
@@ -62,6 +67,17 @@ class ReissueJob:
         self._finish_pending()
         self._stage(downloads)
         self._finish_pending()
+        reported = self._reported()
+        versions = self._versions({*reported, *distinct_values(self._store.latest(LEDGER), "source_year")})
+        if stale := [year for year, version in versions.items() if reported.get(year) != version]:
+            self.refresh_reports(stale)
+
+    def _versions(self, years: Years) -> dict[int, int]:
+        versions = self._lake.versions(self._lake.year_folders(self._service, years))
+        return {folder.year: version for folder, version in versions.items()}
+
+    def _reported(self) -> dict[int, int]:
+        return dict(self._report_store.latest(REPORTED).collect())
 
     def _stage(self, downloads: DataFrame) -> None:
         ledger = self._store.latest(LEDGER)
@@ -75,19 +91,18 @@ class ReissueJob:
         newer = materialize(newer, "newer-downloads")
         if newer.isEmpty():
             return
-        holding = f"_reissues/{uuid.uuid4().hex}"
+        holding = f"_reissues/{self._service}/{uuid.uuid4().hex}"
         rows = downloads.join(newer, newer.columns, "left_semi").drop("fetched_at")
         write_monthly_files(self._side_lake(holding, "new"), [rows.withColumn("service", F.lit(self._service))])
         entries = newer.withColumn("pending_in", F.lit(holding))
-        self._commit(ledger.join(newer, _FILE, "left_anti").unionByName(entries))
+        _commit(self._store, LEDGER, ledger.join(newer, _FILE, "left_anti").unionByName(entries))
 
     def _finish_pending(self) -> None:
         ledger = self._store.latest(LEDGER)
         if pending := without_nulls(ledger, "pending_in").collect():
             for file in pending:
                 self._install(Place(self._service, file.source_year, file.source_file), file.pending_in)
-            self.refresh_reports({file.source_year for file in pending})
-            self._commit(ledger.withColumn("pending_in", F.lit(None).cast("string")))
+            _commit(self._store, LEDGER, ledger.withColumn("pending_in", F.lit(None).cast("string")))
 
     def _install(self, place: Place, holding: str) -> None:
         filesystem, current = self._lake.filesystem, self._lake.path(place)
@@ -100,10 +115,11 @@ class ReissueJob:
     def _side_lake(self, holding: str, name: str) -> Lake:
         return Lake(self._spark, f"{self._lake.root}/{holding}/{name}")
 
-    def _commit(self, ledger: DataFrame) -> None:
-        batch = self._store.next_batch()
-        self._store.write(batch, LEDGER, ledger)
-        self._store.commit(batch)
+
+def _commit(store: BatchStore, table: StoredTable, rows: DataFrame) -> None:
+    batch = store.next_batch()
+    store.write(batch, table, rows.hint("rebalance"))
+    store.commit(batch)
 
 
 def _report(days: DataFrame, ledger: DataFrame) -> DataFrame:

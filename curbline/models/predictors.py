@@ -140,7 +140,9 @@ def _log_linear_formula(examples: DataFrame, target: str, terms: list[str], cate
     return f"exp(least(greatest({logarithm}, -700), 700))"
 
 
-def _linear_formula(estimator: Estimator, examples: DataFrame, label: str, terms: list[str], categories: list[str]) -> str:
+def _linear_formula(
+    estimator: Estimator, examples: DataFrame, label: str, terms: list[str], categories: list[str]
+) -> str:
     """Fit a factor for each term and an effect for every value, null included, of each of the ``categories``.
 
     An unseen value has no effect. Values go by their hash, so no data ends up in SQL.

@@ -48,18 +48,6 @@ def day_totals(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return add_day_totals(_spread_over_days(folded, keys), keys)
 
 
-def running_day_totals(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``day_totals`` as a single aggregation, which is all that a stream without a watermark allows."""
-    single_trips = days.withColumns(
-        {
-            "trips": F.lit(1),
-            "measured_trips": finite("miles").isNotNull().cast("int"),
-            "measured_miles": finite("miles"),
-        }
-    )
-    return add_day_totals(_spread_over_days(single_trips, keys), keys)
-
-
 def _spread_over_days(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     events = F.expr(
         """stack(3,
@@ -105,6 +93,18 @@ def miles_per_day(days: DataFrame) -> DataFrame:
     )
 
 
+def series_from_totals(totals: DataFrame) -> list[DataFrame]:
+    """Pickups, requests, drop-offs and mean miles as separate series, each with only the days that it has."""
+    measures = {
+        "trip_count": F.col("pickups"),
+        "request_count": F.col("requests"),
+        "drop_count": F.col("dropoffs"),
+        "average_miles": F.try_divide("measured_miles", "measured_trips"),
+    }
+    dated = totals.where(F.col("day").isNotNull()).withColumnRenamed("day", "pickup")
+    return [dated.where(value.isNotNull()).select("pickup", value.alias(name)) for name, value in measures.items()]
+
+
 def join_daily_series(first: DataFrame, *others: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Put series side by side on the days of the first; the others are null where they lack a day.
 

@@ -21,14 +21,17 @@ _FILE = ["source_year", "source_file"]
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """One row per trip, placed in the first file that held it, with its number of ``copies``.
 
-    Finding the first file makes this a sort-based aggregation. Time columns lead the sort: they settle nearly
-    every comparison at once, and they leave the result in time order, in which it compresses well.
+    The monthly files are numbered in order first. The least of a number, unlike that of a name, is found by hash
+    aggregation, which spares sorting whole rows on both sides of the shuffle.
     """
-    columns, types = data_columns(trips), dict(trips.dtypes)
+    columns, number = data_columns(trips), F.row_number().over(Window.orderBy(*_FILE))
+    files = materialize(trips.select(*_FILE).distinct().withColumn("file_number", number), "file-numbers")
     return (
-        trips.groupBy(*sorted(columns, key=lambda name: not types[name].startswith("timestamp")))
-        .agg(F.min(F.struct(*_FILE)).alias("first_file"), F.count("*").alias("copies"))
-        .select(*columns, "first_file.*", "copies")
+        trips.join(files, _FILE)
+        .groupBy(*columns)
+        .agg(F.min("file_number").alias("file_number"), F.count("*").alias("copies"))
+        .join(files, "file_number")
+        .select(*columns, *_FILE, "copies")
     )
 
 

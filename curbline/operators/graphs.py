@@ -50,7 +50,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
 
 def _shares(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a node's visits that each edge passes on, and for every node an idle edge to its ``own`` self."""
+    """The ``share`` of a node's visits that each edge passes on, and per node an idle edge to its ``own`` self."""
     leaving = edges.groupBy("graph", "source").agg(F.sum("weight").alias("leaving"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
     passing = edges.join(leaving, ["graph", "source"]).select("graph", "source", "target", share, F.lit(0))
@@ -95,9 +95,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         while not (improved := paths.where(F.col("hops") == hops)).isEmpty():
             hops += 1
             extended = improved.repartition(tasks, "graph", "source").join(onward, ["graph", "target"])
-            offers = extended.where("source != next").selectExpr(*pair[:2], "next AS target", "length + weight AS offer")
+            offers = extended.selectExpr("graph", "source", "next AS target", "length + weight AS offer")
             best = (
-                paths.unionByName(offers, allowMissingColumns=True)
+                paths.unionByName(offers.where("source != target"), allowMissingColumns=True)
                 .groupBy(*pair)
                 .agg(*[F.min(name).alias(name) for name in ("length", "hops", "offer")])
             )

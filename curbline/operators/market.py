@@ -7,6 +7,8 @@ from curbline.functions.times import month_start
 from curbline.functions.values import base_number, decode, finite, flag_is_set, is_finite, ratio_of_totals
 from curbline.layouts import PAYMENT_TYPES
 from curbline.operators.frames import without_nulls
+from curbline.operators.routes import ROUTE
+from curbline.sources.workspace import materialize
 
 
 def operator_earnings(trips: DataFrame) -> DataFrame:
@@ -70,3 +72,37 @@ def base_retention(trips: DataFrame) -> DataFrame:
         .withColumn("retention", F.col("active_bases") / founders)
         .select("cohort_year", "source_year", "active_bases", "retention", "trip_count", "shared_count")
     )
+
+
+def price_indexes(trips: DataFrame) -> DataFrame:
+    """Per month, fares and driver pay as a percentage of what the same trips came to in the first year folder.
+
+    Each trip is priced at the mean of its route in that year (a Paasche index), so a shift to longer or shorter routes
+    moves nothing. Trips on routes without such a price are counted but not matched. Trips are scanned once.
+    """
+    amounts = {"fare": "base_passenger_fare", "pay": "driver_pay"}
+    sold = (
+        without_nulls(trips, "pickup_datetime", *ROUTE)
+        .where((finite(amounts["fare"]) > 0) & (finite(amounts["pay"]) > 0))
+        .groupBy("source_year", *ROUTE, month_start(F.col("pickup_datetime")).alias("pickup_month"))
+        .agg(F.count("*").alias("trips"), *[F.sum(column).alias(name) for name, column in amounts.items()])
+    )
+    sold = materialize(sold, "route-months")
+    old_prices = (
+        sold.where(F.col("source_year") == sold.select(F.min("source_year")).scalar())
+        .groupBy(*ROUTE)
+        .agg(*[(F.sum(name) / F.sum("trips")).alias(f"old_{name}") for name in amounts])
+    )
+    matched = F.col("old_fare").isNotNull()
+    indexes = {
+        name: 100 * ratio_of_totals(F.col(name), F.col("trips") * F.col(f"old_{name}"), matched) for name in amounts
+    }
+    return (
+        sold.join(old_prices, list(ROUTE), "left")
+        .groupBy("pickup_month")
+        .agg(
+            F.sum("trips").alias("trip_count"),
+            F.sum(F.when(matched, F.col("trips")).otherwise(0)).alias("matched_count"),
+            *[index.alias(f"{name}_index") for name, index in indexes.items()],
+        )
+    )

@@ -14,19 +14,19 @@ _BANDS_PER_E_FOLD = 32
 
 
 def exact_percentiles(
-    frame: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    frame: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], repeats: str | None = None
 ) -> DataFrame:
     """Per group: ``value_count``, ``mean`` and the named percentiles, interpolated between neighbours.
 
     ``value`` must be finite. Spark's own ``percentile`` holds all of a group's distinct values in one task's
     memory. Here values are counted, the counts of narrow bands tell which bands hold the wanted ranks, and only
-    those few bands are sorted, each on its own.
+    those few bands are sorted, each on its own. ``repeats`` names a column that says how often each row counts.
     """
     number = F.col("value")
     counts = (
         frame.groupBy(*keys, F.col(value).cast("double").alias("value"))
-        .count()
-        .withColumn("band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD))
+        .agg((F.sum(repeats) if repeats else F.count("*")).alias("count"))
+        .withColumn("band", value_band(number))
     )
     positions = {name: (F.col("value_count") - 1) * fraction for name, fraction in fractions.items()}
     ranks = [nearest(position) for position in positions.values() for nearest in (F.floor, F.ceil)]
@@ -55,6 +55,11 @@ def exact_percentiles(
     )
 
 
+def value_band(number: Column) -> Column:
+    """A narrow range of finite numbers, as an integer that grows with them."""
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
+
+
 def _holds(rank: Column) -> Column:
     """Whether a row that stands for ``count`` values, with ``below`` smaller ones, covers a 0-based rank."""
     return (F.col("below") <= rank) & (rank < F.col("below") + F.col("count"))

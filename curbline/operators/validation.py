@@ -4,14 +4,21 @@ The zone list is joined without a hint: Spark broadcasts it when its stored size
 threshold, as any real zone list is, and otherwise shuffles and splits the hot zones adaptively.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.values import finite
-from curbline.layouts import column_types
+from curbline.functions.times import parse_time
+from curbline.functions.values import finite, whole_number
+from curbline.layouts import PLACE_COLUMNS, TripLayout, column_types
+from curbline.operators.roles import find_column
 
 VALID = "valid"
 
+_WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+_FRACTIONAL_TYPES = ("float", "double", "decimal")
+
 
 def require_columns(trips: DataFrame, schema: str) -> None:
     """Raise ``ValueError`` naming every column of ``schema`` that is missing or has another type."""
@@ -25,6 +32,40 @@ def require_columns(trips: DataFrame, schema: str) -> None:
         raise ValueError("unexpected layout: " + "; ".join(faults))
 
 
+def conform(trips: DataFrame, layout: TripLayout, required: Collection[str] = (), whole_rows: bool = True) -> DataFrame:
+    """Trips of a stored layout in the columns and types of a declared one, with their place in the lake.
+
+    Other absent columns are null, but an absent pickup time or ``required`` column raises ``ValueError``. So does a
+    type that cannot be converted and, if ``whole_rows`` must be kept, a column that the declared layout lacks.
+    """
+    types, found = column_types(layout.schema), {name.lower() for name in trips.columns}
+    needed = [name for name in types if name in required or name.endswith("pickup_datetime")]
+    if missing := [name for name in needed if name not in found]:
+        raise ValueError(f"it lacks {', '.join(missing)}")
+    if whole_rows and (unknown := sorted(found - {*types, *PLACE_COLUMNS})):
+        raise ValueError(f"{layout.table} has no place for {', '.join(unknown)}")
+    return trips.select(
+        *[_converted(name, *find_column(trips, [name]), kind).alias(name) for name, kind in types.items()]
+    )
+
+
+def _converted(name: str, value: Column, stored: str, wanted: str) -> Column:
+    is_whole, is_fractional = stored in _WHOLE_TYPES, stored.startswith(_FRACTIONAL_TYPES)
+    if stored in (wanted, "void") or wanted == "string" or (wanted == "double" and (is_whole or is_fractional)):
+        return value.cast(wanted)
+    if wanted == "timestamp_ntz" and stored in ("string", "timestamp"):
+        return parse_time(value) if stored == "string" else value.cast(wanted)
+    if wanted in _WHOLE_TYPES and (is_whole or is_fractional):
+        value = finite(value) if is_fractional else value
+        converted = (whole_number(value) if is_fractional else value).try_cast(wanted)
+    elif stored == "int":
+        converted = F.lit(None).cast(wanted)  # Publishers store a column without any value as int.
+    else:
+        raise ValueError(f"{name} should be {wanted} but is {stored}")
+    refusal = F.format_string(f"cannot take %s: {name} holds a value that is no {wanted}", "source_file")
+    return F.when(value.isNotNull(), F.coalesce(converted, F.raise_error(refusal)))
+
+
 def with_hv_verdicts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """High-volume trips, unchanged, with a ``verdict``: the first rule that each breaks, or ``valid``."""
     pickup, dropoff, miles = F.col("pickup_datetime"), F.col("dropoff_datetime"), finite("trip_miles")

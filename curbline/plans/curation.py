@@ -1,9 +1,12 @@
-"""Cleaning trips: one schema, validation, duplicates and zones for old coordinates."""
+"""Cleaning trips: one schema, validation, duplicates, repairs, zones for old coordinates and compaction."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.jobs import curation
+from curbline.jobs.compaction import compact_by_time
 from curbline.layouts import COORDINATE_LAYOUTS, FHV_TRIPS, HV_TRIPS, YELLOW_LAYOUTS
 from curbline.operators import duplicates
 from curbline.plans import sql_parts as sql
@@ -65,8 +68,8 @@ UNIFY_TRIP_SERVICES_SQL = f"""
 
 def validate_hv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-volume rows per year and verdict, counted from the stored clean and quarantine tables."""
-    trips_as_stored = read_table(spark, data_dir, HV_TRIPS.table)
-    return curation.save_validated_trips(trips_as_stored, read_zones(spark, data_dir), new_folder(spark, "curated"))
+    as_stored = read_table(spark, data_dir, HV_TRIPS.table)
+    return curation.save_validated_trips([as_stored], read_zones(spark, data_dir), new_folder(spark, "curated"))
 
 
 VALIDATE_HV_TRIPS_SQL = """
@@ -165,3 +168,31 @@ LOCATE_LEGACY_TRIPS_SQL = """
         LEFT JOIN located pickup ON pickup.x = start_lon AND pickup.y = start_lat
         LEFT JOIN located dropoff ON dropoff.x = end_lon AND dropoff.y = end_lat
     GROUP BY ALL"""
+
+
+def repair_trip_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each high-volume trip's recorded distance beside a usable one and its origin, from the stored repaired trips."""
+    stored = curation.save_repaired_trips(read_trips(spark, data_dir, HV_TRIPS), new_folder(spark, "curated"))
+    trip = ["source_year", "source_file", "pickup_datetime", "pulocationid", "dolocationid", "trip_miles"]
+    return stored.select(*trip, "repaired_miles", "miles_source")
+
+
+REPAIR_TRIP_MILES_SQL = """
+    WITH medians AS (
+        SELECT *, median(usable) OVER () AS overall,
+            CASE WHEN pulocationid IS NOT NULL THEN median(usable) OVER (PARTITION BY pulocationid) END AS by_zone,
+            CASE WHEN pulocationid IS NOT NULL AND dolocationid IS NOT NULL
+                THEN median(usable) OVER (PARTITION BY pulocationid, dolocationid) END AS by_route
+        FROM (SELECT *, CASE WHEN trip_miles > 0 AND trip_miles <= 100 THEN trip_miles END AS usable FROM hv_trips))
+    SELECT source_year, source_file, pickup_datetime, pulocationid, dolocationid, trip_miles,
+        coalesce(usable, by_route, by_zone, overall) AS repaired_miles,
+        CASE WHEN usable IS NOT NULL THEN 'recorded' WHEN by_route IS NOT NULL THEN 'route'
+            WHEN by_zone IS NOT NULL THEN 'zone' WHEN overall IS NOT NULL THEN 'overall' ELSE 'none' END AS miles_source
+    FROM medians"""
+
+
+def compact_trips_by_time(spark: SparkSession, data_dir: str, files: int = 32, least_rows: int = 1000) -> DataFrame:
+    """The index of the high-volume trips after they were rewritten as files of bounded size in pickup order."""
+    trips = read_trips(spark, data_dir, HV_TRIPS)
+    rows_per_file = max(math.ceil(trips.count() / files), least_rows)
+    return compact_by_time(trips, new_folder(spark, "compacted"), rows_per_file).drop("file_name")

@@ -152,3 +152,24 @@ BASE_RETENTION_SQL = f"""
     SELECT cohort_year, source_year, count(DISTINCT base) AS active_bases, count(DISTINCT base) / members AS retention,
         count(*) AS trip_count, count(*) FILTER (sr_flag = 1) AS shared_count
     FROM trips JOIN bases USING (base) JOIN cohorts USING (cohort_year) GROUP BY cohort_year, source_year, members"""
+
+
+def fare_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly high-volume fares and pay relative to what the same routes cost in the first year folder."""
+    return market.price_indexes(read_trips(spark, data_dir, HV_TRIPS))
+
+
+FARE_PRICE_INDEX_SQL = """
+    WITH priced AS (
+        SELECT source_year, pulocationid, dolocationid, date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+            base_passenger_fare AS fare, driver_pay AS pay
+        FROM hv_trips
+        WHERE pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
+            AND isfinite(fare) AND fare > 0 AND isfinite(pay) AND pay > 0),
+    first_year AS (
+        SELECT pulocationid, dolocationid, avg(fare) AS old_fare, avg(pay) AS old_pay
+        FROM priced WHERE source_year = (SELECT min(source_year) FROM priced) GROUP BY ALL)
+    SELECT pickup_month, count(*) AS trip_count, count(old_fare) AS matched_count,
+        100 * sum(fare) FILTER (old_fare IS NOT NULL) / sum(old_fare) AS fare_index,
+        100 * sum(pay) FILTER (old_pay IS NOT NULL) / sum(old_pay) AS pay_index
+    FROM priced LEFT JOIN first_year USING (pulocationid, dolocationid) GROUP BY ALL"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.jobs.profiling import save_null_profiles
 from curbline.layouts import COORDINATE_LAYOUTS, FHV_TRIPS, HV_TRIPS, YELLOW_LAYOUTS, YELLOW_TRIPS, YELLOW_TRIPS_2009
-from curbline.operators import audits, coverage, profiles
+from curbline.operators import audits, coverage, drift, profiles
 from curbline.operators.normalize import normalize
 from curbline.operators.roles import PICKUP, trip_days
 from curbline.operators.spatial import city_box
@@ -255,3 +255,31 @@ COORDINATE_AUDIT_SQL = """
             WHEN abs(x) > 180 OR abs(y) > 90 THEN 'off_globe' ELSE 'elsewhere' END AS verdict,
         count(*) AS point_count
     FROM points LEFT JOIN city ON true GROUP BY ALL"""
+
+
+def value_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distributions of distance, time, fare and pay move from one high-volume file to the next."""
+    measures = ["trip_miles", "trip_time", "base_passenger_fare", "driver_pay"]
+    return drift.drift_between_files(read_trips(spark, data_dir, HV_TRIPS), measures)
+
+
+VALUE_DRIFT_BY_FILE_SQL = """
+    WITH measured AS (
+        SELECT * FROM (
+            UNPIVOT (
+                SELECT source_file, trip_miles, trip_time::DOUBLE AS trip_time, base_passenger_fare, driver_pay
+                FROM hv_trips)
+            ON trip_miles, trip_time, base_passenger_fare, driver_pay INTO NAME measure VALUE amount)
+        WHERE isfinite(amount)),
+    files AS (
+        SELECT source_file, measure, count(*) AS value_count, lag(source_file) OVER in_order AS previous_file,
+            lag(count(*)) OVER in_order AS previous_count
+        FROM measured GROUP BY source_file, measure WINDOW in_order AS (PARTITION BY measure ORDER BY source_file)),
+    gaps AS (
+        SELECT files.*, abs(
+            count(*) FILTER (measured.source_file = files.source_file) OVER up_to / value_count
+            - count(*) FILTER (measured.source_file = previous_file) OVER up_to / previous_count) AS gap
+        FROM files JOIN measured
+            ON measured.measure = files.measure AND measured.source_file IN (files.source_file, previous_file)
+        WINDOW up_to AS (PARTITION BY files.source_file, files.measure ORDER BY amount))
+    SELECT source_file, measure, value_count, previous_file, max(gap) AS drift FROM gaps GROUP BY ALL"""

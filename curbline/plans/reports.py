@@ -15,7 +15,7 @@ from curbline.services import HIGH_VOLUME, SERVICE_NAMES
 from curbline.sources.lake import Lake
 from curbline.sources.lake_writer import write_monthly_files
 from curbline.sources.tables import read_downloads, read_layouts, read_trips
-from curbline.sources.workspace import new_folder
+from curbline.sources.workspace import materialize, new_folder
 
 
 def _hv_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +163,9 @@ DAILY_MILES_WITH_TOTAL_SQL = f"""
 
 
 def daily_series_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups, requests, drop-offs and mean miles, each computed as a series of its own and joined by day."""
-    return daily.join_daily_series(
-        daily_pickup_counts(spark, data_dir),
-        daily_request_counts(spark, data_dir),
-        daily_dropoff_counts(spark, data_dir),
-        daily_miles_with_total(spark, data_dir).drop("pickup_total"),
-    )
+    """Pickups, requests, drop-offs and mean miles as four series, from one scan, that are joined by day."""
+    totals = materialize(daily.day_totals(_hv_days(spark, data_dir)), "day-totals")
+    return daily.join_daily_series(*daily.series_from_totals(totals))
 
 
 DAILY_SERIES_JOIN_SQL = f"SELECT * EXCLUDE (week, week_number) FROM ({OVERALL_REPORT_SQL})"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbline.layouts import FHV_TRIPS, HV_TRIPS, TRIP_LAYOUTS, YELLOW_TRIPS, TripLayout
-from curbline.operators.roles import DROPOFF, PICKUP, TRIP_DAYS_INPUTS, only_columns
 from curbline.plans import sql_parts as sql
 from curbline.sources.tables import read_pages, read_trips, read_zones
 from curbline.sources.workspace import new_folder
@@ -21,21 +20,17 @@ def _replay_trips(
     data_dir: str,
     start_job: Callable[[SparkSession, str, str], StreamingQuery],
     layouts: Sequence[TripLayout],
-    columns: Sequence[str] = ("*",),
 ) -> str:
-    """Run a job over whole monthly files in the order of their names, and return its output folder.
-
-    The files need hold only the ``columns`` that the job reads.
-    """
+    """Run a job over whole monthly files in the order of their names, and return its output folder."""
     output = new_folder(spark, "stream")
-    tables = {layout.table: only_columns(read_trips(spark, data_dir, layout), columns) for layout in layouts}
+    tables = {f"{layout.service}/{layout.table}": read_trips(spark, data_dir, layout) for layout in layouts}
     replay(spark, tables, F.col("source_file"), lambda inbox: start_job(spark, inbox, output))
     return output
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-volume daily report per year folder, as the stream leaves it."""
-    output = _replay_trips(spark, data_dir, reports.start_daily_report, [HV_TRIPS], TRIP_DAYS_INPUTS)
+    output = _replay_trips(spark, data_dir, reports.start_daily_report, [HV_TRIPS])
     return reports.read_daily_report(spark, output)
 
 
@@ -44,7 +39,7 @@ STREAM_DAILY_REPORT_SQL = sql.daily_report(sql.HV_DAYS, "source_year")
 
 def stream_lake_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and null times per service and year folder, counted from the streams of all six layouts."""
-    output = _replay_trips(spark, data_dir, reports.start_census, TRIP_LAYOUTS, [*PICKUP, *DROPOFF])
+    output = _replay_trips(spark, data_dir, reports.start_census, TRIP_LAYOUTS)
     return reports.read_census(spark, output)
 
 

@@ -3,25 +3,39 @@
 A job's store is the folder ``<output>/<job>``. Batch ``N`` writes ``<table>/batch=N`` there for each of the job's
 tables and then leaves the marker ``commits/N``. Readers look only at marked batches, and a repeated attempt
 overwrites what an unmarked one left behind. One run at a time may write to a store.
+
+A large table is *sliced* by an integer column, such as a day number. The manifest of each commit says which batches
+hold the live rows of each slice, so a batch reads and rewrites only the slices that it touches, however long the
+history. Slices share files, in which they are sorted, and so cost no file of their own.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+import json
+from collections import deque
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.layouts import column_types
 from curbline.sources.filesystem import FileSystem, literal_path
 from curbline.sources.tables import empty_table
 
+# What this many of the latest commits refer to is never removed, so that their readers can finish.
+RETAINED_COMMITS = 10
+
+# For each sliced table and slice, the batches that hold its rows.
+Manifest = dict[str, dict[str, list[int]]]
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. Within each batch it may be divided by one of its integer columns."""
+    """A table of a store, with the columns that divide each batch into folders or the table into slices."""
 
     name: str
     schema: str
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
+    sliced_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -29,62 +43,104 @@ class StoredTable:
 
 
 class BatchStore:
-    """The tables and commit markers of one job."""
+    """The tables and commit markers of one job. Batches are numbered from 0 without gaps."""
 
-    def __init__(self, spark: SparkSession, output: str, job: str):
+    def __init__(self, spark: SparkSession, output: str, job: str, retained_commits: int = RETAINED_COMMITS):
         self.root = f"{output}/{job}"
         self._spark = spark
         self._filesystem = FileSystem(spark, output)
+        self._next_manifest: Manifest | None = None
+        self._retained: deque[Manifest] = deque(maxlen=retained_commits)
+        self._own_slices: set[tuple[StoredTable, int]] = set()
 
-    def committed(self) -> list[int]:
-        """The numbers of the finished batches, oldest first."""
-        return sorted(map(int, self._filesystem.names_in(f"{self.root}/commits")))
+    def is_committed(self, batch: int) -> bool:
+        return self._filesystem.exists(f"{self.root}/commits/{batch}")
 
     def next_batch(self) -> int:
-        return max(self.committed(), default=-1) + 1
+        """The first batch that is not committed, found by bisection rather than by listing all markers."""
+        committed, free = -1, 0
+        while self.is_committed(free):
+            committed, free = free, 2 * free + 1
+        while free - committed > 1:
+            middle = (committed + free) // 2
+            committed, free = (middle, free) if self.is_committed(middle) else (committed, middle)
+        return free
 
     def write(self, batch: int, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Write a batch's rows of one table and return them read back. They count once it is committed."""
-        if self._filesystem.exists(self._marker(batch)):
+        if self.is_committed(batch):
             raise FileExistsError(f"batch {batch} of {self.root} is already committed")
         writer = rows.select(*table.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(table, batch), partitionBy=table.partition_by)
-        return self._read(table, [self._folder(table, batch)])
+        writer.partitionBy(*table.partition_by).parquet(self._folder(table, batch))
+        return self._read(table, [batch])
+
+    def write_slices(self, batch: int, table: StoredTable, rows: DataFrame, replacing: Iterable[int] = ()) -> None:
+        """Add rows to a sliced table, in place of all earlier rows of the slices in ``replacing``."""
+        if not self._filesystem.exists(self._folder(table, batch)):
+            self._own_slices.add((table, batch))
+        gathered = rows.hint("rebalance", table.sliced_by).sortWithinPartitions(table.sliced_by)
+        written = self.write(batch, table, gathered)
+        self._next_manifest = self._next_manifest or self._manifest()
+        holders = self._next_manifest[table.name] = self._manifest().get(table.name, {})
+        for number in replacing:
+            holders.pop(str(number), None)
+        for (number,) in written.select(table.sliced_by).distinct().collect():
+            holders.setdefault(str(number), []).append(batch)
 
     def commit(self, batch: int) -> None:
         """Make everything written for a batch visible at once."""
-        self._filesystem.create_marker(self._marker(batch))
+        manifest, self._next_manifest = self._next_manifest or self._manifest(), None
+        if manifest:
+            self._filesystem.write_text(f"{self.root}/manifests/{batch}.json", json.dumps(manifest))
+        self._filesystem.create_marker(f"{self.root}/commits/{batch}")
+        self._retained.append(manifest)
+        self._remove_superseded()
 
     def latest(self, table: StoredTable) -> DataFrame:
         """A table that every batch writes anew."""
-        return self._read(table, [self._folder(table, batch) for batch in self.committed()[-1:]])
-
-    def appended(self, table: StoredTable, only: Collection[int] | None = None) -> DataFrame:
-        """A table to which every batch adds rows, or ``only`` some of its partitions."""
-        if only is None:
-            return self._read(table, [self._folder(table, batch) for batch in self.committed()])
-        return self._read(table, [folder for _, folder in self._partitions(table, only)])
-
-    def latest_partitions(self, table: StoredTable, only: Collection[int] | None = None) -> DataFrame:
-        """A divided table of which every batch rewrites just the partitions that it changes."""
-        return self._read(table, list(dict(self._partitions(table, only)).values()))
-
-    def _partitions(self, table: StoredTable, only: Collection[int] | None) -> Iterator[tuple[int, str]]:
-        """The value and folder of each wanted partition, oldest batch first. No other partition's files are listed."""
-        for batch in self.committed():
-            for name in self._filesystem.names_in(self._folder(table, batch)):
-                value = int(name.partition("=")[2])
-                if only is None or value in only:
-                    yield value, f"{self._folder(table, batch)}/{name}"
+        return self._read(table, range(self.next_batch())[-1:])
+
+    def appended(self, table: StoredTable) -> DataFrame:
+        """A table to which every batch adds rows."""
+        return self._read(table, range(self.next_batch()))
+
+    def slice_numbers(self, table: StoredTable) -> list[int]:
+        """The slices that have rows."""
+        return sorted(map(int, self._manifest().get(table.name, {})))
+
+    def slices(self, table: StoredTable, only: Collection[int] | None = None) -> DataFrame:
+        """The live rows of a sliced table, or of ``only`` some slices. No other batch's files are listed."""
+        holders = self._manifest().get(table.name, {})
+        wanted = [number for number in (holders if only is None else map(str, only)) if number in holders]
+        live = [(batch, int(number)) for number in wanted for batch in holders[number]]
+        pairs = ", ".join(str(batch * 2**32 + number) for batch, number in live)
+        condition = f"{table.sliced_by} IN ({', '.join(wanted)}) AND batch * {2**32} + {table.sliced_by} IN ({pairs})"
+        return self._read(table, {batch for batch, _ in live}, condition)
+
+    def _remove_superseded(self) -> None:
+        """Remove the folders that this very store object made and to which no retained commit refers any more."""
+        in_use = {
+            (name, batch)
+            for manifest in self._retained
+            for name, holders in manifest.items()
+            for batches in holders.values()
+            for batch in batches
+        }
+        for table, batch in [(table, batch) for table, batch in self._own_slices if (table.name, batch) not in in_use]:
+            self._filesystem.remove_own_folder(self._folder(table, batch))
+            self._own_slices.remove((table, batch))
+
+    def _manifest(self) -> Manifest:
+        path = f"{self.root}/manifests/{self.next_batch() - 1}.json"
+        return json.loads(self._filesystem.read_bytes(path)) if self._filesystem.exists(path) else {}
 
     def _folder(self, table: StoredTable, batch: int) -> str:
         return f"{self.root}/{table.name}/batch={batch}"
 
-    def _marker(self, batch: int) -> str:
-        return f"{self.root}/commits/{batch}"
-
-    def _read(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _read(self, table: StoredTable, batches: Collection[int], condition: str = "true") -> DataFrame:
+        if not batches:
             return empty_table(self._spark, table.schema)
-        reader = self._spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*map(literal_path, folders)).select(*table.columns)
+        folders = [literal_path(self._folder(table, batch)) for batch in batches]
+        reader = self._spark.read.schema(f"{table.schema}, batch bigint")
+        stored = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        return stored.where(F.expr(condition)).select(*table.columns)

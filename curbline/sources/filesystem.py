@@ -86,7 +86,8 @@ def file_uris(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A scan would skip files of zero bytes, so the table is made from the file index itself, without leaving the JVM.
     """
-    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(stored_files(spark, paths)._jdf.inputFiles())
+    indexed = stored_files(spark, paths)._jdf.inputFiles()
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(indexed)
     uris = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(uris.toDF(), spark).toDF("uri")
 

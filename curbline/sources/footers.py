@@ -47,7 +47,9 @@ def read_layout(spark: SparkSession, layout: str, paths: Sequence[str]) -> DataF
     schema = ", ".join(f"{quoted(one['name'])} {'bigint' if one.get('nanos') else one['type']}" for one in columns)
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=False)
     stored = reader.parquet(*map(literal_path, paths)).withColumn(FILE_URI, F.col("_metadata.file_path"))
-    return stored.withColumns({one["name"]: _from_nanos(one["name"], one["type"]) for one in columns if one.get("nanos")})
+    return stored.withColumns(
+        {one["name"]: _from_nanos(one["name"], one["type"]) for one in columns if one.get("nanos")}
+    )
 
 
 def _from_nanos(name: str, kind: str) -> Column:

@@ -5,29 +5,36 @@ batch is reduced to a summary and merged into the stored table, which loses noth
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbline.functions.times import interval
 from curbline.functions.values import base_number, finite
 from curbline.layouts import FHV_TRIPS, HV_TRIPS
 from curbline.operators.frames import cached, distinct_values, without_nulls
 from curbline.operators.intervals import activity_spans, merge_sessions
+from curbline.operators.validation import conform
 from curbline.sources.batch_store import BatchStore, StoredTable
-from curbline.streaming.runner import arriving_trips, commit_batches
+from curbline.sources.workspace import scratch_tables
+from curbline.streaming.runner import commit_trips
 
 _ZONE_DEMAND = "live_zone_demand"
 _BASE_SESSIONS = "live_base_sessions"
 
-_WINDOW_TOTALS = """window_year int, pulocationid bigint, window_start timestamp_ntz, trip_count bigint,
-    measured_trips bigint, measured_miles double"""
-
 SET_ASIDE = StoredTable("set_aside", HV_TRIPS.schema)
-WINDOW_UPDATES = StoredTable("window_updates", _WINDOW_TOTALS)
-WINDOWS = StoredTable("windows", f"{_WINDOW_TOTALS}, average_miles double", "window_year")
+WINDOWS = StoredTable(
+    "windows",
+    """window_day int, pulocationid bigint, window_start timestamp_ntz, trip_count bigint, measured_trips bigint,
+    measured_miles double, average_miles double""",
+    sliced_by="window_day",
+)
 SESSIONS = StoredTable(
-    "sessions", "base string, session_start timestamp_ntz, session_end timestamp_ntz, trip_count bigint"
+    "sessions",
+    "base string, session_start timestamp_ntz, session_end timestamp_ntz, trip_count bigint, end_day int",
+    sliced_by="end_day",
 )
 
 
@@ -35,22 +42,27 @@ def start_zone_demand(spark: SparkSession, inbox: str, output: str, every: str |
     """Keep pickups and mean miles per zone in hour-long windows that start every half hour.
 
     Trips without a pickup time or zone, or whose month is not in their file's name, are set aside whole.
-    A batch rewrites only the years of windows that it touches.
+    A batch rewrites only the days of windows that it touches.
     """
     pickup_month = F.substring(F.col("pickup_datetime").cast("date").cast("string"), 1, 7)
     on_time = F.col("source_file").contains(pickup_month) & F.col("pulocationid").isNotNull()
     store = BatchStore(spark, output, _ZONE_DEMAND)
 
     def write(batch: int, trips: DataFrame) -> None:
-        with cached(trips):
-            store.write(batch, SET_ASIDE, without_nulls(trips, "aside").select("aside.*").hint("rebalance"))
-            updates = store.write(batch, WINDOW_UPDATES, _window_totals(trips.where(F.col("aside").isNull())))
-        touched = store.latest_partitions(WINDOWS, only=distinct_values(updates, "window_year"))
-        store.write(batch, WINDOWS, _merge_windows(touched, updates))
+        aside = F.when(~on_time.eqNullSafe(True), F.struct("*")).alias("aside")
+        routed = trips.select("pulocationid", "pickup_datetime", "trip_miles", aside)
+        with cached(routed), scratch_tables(spark, "windows") as keep:
+            store.write(batch, SET_ASIDE, without_nulls(routed, "aside").select("aside.*").hint("rebalance"))
+            updates = keep(_window_totals(routed.where(F.col("aside").isNull())))
+            days = distinct_values(updates, "window_day")
+            store.write_slices(batch, WINDOWS, _merge_windows(store.slices(WINDOWS, days), updates), replacing=days)
+
+    declare = partial(conform, layout=HV_TRIPS, required=["pulocationid", "trip_miles"])
+    return commit_trips(spark, inbox, HV_TRIPS, declare, write, store, every)
 
-    aside = F.when(~on_time.eqNullSafe(True), F.struct("*")).alias("aside")
-    routed = arriving_trips(spark, inbox, HV_TRIPS).select("pulocationid", "pickup_datetime", "trip_miles", aside)
-    return commit_batches(routed, write, store, every)
+
+def _day_number(time: str) -> Column:
+    return F.unix_date(F.col(time).cast("date"))
 
 
 def _window_totals(trips: DataFrame) -> DataFrame:
@@ -63,14 +75,14 @@ def _window_totals(trips: DataFrame) -> DataFrame:
             F.count(miles).alias("measured_trips"),
             F.sum(miles).alias("measured_miles"),
         )
-        .withColumn("window_year", F.year("window_start"))
+        .withColumn("window_day", _day_number("window_start"))
     )
 
 
 def _merge_windows(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return (
         updates.unionByName(stored.drop("average_miles"))
-        .groupBy("window_year", "pulocationid", "window_start")
+        .groupBy("window_day", "pulocationid", "window_start")
         .agg(*[F.sum(total).alias(total) for total in ("trip_count", "measured_trips", "measured_miles")])
         .withColumn("average_miles", F.try_divide("measured_miles", "measured_trips"))
     )
@@ -78,7 +90,7 @@ def _merge_windows(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def read_zone_demand(spark: SparkSession, output: str) -> DataFrame:
     """The windows as of the last finished batch, the still open ones included."""
-    windows = BatchStore(spark, output, _ZONE_DEMAND).latest_partitions(WINDOWS)
+    windows = BatchStore(spark, output, _ZONE_DEMAND).slices(WINDOWS)
     return windows.select("pulocationid", "window_start", "trip_count", "average_miles")
 
 
@@ -92,19 +104,32 @@ def start_base_sessions(
 ) -> StreamingQuery:
     """Keep each for-hire base's spells of activity; a longer silence than ``max_gap`` ends one.
 
-    Open spells are included, and a late trip may join two spells into one.
+    Open spells are included, and a late trip may join two spells into one. A batch merges only the spells within
+    its reach, and rewrites only the days on which those end.
     """
     store = BatchStore(spark, output, _BASE_SESSIONS)
 
     def write(batch: int, trips: DataFrame) -> None:
         pickups = without_nulls(trips.withColumn("base", base_number("dispatching_base_num")), "base")
-        spans = activity_spans(pickups, ["base"], "pickup_datetime", max_gap).union(store.latest(SESSIONS))
-        store.write(batch, SESSIONS, merge_sessions(spans, ["base"], max_gap).toDF(*SESSIONS.columns))
+        with scratch_tables(spark, "sessions") as keep:
+            spans = keep(activity_spans(pickups, ["base"], "pickup_datetime", max_gap))
+            since, until = F.min("start") - interval(max_gap), F.max("end") + interval(max_gap)
+            reach = keep(spans.groupBy("base").agg(since.alias("since"), until.alias("until")))
+            first_day = reach.agg(F.min(_day_number("since"))).first()[0]
+            later_days = [day for day in store.slice_numbers(SESSIONS) if first_day is not None and day >= first_day]
+            is_near = F.expr("session_end >= since AND session_start <= until").eqNullSafe(True)
+            near = store.slices(SESSIONS, later_days).join(reach, "base").where(is_near)
+            merging = keep(spans.union(near.select(*SESSIONS.columns[:-1])))
+
+            days = distinct_values(merging, _day_number("end"))
+            others = store.slices(SESSIONS, days).join(reach, "base", "left").where(~is_near).select(*SESSIONS.columns)
+            merged = merge_sessions(merging, ["base"], max_gap).withColumn("end_day", _day_number("end"))
+            store.write_slices(batch, SESSIONS, others.union(merged), replacing=days)
 
-    pickups = arriving_trips(spark, inbox, FHV_TRIPS).select("dispatching_base_num", "pickup_datetime")
-    return commit_batches(pickups, write, store, every)
+    declare = partial(conform, layout=FHV_TRIPS, required=["dispatching_base_num"], whole_rows=False)
+    return commit_trips(spark, inbox, FHV_TRIPS, declare, write, store, every)
 
 
 def read_base_sessions(spark: SparkSession, output: str) -> DataFrame:
     """The spells as of the last finished batch."""
-    return BatchStore(spark, output, _BASE_SESSIONS).latest(SESSIONS)
+    return BatchStore(spark, output, _BASE_SESSIONS).slices(SESSIONS).drop("end_day")

@@ -1,26 +1,32 @@
 """Streams that pass rows on exactly once: validated trips, first copies of trips and newly seen links."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbline.layouts import FHV_TRIPS, PAGES_SCHEMA, YELLOW_TRIPS, TripLayout
+from curbline.layouts import NEWEST_LAYOUT, PAGES_SCHEMA, YELLOW_TRIPS
 from curbline.operators.frames import distinct_values
 from curbline.operators.links import page_links, wanted_links
 from curbline.operators.roles import PICKUP, day_of
-from curbline.operators.validation import VALID, with_yellow_verdicts
-from curbline.services import SERVICES, Service
+from curbline.operators.validation import VALID, conform, with_yellow_verdicts
+from curbline.services import FOR_HIRE, SERVICES, Service
 from curbline.sources.batch_store import BatchStore, StoredTable
-from curbline.streaming.runner import arriving_files, arriving_trips, commit_batches
+from curbline.sources.workspace import Store, scratch_tables
+from curbline.streaming.runner import arriving_rows, commit_batches, commit_trips
 
 _YELLOW_INGEST = "live_yellow_ingest"
 _DISTINCT_TRIPS = "live_distinct_trips"
 _DOWNLOAD_QUEUE = "live_download_queue"
 
-ACCEPTED = StoredTable("accepted", f"{YELLOW_TRIPS.schema}, pickup_borough string", "source_year")
-QUARANTINE = StoredTable("quarantine", f"{YELLOW_TRIPS.schema}, reason string")
+# Trips without a date are spread over slices of their own, which lie before any real day.
+_UNDATED_SLICES = range(-2**30, -2**30 + 256)
+
+CHECKED = StoredTable(
+    "trips", f"{YELLOW_TRIPS.schema}, pickup_borough string, reason string, outcome string", ("outcome", "source_year")
+)
 QUEUE = StoredTable("download_queue", "service string, year int, href string")
 
 
@@ -29,57 +35,64 @@ def start_yellow_ingest(
 ) -> StreamingQuery:
     """Append sound yellow trips, with their pickup borough, to one table and the others to a quarantine.
 
-    Both tables change in one commit, so every row ends up in exactly one of them.
+    The two are folders of a single write and change in one commit, so every row ends up in exactly one of them.
     """
     store = BatchStore(spark, output, _YELLOW_INGEST)
 
     def write(batch: int, trips: DataFrame) -> None:
-        checked = with_yellow_verdicts(trips, zones).withColumnRenamed("verdict", "reason")
-        store.write(batch, ACCEPTED, checked.where(F.col("reason") == VALID))
-        store.write(batch, QUARANTINE, checked.where(F.col("reason") != VALID).hint("rebalance"))
+        reason = F.nullif(F.col("verdict"), F.lit(VALID))
+        outcome = F.when(reason.isNull(), "accepted").otherwise("quarantine")
+        checked = with_yellow_verdicts(trips, zones)
+        store.write(batch, CHECKED, checked.withColumns({"reason": reason, "outcome": outcome}))
 
-    return commit_batches(arriving_trips(spark, inbox, YELLOW_TRIPS), write, store, every)
+    declare = partial(conform, layout=YELLOW_TRIPS, required=["tpep_dropoff_datetime", "pulocationid"])
+    return commit_trips(spark, inbox, YELLOW_TRIPS, declare, write, store, every)
 
 
 def read_accepted(spark: SparkSession, output: str) -> DataFrame:
     """The yellow trips accepted so far."""
-    return BatchStore(spark, output, _YELLOW_INGEST).appended(ACCEPTED)
+    checked = BatchStore(spark, output, _YELLOW_INGEST).appended(CHECKED)
+    return checked.where(F.col("outcome") == "accepted").drop("reason", "outcome")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The yellow trips rejected so far, each with its ``reason``."""
-    return BatchStore(spark, output, _YELLOW_INGEST).appended(QUARANTINE)
+    checked = BatchStore(spark, output, _YELLOW_INGEST).appended(CHECKED)
+    return checked.where(F.col("outcome") == "quarantine").drop("pickup_borough", "outcome")
 
 
 def start_distinct_trips(
-    spark: SparkSession, inbox: str, output: str, every: str | None = None, layout: TripLayout = FHV_TRIPS
+    spark: SparkSession, inbox: str, output: str, every: str | None = None, service: str = FOR_HIRE.name
 ) -> StreamingQuery:
-    """Append each trip the first time that it arrives, however much later a copy follows.
+    """Append each trip of a service the first time that it arrives, however much later a copy follows.
 
     No watermark could expire a trip, so ``dropDuplicates`` would hold them all in the state store for ever.
-    The output table is the memory instead. It is divided by pickup month, and a batch is compared only with
-    the months that occur in it.
+    The output table is the memory instead. It is sliced by pickup day, and a batch is compared only with the days
+    that occur in it.
     """
-    table = _distinct_trips_table(layout)
+    layout, table = NEWEST_LAYOUT[service], _distinct_trips_table(service)
     store = BatchStore(spark, output, _DISTINCT_TRIPS)
 
     def write(batch: int, trips: DataFrame) -> None:
-        pickup = day_of(trips, PICKUP)
-        month = F.coalesce(F.year(pickup) * 100 + F.month(pickup), F.lit(0))
-        arrived = trips.select(*layout.columns, month.alias("pickup_month"))
-        stored = store.appended(table, only=distinct_values(arrived, "pickup_month"))
-        store.write(batch, table, _unseen(arrived, stored).hint("rebalance", "pickup_month"))
+        undated = _UNDATED_SLICES.start + F.pmod(F.hash(*layout.columns), len(_UNDATED_SLICES))
+        day = F.coalesce(F.unix_date(day_of(trips, PICKUP)), undated)
+        arrived = trips.select(*layout.columns, day.alias("pickup_day"))
+        stored = store.slices(table, only=distinct_values(arrived, "pickup_day"))
+        with scratch_tables(spark, "arrivals") as keep:
+            store.write_slices(batch, table, _unseen(arrived, stored, keep))
 
-    return commit_batches(arriving_trips(spark, inbox, layout), write, store, every)
+    return commit_trips(spark, inbox, layout, partial(conform, layout=layout), write, store, every)
 
 
-def read_distinct_trips(spark: SparkSession, output: str, layout: TripLayout = FHV_TRIPS) -> DataFrame:
+def read_distinct_trips(spark: SparkSession, output: str, service: str = FOR_HIRE.name) -> DataFrame:
     """The trips passed on so far."""
-    return BatchStore(spark, output, _DISTINCT_TRIPS).appended(_distinct_trips_table(layout)).drop("pickup_month")
+    return BatchStore(spark, output, _DISTINCT_TRIPS).slices(_distinct_trips_table(service)).drop("pickup_day")
 
 
-def _distinct_trips_table(layout: TripLayout) -> StoredTable:
-    return StoredTable("distinct_trips", f"{layout.data_schema}, pickup_month int", "pickup_month")
+def _distinct_trips_table(service: str) -> StoredTable:
+    return StoredTable(
+        "distinct_trips", f"{NEWEST_LAYOUT[service].data_schema}, pickup_day int", sliced_by="pickup_day"
+    )
 
 
 def start_download_queue(
@@ -89,9 +102,10 @@ def start_download_queue(
     store = BatchStore(spark, output, _DOWNLOAD_QUEUE)
 
     def write(batch: int, links: DataFrame) -> None:
-        store.write(batch, QUEUE, _unseen(links, store.appended(QUEUE)))
+        with scratch_tables(spark, "arrivals") as keep:
+            store.write(batch, QUEUE, _unseen(keep(links.distinct()), store.appended(QUEUE), keep))
 
-    wanted = wanted_links(page_links(arriving_files(spark, inbox, PAGES_SCHEMA)), services).where(F.col("href") != "")
+    wanted = wanted_links(page_links(arriving_rows(spark, inbox, PAGES_SCHEMA)), services).where(F.col("href") != "")
     return commit_batches(wanted.select(*QUEUE.columns), write, store, every)
 
 
@@ -100,11 +114,16 @@ def read_download_queue(spark: SparkSession, output: str) -> DataFrame:
     return BatchStore(spark, output, _DOWNLOAD_QUEUE).appended(QUEUE)
 
 
-def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each arrived row that is not stored, once. Unlike a join, this folds a row's copies before the shuffle."""
+def _unseen(arrived: DataFrame, stored: DataFrame, keep: Store) -> DataFrame:
+    """Each arrived row that is not stored, once. Unlike a join, this folds a row's copies before the shuffle.
+
+    The arrivals' hashes are stored first. If they are few, Spark broadcasts them and shuffles only what matches.
+    """
+    row_hash = F.xxhash64(*arrived.columns).alias("row_hash")
+    suspects = stored.select("*", row_hash).join(keep(arrived.select(row_hash).distinct()), "row_hash", "left_semi")
     return (
         arrived.withColumn("seen", F.lit(False))
-        .unionByName(stored.withColumn("seen", F.lit(True)))
+        .unionByName(suspects.drop("row_hash").withColumn("seen", F.lit(True)))
         .groupBy(*arrived.columns)
         .agg(F.max("seen").alias("seen"))
         .where(~F.col("seen"))

@@ -1,7 +1,7 @@
-"""Running totals.
+"""Running totals over arriving files of any layout.
 
-Their state has a row per day or per year folder, so no watermark is needed to bound it: no row is ever too
-late, and a stray future date displaces nothing.
+Each batch is summed and added to stored totals, which have a row per day or per year folder. No watermark is needed
+to bound them, so no row is ever too late, and a stray future date displaces nothing.
 """
 
 from collections.abc import Sequence
@@ -10,73 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbline.layouts import HV_TRIPS, TRIP_LAYOUTS, TripLayout
-from curbline.operators.daily import REPORT_SCHEMA, report_from_totals, running_day_totals
-from curbline.operators.frames import union_all
+from curbline.layouts import HV_TRIPS
+from curbline.operators.daily import REPORT_SCHEMA, TOTALS_SCHEMA, add_day_totals, day_totals, report_from_totals
 from curbline.operators.roles import DROPOFF, PICKUP, find_column, trip_days
-from curbline.session import temporary_setting
+from curbline.services import SERVICE_NAMES
 from curbline.sources.batch_store import BatchStore, StoredTable
-from curbline.streaming.runner import arriving_trips, commit_batches
+from curbline.streaming.runner import commit_trips
 
-# A stream keeps one state store per shuffle partition and commits each of them in every batch. Trips are summed
-# before the shuffle, so a few stores do, where a cluster's usual setting would give thousands of nearly empty ones.
-STATE_PARTITIONS = 4
+_DAILY_REPORT = "live_daily_report"
+_CENSUS = "live_census"
 
+DAY_TOTALS = StoredTable("day_totals", f"source_year int, {TOTALS_SCHEMA}")
 DAILY_REPORT = StoredTable("daily_report", f"source_year int, {REPORT_SCHEMA}")
 CENSUS = StoredTable(
     "census", "service string, source_year int, row_count bigint, null_pickups bigint, null_dropoffs bigint"
 )
 
 
-def start_daily_report(
-    spark: SparkSession, inbox: str, output: str, every: str | None = None, layout: TripLayout = HV_TRIPS
-) -> StreamingQuery:
-    """Keep the daily report of each year folder current; late rows correct earlier days."""
-    totals = running_day_totals(trip_days(arriving_trips(spark, inbox, layout)), ["source_year"])
-    return _keep_current(report_from_totals(totals, ["source_year"]), DAILY_REPORT, output, every)
+def start_daily_report(spark: SparkSession, inbox: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep the daily report of each year folder of any one service current; late rows correct earlier days."""
+    store, keys = BatchStore(spark, output, _DAILY_REPORT), ["source_year"]
+
+    def write(batch: int, days: DataFrame) -> None:
+        totals = add_day_totals(day_totals(days, keys).unionByName(store.latest(DAY_TOTALS)), keys)
+        store.write(batch, DAILY_REPORT, report_from_totals(store.write(batch, DAY_TOTALS, totals), keys))
+
+    return commit_trips(spark, inbox, HV_TRIPS, trip_days, write, store, every)
 
 
 def read_daily_report(spark: SparkSession, output: str) -> DataFrame:
     """The report as of the last finished batch."""
-    return _store(spark, output, DAILY_REPORT).latest(DAILY_REPORT)
+    return BatchStore(spark, output, _DAILY_REPORT).latest(DAILY_REPORT)
 
 
 def start_census(
-    spark: SparkSession, inbox: str, output: str, every: str | None = None, layouts: Sequence[TripLayout] = TRIP_LAYOUTS
+    spark: SparkSession, lake_root: str, output: str, every: str | None = None, services: Sequence[str] = SERVICE_NAMES
 ) -> StreamingQuery:
-    """Keep counts of rows and null times per service and year. Each layout arrives in ``<inbox>/<its table>``."""
-
-    def missing_times(layout: TripLayout) -> DataFrame:
-        trips = arriving_trips(spark, f"{inbox}/{layout.table}", layout)
-        return trips.select(
-            F.lit(layout.service).alias("service"),
-            "source_year",
-            find_column(trips, PICKUP)[0].isNull().alias("no_pickup"),
-            find_column(trips, DROPOFF)[0].isNull().alias("no_dropoff"),
-        )
-
-    census = (
-        union_all(map(missing_times, layouts))
-        .groupBy("service", "source_year")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("no_pickup").alias("null_pickups"),
-            F.count_if("no_dropoff").alias("null_dropoffs"),
-        )
-    )
-    return _keep_current(census, CENSUS, output, every)
-
+    """Keep counts of rows and null times per service and year of a lake. A service need not have a folder yet."""
+    store = BatchStore(spark, output, _CENSUS)
+    keys, counts = CENSUS.columns[:2], CENSUS.columns[2:]
 
-def read_census(spark: SparkSession, output: str) -> DataFrame:
-    """The counts as of the last finished batch."""
-    return _store(spark, output, CENSUS).latest(CENSUS)
+    def single_counts(trips: DataFrame) -> DataFrame:
+        missing = [find_column(trips, time)[0].isNull().cast("bigint") for time in (PICKUP, DROPOFF)]
+        return trips.select(*keys, F.lit(1), *missing).toDF(*CENSUS.columns)
 
+    def write(batch: int, trips: DataFrame) -> None:
+        folders = trips.unionByName(store.latest(CENSUS)).groupBy(*keys)
+        store.write(batch, CENSUS, folders.agg(*[F.sum(count).alias(count) for count in counts]))
 
-def _keep_current(totals: DataFrame, table: StoredTable, output: str, every: str | None) -> StreamingQuery:
-    store = _store(totals.sparkSession, output, table)
-    with temporary_setting(totals.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return commit_batches(totals, lambda batch, rows: store.write(batch, table, rows), store, every, "complete")
+    return commit_trips(spark, lake_root, HV_TRIPS, single_counts, write, store, every, services)
 
 
-def _store(spark: SparkSession, output: str, table: StoredTable) -> BatchStore:
-    return BatchStore(spark, output, f"live_{table.name}")
+def read_census(spark: SparkSession, output: str) -> DataFrame:
+    """The counts as of the last finished batch."""
+    return BatchStore(spark, output, _CENSUS).latest(CENSUS)

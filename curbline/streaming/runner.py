@@ -3,69 +3,109 @@
 Every job takes an ``inbox`` to watch and an ``output`` folder, in which it keeps its tables and checkpoint.
 With ``every=None`` it works through what has arrived and stops; with an interval such as ``"5 minutes"`` it
 keeps running. Either way, starting it again goes on where it left off.
+
+Trip files drift, and a Parquet stream reads all of its files with one schema, which turns a renamed column into
+nulls. So the stream of a trip job delivers the files themselves. Each batch checks their footers, reads every layout
+as it is stored, and converts it to the columns that the job declares, or refuses the file by name.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from curbline.functions.file_names import name_in_uri
 from curbline.layouts import TripLayout
+from curbline.operators.frames import union_all
+from curbline.operators.roles import PICKUP, find_column, matching_columns
 from curbline.sources.batch_store import BatchStore
-from curbline.sources.filesystem import FileSystem
+from curbline.sources.filesystem import FileSystem, literal_path
+from curbline.sources.footers import FILE_URI, footers_of, read_layout
+from curbline.sources.tables import empty_table
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 # Spark would otherwise ignore a file that arrives with a modification time over a week behind the newest.
 _ANY_FILE_AGE = "36500d"
 
-_YEAR_AND_FILE = r".*/([0-9]{4})/([^/]+)"
+_YEAR_AND_FILE = r".*/([0-9]{4})/([^/]+)(?:/part-[^/]+)?\z"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def arriving_files(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below ``inbox``."""
-    return (
-        spark.readStream.schema(schema)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=_ANY_FILE_AGE)
-        .parquet(inbox)
-    )
+def arriving_rows(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    """The rows of the Parquet files, all of one schema, that appear anywhere below ``inbox``."""
+    return _reader(spark, schema).parquet(literal_path(inbox))
 
 
-def arriving_trips(spark: SparkSession, inbox: str, layout: TripLayout) -> DataFrame:
-    """Arriving trips of one layout.
+def commit_trips(
+    spark: SparkSession,
+    inbox: str,
+    expected: TripLayout,
+    declare: Callable[[DataFrame], DataFrame],
+    write: Callable[[int, DataFrame], object],
+    store: BatchStore,
+    every: str | None,
+    services: Sequence[str] | None = None,
+) -> StreamingQuery:
+    """``commit_batches`` for the trip files that appear below ``inbox``, or below its folders for some ``services``.
 
-    Files either carry ``source_year`` and ``source_file`` or lie at ``<year>/<monthly file>``, as in the lake.
+    ``declare`` gets each stored layout with ``service``, ``source_year`` and ``source_file``, and returns the job's
+    columns or raises ``ValueError``. Files either carry the last two or lie at ``<year>/<monthly file>``, as in the
+    lake. The service is the first folder below the inbox. A batch without trip files has the ``expected`` layout.
     """
-    year, name = (F.regexp_extract("_metadata.file_path", _YEAR_AND_FILE, group) for group in (1, 2))
-    return arriving_files(spark, inbox, layout.schema).select(
-        *layout.columns,
-        F.coalesce("source_year", year.try_cast("int")).alias("source_year"),
-        F.coalesce("source_file", name_in_uri(name)).alias("source_file"),
-    )
+    root = FileSystem(spark, inbox).qualified(inbox)
+    service = F.substring_index(F.substr("path", F.lit(len(root) + 2)), "/", 1) if services else F.lit("")
+    files = _reader(spark, _FILE_SCHEMA).format("binaryFile").load(literal_path(root))
+    files = files.select("path", service.alias("service")).where(F.col("service").isin(*services or [""]))
+
+    def read(service: str, layout: str, paths: list[str]) -> DataFrame:
+        trips = read_layout(spark, layout, paths)
+        try:
+            if not matching_columns(trips, PICKUP):
+                raise ValueError("it has no pickup time")
+            return declare(_with_place(trips, service))
+        except ValueError as fault:
+            raise ValueError(f"cannot take {min(paths)}: {fault}") from fault
+
+    def write_trips(batch: int, arrived: DataFrame) -> None:
+        layouts = footers_of(arrived, root).groupBy("service", "layout").agg(F.collect_list("path")).collect()
+        nothing = empty_table(spark, f"service string, {expected.schema}")
+        write(batch, union_all([read(*layout) for layout in layouts] or [declare(nothing)]))
+
+    return commit_batches(files, write_trips, store, every)
 
 
 def commit_batches(
-    stream: DataFrame,
-    write: Callable[[int, DataFrame], object],
-    store: BatchStore,
-    every: str | None,
-    mode: str = "append",
+    stream: DataFrame, write: Callable[[int, DataFrame], object], store: BatchStore, every: str | None
 ) -> StreamingQuery:
     """Call ``write(batch, rows)`` for each micro-batch and commit what it wrote to the store, exactly once."""
     checkpoint = f"{store.root}/checkpoint"
-    if store.committed() and not FileSystem(stream.sparkSession, checkpoint).exists(checkpoint):
+    if store.is_committed(0) and not FileSystem(stream.sparkSession, checkpoint).exists(checkpoint):
         raise FileNotFoundError(f"without {checkpoint} there is no telling which files the tables beside it hold")
 
     def write_once(rows: DataFrame, batch: int) -> None:
-        if batch in store.committed():
-            # Spark repeats the last batch after a failure, and its state moves on only if the rows are consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
+        # Spark repeats the last batch after a failure.
+        if not store.is_committed(batch):
             write(batch, rows)
             store.commit(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(write_once).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": _ANY_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options)
+
+
+def _with_place(trips: DataFrame, service: str) -> DataFrame:
+    year, name = (F.regexp_extract(FILE_URI, _YEAR_AND_FILE, group) for group in (1, 2))
+    own_year, own_name = (find_column(trips, [column])[0] for column in ("source_year", "source_file"))
+    place = {
+        "service": F.lit(service),
+        "source_year": F.coalesce(own_year.try_cast("int"), year.try_cast("int")),
+        "source_file": F.coalesce(own_name.cast("string"), name_in_uri(name)),
+    }
+    return trips.withColumns(place).drop(FILE_URI)

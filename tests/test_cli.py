@@ -3,11 +3,13 @@ import shutil
 import pytest
 
 from curbline import cli
-from curbline.plans import curation, quality, reports
+from curbline.layouts import HV_TRIPS
+from curbline.plans import curation, quality, reports, sql_parts
 from curbline.plans.lake import LAKE_ROW_CENSUS_SQL, SCHEMA_BY_YEAR_SQL
 from curbline.plans.pages import pending_downloads
-from curbline.plans.streams import STREAM_BASE_SESSIONS_SQL, STREAM_YELLOW_INGEST_SQL
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from curbline.plans.streams import STREAM_BASE_SESSIONS_SQL, STREAM_LAKE_CENSUS_SQL, STREAM_YELLOW_INGEST_SQL
+from curbline.services import SERVICE_NAMES
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +44,12 @@ COMMANDS_WITH_SQL = {
     "validate {lake} {tables}/taxi_zones.parquet {out}": curation.VALIDATE_HV_TRIPS_SQL,
     "dedupe {lake} {out}": curation.DEDUPE_HV_TRIPS_SQL,
     "watch base-sessions {lake}/For-HireVehicle {out}": STREAM_BASE_SESSIONS_SQL,
+    "watch census {lake} {out}": STREAM_LAKE_CENSUS_SQL,
+} | {
+    f"watch daily-report {{lake}}/{service} {{out}}": sql_parts.daily_report(
+        f"SELECT * FROM ({sql_parts.TRIP_DAYS}) WHERE service = '{service}'", "source_year"
+    )
+    for service in SERVICE_NAMES
 }
 
 
@@ -55,6 +63,8 @@ def test_a_command_over_the_lake_matches_sql_over_the_tables(run, awkward_dir, c
     [
         ("scan {lake} GreenTaxi --years 2019", "source_file"),
         ("files {lake} --services GreenTaxi", "size_bytes"),
+        ("repair {lake} {out}", "miles_source"),
+        ("compact {lake} {out} --rows-per-file 500", "file_name"),
         ("manifest {tables}/index_pages.parquet {out}", "target_path"),
         ("link-catalog {tables}/index_pages.parquet {out}", "page_count"),
         ("train fare {lake} {tables}/taxi_zones.parquet 2024 {out}", "predicted_fare"),
@@ -65,6 +75,14 @@ def test_other_commands_return_their_tables(run, command, last_column):
     assert result.columns[-1] == last_column and not result.isEmpty()
 
 
+def test_one_deficient_file_among_good_ones_stops_validation(spark, awkward_dir, tmp_path):
+    write_parquet(tmp_path / "lake/HighVolume/2020/good.parquet", HV_TRIPS.data_schema, [{}])
+    write_parquet(tmp_path / "lake/HighVolume/2020/poor.parquet", "pickup_datetime timestamp_ntz, trip_miles int", [{}])
+    with pytest.raises(ValueError, match="trip_miles should be double but is int"):
+        cli.main(["validate", str(tmp_path / "lake"), f"{awkward_dir}/taxi_zones.parquet", str(tmp_path / "output")])
+    assert not (tmp_path / "output").exists()
+
+
 def test_the_manifest_can_be_limited_to_some_titles_and_years(spark, awkward_dir, tmp_path):
     pages = f"{awkward_dir}/index_pages.parquet"
     cli.main(["manifest", pages, str(tmp_path), "--wanted", "Green Taxi Trip Records=2013-2019"])

@@ -1,15 +1,20 @@
+import math
+from datetime import date
+from itertools import pairwise
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.jobs import curation, profiling
+from curbline.jobs import compaction, curation, profiling
 from curbline.layouts import HV_TRIPS
 from curbline.operators import profiles
+from curbline.operators.drift import drift_between_files
 from curbline.operators.duplicates import reported_twice
 from curbline.operators.normalize import normalize
-from curbline.operators.roles import unified_trips
-from curbline.sources.tables import read_layouts, read_trips, read_zones
+from curbline.operators.repair import with_repaired_miles
+from curbline.sources.tables import read_layouts, read_trips, read_zones, save_table
 from tests.support import INF, NAN, assert_rows, at, data_files, frame, rows_of, write_parquet
 
 
@@ -69,16 +74,19 @@ def test_validation_keeps_every_row_once_even_after_a_rerun(spark, awkward_dir,
     trips, zones = read_trips(spark, awkward_dir, HV_TRIPS), read_zones(spark, awkward_dir)
     (tmp_path / "notes.txt").write_text("someone else's file")
     for _ in range(2):
-        curation.save_validated_trips(trips, zones, str(tmp_path))
-    clean, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("clean_trips", "quarantine"))
-    assert_rows(clean.unionByName(quarantine.drop("verdict")).select(*trips.columns), rows_of(trips))
+        curation.save_validated_trips([trips], zones, str(tmp_path))
+    clean, quarantine = (
+        spark.read.parquet(f"{tmp_path}/validated_trips/outcome={name}") for name in ("clean", "quarantine")
+    )
+    assert_rows(clean.select("verdict").distinct(), [("valid",)])
+    assert_rows(clean.unionByName(quarantine.where("verdict != 'valid'")).select(*trips.columns), rows_of(trips))
     assert (tmp_path / "notes.txt").exists()
 
 
 def test_validation_refuses_a_wrong_layout_before_writing(spark, awkward_dir, tmp_path):
     trips = read_trips(spark, awkward_dir, HV_TRIPS).drop("tips").withColumn("tolls", F.lit("0"))
     with pytest.raises(ValueError, match="tolls should be double but is string; tips should be double but is missing"):
-        curation.save_validated_trips(trips, read_zones(spark, awkward_dir), str(tmp_path))
+        curation.save_validated_trips([trips], read_zones(spark, awkward_dir), str(tmp_path))
     assert not any(tmp_path.iterdir())
 
 
@@ -100,10 +108,11 @@ def test_a_trip_reported_twice_is_found_across_midnight(spark):
 
 
 def test_unifying_fails_if_rows_go_missing(spark, awkward_dir, tmp_path):
-    layouts = read_layouts(spark, awkward_dir)
-    lossy = unified_trips(layouts).where("pickup_at IS NOT NULL")
-    with mock.patch.object(curation, "unified_trips", return_value=lossy), pytest.raises(RuntimeError, match="stored"):
-        curation.save_unified_trips(layouts, str(tmp_path))
+    def lossy(trips, *place):
+        return save_table(trips.where("pickup_at IS NOT NULL"), *place)
+
+    with mock.patch.object(curation, "save_table", lossy), pytest.raises(RuntimeError, match="stored"):
+        curation.save_unified_trips(read_layouts(spark, awkward_dir), str(tmp_path))
 
 
 def test_a_null_share_that_moves_by_exactly_the_threshold_is_no_shift(spark):
@@ -113,3 +122,49 @@ def test_a_null_share_that_moves_by_exactly_the_threshold_is_no_shift(spark):
         profiles.null_rate_shifts(frame(spark, "fee double, source_file string", rows)),
         [("a", "fee", 0.3, None, False), ("b", "fee", 0.55, 0.3, False), ("c", "fee", 0.25, 0.55, True)],
     )
+
+
+def test_a_distance_comes_from_the_narrowest_group_that_has_one(spark):
+    schema = "pulocationid bigint, dolocationid bigint, trip_miles double"
+    recorded = [(1, 2, 1.0), (1, 2, 2.0), (1, None, 9.0), (None, 2, 100.0)]
+    repairs = [(1, 2, 100.5, 1.5, "route"), (1, None, NAN, 2.0, "zone")]
+    repairs += [(1, 3, 0.0, 2.0, "zone"), (None, 2, None, 5.5, "overall")]
+    trips = frame(spark, schema, recorded + [trip[:3] for trip in repairs])
+    assert_rows(with_repaired_miles(trips), [(*trip, trip[2], "recorded") for trip in recorded] + repairs)
+    assert_rows(with_repaired_miles(frame(spark, schema, [(1, 2, -1.0)])), [(1, 2, -1.0, None, "none")])
+
+
+def test_drift_ignores_sizes_and_skips_files_without_values(spark):
+    fares = {"a": [0.0, 1.0, 1.001], "b": [-0.0, 1.0, 1.001] * 3, "c": [NAN, None], "d": [1.001, INF], "é": [-5.0]}
+    rows = [(name, fare, None) for name, values in fares.items() for fare in values]
+    trips = frame(
+        spark, "source_file string, fare double, time bigint", [*rows, ("a", None, 2**62), ("b", None, 2**62 + 1)]
+    )
+    assert_rows(
+        drift_between_files(trips, ["fare", "time"]),
+        [
+            *[("a", "fare", 3, None, None), ("b", "fare", 9, "a", 0.0), ("d", "fare", 1, "b", 2 / 3)],
+            *[("é", "fare", 1, "d", 1.0), ("a", "time", 1, None, None), ("b", "time", 1, "a", 1.0)],
+        ],
+    )
+
+
+def test_compacted_files_are_bounded_ordered_and_indexed(spark, data_dir, tmp_path):
+    trips = read_trips(spark, data_dir, HV_TRIPS)
+    limit = math.ceil(trips.count() / 9)
+    index = sorted(compaction.compact_by_time(trips, str(tmp_path), limit).collect())
+    dated = [file for file in index if file.first_pickup]
+
+    assert [file.file_number for file in index] == list(range(len(index))) and len(index) <= 15
+    assert index[: len(dated)] == dated and all(one.last_pickup <= two.first_pickup for one, two in pairwise(dated))
+    for file in index:
+        path = tmp_path / "trips_by_time" / file.file_name
+        times = pq.ParquetFile(path).read()["pickup_datetime"].to_pylist()
+        assert file[1:5] == (times[0], times[-1], len(times), path.stat().st_size) and len(times) <= limit
+        assert times == (sorted(times) if file in dated else [None] * len(times))
+    assert_rows(spark.read.parquet(str(tmp_path / "trips_by_time")).select(*trips.columns), rows_of(trips))
+
+    first, last = date(2021, 3, 13), date(2021, 3, 14)
+    found = compaction.read_date_range(spark, str(tmp_path), first, last)
+    assert_rows(found, rows_of(trips.where(F.col("pickup_datetime").cast("date").between(first, last))))
+    assert 0 < len(found.inputFiles()) < len(dated)

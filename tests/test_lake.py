@@ -157,7 +157,9 @@ def test_types_that_other_writers_use_are_read_as_stored(spark, root):
 
 def test_nanoseconds_are_read_beside_microseconds(spark, root, lake_root):
     times = [at("2021-03-14 02:30:00.000001"), at("1969-12-31 23:59:59.999999"), None]
-    write_parquet(root / "For-HireVehicle/2021/micros.parquet", "pickup_datetime timestamp_ntz", [(time,) for time in times])
+    write_parquet(
+        root / "For-HireVehicle/2021/micros.parquet", "pickup_datetime timestamp_ntz", [(time,) for time in times]
+    )
     nanos = pc.add(pa.array(times, pa.timestamp("ns")), pa.scalar(999, pa.duration("ns")))
     pq.write_table(pa.table({"Pickup_DateTime": nanos}), root / "For-HireVehicle/2021/nanos.parquet")
     trips = Lake(spark, lake_root).scan("For-HireVehicle")

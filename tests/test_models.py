@@ -90,7 +90,9 @@ def test_rare_operators_and_long_trips_are_priced_as_they_are(spark, awkward_dir
         ride = {"trip_miles": float(miles), "trip_time": 120 * miles, "base_passenger_fare": float(fare)}
         return ride | {"source_year": year, "pickup_datetime": f"{year}-05-05", "hvfhs_license_num": f"H{operator}"}
 
-    known = [trip(2023, operator, miles) for operator in range(149) for miles in (1, 2, 4, 8, 12)] + [trip(2023, 149, 4)]
+    known = [
+        trip(2023, operator, miles) for operator in range(149) for miles in (1, 2, 4, 8, 12)
+    ] + [trip(2023, 149, 4)]
     later = [trip(2024, 0, 4), trip(2024, 149, 4), trip(2024, 0, 25), trip(2024, 0, 60)]
     trips, zones = frame(spark, HV_TRIPS.schema, known + later), read_zones(spark, awkward_dir)
     scored = as_pandas(train_and_score(predictors.FARE, trips, zones, 2024, str(tmp_path)))

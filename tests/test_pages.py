@@ -63,7 +63,9 @@ def test_heading_is_all_the_text_of_its_div(inside, text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<script><!--", "<title>", "<svg><title/>", "<div>", "&", "<p a=b "]
+    "piece", [
+        "<", "<a ", "<a b='", "<!--", "<script ", "<script><!--", "<title>", "<svg><title/>", "<div>", "&", "<p a=b "
+    ]
 )
 def test_hostile_pages_are_scanned_in_linear_time(piece):
     started = time.process_time()

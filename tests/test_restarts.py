@@ -1,18 +1,26 @@
 """Batch jobs that are interrupted at their worst moments and started again."""
 
+import os
+from collections import defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbline.jobs import backfill, incremental_report
 from curbline.jobs.crawl_lists import upsert_link_catalog
 from curbline.jobs.reissues import ReissueJob
-from curbline.layouts import PAGES_SCHEMA, PLACE_SCHEMA
+from curbline.layouts import HV_TRIPS, PAGES_SCHEMA, PLACE_SCHEMA
+from curbline.plans.reports import OVERALL_REPORT_SQL
+from curbline.plans.staging import temporary_lake
 from curbline.sources.batch_store import BatchStore, StoredTable
 from curbline.sources.csv_reports import CsvReport
 from curbline.sources.filesystem import FileSystem
 from curbline.sources.lake import Lake
-from tests.support import assert_rows, at, data_files, frame, interrupted_at, write_parquet
+from curbline.sources.lake_writer import write_monthly_files
+from curbline.sources.tables import read_pages
+from tests.plain_pages import snapshots
+from tests.support import assert_matches_sql, assert_rows, at, data_files, frame, interrupted_at, write_parquet
 
 SERVICE = "HighVolume"
 COLUMNS = "request_datetime timestamp_ntz, pickup_datetime timestamp_ntz, trip_miles double"
@@ -37,23 +45,36 @@ def output(tmp_path):
     return tmp_path / "output"
 
 
+NUMBERS = StoredTable("numbers", "part int, number int", sliced_by="part")
+
+
 def test_store_shows_only_committed_batches(spark, output):
-    table, store = StoredTable("numbers", "part int, number int", "part"), BatchStore(spark, str(output), "job")
-    store.write(0, table, frame(spark, table.schema, [(1, 10), (2, 20)]))
-    assert store.appended(table).isEmpty()
+    store = BatchStore(spark, str(output), "job")
+    store.write_slices(0, NUMBERS, frame(spark, NUMBERS.schema, [(-1, 10), (2, 20), (4, 40)]))
+    assert store.appended(NUMBERS).isEmpty() and store.slices(NUMBERS).isEmpty()
     store.commit(0)
-    store.write(1, table, frame(spark, table.schema, [(1, -1), (3, -1)]))
-    assert_rows(store.latest_partitions(table), [(1, 10), (2, 20)])
-    store.write(1, table, frame(spark, table.schema, [(2, 21)]))
+    store.write_slices(1, NUMBERS, frame(spark, NUMBERS.schema, [(-1, 0), (3, 0)]), replacing=[-1])
+    assert_rows(store.slices(NUMBERS), [(-1, 10), (2, 20), (4, 40)])
+    store.write_slices(1, NUMBERS, frame(spark, NUMBERS.schema, [(-1, 11), (2, 21)]), replacing=[2, 4])
     store.commit(1)
 
-    assert_rows(store.latest(table), [(2, 21)])
-    assert_rows(store.latest_partitions(table), [(1, 10), (2, 21)])
-    assert_rows(store.appended(table), [(1, 10), (2, 20), (2, 21)])
-    assert_rows(store.appended(table, only=[2, 3]), [(2, 20), (2, 21)])
-    assert_rows(store.latest_partitions(table, only=[1]), [(1, 10)])
+    assert_rows(store.latest(NUMBERS), [(-1, 11), (2, 21)])
+    assert_rows(store.slices(NUMBERS), [(-1, 10), (-1, 11), (2, 21)])
+    assert_rows(store.slices(NUMBERS, only=[2, 3]), [(2, 21)])
+    assert all("batch=1" in file for file in store.slices(NUMBERS, only=[2]).inputFiles())
+    assert store.appended(NUMBERS).count() == 5
     with pytest.raises(FileExistsError):
-        store.write(1, table, frame(spark, table.schema, []))
+        store.write(1, NUMBERS, frame(spark, NUMBERS.schema, []))
+
+
+def test_a_run_removes_only_superseded_batches_that_it_wrote_itself(spark, output):
+    earlier_run, this_run = (BatchStore(spark, str(output), "job", retained_commits=2) for _ in range(2))
+    for batch, (store, part) in enumerate([(earlier_run, 1), (this_run, 2), *[(this_run, 1)] * 3]):
+        assert store.next_batch() == batch
+        store.write_slices(batch, NUMBERS, frame(spark, NUMBERS.schema, [(part, batch)]), replacing=[part])
+        store.commit(batch)
+    assert sorted(folder.name for folder in (output / "job/numbers").iterdir()) == [f"batch={n}" for n in (0, 1, 3, 4)]
+    assert_rows(this_run.slices(NUMBERS), [(2, 1), (1, 4)])
 
 
 def test_backfill_redoes_only_the_reports_that_are_not_in_the_ledger(spark, lake, output):
@@ -88,7 +109,9 @@ def test_incremental_report_loads_each_file_once(spark, lake, output, after_comm
     files = Lake(spark, str(lake)).monthly_files(SERVICE)
     assert_rows(merge(file for file in files if file.file_name == "nov.parquet"), [(NOVEMBER_30, 1, 1, None, 1.0)])
     # Deliberately corrupted for the test: a loaded file must not be opened again.
-    (lake / SERVICE / "2019/nov.parquet").write_text("not parquet")
+    before = (loaded := lake / SERVICE / "2019/nov.parquet").stat()
+    loaded.write_bytes(bytes(before.st_size))
+    os.utime(loaded, ns=(before.st_atime_ns, before.st_mtime_ns))
     with interrupted_at(BatchStore, "commit", after=after_commit):
         merge(files)
 
@@ -138,6 +161,32 @@ def test_a_newer_download_replaces_an_earlier_one_and_can_empty_a_report(spark,
     assert_rows(job.reports(), [(2019, NOVEMBER_30, 2, 1, 1.5)])
 
 
+def test_an_older_download_is_refused_under_any_output_folder(spark, lake, output):
+    ReissueJob(spark, str(lake), str(output / "first")).apply(downloads(spark, NEWER))
+    second = ReissueJob(spark, str(lake), str(output / "second"))
+    second.apply(downloads(spark, OLDER))
+    assert_rows(second.reports(), [(2019, NOVEMBER_30, 2, 1, 1.5)])
+
+
+def test_stored_reports_follow_a_reissued_file_and_a_new_month(spark, lake, output):
+    def refresh():
+        backfill.backfill_reports(spark, str(lake), SERVICE, None, str(output))
+        merged = incremental_report.merge_new_files(
+            spark, str(lake), Lake(spark, str(lake)).monthly_files(), str(output)
+        )
+        return merged, backfill.REPORTS.read(spark, str(output))
+
+    refresh()
+    untouched = data_files(output / f"daily_by_folder/service={SERVICE}/source_year=2021")
+    ReissueJob(spark, str(lake), str(output)).apply(downloads(spark, NEWER))
+    write_parquet(lake / SERVICE / "2020/feb.parquet", COLUMNS, [(None, "2019-12-31 22:00", 7.0)])
+    for report in refresh():
+        assert_rows(
+            report.select("pickup", "trip_count", "average_miles"), [(NOVEMBER_30, 2, 1.5), (DECEMBER_31, 2, 6.0)]
+        )
+    assert data_files(output / f"daily_by_folder/service={SERVICE}/source_year=2021") == untouched
+
+
 def test_different_jobs_can_share_an_output_folder(spark, lake, output):
     backfill.backfill_reports(spark, str(lake), SERVICE, 2019, str(output))
     ReissueJob(spark, str(lake), str(output)).apply(downloads(spark, ADDED))
@@ -160,3 +209,29 @@ def test_catalog_counts_each_page_once_and_keeps_the_newest_title(spark, output,
         upsert(*late)
 
     assert_rows(upsert(*late, (7, "2024-03-01", "")), [(2020, "x", None, at("2024-01-01"), at("2024-03-01"), 3)])
+
+
+def test_a_page_rewrites_only_the_buckets_of_its_links(spark, output):
+    for page_id, hrefs in enumerate([range(2000), [7]]):
+        html = "<div class=faq-answers id=faq2020>" + "".join(f"<a href={href}></a>" for href in hrefs)
+        catalog = upsert_link_catalog(frame(spark, PAGES_SCHEMA, [(page_id, "u", "2024-01-01", html)]), str(output))
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(output / "link_catalog/links/batch=1")) < 10
+    assert_rows(catalog.groupBy("page_count").count(), [(1, 1999), (2, 1)])
+
+
+def test_overlapping_batches_of_files_give_the_report_of_the_whole_table(spark, data_dir, output):
+    with temporary_lake(spark, data_dir, [HV_TRIPS], write=write_monthly_files) as root:
+        files = Lake(spark, root).monthly_files()
+        for delivered in (files[1::2], files):
+            report = incremental_report.merge_new_files(spark, root, delivered, str(output))
+    assert_matches_sql(report, data_dir, OVERALL_REPORT_SQL)
+
+
+def test_overlapping_batches_of_pages_give_the_catalog_of_the_whole_table(spark, data_dir, output):
+    sightings, pages = defaultdict(list), read_pages(spark, data_dir)
+    for row, page in snapshots(data_dir):
+        for link, title in {(year, href): title for year, _, title, href in reversed(page.links)}.items():
+            sightings[link].append((row["fetched_at"], title))
+    for delivered in (pages.where("page_id % 2 = 1"), pages):
+        catalog = upsert_link_catalog(delivered, str(output))
+    assert_rows(catalog, [(*link, seen[-1][1], seen[0][0], seen[-1][0], len(seen)) for link, seen in sightings.items()])

@@ -4,6 +4,7 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbline.layouts import HV_TRIPS
 from curbline.operators import duplicates, fleet, market, profiles
@@ -11,6 +12,7 @@ from curbline.operators.sampling import stratified_sample
 from curbline.operators.time_joins import count_nearby
 from curbline.plans.catalog import QUERIES, equivalent_sql
 from curbline.sources import workspace
+from curbline.sources.tables import read_trips
 from tests.support import assert_matches_sql, physical_plan, write_parquet
 
 
@@ -31,6 +33,35 @@ def test_calendar_queries_read_only_the_pickup_time_of_each_layout(spark, sample
     assert len(scans) == 6 and all(column.endswith("pickup_datetime") for (column,) in scans)
 
 
+@pytest.mark.parametrize(
+    ("name", "source", "scans"),
+    [
+        ("validate_hv_trips", "hv_trips.parquet", 1),
+        ("unify_trip_services", "hv_trips.parquet", 1),
+        ("daily_series_join", "hv_trips.parquet", 1),
+        ("fare_price_index", "hv_trips.parquet", 1),
+        ("value_drift_by_file", "hv_trips.parquet", 1),
+        ("repair_trip_miles", "hv_trips.parquet", 2),
+        ("stream_yellow_ingest", "delivery-1", 1),
+    ],
+)
+def test_jobs_scan_the_trips_no_more_than_they_must(spark, awkward_dir, configure, name, source, scans):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        plans.append(physical_plan(QUERIES[name](spark, awkward_dir)))
+    assert len(re.findall(f"Location: .*/{source}", "".join(plans))) == scans
+
+
+def test_repeated_trips_are_found_without_sorting(spark, awkward_dir):
+    assert "Sort" not in physical_plan(duplicates.distinct_trips(read_trips(spark, awkward_dir, HV_TRIPS)))
+
+
 def test_filters_reach_the_scan(spark, sample_dir):
     plan = physical_plan(QUERIES["route_time_outliers"](spark, sample_dir))
     assert re.search(r"PushedFilters: .*IsNotNull\(pulocationid\).*GreaterThan\(trip_time,0\)", plan)

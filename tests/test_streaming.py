@@ -1,16 +1,17 @@
 """Streaming jobs with late files, and with a failure on either side of a commit."""
 
 import os
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbline.layouts import FHV_TRIPS, GREEN_TRIPS, HV_TRIPS, PAGES_SCHEMA, YELLOW_TRIPS, YELLOW_TRIPS_2009
 from curbline.services import GREEN
 from curbline.sources.batch_store import BatchStore
 from curbline.streaming import activity, ingest, reports
-from tests.support import NAN, assert_rows, at, frame, interrupted_at, write_parquet
+from tests.support import NAN, assert_rows, at, data_files, frame, interrupted_at, write_parquet
 
 
 @pytest.fixture
@@ -61,13 +62,14 @@ def test_late_rows_correct_the_daily_report(spark, inbox, output, run, run_with_
     )
 
 
-def test_running_totals_keep_few_state_stores_whatever_the_session_says(spark, inbox, output, configure):
-    configure("spark.sql.shuffle.partitions", "4000")
+def test_running_totals_need_no_state_store_and_pass_over_an_empty_download(spark, inbox, output, run):
     write_parquet(inbox / "2020/a.parquet", HV_TRIPS.data_schema, [hv("2020-01-05")])
+    run(reports.start_daily_report)
+    (inbox / "2020/b.parquet").touch()
     stream = reports.start_daily_report(spark, str(inbox), output)
     stream.awaitTermination()
-    assert stream.lastProgress.stateOperators[0].numShufflePartitions == reports.STATE_PARTITIONS
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+    assert stream.lastProgress.stateOperators == []
+    assert reports.read_daily_report(spark, output).count() == 1
 
 
 def test_tables_without_their_checkpoint_are_refused(spark, inbox, output):
@@ -79,13 +81,13 @@ def test_tables_without_their_checkpoint_are_refused(spark, inbox, output):
 
 def test_census_follows_several_layouts_while_it_keeps_running(spark, inbox, output):
     old_rows = [{"trip_pickup_datetime": "null", "trip_dropoff_datetime": ""}, {}]
-    write_parquet(inbox / "yellow_trips_2009/2009/a.parquet", YELLOW_TRIPS_2009.data_schema, old_rows)
-    (inbox / "green_trips").mkdir()
-    stream = reports.start_census(spark, str(inbox), output, "1 second", [YELLOW_TRIPS_2009, GREEN_TRIPS])
+    write_parquet(inbox / "YellowTaxi/2009/a.parquet", YELLOW_TRIPS_2009.data_schema, old_rows)
+    (inbox / "notes.txt").write_text("not a trip file")
+    stream = reports.start_census(spark, str(inbox), output, "1 second")
     try:
         stream.processAllAvailable()
-        write_parquet(inbox / "green_trips/2014/_a", GREEN_TRIPS.data_schema, [{"lpep_pickup_datetime": "2014-01-01"}])
-        (inbox / "green_trips/2014/_a").rename(inbox / "green_trips/2014/a.parquet")
+        write_parquet(inbox / "GreenTaxi/2014/_a", GREEN_TRIPS.data_schema, [{"lpep_pickup_datetime": "2014-01-01"}])
+        (inbox / "GreenTaxi/2014/_a").rename(inbox / "GreenTaxi/2014/a.parquet")
         stream.processAllAvailable()
     finally:
         stream.stop()
@@ -166,3 +168,55 @@ def test_a_link_is_queued_once_across_restarts(spark, inbox, output, run):
         write_parquet(inbox / f"{number}.parquet", PAGES_SCHEMA, [page])
         run(ingest.start_download_queue)
     assert_rows(ingest.read_download_queue(spark, output), [("GreenTaxi", 2020, "a"), ("GreenTaxi", 2020, "b")])
+
+
+def test_drifted_types_are_converted(spark, inbox, output, run):
+    times = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime string"
+    trip = "2020-01-02", "2020-01-02 00:10:00"
+    write_parquet(inbox / "2020/a.parquet", f"{times}, PULocationID int, passenger_count bigint", [(*trip, 1, 2)])
+    write_parquet(inbox / "2020/b.parquet", f"{times}, pulocationid double, RatecodeID double", [(*trip, 1.0, NAN)])
+    run(partial(ingest.start_yellow_ingest, zones=frame(spark, "location_id bigint, borough string", [(1, "North")])))
+    accepted = ingest.read_accepted(spark, output).select("tpep_dropoff_datetime", "passenger_count", "ratecodeid")
+    assert_rows(accepted, [(at(trip[1]), 2.0, None), (at(trip[1]), None, None)])
+
+
+@pytest.mark.parametrize(
+    ("start", "schema", "row", "fault"),
+    [
+        (reports.start_daily_report, "began timestamp_ntz", {}, "no pickup time"),
+        (ingest.start_distinct_trips, GREEN_TRIPS.data_schema, {}, "lacks pickup_datetime"),
+        (ingest.start_distinct_trips, "pickup_datetime timestamp_ntz, fee double", {}, "no place for fee"),
+        (ingest.start_distinct_trips, "pickup_datetime double", {}, "should be timestamp_ntz but is double"),
+        (ingest.start_distinct_trips, "pickup_datetime timestamp_ntz, sr_flag double", {"sr_flag": 1.5}, "is no int"),
+    ],
+)
+def test_a_file_that_does_not_fit_is_refused_by_name(inbox, run, start, schema, row, fault):
+    write_parquet(inbox / "2020/odd.parquet", schema, [row])
+    with pytest.raises(Exception, match=f"cannot take .*odd.parquet: .*{fault}"):
+        run(start)
+
+
+def test_trips_of_another_service_are_told_apart_by_all_their_columns(spark, inbox, output, run):
+    write_parquet(
+        inbox / "2020/a.parquet", GREEN_TRIPS.data_schema, [{"fare_amount": fare} for fare in (1.0, 2.0, 2.0)]
+    )
+    run(partial(ingest.start_distinct_trips, service=GREEN.name))
+    assert_rows(ingest.read_distinct_trips(spark, output, GREEN.name).select("fare_amount"), [(1.0,), (2.0,)])
+
+
+@pytest.mark.parametrize(
+    ("start", "read", "stored_rows"),
+    [
+        (activity.start_zone_demand, activity.read_zone_demand, 400),
+        (activity.start_base_sessions, activity.read_base_sessions, 200),
+    ],
+    ids=["windows", "sessions"],
+)
+def test_one_late_row_rewrites_only_its_day(spark, tmp_path, inbox, output, run, start, read, stored_rows):
+    noons = [at("2020-01-01 12:00") + timedelta(days=3 * step) for step in range(10)]
+    history = [hv(noon, zone=number) | fhv(f"K{number}", noon) for noon in noons for number in range(20)]
+    for name, trips in (("a_2020-01", history), ("b_2020-01", history[50:51])):
+        write_parquet(inbox / f"2020/{name}.parquet", HV_TRIPS.data_schema, trips)
+        run(start)
+    written = sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) if "batch=1" in file.parts)
+    assert (written, read(spark, output).count()) == (stored_rows / len(noons), stored_rows)
