@@ -15,7 +15,7 @@ from curbline.models.predictors import PREDICTORS
 from curbline.operators import coverage, daily, inventory
 from curbline.operators.roles import trip_days
 from curbline.plans.catalog import QUERIES
-from curbline.services import HIGH_VOLUME, SERVICE_NAMES, SERVICES, YELLOW, Service
+from curbline.services import FOR_HIRE, HIGH_VOLUME, SERVICE_NAMES, SERVICES, YELLOW, Service
 from curbline.sources.lake import Lake, Services, Years
 from curbline.sources.lake_writer import write_monthly_files
 from curbline.sources.tables import read_stored_layouts
