@@ -83,6 +83,11 @@ def test_one_deficient_file_among_good_ones_stops_validation(spark, awkward_dir,
     assert not (tmp_path / "output").exists()
 
 
+def test_a_plain_folder_of_years_can_be_reported_on(run, tmp_path):
+    write_parquet(tmp_path / "data/2019/a.parquet", "pickup_datetime timestamp_ntz", [("2019-02-01",)] * 2)
+    assert_rows(run(f"daily-report {tmp_path} {{out}} --service data").select("source_year", "trip_count"), [(2019, 2)])
+
+
 def test_the_manifest_can_be_limited_to_some_titles_and_years(spark, awkward_dir, tmp_path):
     pages = f"{awkward_dir}/index_pages.parquet"
     cli.main(["manifest", pages, str(tmp_path), "--wanted", "Green Taxi Trip Records=2013-2019"])
