@@ -36,7 +36,7 @@ _PUBLIC_SHAPES = re.compile(
     | Qm[1-9A-HJ-NP-Za-km-z]{44}                                                        # content addresses
     | [0-9TZ+/_-]+                                                                      # numbers and times
     | [A-Z]?[a-z+/_-]+ | [A-Z+/_-]+                                                     # words, names and paths
-    | (?: (?>[A-Z]?[a-z]+|[A-Z]*) [0-9]{0,4}+ (?:[/_-]|\Z) ){4,}+                       # names with numbered parts
+    | (?: (?>[A-Z]?[a-z]+|[A-Z]*) [0-9]{0,4}+ (?:[/_-]|\Z) )++                          # names with numbered parts
     """,
     re.VERBOSE,
 )
