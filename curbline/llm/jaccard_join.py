@@ -34,7 +34,7 @@ from curbline.llm.arrays import (
     slices,
     split_words,
 )
-from curbline.llm.frames import join_matching_nulls, steps, stored, texts_of, whole_text
+from curbline.llm.frames import steps, stored, texts_of, whole_text
 from curbline.llm.linking import BLOCK_NODES, assign_blocks, shared_elements, verified_classes, verified_pairs
 from curbline.sources.workspace import Store
 
