@@ -8,13 +8,14 @@ whatever further columns those include. An empty table stays empty throughout.
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.llm import exact_dedup, jaccard_join, language_id, mixing, packing
-from curbline.llm.frames import steps, stored
+from curbline.llm.frames import steps, stored, use_small_batches
 from curbline.llm.queries import TOKENIZER_FILE, plan_training_mix, read_documents, train_languages
 from curbline.llm.vocabularies import vocabulary_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not more likely than not in one of the learned languages."""
+    use_small_batches(spark)
     return language_id.keep_languages(docs, train_languages(docs))
 
 
@@ -25,6 +26,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of texts that are linked by a five-word Jaccard similarity of 0.8 or more."""
+    use_small_batches(spark)
     return jaccard_join.drop_near_copies(docs)
 
 
@@ -35,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeated ones each time, in pieces with their places in sequences of 2,048."""
-    return packing.pack(packing.token_pieces(docs, vocabulary_path(TOKENIZER_FILE)))
+    use_small_batches(spark)
+    return packing.pack_documents(docs, vocabulary_path(TOKENIZER_FILE))
 
 
 STAGES = [

@@ -6,12 +6,13 @@ Underfull bins climb a tree over the partitions. At each node they are packed ag
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,92 +20,119 @@ from curbline.llm.arrays import slices
 from curbline.llm.frames import stored, texts_of
 from curbline.llm.vocabularies import encode, load_encoders
 
-SEQUENCE_TOKENS = 2048
-
-_PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+_PIECE = pa.struct(
+    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+)
+_PIECE_SCHEMA = "piece struct<doc_id long, piece int, start long, length long, ids binary>, length long"
 _PLACE_SCHEMA = "node long, sequence_id long, offset long, open boolean"
-_MOVE_SCHEMA = "bin long, length long, " + _PLACE_SCHEMA
-_CHUNK_ROWS, _CHUNK_BYTES = 200_000, 64 << 20
-
-
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
-    """Tokenize each text, add ``end_id``, and cut only what is longer than ``capacity``.
+_CHUNK_ROWS, _CHUNK_BYTES = 200_000, 32 << 20
 
-    Returns ``doc_id``, ``piece`` from 0, its ``start`` and ``length`` in the document's tokens, and its ``ids`` as
-    little-endian unsigned 32-bit integers. All pieces but a document's first are full. A null or empty text is one
-    piece that holds ``end_id``. Ids are only passed on, so null ids stay null and a repeated row is cut each time.
-    """
-    encoders = docs.sparkSession.sparkContext.broadcast(load_encoders(tokenizer_file))
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ending = np.array([end_id], "<u4")
-        for batch in slices(batches, 4 << 20):
-            rows = []
-            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"], encoders.value)):
-                ids, start = np.concatenate([text_ids, ending]), 0
-                for piece, end in enumerate(range(len(ids) % capacity or capacity, len(ids) + 1, capacity)):
-                    rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
-                    start = end
-            yield pa.record_batch(list(map(pa.array, zip(*rows), types)), ["doc_id", "piece", "start", "length", "ids"])
-
-    return texts_of(docs).mapInArrow(cut, _PIECE_SCHEMA)
-
-
-def pack(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, full: float = 0.995, fan_in: int = 32, carry: int = 64
-) -> DataFrame:
-    """Give each row a ``sequence_id`` and an ``offset``, so that its ``length`` tokens lie there without gaps.
+@dataclass(frozen=True)
+class PackingTree:
+    """The size of a sequence, and how its bins climb.
 
     A bin that is filled to the share ``full`` is closed. Of the others, each packing passes its ``carry`` emptiest up
     to a node with ``fan_in`` children and closes the rest, which bounds every task. Little is lost by that, since
     best-fit leaves at most one bin that is half empty, and two fuller ones never fit together.
-
-    Every row is placed, repeated ones each time, and ties in length keep their order. Other columns are passed on,
-    except that an earlier ``sequence_id`` or ``offset`` is replaced. A null length takes no room, one that is
-    negative or above ``capacity`` is an error, and an empty table gives an empty result.
     """
-    if fan_in < 2 or carry < 1:
-        raise ValueError("fan_in must be at least 2 and carry at least 1")
 
-    def open_bins(bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        fills = np.bincount(bins, lengths)
-        emptiest = np.argsort(fills, kind="stable")[:carry]
-        return np.isin(bins, emptiest[fills[emptiest] < full * capacity])
+    capacity: int = 2048
+    full: float = 0.995
+    fan_in: int = 32
+    carry: int = 64
+
+    def __post_init__(self):
+        if self.capacity < 1 or self.fan_in < 2 or self.carry < 1:
+            raise ValueError("capacity and carry must be at least 1, and fan_in at least 2")
 
-    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A leaf of the tree: the rows, which have a ``length``, with their places in bins of this partition."""
         node = TaskContext.get().partitionId()
         first_bin = node << 32
         for chunk in _chunks(batches):
             lengths = chunk["length"].to_numpy()
-            bins, offsets = best_fit(lengths, capacity)
-            places = [np.full(len(bins), node), first_bin + bins, offsets, open_bins(bins, lengths)]
+            bins, offsets = best_fit(lengths, self.capacity)
+            places = [np.full(len(bins), node), first_bin + bins, offsets, self._in_open_bin(bins, lengths)]
             yield from _with_places(chunk, places).to_batches()
             first_bin += int(bins.max()) + 1
 
-    def pack_node(members: pa.Table) -> pa.Table:
+    def pack_node(self, members: pa.Table) -> pa.Table:
+        """An inner node: the leaves' bins with their new places, after the sequences that hold them were packed."""
         names, item = np.unique(members["sequence_id"].to_numpy(), return_inverse=True)
         lengths = np.bincount(item, members["length"].to_numpy()).astype(np.int64)
-        bins, offsets = best_fit(lengths, capacity)
+        bins, offsets = best_fit(lengths, self.capacity)
         merged = names[np.unique(bins, return_index=True)[1]][bins]
         shifted = members["offset"].to_numpy() + offsets[item]
-        places = [members["node"], merged[item], shifted, open_bins(bins, lengths)[item]]
+        places = [members["node"], merged[item], shifted, self._in_open_bin(bins, lengths)[item]]
         return _with_places(members.select(["bin", "length"]), places)
 
+    def _in_open_bin(self, bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        fills = np.bincount(bins, lengths)
+        emptiest = np.argsort(fills, kind="stable")[: self.carry]
+        return np.isin(bins, emptiest[fills[emptiest] < self.full * self.capacity])
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    tree: PackingTree = PackingTree(),
+    end_id: int = 0,
+    payload: Column | str = "ids",
+) -> DataFrame:
+    """Tokenize each text, add ``end_id``, cut only what is longer than a sequence, and ``pack`` the pieces.
+
+    Returns ``doc_id``, ``piece`` from 0, its ``start`` and ``length`` in the document's tokens, the ``payload``, and
+    ``sequence_id`` and ``offset``. The payload is the piece's ``ids``, as little-endian unsigned 32-bit integers, or
+    any expression over them. All pieces but a document's first are full. A null or empty text is one piece that holds
+    ``end_id``. Null ids stay null, a repeated row is packed each time, and an empty table gives an empty result.
+    """
+    encoders = docs.sparkSession.sparkContext.broadcast(load_encoders(tokenizer_file))
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"], encoders.value)):
+            ids, start = np.append(text_ids, np.uint32(end_id)), 0
+            for piece, end in enumerate(range(len(ids), 0, -tree.capacity)[::-1]):
+                rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+                start = end
+        pieces = pa.array(rows, _PIECE)
+        return pa.record_batch({"piece": pieces, "length": pieces.field("length")})
+
+    def cut_and_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tree.pack_partition(map(cut, slices(batches)))
+
+    placed = texts_of(docs).mapInArrow(cut_and_pack, f"{_PIECE_SCHEMA}, {_PLACE_SCHEMA}")
+    piece = F.struct("piece.doc_id", "piece.piece", "piece.start", "piece.length", payload)
+    return _merge_bins(placed.withColumn("ids", F.col("piece.ids")).withColumn("piece", piece).drop("ids"), tree)
+
+
+def pack(pieces: DataFrame, tree: PackingTree = PackingTree()) -> DataFrame:
+    """Give each row a ``sequence_id`` and an ``offset``, so that its ``length`` tokens lie there without gaps.
+
+    Every row is placed, repeated ones each time, and ties in length keep their order. Other columns are passed on,
+    except that an earlier ``sequence_id`` or ``offset`` is replaced. A null length takes no room, one that is
+    negative or above the capacity is an error, and an empty table gives an empty result.
+    """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
     items = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), length)
     schema = StructType(items.schema.fields + StructType.fromDDL(_PLACE_SCHEMA).fields)
-    placed = stored(items.mapInArrow(pack_partition, schema), "local-bins")
+    return _merge_bins(items.mapInArrow(lambda batches: tree.pack_partition(batches), schema), tree)
+
 
+def _merge_bins(placed: DataFrame, tree: PackingTree) -> DataFrame:
+    """Store the locally packed pieces, let their open bins climb to the root, and move the pieces of those bins."""
+    placed = stored(placed, "local-bins")
     waiting = placed.where("open").withColumnRenamed("sequence_id", "bin")
-    climbing = waiting.groupBy("node", "bin").agg(F.sum("length").alias("length"))
-    climbing = climbing.withColumns({"sequence_id": F.col("bin"), "offset": F.lit(0).cast("long"), "open": F.lit(True)})
+    bins = waiting.groupBy("node", "bin").agg(F.sum("length").alias("length"))
+    climbing = bins.selectExpr("*", "bin AS sequence_id", "0L AS `offset`", "true AS open")
     settled, last_node = [], waiting.agg(F.max("node")).first()[0]
     while last_node is not None:
-        parents = climbing.withColumn("node", F.floor(F.col("node") / fan_in))
-        repacked = stored(parents.groupBy("node").applyInArrow(pack_node, _MOVE_SCHEMA), "merged-bins")
+        parents = climbing.withColumn("node", F.floor(F.col("node") / tree.fan_in)).groupBy("node")
+        repacked = parents.applyInArrow(lambda node: tree.pack_node(node), f"bin long, length long, {_PLACE_SCHEMA}")
+        repacked = stored(repacked, "merged-bins")
         settled.append(repacked.where(~F.col("open")))
-        climbing, last_node = repacked.where("open"), last_node // fan_in or None
+        climbing, last_node = repacked.where("open"), last_node // tree.fan_in or None
 
     moves = reduce(DataFrame.unionByName, settled, climbing).selectExpr("bin", "sequence_id", "`offset` AS shift")
     moved = waiting.join(moves, "bin").withColumn("offset", F.col("offset") + F.col("shift"))

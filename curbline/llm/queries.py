@@ -18,7 +18,7 @@ from curbline.llm import (
     secret_scan,
     toxicity,
 )
-from curbline.llm.frames import fold_of
+from curbline.llm.frames import fold_of, use_small_batches
 from curbline.llm.license_templates import FAMILY_PHRASES
 from curbline.llm.vocabularies import vocabulary_path
 from curbline.sources.tables import read_table
@@ -29,6 +29,8 @@ TOXIC_FROM = 0.3
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table, in a session that is prepared for whole texts."""
+    use_small_batches(spark)
     return read_table(spark, data_dir, "documents")
 
 
@@ -125,8 +127,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, a checksum of its token ids and its place in a sequence of 2,048 tokens."""
-    pieces = packing.token_pieces(read_documents(spark, data_dir), vocabulary_path(TOKENIZER_FILE))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    docs, checksum = read_documents(spark, data_dir), F.crc32("ids").alias("ids_crc32")
+    return packing.pack_documents(docs, vocabulary_path(TOKENIZER_FILE), payload=checksum)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbline.llm import packing, queries, vocabularies
+from curbline.llm.packing import PackingTree
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, table_rows
 
@@ -64,7 +65,7 @@ def test_other_kinds_of_tokenizer_get_no_fast_engine(tokenizer_file):
 def test_sequences_hold_every_token_once(spark, tokenizer_file, encoders):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, " a" * 63), (5, " a" * 64)]
     rows += [(6, prose(6, 30_000)), (7, "日本語 😀 " * 40), *[(10 + size, prose(size, size)) for size in range(30)]]
-    packed = packing.pack(packing.token_pieces(documents(spark, rows), tokenizer_file, 64), 64)
+    packed = packing.pack_documents(documents(spark, rows), tokenizer_file, PackingTree(64))
     assert_rows(packed.drop("sequence_id", "offset"), plain_pieces(encoders[0], rows, 64))
     joined = {row.sequence_id: row.ids for row in packing.sequences(packed).collect()}
     assert sorted(len(ids) // 4 for ids in joined.values()) == sorted(checked_fills(packed, 64))
@@ -74,14 +75,14 @@ def test_sequences_hold_every_token_once(spark, tokenizer_file, encoders):
 def test_underfull_bins_merge_up_the_tree(spark):
     """Each of eight partitions holds one item, and only the root sees enough of them to fill a bin."""
     items = with_clashing_columns(spark.range(0, 8, 1, 8)).withColumn("length", F.lit(8))
-    packed = packing.pack(items, 64, fan_in=2)
+    packed = packing.pack(items, PackingTree(64, fan_in=2))
     assert checked_fills(packed, 64) == [64]
     assert sorted(packed.columns) == sorted([*items.columns, "sequence_id"])
 
 
 def test_bins_that_are_not_carried_up_stay_placed(spark):
     lengths = [(length,) for length in [None, *random.Random(1).choices(range(25, 60), k=300)]]
-    packed = packing.pack(frame(spark, "length bigint", lengths), 100, carry=2)
+    packed = packing.pack(frame(spark, "length bigint", lengths), PackingTree(100, carry=2))
     assert sum(checked_fills(packed, 100)) == sum(length or 0 for (length,) in lengths)
     assert_rows(packed.select("length"), lengths)
 
@@ -94,7 +95,7 @@ def test_the_tightest_room_is_taken():
 
 
 def test_empty_table(spark, tokenizer_file):
-    assert packing.pack(packing.token_pieces(documents(spark, []), tokenizer_file)).count() == 0
+    assert packing.pack_documents(documents(spark, []), tokenizer_file).count() == 0
 
 
 def test_query_packs_the_corpus_tightly(spark, sample_dir, encoders):
