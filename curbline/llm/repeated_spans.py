@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import bounds_of, byte_view, eight_bytes, hash_pieces, ranges, run_starts, slices
+from curbline.llm.arrays import byte_view, eight_bytes, hash_pieces, ranges, run_starts, slices
 from curbline.llm.frames import join_matching_nulls, steps, stored, texts_of
 from curbline.sources.workspace import Store
 
@@ -223,17 +223,29 @@ def _sort_buckets(runs: DataFrame, depth: int) -> DataFrame:
 
 
 def _repeats_within(runs: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, offset and length of each stretch of repeated windows among the runs of some whole buckets."""
-    data, bounds = byte_view(runs["text"])
+    """The row, offset and length of each stretch of repeated windows among the runs of some whole buckets.
+
+    Equal runs are repeated as a whole, and one of them stands for all in the sort.
+    """
+    distinct = runs["text"].dictionary_encode()
+    kinds = distinct.indices.to_numpy()
+    _, sorted_rows, copies = np.unique(kinds, return_index=True, return_counts=True)
+    data, bounds = byte_view(distinct.dictionary)
     windows = np.diff(bounds) - depth + 1
     starts = ranges(bounds[:-1], windows)
     # The digits so far are a window's bucket and the place of the anchor in it.
-    anchors = np.cumsum(run_starts(runs["bucket"].to_numpy())) * depth + runs["anchor"].to_numpy()
+    anchors = (np.cumsum(run_starts(runs["bucket"].to_numpy())) * depth + runs["anchor"].to_numpy())[sorted_rows]
     repeated = np.sort(equal_windows(data, starts, np.repeat(anchors + bounds[:-1], windows) - starts, depth))
 
-    rows = np.searchsorted(bounds, repeated, "right") - 1
-    firsts = np.flatnonzero(run_starts(repeated - np.arange(len(repeated))) | run_starts(rows))
-    return rows[firsts], repeated[firsts] - bounds[rows[firsts]], np.diff(firsts, append=len(repeated)) - 1 + depth
+    kind = np.searchsorted(bounds, repeated, "right") - 1
+    repeated, kind = repeated[copies[kind] == 1], kind[copies[kind] == 1]
+    firsts = np.flatnonzero(run_starts(repeated - np.arange(len(repeated))) | run_starts(kind))
+    whole = np.flatnonzero(copies[kinds] > 1)
+    return (
+        np.append(sorted_rows[kind[firsts]], whole),
+        np.append(repeated[firsts] - bounds[kind[firsts]], np.zeros_like(whole)),
+        np.append(np.diff(firsts, append=len(repeated)), windows[kinds[whole]]) - 1 + depth,
+    )
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
