@@ -63,8 +63,9 @@ def test_report_over_all_years_merges_the_folders(days):
     )
 
 
-def test_single_aggregation_gives_the_same_report(days):
-    totals = daily.running_day_totals(days, ["source_year"])
+def test_totals_of_separate_batches_add_up_to_the_same_report(days):
+    first, second = (daily.day_totals(days.where(f"pmod(hash(miles), 2) = {half}"), ["source_year"]) for half in (0, 1))
+    totals = daily.add_day_totals(first.union(second), ["source_year"])
     assert_rows(daily.report_from_totals(totals, ["source_year"]), REPORT)
 
 
