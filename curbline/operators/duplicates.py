@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.times import interval
 from curbline.functions.values import base_number
-from curbline.operators.frames import data_columns, distinct_values
+from curbline.operators.frames import data_columns, distinct_values, unfolded
 from curbline.operators.time_joins import count_nearby
 from curbline.sources.workspace import materialize
 
@@ -74,7 +74,8 @@ def reported_twice(trips: DataFrame, other_service: DataFrame, within_seconds: i
     """The trips that another service also reports: same base, same pickup zone and nearly the same time.
 
     Each comes with the number of the other service's rows that match and the gap to the nearest of them. Few
-    bases work for both services, so both sides are first narrowed to the rows that could match at all.
+    bases work for both services, so both sides are first narrowed to the rows that could match at all. Copies of
+    a trip are joined as one row and unfolded afterwards.
     """
     keys, time = ["base", "pulocationid"], F.col("pickup_datetime")
     mine, theirs = (side.withColumn("base", base_number("dispatching_base_num")) for side in (trips, other_service))
@@ -87,6 +88,6 @@ def reported_twice(trips: DataFrame, other_service: DataFrame, within_seconds: i
 
     # Repeated trips compress to almost nothing, so their stored size must not get them broadcast.
     matches = count_nearby(mine, theirs, keys, "pickup_datetime", within_seconds).hint("merge")
-    return mine.join(matches, [*keys, "pickup_datetime"]).select(
-        "source_file", "base", "pickup_datetime", "pulocationid", "match_count", "nearest_seconds"
-    )
+    trip = ["source_file", "base", "pickup_datetime", "pulocationid"]
+    matched = mine.groupBy(*trip).agg(F.count("*").alias("copies")).join(matches, [*keys, "pickup_datetime"])
+    return unfolded(matched.select(*trip, "match_count", "nearest_seconds", "copies"), "copies")

@@ -28,6 +28,14 @@ def join_on_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> D
     return rows.join(groups.withColumnsRenamed(theirs), same_group).drop(*theirs.values())
 
 
+def unfolded(rows: DataFrame, copies: str, part_rows: int = 100_000) -> DataFrame:
+    """Each row as often as its positive count in ``copies`` says. A large count is shared among tasks, in parts."""
+    columns, left = [name for name in rows.columns if name != copies], F.col(copies)
+    parts = rows.select(*columns, F.explode(F.sequence(left, F.lit(1), F.lit(-part_rows))).alias(copies))
+    numbers = F.explode(F.sequence(F.lit(1), F.least(left, F.lit(part_rows))))
+    return parts.repartition(*parts.columns).withColumn(copies, numbers).drop(copies)
+
+
 def distinct_values(frame: DataFrame, column: Column | str) -> list:
     """The sorted values of a column that the calendar keeps few, such as months or monthly files."""
     return sorted(row[0] for row in frame.select(column).distinct().collect())

@@ -5,9 +5,11 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from curbline.layouts import HV_TRIPS
 from curbline.operators import duplicates, fleet, market, profiles
+from curbline.operators.frames import unfolded
 from curbline.operators.sampling import stratified_sample
 from curbline.operators.time_joins import count_nearby
 from curbline.plans.catalog import QUERIES, equivalent_sql
@@ -116,6 +118,7 @@ def one_trip_many_times(spark, tmp_path_factory):
         profiles.numeric_profile,
         pytest.param(lambda trips: stratified_sample(trips, ["source_year"], 200), id="stratified_sample"),
         pytest.param(lambda trips: count_nearby(trips, trips, ["pulocationid"], "pickup_datetime", 60), id="nearby"),
+        pytest.param(lambda trips: duplicates.reported_twice(trips, trips), id="reported_twice"),
     ],
 )
 def test_copies_of_a_trip_are_folded_before_any_shuffle(one_trip_many_times, configure, operator):
@@ -125,6 +128,14 @@ def test_copies_of_a_trip_are_folded_before_any_shuffle(one_trip_many_times, con
     assert 0 < max(rows_shuffled(result._jdf.queryExecution().executedPlan())) < 20
 
 
+def test_many_copies_are_unfolded_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    counts = {"once": 1, "one part": 10, "one more": 11, "hot": 1005}
+    rows = unfolded(spark.createDataFrame(counts.items(), "name string, copies long"), "copies", part_rows=10)
+    assert dict(rows.groupBy("name").count().collect()) == counts
+    assert len({task for name, task in rows.select("name", F.spark_partition_id()).collect() if name == "hot"}) > 1
+
+
 def test_intermediate_tables_are_files_in_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = workspace.materialize(spark.range(10), "numbers").inputFiles()
