@@ -5,6 +5,9 @@ both sides (Dasgupta and Freund, 2008; Liu et al., 2004). A *branch* that is too
 from a sample, and all of its vectors are routed through them where they lie. A small branch is grown to its leaves in
 one task, which compares the vectors of each leaf. What looks linked there is verified in double precision and united.
 
+The trees hold *sketches* of one byte per component, so a vector itself is not shuffled once per tree. A leaf allows for
+the largest error that this rounding can make, and thus loses no link by it.
+
 Identical vectors are folded first. A cluster so tight that no cut divides it stays whole and is verified in tiles.
 """
 
@@ -15,10 +18,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import run_starts, scrambled
+from curbline.llm.arrays import bounds_of, byte_view, owners_of, run_starts, scrambled
 from curbline.llm.frames import steps, stored
 from curbline.llm.linking import BLOCK_NODES, assign_blocks, smallest_connected, verified_classes
 from curbline.sources.workspace import Store
@@ -26,7 +30,8 @@ from curbline.sources.workspace import Store
 _CUT_QUANTILES = np.array([0.5, 0.4, 0.6, 0.3, 0.7, 0.15, 0.85])
 _MOST_PAIRS_LEFT = 0.9
 _SAMPLED_LEVELS = 6
-_ROUNDING_MARGIN = 1e-9
+_LARGEST_SAMPLED_SHARE = 1 / 8
+_PACKED_CUT = np.dtype([("place", "<i8"), ("height", "<f4")])
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,8 @@ def near_duplicate_vectors(vectors: DataFrame, forest: ProjectionForest = Projec
             "copies": F.count("*"), "first_id": F.min("vec_id"), "label": F.first("label"), "item": F.first("item")
         }
         distinct = rows.dropna(subset="digest").groupBy("digest").agg(*(facts[name].alias(name) for name in facts))
-        nodes = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "bytes": 8 * F.size("item")}))
+        sketched = distinct.withColumn("sketch", F.arrow_udf(sketches, "binary")("item"))
+        nodes = store(sketched.withColumns({"node": F.monotonically_increasing_id(), "bytes": 8 * F.size("item")}))
         places = assign_blocks(_cells(nodes, forest, store), nodes, forest.block_vectors, store)
         classes = store(verified_classes(nodes.join(places, "node"), nodes, cosines, forest.threshold, store))
         linked = rows.join(classes, "digest", "left").select(
@@ -105,6 +111,22 @@ def cosines(vectors: pa.Array, left: slice, right: slice) -> np.ndarray:
     return unit[left] @ unit[right].T
 
 
+def sketches(vectors: pa.Array) -> pa.Array:
+    """Finite, non-zero vectors of any lengths, each scaled to a largest component of 127 and rounded to bytes."""
+    values = vectors.flatten().to_numpy().astype(np.float64)
+    bounds = bounds_of(pc.list_value_length(vectors).to_numpy())
+    largest = np.maximum.reduceat(np.abs(values), bounds[:-1])
+    codes = np.rint(values / largest[owners_of(bounds)] * 127).astype(np.int8)
+    return pa.Array.from_buffers(pa.binary(), len(vectors), [None, pa.py_buffer(np.int32(bounds)), pa.py_buffer(codes)])
+
+
+def directions(sketched: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of one length as unit rows, and for each the widest angle by which it can differ from its vector."""
+    rows = byte_view(sketched)[0].view(np.int8).reshape(len(sketched), -1).astype(np.float64)
+    lengths, largest_error = np.linalg.norm(rows, axis=1), math.sqrt(rows.shape[1]) / 2
+    return rows / lengths[:, None], np.arcsin(np.minimum(largest_error / lengths, 1))
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
@@ -135,8 +157,8 @@ def _best_cut(heights: np.ndarray, margin: float) -> float | None:
 def _cells(nodes: DataFrame, forest: ProjectionForest, store: Store) -> DataFrame:
     """Sets of nodes to verify, as ``cell`` and ``node``: linked ones from a leaf, or a whole indivisible branch."""
     in_trees = nodes.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
-    root = F.xxhash64("tree", "label", F.size("item"))
-    growing, cells = in_trees.select(root.alias("branch"), "node", F.xxhash64("digest").alias("order"), "item"), []
+    root = F.xxhash64("tree", "label", F.length("sketch"))
+    growing, cells = in_trees.select(root.alias("branch"), "node", F.xxhash64("digest").alias("order"), "sketch"), []
     while not (large := store(growing.groupBy("branch").count().where(F.col("count") > forest.task_vectors))).isEmpty():
         cuts = store(_sampled_cuts(growing.join(large, "branch"), forest))
         cells.append(_linked_in_leaves(growing.join(large, "branch", "anti"), forest))
@@ -147,18 +169,19 @@ def _cells(nodes: DataFrame, forest: ProjectionForest, store: Store) -> DataFram
 
 
 def _sampled_cuts(members: DataFrame, forest: ProjectionForest) -> DataFrame:
-    """The next levels of cuts for each large branch that can be divided, from a sample of about a task's size."""
+    """The next levels of cuts for each large branch that can be divided, from a sample that fits a task."""
 
     def fit(sample: pa.Table) -> pa.Table:
         branch, cuts = sample["branch"][0].as_py(), {}
         share = max(0.75 * forest.task_vectors / sample["count"][0].as_py(), 0.5**_SAMPLED_LEVELS)
-        leaves = list(forest.descend(_unit_rows(sample["item"].combine_chunks()), branch, cuts, share * len(sample)))
-        fitted = pa.table({"branch": [branch], "cuts": pa.array([cuts], pa.map_(pa.int64(), pa.float64()))})
+        unit, _ = directions(sample["sketch"].combine_chunks())
+        leaves = list(forest.descend(unit, branch, cuts, share * len(sample)))
+        fitted = pa.table({"branch": [branch], "cuts": [np.array(list(cuts.items()), _PACKED_CUT).tobytes()]})
         return fitted.slice(0, int(len(leaves) > 1))
 
-    sample = members.where(F.pmod(F.xxhash64("branch", "order"), "count") < forest.task_vectors)
-    branches = sample.select("branch", "count", "item").groupBy("branch")
-    return branches.applyInArrow(fit, "branch long, cuts map<long, double>")
+    wanted = F.least(F.lit(forest.task_vectors), F.col("count") * _LARGEST_SAMPLED_SHARE)
+    sample = members.where(F.pmod(F.xxhash64("branch", "order"), "count") < wanted)
+    return sample.select("branch", "count", "sketch").groupBy("branch").applyInArrow(fit, "branch long, cuts binary")
 
 
 def _routed(members: DataFrame, forest: ProjectionForest) -> DataFrame:
@@ -169,25 +192,28 @@ def _routed(members: DataFrame, forest: ProjectionForest) -> DataFrame:
             branches = batch["branch"].to_numpy()
             order = np.argsort(branches)
             for own in np.split(order, np.flatnonzero(run_starts(branches[order])))[1:]:
-                part, cuts = batch.select(["node", "order", "item"]).take(own), dict(batch["cuts"][own[0]].as_py())
-                for name, rows in forest.descend(_unit_rows(part["item"]), int(branches[own[0]]), cuts):
+                part = batch.select(["node", "order", "sketch"]).take(own)
+                cuts = dict(np.frombuffer(batch["cuts"][own[0]].as_py(), _PACKED_CUT).tolist())
+                unit, _ = directions(part["sketch"])
+                for name, rows in forest.descend(unit, int(branches[own[0]]), cuts):
                     yield part.take(rows).add_column(0, "branch", pa.array(np.full(len(rows), name)))
 
-    return members.mapInArrow(route, members.select("branch", "node", "order", "item").schema)
+    return members.mapInArrow(route, members.select("branch", "node", "order", "sketch").schema)
 
 
 def _linked_in_leaves(members: DataFrame, forest: ProjectionForest) -> DataFrame:
     """Grow small branches to their leaves, and make a cell of each set of vectors that are connected within a leaf."""
 
     def compare(branch: pa.Table) -> pa.Table:
-        unit, nodes = _unit_rows(branch["item"].combine_chunks()), branch["node"].to_numpy()
-        cells, members = [], []
+        unit, errors = directions(branch["sketch"].combine_chunks())
+        nodes, cells, members = branch["node"].to_numpy(), [], []
         for name, rows in forest.descend(unit, branch["branch"][0].as_py(), {}, forest.leaf_vectors):
-            close = np.triu(unit[rows] @ unit[rows].T >= forest.threshold - _ROUNDING_MARGIN, 1)
+            widest = math.acos(forest.threshold) + 2 * errors[rows].max()
+            close = np.triu(unit[rows] @ unit[rows].T >= (math.cos(widest) if widest < math.pi else -math.inf), 1)
             roots = smallest_connected(len(rows), *np.nonzero(close))
             linked = np.bincount(roots)[roots] > 1
             cells.append(scrambled(roots[linked].astype(np.uint64) + np.uint64(name)).view(np.int64))
             members.append(nodes[rows[linked]])
         return pa.table({"cell": np.concatenate(cells), "node": np.concatenate(members)})
 
-    return members.select("branch", "node", "item").groupBy("branch").applyInArrow(compare, "cell long, node long")
+    return members.select("branch", "node", "sketch").groupBy("branch").applyInArrow(compare, "cell long, node long")
