@@ -5,11 +5,14 @@ the shared folder before the next one reads it. All stages but the last return t
 whatever further columns those include. An empty table stays empty throughout.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.llm import exact_dedup, jaccard_join, language_id, mixing, packing
 from curbline.llm.frames import steps, stored, use_small_batches
 from curbline.llm.queries import TOKENIZER_FILE, plan_training_mix, read_documents, train_languages
+from curbline.llm.resuming import files_version, saved_once
 from curbline.llm.vocabularies import vocabulary_path
 
 
@@ -57,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir), name)
+
+
+def save_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep the table of every stage below ``output``, and return them by name.
+
+    A second call, from any application, computes only the stages that are not complete there. If a file of the
+    documents was added, removed or changed, all stages run anew, beside the earlier tables. A change to the code or the
+    vocabulary is not noticed and needs another ``output``.
+    """
+    docs, tables = read_documents(spark, sf_dir), {}
+    folder = f"{output}/{files_version(docs)}"
+    for name, stage in STAGES:
+        docs = tables[name] = saved_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    return tables

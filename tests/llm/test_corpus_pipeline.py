@@ -1,4 +1,8 @@
 from collections import Counter
+from unittest import mock
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from curbline.llm.frames import stored
@@ -27,6 +31,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer_file):
     assert ids["packing"] == ids["source_mix"]
 
 
+def test_saved_stages_resume_after_a_failure_and_follow_their_input(spark, tmp_path, monkeypatch):
+    first = mock.Mock(side_effect=lambda _, docs, __: docs.where("doc_id > 1"))
+    second = mock.Mock(side_effect=lambda _, docs, __: docs.where(F.raise_error("lost").isNull()))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+
+    def last_ids() -> list[int]:
+        tables = corpus_pipeline.save_stages(spark, str(tmp_path), str(tmp_path / "stages"))
+        return sorted(row.doc_id for row in tables["second"].collect())
+
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [{"doc_id": number} for number in (1, 2, 3)])
+    with pytest.raises(Exception, match="lost"):
+        last_ids()
+    second.side_effect = lambda _, docs, __: docs.where("doc_id > 2")
+    assert last_ids() == last_ids() == [3]
+    assert (first.call_count, second.call_count) == (1, 2)
+
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [{"doc_id": number} for number in (3, 4)])
+    assert last_ids() == [3, 4]
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
+    assert last_ids() == []
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tokenizer_file, tmp_path):
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
