@@ -74,11 +74,14 @@ class ToxicityModel:
     intercepts: np.ndarray
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_examples: int = 20_000
+) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for each row of ``docs``, from its text alone.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1), and at most ``max_labelled`` of its ids are used. Rows with a null
     in either are ignored, and of conflicting labels 1 counts. Without labels, only the written voters vote.
+    The label model is fitted to the votes of all rows, and the classifier to at most ``max_examples`` distinct texts.
 
     Texts of any length are read whole, and a null or empty one scores as a text without cues. Equal texts get equal
     scores, ids may be null or repeated, and an empty table gives an empty result.
@@ -86,7 +89,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_00
     known = known_labels(labels, max_labelled)
     voters = mine_voters(docs, known)
     cues = stored(find_cues(docs, voters), "toxicity-cues")
-    return score_cues(cues, train_toxicity_model(cues, known, voters))
+    return score_cues(cues, train_toxicity_model(cues, known, voters, max_examples))
 
 
 def known_labels(labels: DataFrame, most: int) -> DataFrame:
@@ -138,9 +141,7 @@ def find_cues(docs: DataFrame, voters: Voters) -> DataFrame:
     return texts_of(docs).withColumn("text_hash", F.xxhash64("text")).mapInArrow(read, _CUES_SCHEMA)
 
 
-def train_toxicity_model(
-    cues: DataFrame, known: DataFrame, voters: Voters, max_examples: int = 20_000
-) -> ToxicityModel:
+def train_toxicity_model(cues: DataFrame, known: DataFrame, voters: Voters, max_examples: int) -> ToxicityModel:
     """Fit the label model to the votes of all rows, and the classifier to at most ``max_examples`` distinct texts."""
     cases = {"open": F.col("toxic").isNull(), "no": ~F.col("toxic"), "yes": F.col("toxic")}
     counts = [F.count_if(case).alias(name) for name, case in cases.items()]
