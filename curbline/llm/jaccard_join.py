@@ -35,7 +35,14 @@ from curbline.llm.arrays import (
     split_words,
 )
 from curbline.llm.frames import steps, stored, texts_of, whole_text
-from curbline.llm.linking import BLOCK_NODES, assign_blocks, shared_elements, verified_classes, verified_pairs
+from curbline.llm.linking import (
+    BLOCK_NODES,
+    assign_blocks,
+    connected_classes,
+    shared_elements,
+    verified_classes,
+    verified_pairs,
+)
 from curbline.sources.workspace import Store
 
 _LEVEL_BYTES = 2
@@ -145,7 +152,7 @@ def drop_near_copies(docs: DataFrame, forest: MinHashForest = MinHashForest()) -
     """Exactly one row of each class, one with its smallest id, unchanged and with all of its columns."""
     with steps(docs.sparkSession, "jaccard") as store:
         _, nodes, placed = _search(docs, forest, store)
-        classes = verified_classes(placed, nodes, forest.similarities, forest.threshold, store)
+        classes = connected_classes(placed, nodes, forest.similarities, forest.threshold, forest.block_texts, store)
         heads = classes.where(F.col("digest") == F.col("class_digest"))
         heads = stored(heads.select("digest", F.col("class_id").alias("doc_id")), "class-heads")
     rows = docs.select(_digest(), F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("doc"))

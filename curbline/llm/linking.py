@@ -4,6 +4,9 @@ A *node* is a distinct item with its number of ``copies``, and a *cell* is a set
 Cells with the same first node are merged into a *group*, so an item is shipped once to its near copies instead of
 once per tree. A large group is cut into blocks, and a task gets a *tile* of one or two blocks, whose similarities it
 computes as a matrix. Two nodes that share several groups are linked in the smallest only, so each link counts once.
+
+Counting links takes every tile of a group. Classes alone do not: nodes that are already known to be connected are
+*settled*, and need not be compared with each other.
 """
 
 from collections.abc import Callable
@@ -11,7 +14,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.graphs import component_roots
@@ -27,19 +30,15 @@ _TILE = ["group", "low", "high"]
 
 
 def assign_blocks(cells: DataFrame, nodes: DataFrame, block_nodes: int, store: Store) -> DataFrame:
-    """Per ``node`` of ``cells``, its ``places``: a ``group``, its ``block`` there, and the number of ``blocks``.
+    """Per ``node`` of ``cells``, its ``places``: a ``group``, its ``block``, and how many ``blocks`` it is to meet.
 
     ``nodes`` gives the ``bytes`` of each item and a ``digest`` that orders the items in the same way in every run.
     """
-    ordered = nodes.select("node", "bytes", F.xxhash64("digest").alias("order"))
-    members = store(cells.select("cell", "node").join(ordered, "node"))
+    members = store(cells.select("cell", "node").join(_ordered(nodes), "node"))
     firsts = store(members.groupBy("cell").agg(F.min("order").alias("group"), F.count("*").alias("size")))
     joined = members.join(firsts.where(F.col("size") > 1), "cell")
     grouped = store(joined.select("group", "node", "order", "bytes").distinct())
-    needed = F.greatest(F.ceil(F.count("*") / block_nodes), F.ceil(F.sum("bytes") / BLOCK_BYTES))
-    sizes = store(grouped.groupBy("group").agg(F.least(needed, F.count("*")).alias("blocks")))
-    place = F.struct("group", F.pmod("order", "blocks").alias("block"), "blocks")
-    return store(grouped.join(sizes, "group").groupBy("node").agg(F.collect_list(place).alias("places")))
+    return _places(grouped.withColumn("settled", F.lit(False)), block_nodes, store)
 
 
 def verified_pairs(placed: DataFrame, similarity: Similarity, threshold: float) -> DataFrame:
@@ -60,31 +59,25 @@ def verified_classes(
     A copy of an item is linked to its other copies and to all copies of similar items. A class is named after its node
     with the smallest ``first_id``. Tiles return only counts and a spanning forest, so rows stay linear in the nodes.
     """
+    return _classes(store(_tallies(placed, similarity, threshold)), nodes, store)
 
-    def tally(tile: pa.Table) -> pa.Table:
-        tile, left, right, _ = _links(tile, similarity, threshold)
-        copies = tile["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        others = tile["node"].take(smallest_connected(len(tile), left, right))
-        return pa.table({"node": tile["node"], "other": others, "links": links.astype(np.int64)}).filter(links > 0)
 
-    tallies = store(_tiles(placed).groupBy(_TILE).applyInArrow(tally, "node long, other long, links long"))
-    facts = (
-        nodes.select("node", "digest", "copies", "first_id")
-        .join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(component_roots(tallies, store), "node", "left")
-    )
-    described = {
-        "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
-        "root": F.coalesce("root", "node"),
-        "claim": F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "digest"),
-    }
-    facts = store(facts.withColumns(described).select("digest", *described))
-    classes = facts.groupBy("root").agg(F.min("claim").alias("name"), F.count("*").alias("size"))
-    names = store(classes.where(F.col("size") > 1))
-    name = F.coalesce("name", "claim")
-    named = facts.join(names, "root", "left")
-    return named.select("digest", "n_links", name.first_id.alias("class_id"), name.digest.alias("class_digest"))
+def connected_classes(
+    placed: DataFrame, nodes: DataFrame, similarity: Similarity, threshold: float, block_nodes: int, store: Store
+) -> DataFrame:
+    """The same classes as ``verified_classes``, without ``n_links`` and in linear time on a group of near copies.
+
+    Each block of a large group is first compared with itself and the group's first node, and all that this node
+    reaches there is settled. Only the other nodes then meet the whole group, so no connection is lost.
+    """
+    placed = store(placed)
+    stars = store(_reached_from_first(placed, similarity, threshold))
+    if not stars.isEmpty():
+        members = placed.select("node", F.explode("places.group").alias("group")).join(_ordered(nodes), "node")
+        marked = members.join(stars, ["group", "node"], "left").withColumn("settled", F.col("other").isNotNull())
+        placed = placed.drop("places").join(_places(store(marked), block_nodes, store), "node")
+    tallies = _tallies(placed, similarity, threshold).union(stars.select("node", "other", F.lit(0)))
+    return _classes(store(tallies), nodes, store).drop("n_links")
 
 
 def shared_elements(sets: np.ndarray, elements: np.ndarray, size: int, left: slice, right: slice) -> np.ndarray:
@@ -115,8 +108,75 @@ def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
+def _ordered(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "bytes", F.xxhash64("digest").alias("order"))
+
+
+def _places(members: DataFrame, block_nodes: int, store: Store) -> DataFrame:
+    """A group's open blocks come first and meet all blocks. Those of its ``settled`` nodes meet only the open ones."""
+
+    def blocks_for(chosen: Column) -> Column:
+        count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("bytes")))
+        return F.least(F.greatest(F.ceil(count / block_nodes), F.ceil(size / BLOCK_BYTES)), count)
+
+    settled, is_first = F.col("settled"), F.col("order") == F.col("group")
+    sizes = store(members.groupBy("group").agg(blocks_for(~settled).alias("open"), blocks_for(settled).alias("closed")))
+    block = F.when(settled, F.col("open") + F.pmod("order", "closed")).otherwise(F.pmod("order", "open"))
+    to_meet = F.col("open") + F.when(settled, 0).otherwise(F.col("closed"))
+    place = F.struct("group", block.alias("block"), to_meet.alias("blocks"), is_first.alias("is_first"))
+    compared = members.join(sizes, "group").where(to_meet > 0)
+    return store(compared.groupBy("node").agg(F.collect_list(place).alias("places")))
+
+
+def _reached_from_first(placed: DataFrame, similarity: Similarity, threshold: float) -> DataFrame:
+    """In each ``group`` of several blocks, every ``node`` that its block connects to the first node, ``other``."""
+
+    def reach(block: pa.Table) -> pa.Table:
+        block, everyone = block.sort_by([("is_first", "descending"), ("node", "ascending")]), slice(None)
+        linked = np.triu(similarity(block["item"].combine_chunks(), everyone, everyone) >= threshold, 1)
+        reached = block.select(["group", "node"]).filter(smallest_connected(len(block), *np.nonzero(linked)) == 0)
+        return reached.append_column("other", pa.repeat(block["node"][0], len(reached)))
+
+    large = placed.select("node", "item", F.inline("places")).where(F.col("blocks") > 1)
+    visited = F.when(F.col("is_first"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    blocks = large.withColumn("block", F.explode(visited)).groupBy("group", "block")
+    return blocks.applyInArrow(reach, "group long, node long, other long")
+
+
+def _tallies(placed: DataFrame, similarity: Similarity, threshold: float) -> DataFrame:
+    """Per tile and linked ``node``, its number of ``links`` there and the ``other`` node that stands for its set."""
+
+    def tally(tile: pa.Table) -> pa.Table:
+        tile, left, right, _ = _links(tile, similarity, threshold)
+        copies = tile["copies"].to_numpy()
+        links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+        others = tile["node"].take(smallest_connected(len(tile), left, right))
+        return pa.table({"node": tile["node"], "other": others, "links": links.astype(np.int64)}).filter(links > 0)
+
+    return _tiles(placed).groupBy(_TILE).applyInArrow(tally, "node long, other long, links long")
+
+
+def _classes(tallies: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+    facts = (
+        nodes.select("node", "digest", "copies", "first_id")
+        .join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(component_roots(tallies, store), "node", "left")
+    )
+    described = {
+        "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
+        "root": F.coalesce("root", "node"),
+        "claim": F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "digest"),
+    }
+    facts = store(facts.withColumns(described).select("digest", *described))
+    classes = facts.groupBy("root").agg(F.min("claim").alias("name"), F.count("*").alias("size"))
+    names = store(classes.where(F.col("size") > 1))
+    name = F.coalesce("name", "claim")
+    named = facts.join(names, "root", "left")
+    return named.select("digest", "n_links", name.first_id.alias("class_id"), name.digest.alias("class_digest"))
+
+
 def _tiles(placed: DataFrame) -> DataFrame:
-    """Each item once for every block of each of its groups, with its smaller groups as ``earlier``."""
+    """Each item once for every block that it meets in its groups, with its smaller groups as ``earlier``."""
     in_groups = placed.select("node", "copies", "item", F.col("places.group").alias("groups"), F.inline("places"))
     return in_groups.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "group",
