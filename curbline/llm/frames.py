@@ -7,19 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.session import temporary_setting
+from curbline.session import use_small_batches as use_small_batches
 from curbline.sources.workspace import Store, materialize, scratch_tables
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
-
-    Spark's default suits narrow rows. With whole texts, a task holds several copies of a batch of 64 MB.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def whole_text() -> Column:

@@ -5,6 +5,7 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from curbline.layouts import PAGES_SCHEMA, TRIP_LAYOUTS
 from curbline.operators import html_pages, links
@@ -103,6 +104,33 @@ def test_manifest_takes_the_callers_titles_and_years(spark):
     )
 
 
+@pytest.mark.parametrize(("own_limit", "most_bytes"), [(None, 5 << 20), ("8m", 9 << 20)])
+def test_a_task_holds_few_pages_and_links_at_once(spark, monkeypatch, own_limit, most_bytes):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if own_limit:
+        session.conf.set(setting, own_limit)
+    html = F.concat(F.lit(SECTION + " " * 20_000), F.repeat(F.format_string("<a href=%d>", "id"), 100))
+    index = session.range(700, numPartitions=1).select("id", F.when(F.col("id") % 7 > 0, html)).toDF("page_id", "html")
+    large_inputs, large_outputs = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(index).mapInArrow
+
+    def watched(table, scan, schema):
+        def count_large(batches):
+            for batch in batches:
+                large_inputs.add(batch.nbytes > most_bytes)
+                for scanned in scan([batch]):
+                    large_outputs.add(len(scanned["links"].flatten()) > 12_000)
+                    yield scanned
+
+        return map_in_arrow(table, count_large, schema)
+
+    monkeypatch.setattr(type(index), "mapInArrow", watched)
+    counts = links.page_links(index).groupBy("page_id", "href").count()
+    assert_rows(counts, [(page_id, str(page_id), 100) for page_id in range(700) if page_id % 7])
+    assert (large_inputs.value, large_outputs.value) == (0, 0)
+    assert session.conf.get(setting) == (own_limit or "4m")
+
+
 def test_year_headings(spark, data_dir):
     expected = [(row["page_id"], *heading) for row, page in snapshots(data_dir) for heading in page.headings]
     assert_rows(pages.year_headings(spark, data_dir), expected)
