@@ -26,6 +26,7 @@ from curbline.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.3
+PASSAGE_WORDS = 51
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,14 +133,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in passages of 400 bytes that occur twice, and a digest of what is left."""
-    cut = repeated_spans.remove_repeats(read_documents(spark, data_dir))
+    """Per document, how much lies in passages of 400 bytes that occur twice, and a digest of what is left.
+
+    ``n_repeated_words`` counts the words in passages of over 50 words that occur twice, whether they were cut or not.
+    """
+    cut = repeated_spans.remove_repeats(read_documents(spark, data_dir), report_words=PASSAGE_WORDS)
+    words = F.aggregate("word_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
     )
 
 

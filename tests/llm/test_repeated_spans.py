@@ -28,6 +28,20 @@ def plain_removal(texts: list[str | None], depth: int) -> list[tuple]:
     return results
 
 
+def plain_word_spans(texts: list[str | None], depth: int) -> list[list[dict]]:
+    """The repeated spans of each text in words, from a count of all windows."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[words[at : at + depth] for at in range(len(words) - depth + 1)] for words in split]
+    counts, results = Counter(window for own in windows for window in own), []
+    for words, own in zip(split, windows):
+        repeated = np.zeros(len(words), bool)
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                repeated[at : at + depth] = True
+        results.append([{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", repeated.tobytes())])
+    return results
+
+
 def awkward_rows(depth: int) -> list[tuple]:
     passage, base, exact = prose("passage", 90, "cc"), prose("base", 400, "bb"), prose("exact", 200)[:depth]
     texts = [
@@ -52,6 +66,21 @@ def test_removal_equals_counting_all_windows(spark, configure, depth, bucket_run
     assert_rows(repeated_spans.remove_repeats(documents(spark, zip(ids, texts)), depth, bucket_runs), expected)
 
 
+@pytest.mark.parametrize(("words", "bucket_runs"), [(51, 1024), (51, 3), (2, 4)])
+def test_word_spans_equal_counting_all_windows(spark, configure, words, bucket_runs):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    wrapped = [prose("wrapped", words).replace(" ", gap) for gap in (" ", "\n", " \t", "\r\n", "\v\f", "\xa0", "")]
+    # More endings than a byte has values, so some windows differ only in words with the same sketch.
+    endings = [f"{prose('opening', words - 1)} end{number}" for number in range(300)]
+    regrouped = [f"{prose('regrouped', words - 2)} {ending}" for ending in ("ab c", "a bc")]
+    extra = [*wrapped, *endings, *regrouped, " " * 500, "la " * words, "lu " * (words + 1), "li le " * 300]
+    ids, texts = zip(*awkward_rows(400), *enumerate(extra, 100))
+    plain = zip(ids, plain_removal(texts, 400), plain_word_spans(texts, words))
+    cut = repeated_spans.remove_repeats(documents(spark, zip(ids, texts)), bucket_runs=bucket_runs, report_words=words)
+    assert_rows(cut, [(doc_id, *removal, word_spans) for doc_id, removal, word_spans in plain])
+
+
 @settings(deadline=None)
 @given(st.text("ab", max_size=120).map(str.encode), st.integers(1, 20))
 def test_radix_passes_leave_exactly_the_equal_windows(data, depth):
@@ -79,10 +108,29 @@ def test_empty_table(spark):
     assert repeated_spans.remove_repeats(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("texts", [[], [None, " " * 60]])
+def test_tables_without_words_have_no_word_spans(spark, texts):
+    cut = repeated_spans.remove_repeats(documents(spark, enumerate(texts)), report_words=51)
+    assert_rows(cut.select("doc_id", "word_spans"), [(doc_id, []) for doc_id in range(len(texts))])
+
+
+def test_query_reports_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    passages = [" ".join(f"{mark}{at}" for at in range(words)) for mark, words in zip("aabbc", (51, 51, 50, 50, 60))]
+    texts = [f"before{number} {passage} after{number}" for number, passage in enumerate(passages)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), words)
+        for doc_id, (text, words) in enumerate(zip(texts, (51, 51, 0, 0, 0)))
+    ]
+    assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+
+
 def test_query_equals_counting_all_windows(spark, sample_dir):
     rows = table_rows(sample_dir, "documents")
+    texts = [row["text"] for row in rows]
+    repeated = [sum(span["end"] - span["start"] for span in spans) for spans in plain_word_spans(texts, 51)]
     expected = [
-        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, (size, spans, kept) in zip(rows, plain_removal([row["text"] for row in rows], 400))
+        (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for row, (size, spans, kept), words in zip(rows, plain_removal(texts, 400), repeated)
     ]
     assert_rows(queries.repeated_passages(spark, sample_dir), expected)
