@@ -8,7 +8,7 @@ bounded by the instants in a slice however many rows a key has.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.times import MICROS_PER_SECOND, interval, micros_between, slice_start
@@ -64,24 +64,42 @@ def wait_for_next(
 
     Returns ``keys, time, probe_count, wait_seconds``; the wait is null beyond the horizon. Rows with a null key
     or time are left out. A slice is as long as the horizon and is also told the first event of the next one.
+
+    ``time`` is a wall-clock time. Times compress badly, so a row is shuffled with only its own and its slice is
+    derived from that. It travels as the interval since 1970, which is cheaper to calculate with than a timestamp.
     """
-    at, horizon = F.col(time), interval(timedelta(seconds=within_seconds))
-    probe_entries = probes.select(*keys, at, at.alias("filed_at"), F.lit(1).alias("probes"))
+    epoch, horizon = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), interval(timedelta(seconds=within_seconds))
+    at, border, ahead, delay = F.col("elapsed"), F.col("border"), F.col("ahead"), F.col("delay")
+    elapsed = (F.col(time) - epoch).alias("elapsed")
+    probes, events = (without_nulls(side, *keys, time) for side in (probes, events))
+    probe_entries = probes.select(*keys, elapsed, F.lit(False).alias("ahead"), F.lit(1).alias("probes"))
 
-    # Each event is also filed in the slice before its own, without a time, so that there they fold into one row.
-    filings = F.stack(F.lit(2), at, at, F.lit(None), at - horizon).alias(time, "filed_at")
-    event_entries = events.select(*keys, filings, at.alias("event_at"))
-    entries = probe_entries.unionByName(event_entries, allowMissingColumns=True)
+    # Each event is also filed ahead of the slice before its own, at their border, so that there they fold into one row.
+    in_place, at_border = (at, F.lit(False), F.lit(timedelta(0))), (border, F.lit(True), at - border)
+    filings = F.stack(F.lit(2), *in_place, *at_border).alias("elapsed", "ahead", "delay")
+    bordered = events.select(*keys, elapsed, (slice_start(time, f"{within_seconds} seconds") - epoch).alias("border"))
     timeline = (
-        without_nulls(entries, *keys)
-        .select("*", slice_start("filed_at", f"{within_seconds} seconds").alias("slice"))
-        .groupBy(*keys, "slice", time)
-        .agg(F.sum("probes").alias("probe_count"), F.min("event_at").alias("event_at"))
+        probe_entries.unionByName(bordered.select(*keys, filings), allowMissingColumns=True)
+        .groupBy(*keys, "elapsed", "ahead")
+        .agg(F.sum("probes").alias("probe_count"), F.min("delay").alias("delay"))
+        .withColumns({"elapsed": F.coalesce(at + delay, at), "is_event": delay.isNotNull()})
+        .drop("delay")
     )
-    later = Window.partitionBy("slice", *keys).orderBy(at.desc_nulls_first())
+
+    # The window's own shuffle would carry the slice as a column, so the rows are repartitioned for it.
+    slice_and_keys = [_slice_number(at, horizon) - ahead.cast("int"), *keys]
+    later = Window.partitionBy(*slice_and_keys).orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, -1)
     wait = micros_between(at, F.col("next_at")) / MICROS_PER_SECOND
     return (
-        timeline.withColumn("next_at", F.min("event_at").over(later.rowsBetween(Window.unboundedPreceding, -1)))
+        timeline.repartition(*slice_and_keys)
+        .withColumn("next_at", F.min(F.when(F.col("is_event"), at)).over(later))
         .where(F.col("probe_count") > 0)
-        .select(*keys, time, "probe_count", F.when(wait <= within_seconds, wait).alias("wait_seconds"))
+        .withColumns({time: epoch + at, "wait_seconds": F.when(wait <= within_seconds, wait)})
+        .select(*keys, time, "probe_count", "wait_seconds")
     )
+
+
+def _slice_number(elapsed: Column, length: Column) -> Column:
+    """One interval divided by another and rounded down, also below zero, as ``slice_start`` does before 1970."""
+    rounded_to_zero = F.call_function("div", elapsed, length)
+    return rounded_to_zero - (elapsed < length * rounded_to_zero).cast("int")

@@ -128,6 +128,20 @@ def test_copies_of_a_trip_are_folded_before_any_shuffle(one_trip_many_times, con
     assert 0 < max(rows_shuffled(result._jdf.queryExecution().executedPlan())) < 20
 
 
+def times_shuffled(plan) -> list[int]:
+    """The number of time and interval columns in the rows of each exchange of a physical plan."""
+    times, children = len(re.findall("timestamp|interval", plan.schema().catalogString())), plan.children()
+    below = [count for number in range(children.size()) for count in times_shuffled(children.apply(number))]
+    return [times, *below] if plan.nodeName() == "Exchange" else below
+
+
+def test_the_search_for_the_next_pickup_shuffles_no_time_that_it_can_derive(spark, awkward_dir, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    result = QUERIES["dropoff_to_next_pickup"](spark, awkward_dir)
+    for_totals, for_window, for_folding = times_shuffled(result._jdf.queryExecution().executedPlan())
+    assert (for_totals, for_window, for_folding) == (0, 1, 2)
+
+
 def test_many_copies_are_unfolded_by_several_tasks(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
     counts = {"once": 1, "one part": 10, "one more": 11, "hot": 1005}

@@ -68,6 +68,44 @@ def test_wait_for_next(spark, random_events):
     )
 
 
+@pytest.mark.parametrize("horizon", [1, 7001, 30 * 86400])
+def test_wait_for_next_with_other_horizons(spark, random_events, horizon):
+    probes, events = random_events(300, horizon / 4, 200), random_events(60, horizon / 4, 200)
+    assert_rows(
+        time_joins.wait_for_next(frame(spark, EVENTS, probes), frame(spark, EVENTS, events), ["key"], "at", horizon),
+        [
+            (*probe, count, min((gap for gap in seconds_to(events, *probe) if 0 < gap <= horizon), default=None))
+            for probe, count in Counter(probes).items()
+        ],
+    )
+
+
+@pytest.mark.parametrize("day", ["0001-01-02", "1969-12-31", "1970-01-01", "9999-12-31"])
+def test_wait_for_next_with_repeats_and_nulls_around_a_border(spark, day):
+    before, border, after = (at(day) + timedelta(microseconds=step) for step in (-1, 0, 1))
+    nulls = [(None, before), (None, after), (1, None), (None, None)]
+    probes = [(1, before), (1, border), (1, border), (1, after), (2, before), (3, before)]
+    events = [(1, border), (1, border), (1, border + timedelta(hours=1)), (2, after), (3, border + timedelta(hours=1))]
+    sides = frame(spark, EVENTS, probes + nulls), frame(spark, EVENTS, events + nulls)
+    assert_rows(
+        time_joins.wait_for_next(*sides, ["key"], "at", 3600),
+        [
+            (1, before, 1, 0.000001),
+            (1, border, 2, 3600.0),
+            (1, after, 1, 3599.999999),
+            (2, before, 1, 0.000002),
+            (3, before, 1, None),
+        ],
+    )
+
+
+def test_wait_for_next_with_an_empty_side(spark):
+    row = (1, at("2021-01-01"))
+    one, none = frame(spark, EVENTS, [row]), frame(spark, EVENTS, [])
+    assert_rows(time_joins.wait_for_next(one, none, ["key"], "at", 3600), [(*row, 1, None)])
+    assert_rows(time_joins.wait_for_next(none, one, ["key"], "at", 3600), [])
+
+
 def test_daily_peaks(spark, random_events):
     chance, starts = random.Random(1), random_events(200, 3600, 150) + random_events(200, 20, 500)
     spans = [(key, start, start + timedelta(seconds=chance.choice([20, 40, 3600, 86400]))) for key, start in starts]
