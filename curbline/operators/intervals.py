Shuffle only the instants near a peak in peak_concurrent_trips

Symptom: peak_concurrent_trips wrote and read 122 MB of shuffle for 0.07 GB of trips, to return one row a day.
Evidence: All 3.1 million instants went through two shuffles (32 and 56 MB), and 1.8 million minute summaries through a third (34 MB).
Fix: daily_peaks first bounds each minute's level from its totals, then sweeps only the stretches that can hold the day's peak. Results are unchanged. It reads the two time columns twice and stores at most 24 rows a day in the shared folder, so a cluster must set spark.checkpoint.dir.
Effect: at 1 GB of input CPU 318 -> 263 s, shuffle 0.86 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.47 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 969 -> 506 s, shuffle 3.73 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.82 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 313 -> 279 s, shuffle 0.86 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.47 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.times import interval, slice_start
+from curbline.sources.workspace import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -20,6 +21,8 @@ def daily_peaks(spans: DataFrame) -> DataFrame:
 
     Spans include their start, exclude their end and last at most a day. One that crosses midnight is opened
     again at midnight, which makes the days independent of each other.
+
+    The spans are read twice: totals per minute show where a peak can lie, and only the instants there are shuffled.
     """
     changes = spans.selectExpr(
         """stack(3,
@@ -28,7 +31,8 @@ def daily_peaks(spans: DataFrame) -> DataFrame:
             if(date(end) > date(start), cast(date(end) AS timestamp_ntz), NULL), 1, false
         ) AS (at, change, is_start)"""
     )
-    instants = changes.groupBy("at").agg(F.sum("change").alias("change"), F.max("is_start").alias("is_start"))
+    near_peaks = _near_peaks(changes)
+    instants = near_peaks.groupBy("at").agg(F.sum("change").alias("change"), F.max("is_start").alias("is_start"))
 
     # The least (depth, at) pair, with depth the negated level, is the highest level at its earliest time.
     rise = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
@@ -39,7 +43,8 @@ def daily_peaks(spans: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.min("mark").alias("mark"))
         .withColumn("day", F.col("minute").cast("date"))
     )
-    opening_level = F.sum("change").over(Window.partitionBy("day").orderBy("minute")) - F.col("change")
+    in_hour = Window.partitionBy("day", F.hour("minute")).orderBy("minute")
+    opening_level = F.sum("change").over(in_hour) - F.col("change")
     return (
         minutes.select("day", (F.col("mark.depth") - opening_level).alias("depth"), "mark.at")
         .where(F.col("at").isNotNull())
@@ -49,6 +54,52 @@ def daily_peaks(spans: DataFrame) -> DataFrame:
     )
 
 
+def _near_peaks(changes: DataFrame) -> DataFrame:
+    """The changes within ``_peak_stretches``. Each stretch first rises to its opening level, so hours are independent.
+
+    The calendar bounds the number of stretches. They are stored as one file, since many footers would outweigh them.
+    """
+    stretches = materialize(_peak_stretches(changes).repartition(1), "peak-stretches")
+    at = F.col("at")
+
+    # Spark's lookup table takes far less memory with an integer key than with a date.
+    same_day = F.unix_date(at.cast("date")) == F.unix_date("day")
+    return (
+        changes.join(stretches, same_day & (at >= F.col("since")) & (at < F.col("until")))
+        .select("at", "change", "is_start")
+        .union(stretches.select("since", "opening", F.lit(False)))
+    )
+
+
+def _peak_stretches(changes: DataFrame) -> DataFrame:
+    """At most one row per hour: its first to last minute that can hold a daily peak, and the ``opening`` level.
+
+    A minute's last start finds at least the level at which the minute closes, so a day's peak is at least the highest
+    of those. No start finds more than its minute's closing level plus the spans that end in that minute.
+    """
+    change, is_start, closing = F.col("change"), F.col("is_start"), F.col("closing")
+    day, in_day = F.col("minute").cast("date"), Window.partitionBy("day")
+
+    # The day and hour are added after the shuffle, and one sort serves both the windows and the grouping by hour.
+    minutes = (
+        changes.select("*", slice_start("at", "1 minute").alias("minute"))
+        .groupBy("minute")
+        .agg(F.sum(change).alias("change"), F.count_if(change < 0).alias("ends"), F.max(is_start).alias("is_start"))
+        .repartition(day)
+        .select("*", day.alias("day"), slice_start("minute", "1 hour").alias("hour"))
+        .withColumn("closing", F.sum(change).over(in_day.orderBy("hour", "minute")))
+    )
+    beginning = F.struct(F.col("minute").alias("since"), (closing - change).alias("opening"))
+    return (
+        minutes.where(is_start)
+        .withColumn("least_peak", F.max(closing).over(in_day))
+        .where(closing + F.col("ends") >= F.col("least_peak"))
+        .groupBy("day", "hour")
+        .agg(F.min(beginning).alias("beginning"), (F.max("minute") + interval(timedelta(minutes=1))).alias("until"))
+        .select("day", "beginning.*", "until")
+    )
+
+
 def merge_overlapping(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge each key's overlapping spans into chains: ``keys, start, end, span_count``.
 

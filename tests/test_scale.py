@@ -1,6 +1,7 @@
 """Properties of the plans that decide how they behave on a large cluster."""
 
 import re
+from datetime import timedelta
 from unittest import mock
 
 import pytest
@@ -15,7 +16,7 @@ from curbline.operators.time_joins import count_nearby
 from curbline.plans.catalog import QUERIES, equivalent_sql
 from curbline.sources import workspace
 from curbline.sources.tables import read_trips
-from tests.support import assert_matches_sql, physical_plan, write_parquet
+from tests.support import assert_matches_sql, at, frame, physical_plan, write_parquet
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -44,6 +45,7 @@ def test_calendar_queries_read_only_the_pickup_time_of_each_layout(spark, sample
         ("fare_price_index", "hv_trips.parquet", 1),
         ("value_drift_by_file", "hv_trips.parquet", 1),
         ("repair_trip_miles", "hv_trips.parquet", 2),
+        ("peak_concurrent_trips", "hv_trips.parquet", 2),
         ("stream_yellow_ingest", "delivery-1", 1),
     ],
 )
@@ -78,6 +80,7 @@ def test_filters_reach_the_scan(spark, sample_dir):
         "cross_service_duplicates",
         "reissued_file_changes",
         "shared_ride_chains",
+        "peak_concurrent_trips",
     ],
 )
 def test_no_join_depends_on_a_side_being_small(spark, awkward_dir, configure, name):
@@ -128,6 +131,17 @@ def test_copies_of_a_trip_are_folded_before_any_shuffle(one_trip_many_times, con
     assert 0 < max(rows_shuffled(result._jdf.queryExecution().executedPlan())) < 20
 
 
+def test_instants_far_below_the_peak_are_not_shuffled(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    pickups = [at("2021-01-01") + timedelta(seconds=10 * number) for number in range(5000)]
+    steady = [(pickup, pickup + timedelta(seconds=25)) for pickup in pickups]
+    rush = [("2021-01-01 08:00:05", "2021-01-01 08:02:05")] * 50
+    trips = frame(spark, "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz", steady + rush)
+    result = fleet.peak_concurrency(trips)
+    assert [(day.peak_trips, day.peak_at) for day in result.collect()] == [(53, at("2021-01-01 08:00:10"))]
+    assert max(rows_shuffled(result._jdf.queryExecution().executedPlan())) < 50
+
+
 def times_shuffled(plan) -> list[int]:
     """The number of time and interval columns in the rows of each exchange of a physical plan."""
     times, children = len(re.findall("timestamp|interval", plan.schema().catalogString())), plan.children()

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 import pytest
 
-from curbline.operators import intervals, time_joins
+from curbline.operators import fleet, intervals, time_joins
 from tests.support import assert_rows, at, frame
 
 EVENTS = "key int, at timestamp_ntz"
@@ -117,6 +117,59 @@ def test_daily_peaks(spark, random_events):
     assert_rows(intervals.daily_peaks(frame(spark, SPANS, spans)), [(day, *peak) for day, peak in peaks.items()])
 
 
+@pytest.mark.parametrize(
+    ("spans", "peaks"),
+    [
+        pytest.param([], [], id="no trips"),
+        pytest.param(
+            [(None, "1 10:00"), ("1 10:00", None), (None, None), ("1 10:00", "1 10:00"), ("1 10:00", "2 10:00:01")],
+            [],
+            id="no usable trips",
+        ),
+        pytest.param(
+            [("1 08:00", "1 09:00")] * 2 + [("1 10:00:10", "1 10:00:20")] * 3,
+            [(3, "1 10:00:10")],
+            id="repeated trips that end within their minute",
+        ),
+        pytest.param(
+            [("1 08:00:10", "1 08:00:20"), ("1 10:00", "1 11:00")],
+            [(1, "1 08:00:10")],
+            id="a brief peak that is equalled later",
+        ),
+        pytest.param(
+            [("1 07:00", "1 09:00"), ("1 08:10", "1 08:20")] + [("1 08:59:59.999999", "1 09:00")] * 2,
+            [(3, "1 08:59:59.999999")],
+            id="the last instant of an hour",
+        ),
+        pytest.param(
+            [("1 08:00", "1 08:20")] * 2 + [("1 08:40:10", "1 08:40:20")] * 3,
+            [(3, "1 08:40:10")],
+            id="drop-offs between two possible peaks",
+        ),
+        pytest.param(
+            [("1 23:00", "2 01:00")] * 3 + [("2 10:00", "3 00:30")],
+            [(3, "1 23:00"), (1, "2 10:00")],
+            id="more trips at midnight than at any pickup",
+        ),
+        pytest.param(
+            [("1 23:00", "2 00:00:30"), ("1 23:30", "2 00:00"), ("2 00:00:10", "2 00:00:20")]
+            + [("2 10:00", "2 11:00")] * 2,
+            [(2, "1 23:30"), (2, "2 00:00:10")],
+            id="a peak in the first minute of a day",
+        ),
+    ],
+)
+def test_peaks_that_the_totals_of_minutes_could_hide(spark, spans, peaks):
+    def in_january(text: str | None):
+        return text and at(f"2021-01-0{text}")
+
+    trips = [(in_january(start), in_january(end)) for start, end in spans]
+    assert_rows(
+        fleet.peak_concurrency(frame(spark, "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz", trips)),
+        [(in_january(time).date(), peak, in_january(time)) for peak, time in peaks],
+    )
+
+
 def test_merge_overlapping(spark, random_events):
     chance, hours = random.Random(2), [1] * 40 + [2] * 10 + [5] * 5 + [80]
     starts = random_events(400, 3600, 900)
